@@ -102,7 +102,7 @@ def audit_sample(charges: DataFrame, size: int = 50, seed: int = 0) -> DataFrame
         top_per_key(tickets, _CATEGORY, ["ticket", *shown], size)
         .join(count_by_key(tickets, _CATEGORY, "stratum_size"), _CATEGORY)
         .withColumn("weight", F.col("stratum_size") / F.least("stratum_size", F.lit(size)))
-        .drop("ticket")
+        .drop("ticket", "place")
     )
 
 

@@ -64,15 +64,15 @@ def namesake_underbilling(assessed: DataFrame) -> DataFrame:
 def multiply_charged_swipes(charges: DataFrame) -> DataFrame:
     """Swipes with several charges. ``excess`` is their amount beyond the largest one."""
     return (
-        charges.groupBy("id", "date")
+        charges.withColumn("charges", F.count("*").over(Window.partitionBy("id")))
+        .filter(F.col("charges") > 1)
+        .groupBy("id", "date", "charges")
         .agg(
-            F.count("*").alias("charges"),
             F.count_distinct(F.struct(*PAYER)).alias("payers"),
             F.count_distinct("meal").alias("meals"),
             F.sum("amount").alias("amount"),
             (F.sum("amount") - F.max("amount")).alias("excess"),
         )
-        .filter(F.col("charges") > 1)
     )
 
 

@@ -5,40 +5,23 @@ can only run a join on such an "or" as a nested loop, so both sides are unpivote
 credential and meet in a single equi-join. Empty credentials match each other; nulls do not.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayledger.functions import flags
-from trayledger.operators.joins import join_lookup
+from trayledger.operators.joins import can_broadcast, join_lookup
 from trayledger.operators.ranking import first_per_key
+from trayledger.storage.scratch import materialize
 
+_SHOWN = ["pin", "card_no"]
 _CREDENTIAL = ["credential", "is_card"]
 
 
-def _per_credential(rows: DataFrame, pin: str, card: str) -> DataFrame:
-    both = rows.withColumn("is_card", F.explode(F.lit([False, True])))
-    return both.withColumn("credential", F.when(F.col("is_card"), F.col(card)).otherwise(F.col(pin)))
-
-
-def _join_on_credentials(swipes: DataFrame, members: DataFrame, how: str) -> DataFrame:
-    """A member who matches both ways is kept only on the row of the pin."""
-    held = _per_credential(members, "badgenumber", "cardno").dropna(subset="credential")
-    joined = join_lookup(_per_credential(swipes, "pin", "card_no"), held, _CREDENTIAL, how)
-    return joined.filter(~(F.col("is_card") & _equal("pin", "badgenumber")))
-
-
-def _equal(left: str, right: str) -> Column:
-    return F.coalesce(F.col(left) == F.col(right), F.lit(False))
-
-
-def member_cards(members: DataFrame) -> DataFrame:
-    """The distinct cards on the member list, as ``card_no``."""
-    return members.select(F.col("cardno").alias("card_no")).dropna().distinct()
-
-
 def with_members(swipes: DataFrame, members: DataFrame) -> DataFrame:
     """One row per swipe and matching member, with the member's columns."""
-    return _join_on_credentials(swipes, members, "inner").drop(*_CREDENTIAL)
+    return _resolve(swipes, members, _matches)
 
 
 def named_swipes(swipes: DataFrame, members: DataFrame) -> DataFrame:
@@ -46,16 +29,9 @@ def named_swipes(swipes: DataFrame, members: DataFrame) -> DataFrame:
     return with_members(swipes, members.filter(flags.is_named()))
 
 
-def unlisted_cards(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """The rows whose ``card_no`` is no member's card, whatever their pin."""
-    return join_lookup(rows, member_cards(members), ["card_no"], "left_anti")
-
-
 def anonymous_swipes(swipes: DataFrame, members: DataFrame) -> DataFrame:
     """The swipes that match no member with a name, and so can be billed to nobody."""
-    named = members.filter(flags.is_named())
-    pins = named.select(F.col("badgenumber").alias("pin")).dropna().distinct()
-    return join_lookup(unlisted_cards(swipes, named), pins, ["pin"], "left_anti")
+    return _resolve(swipes, members.filter(flags.is_named()), _misses)
 
 
 def identify_members(swipes: DataFrame, members: DataFrame) -> DataFrame:
@@ -63,20 +39,78 @@ def identify_members(swipes: DataFrame, members: DataFrame) -> DataFrame:
 
     Adds ``matched_by`` (``pin``, ``card``, ``both`` or ``none``) and ``named``.
     """
-    listed = member_cards(members).withColumn("card_listed", F.lit(True))
-    joined = _join_on_credentials(join_lookup(swipes, listed, ["card_no"], "left"), members, "left")
-    nobody_by_card = ~F.col("is_card") & F.col("card_listed").isNull()
     by_pin, by_card = _equal("pin", "badgenumber"), _equal("card_no", "cardno")
     matched_by = (
         F.when(by_pin & by_card, "both").when(by_pin, "pin").when(by_card, "card").otherwise("none")
     )
+    identified = _resolve(swipes, members, _matches_and_misses)
+    return identified.withColumns({"matched_by": matched_by, "named": flags.is_named()})
+
+
+def unlisted_cards(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose ``card_no`` is no member's card, whatever their pin."""
+    return join_lookup(rows, _listed(members, "cardno", "card_no"), ["card_no"], "left_anti")
+
+
+def _resolve(
+    swipes: DataFrame, members: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply a match to the swipes, or to their distinct credentials if the members are many.
+
+    In the second case the swipes are shuffled once, on pin and card together, and not once for
+    each of them.
+    """
+    if can_broadcast(members):
+        return match(swipes, members)
+    pair = F.xxhash64(*_SHOWN).alias("pair")
+    pairs = materialize(swipes.groupBy(*_SHOWN).count()).select("*", pair)
+    theirs = {"pin": "pair_pin", "card_no": "pair_card"}
+    matched = materialize(match(pairs.drop("count"), members).withColumnsRenamed(theirs))
     return (
-        joined.filter(F.col("userid").isNotNull() | nobody_by_card)
-        .withColumns({"matched_by": matched_by, "named": flags.is_named()})
-        .drop("card_listed", *_CREDENTIAL)
+        join_lookup(swipes.select("*", pair), matched, ["pair"], key_counts=pairs)
+        .filter("pin <=> pair_pin AND card_no <=> pair_card")
+        .drop("pair", *theirs.values())
     )
 
 
+def _matches(rows: DataFrame, members: DataFrame) -> DataFrame:
+    return _join_on_credentials(rows, members, "inner").drop(*_CREDENTIAL)
+
+
+def _misses(rows: DataFrame, members: DataFrame) -> DataFrame:
+    pins = _listed(members, "badgenumber", "pin")
+    return join_lookup(unlisted_cards(rows, members), pins, ["pin"], "left_anti")
+
+
+def _matches_and_misses(rows: DataFrame, members: DataFrame) -> DataFrame:
+    cards = _listed(members, "cardno", "card_no").withColumn("card_listed", F.lit(True))
+    joined = _join_on_credentials(join_lookup(rows, cards, ["card_no"], "left"), members, "left")
+    nobody_by_card = ~F.col("is_card") & F.col("card_listed").isNull()
+    kept = joined.filter(F.col("userid").isNotNull() | nobody_by_card)
+    return kept.drop("card_listed", *_CREDENTIAL)
+
+
+def _join_on_credentials(rows: DataFrame, members: DataFrame, how: str) -> DataFrame:
+    """A member who matches both ways is kept only on the row of the pin."""
+    held = _per_credential(members, "badgenumber", "cardno")
+    joined = join_lookup(_per_credential(rows, *_SHOWN), held, _CREDENTIAL, how)
+    return joined.filter(~(F.col("is_card") & _equal("pin", "badgenumber")))
+
+
+def _per_credential(rows: DataFrame, pin: str, card: str) -> DataFrame:
+    credential = F.when(F.col("is_card"), F.col(card)).otherwise(F.col(pin))
+    both = rows.withColumn("is_card", F.explode(F.lit([False, True])))
+    return both.withColumn("credential", credential)
+
+
+def _listed(members: DataFrame, column: str, alias: str) -> DataFrame:
+    return members.select(F.col(column).alias(alias)).dropna().distinct()
+
+
+def _equal(left: str, right: str) -> Column:
+    return F.coalesce(F.col(left) == F.col(right), F.lit(False))
+
+
 def member_roster(members: DataFrame) -> DataFrame:
     """Every member with account, card, and vegetarian and standing-order marks."""
     return members.select(

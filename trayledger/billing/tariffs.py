@@ -96,7 +96,7 @@ def decode_tariffs(sheet: DataFrame, readers: DataFrame, mirrors: DataFrame) ->
 
 def valid_sheets(sheet: DataFrame, readers: DataFrame) -> DataFrame:
     """The rows of the months without any violation. A sheet loads whole or not at all."""
-    rejected = sheet_violations(sheet, readers).select("period").distinct()
+    rejected = sheet_violations(sheet, readers).select("period")
     return sheet.join(broadcast_if_small(rejected), "period", "left_anti")
 
 

@@ -15,6 +15,8 @@ FRIDAY = 5
 SATURDAY = 6
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = date(1970, 1, 1)
+
 
 def period_of(column: str) -> Column:
     """The first day of the month of a date or wall-clock time."""
@@ -39,9 +41,11 @@ def midnight(day: date) -> Column:
 def in_periods(column: str, periods: Iterable[date]) -> Column:
     """True for times in one of the months, as ranges that reach the Parquet reader."""
     time = F.col(column)
+    starts = set(periods)
+    ends = set(map(next_period, starts))
     inside = F.lit(False)
-    for period in periods:
-        inside |= (time >= midnight(period)) & (time < midnight(next_period(period)))
+    for start, end in zip(sorted(starts - ends), sorted(ends - starts), strict=True):
+        inside |= (time >= midnight(start)) & (time < midnight(end))
     return inside
 
 
@@ -58,7 +62,7 @@ def date_in_period(day: Column) -> Column:
 
 def wall_seconds(column: str) -> Column:
     """Wall-clock seconds since 1970, in which every day has 86,400 seconds."""
-    return (F.col(column) - midnight(date(1970, 1, 1))).cast("bigint")
+    return (F.col(column) - midnight(_EPOCH)).cast("bigint")
 
 
 def shifted(time: Column, seconds: int) -> Column:
@@ -90,12 +94,17 @@ def minute_of_day(column: str) -> Column:
 
 
 def calendar_parts(column: str) -> dict[str, Column]:
-    """The columns by which a time is matched to a price sheet, and its date."""
-    day = F.col(column).cast("date")
+    """The columns by which a time, which must not be null, is matched to a price sheet.
+
+    They are written so that Catalyst sees that they cannot be null. Otherwise every join on them
+    would add null checks that compute them all a second time.
+    """
+    time = F.coalesce(column, midnight(_EPOCH))
+    day = time.cast("date")
     return {
-        "period": period_of(column),
+        "period": F.date_sub(day, F.dayofmonth(day) - 1),
         "date": day,
         "dow": weekday_of(day),
         "day": F.dayofmonth(day),
-        "hm": format_hm(F.hour(column), F.minute(column)),
+        "hm": format_hm(F.hour(time), F.minute(time)),
     }

@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from trayledger.session import shuffle_partitions
 from trayledger.storage.scratch import materialize, materialize_measured
 
+_RULES = (
+    "antecedent array<string>, consequent string, baskets bigint, "
+    "support double, confidence double, lift double"
+)
+
 
 def weekly_baskets(attendance: DataFrame) -> DataFrame:
     """The distinct meals, as ``items``, of each member in each week from Monday to Sunday."""
@@ -28,16 +33,14 @@ def affinity_rules(
     not lost to rounding.
     """
     baskets, total = materialize_measured(weekly_baskets(attendance), F.count("*"))
-    if total:
-        miner = FPGrowth(
-            minSupport=(math.ceil(min_support * total) - 0.5) / total,
-            numPartitions=shuffle_partitions(baskets.sparkSession),
-        )
-        found = miner.fit(baskets).freqItemsets
-        itemsets = materialize(found.select(F.sort_array("items").alias("items"), "freq"))
-    else:
-        itemsets = baskets.withColumn("freq", F.lit(0).cast("bigint"))
-
+    if not total:
+        return attendance.sparkSession.createDataFrame([], _RULES)
+    miner = FPGrowth(
+        minSupport=(math.ceil(min_support * total) - 0.5) / total,
+        numPartitions=shuffle_partitions(baskets.sparkSession),
+    )
+    found = miner.fit(baskets).freqItemsets
+    itemsets = materialize(found.select(F.sort_array("items").alias("items"), "freq"))
     singles = itemsets.filter(F.size("items") == 1).select(F.explode("items"), "freq")
     both, antecedents = F.col("freq"), F.col("antecedents")
     return (

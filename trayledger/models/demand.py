@@ -18,7 +18,7 @@ from trayledger.billing.tariffs import dated_tariffs
 from trayledger.functions.clock import midnight, next_period
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.schemas import READER
-from trayledger.storage.scratch import materialize_measured
+from trayledger.storage.scratch import materialize, materialize_measured
 
 _SITTING = ["date", "meal"]
 _PRIOR_SITTINGS = 1
@@ -55,22 +55,24 @@ def _reach(past_swipes: DataFrame, tariffs: DataFrame) -> DataFrame:
     not diluted. Decimals keep the sums independent of the order in which they are added.
     """
     reader_weekday = [*READER, "dow"]
-    minutes = swipes_per_minute(past_swipes)
+    minutes = materialize(swipes_per_minute(past_swipes))
     days = minutes.groupBy(*reader_weekday).agg(F.count_distinct("date").alias("days"))
+    offers = (
+        dated_tariffs(tariffs)
+        .groupBy(*_SITTING, *reader_weekday)
+        .agg(F.sort_array(F.collect_set(F.struct("start", "finish"))).alias("hours"))
+    )
+    openings = offers.select(*reader_weekday, "hours").distinct()
     usual = (
-        minutes.groupBy(*reader_weekday, "hm")
+        minutes.join(broadcast_if_small(openings), reader_weekday)
+        .filter(F.exists("hours", lambda span: F.col("hm").between(span.start, span.finish)))
+        .groupBy(*openings.columns)
         .agg(F.sum("swipes").alias("swipes"))
         .join(days, reader_weekday)
         .withColumn("usual", (F.col("swipes") / F.col("days")).cast("decimal(18, 6)"))
     )
-    return (
-        usual.join(broadcast_if_small(dated_tariffs(tariffs)), reader_weekday)
-        .filter(F.col("hm").between(F.col("start"), F.col("finish")))
-        .select(*_SITTING, *READER, "hm", "usual")
-        .distinct()
-        .groupBy(*_SITTING)
-        .agg(F.sum("usual").alias("reach"))
-    )
+    reached = offers.join(usual, openings.columns)
+    return reached.groupBy(*_SITTING).agg(F.sum("usual").alias("reach"))
 
 
 def _diners_per_reach(keys: list[Column | str], prior: Column) -> Column:

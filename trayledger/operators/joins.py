@@ -1,17 +1,24 @@
-"""Joins of a large table with a lookup table. Nothing is broadcast without a size check."""
+"""Joins of a large table with a lookup table. Nothing is broadcast without a size check.
+
+Sizes are those of the files behind a DataFrame, so a check starts no job. It is sound for a
+DataFrame that is about as large as its files: a projection, filter or aggregate of stored tables.
+Anything else is materialized first.
+"""
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayledger.session import shuffle_partitions
-from trayledger.storage.files import file_size
+from trayledger.storage.files import files_fit
 
 _SMALL_TABLE_BYTES = 4 << 20
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 _HOT_KEYS = 1_000
+_HOT_KEY_MIN_ROWS = 1_000
 _HOT_KEY_SAMPLE = 0.01
-_HOT_KEY_MIN_SAMPLED_ROWS = 10
+_SALTS_PER_TASK = 4
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -20,32 +27,38 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     A larger table, or one that is not read from files, is left to Spark's planner and to
     adaptive execution, which shuffles it and splits skewed partitions.
     """
-    return F.broadcast(table) if _files_fit(table, _SMALL_TABLE_BYTES) else table
+    return F.broadcast(table) if files_fit(table, _SMALL_TABLE_BYTES) else table
+
+
+def can_broadcast(lookup: DataFrame) -> bool:
+    """Whether a table's files are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return files_fit(lookup, int(number) * 1024 ** _SIZE_UNITS.index(unit))
 
 
 def join_lookup(
-    facts: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Equi-join facts, whose keys may be very skewed, to a lookup that grows with the site.
 
-    The lookup is broadcast while its files are within ``spark.sql.autoBroadcastJoinThreshold``,
-    so it must be about as large as those files: a projection, filter or aggregate of one stored
-    table. Beyond that size both sides are shuffled, with the most frequent keys salted.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is broadcast while
+    `can_broadcast` allows. Beyond that both sides are shuffled: the facts of each hot key are
+    spread over all tasks, and each task gets that key's lookup rows. Hot keys are found from a
+    sample, unless the caller has the facts' ``count`` per key at hand.
     """
-    if _files_fit(lookup, _broadcast_threshold(facts.sparkSession)):
+    if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    return _salted_join(facts, lookup, on, how)
-
-
-def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    """Spread each hot key's facts over all tasks and give every task that key's lookup rows.
-
-    The salt is the input partition rather than a hash of the row, so that exact copies of one
-    record are spread as well.
-    """
-    salts = shuffle_partitions(facts.sparkSession)
-    is_hot = _hot_key_test(facts, on)
+    if key_counts is None:
+        sample = facts.select(*on).sample(_HOT_KEY_SAMPLE, seed=0)
+        key_counts = sample.groupBy(*on).agg((F.count("*") / _HOT_KEY_SAMPLE).alias("count"))
+    is_hot = _hot_key_test(key_counts, on)
+    salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    # The salt is the input partition and not a hash of the row, so exact copies are spread too.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
@@ -55,32 +68,8 @@ def _salted_join(facts: DataFrame, lookup: DataFrame, on: list[str], how: str) -
     )
 
 
-def _hot_key_test(facts: DataFrame, on: list[str]) -> Column:
-    """A predicate for the keys most frequent in a sample. It steers balance, never results."""
+def _hot_key_test(key_counts: DataFrame, on: list[str]) -> Column:
+    """A predicate for the most frequent keys. It steers the balance, never the result."""
     key_hash = F.xxhash64(*on)
-    frequent = (
-        facts.select(key_hash.alias("hash"))
-        .sample(_HOT_KEY_SAMPLE, seed=0)
-        .groupBy("hash")
-        .count()
-        .filter(F.col("count") >= _HOT_KEY_MIN_SAMPLED_ROWS)
-        .orderBy(F.desc("count"))
-        .take(_HOT_KEYS)
-    )
-    return key_hash.isin([row.hash for row in frequent])
-
-
-def _files_fit(table: DataFrame, limit: int) -> bool:
-    files = table.inputFiles()
-    total = 0
-    for uri in files:
-        total += file_size(table.sparkSession, uri)
-        if total > limit:
-            return False
-    return bool(files)
-
-
-def _broadcast_threshold(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    frequent = key_counts.filter(F.col("count") >= _HOT_KEY_MIN_ROWS).orderBy(F.desc("count"))
+    return key_hash.isin([row[0] for row in frequent.select(key_hash).take(_HOT_KEYS)])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trayledger.billing import reports
 from trayledger.operators.totals import sum_by_key
-from trayledger.plans.billing_run import RunResult, run_billing
+from trayledger.plans.billing_run import RunResult, bill_from_log
 from trayledger.site import Site
 from trayledger.storage.tables import period_in, periods_of
 from trayledger.storage.warehouse import Warehouse
@@ -49,7 +49,7 @@ def backfill(
     """
     steps = list(batched(pending_periods(site, warehouse)[:stop_after], months_per_step))
     for periods in steps or [()]:
-        run = run_billing(site, warehouse, periods, output_dir=output_dir)
+        run = bill_from_log(site, warehouse, periods, output_dir)
         warehouse.backfill_ledger.replace(_ledger_rows(warehouse, run))
 
 

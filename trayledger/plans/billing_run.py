@@ -1,6 +1,5 @@
 """The billing run: load prices and swipes, calculate the charges, write the five reports."""
 
-import copy
 import enum
 from collections.abc import Collection
 from dataclasses import dataclass, field
@@ -8,12 +7,15 @@ from datetime import date
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trayledger import schemas
 from trayledger.billing import reports
 from trayledger.billing.charging import CHARGE_COLUMNS, charge_swipes
 from trayledger.billing.swipes import month_filter
+from trayledger.functions.clock import in_periods
 from trayledger.plans import loads
 from trayledger.session import run_concurrently
 from trayledger.site import Site
@@ -43,7 +45,7 @@ class Step(enum.Flag):
 
 @dataclass(frozen=True)
 class RunResult:
-    """The months that went through, the bad sheet rows of the others, and the workbooks written."""
+    """The months calculated, the bad sheet rows of rejected months, and the workbooks written."""
 
     periods: list[date]
     rejected: dict[date, list[int]] = field(default_factory=dict)
@@ -81,28 +83,46 @@ def run_billing(
     Reports go to the warehouse, and also to workbooks if there is an ``output_dir``. Raises
     ``MissingTableError`` if a step needs a stage that was never stored.
     """
-    rejected = {}
-    if Step.PRICES in steps:
-        sheet = site.tariff_sheet
-        sheet = sheet if periods is None else sheet.filter(period_in(periods))
-        rejected = loads.load_prices(site, warehouse, sheet).rejected
-    if periods is not None:
-        periods = [period for period in periods if period not in rejected]
-        if not periods:
-            return RunResult([], rejected)
+    rejected = _load_prices(site, warehouse, periods) if Step.PRICES in steps else {}
+    if periods is not None and set(periods) <= set(rejected):
+        return RunResult([], rejected)
     if Step.LOG in steps:
         _load_log(site, warehouse, periods)
-    if periods is None:
-        priced = warehouse.tariffs.periods() if steps != Step.LOG else []
-        periods = [period for period in priced if period not in rejected]
+    if not steps & (Step.CHARGES | Step.REPORTS):
+        return RunResult([], rejected)
+
+    periods = _billable(warehouse, periods, rejected)
+    swipes, members = warehouse.swipes.read_periods(periods), warehouse.members.read()
     if Step.CHARGES in steps:
-        swipes, members = warehouse.swipes.read_periods(periods), warehouse.members.read()
         store_charges(warehouse, periods, swipes, members, site.exempt_people)
-    workbooks = []
-    if Step.REPORTS in steps:
-        contents = _reports_from_stages(warehouse, periods, site.readers)
-        workbooks = publish_reports(warehouse, contents, periods, output_dir)
-    return RunResult(periods, rejected, workbooks)
+    if Step.REPORTS not in steps:
+        return RunResult(periods, rejected)
+    charges = warehouse.charges.read_periods(periods)
+    usage = warehouse.reader_counts.read_periods(periods)
+    contents = reports.monthly_reports(charges, swipes, members, site.readers, usage)
+    return RunResult(periods, rejected, publish_reports(warehouse, contents, periods, output_dir))
+
+
+def bill_from_log(
+    site: Site,
+    warehouse: Warehouse,
+    periods: Collection[date] | None = None,
+    output_dir: str | None = None,
+) -> RunResult:
+    """Give the charges and reports of a full `run_billing`, without storing swipes or members.
+
+    That saves a shuffle and a copy of the log, which matters when many months are billed at once.
+    """
+    rejected = _load_prices(site, warehouse, periods)
+    periods = _billable(warehouse, periods, rejected)
+    if not periods:
+        return RunResult([], rejected)
+    log, swipes = month_filter(site.swipe_log, periods), month_filter(site.swipes, periods)
+    store_charges(warehouse, periods, swipes, site.members, site.exempt_people)
+    charges = warehouse.charges.read_periods(periods)
+    usage = reports.reader_usage(log, site.readers, site.no_fallback_devices)
+    contents = reports.monthly_reports(charges, swipes, site.members, site.readers, usage)
+    return RunResult(periods, rejected, publish_reports(warehouse, contents, periods, output_dir))
 
 
 def bill_delivered_files(
@@ -129,11 +149,18 @@ def bill_delivered_files(
     if not check.accepted:
         return RunResult([], check.rejected)
 
-    log = read_dump_folder(site.spark, log_folder, schemas.SWIPE_LOG)
-    members = read_dump_folder(site.spark, member_folder, schemas.MEMBERS)
-    delivered = copy.copy(site)
-    delivered.swipe_log = materialize(month_filter(log.latest().drop("dump_file"), [period]))
-    delivered.members = members.latest().drop("dump_file")
+    def latest_records(folder: str, schema: StructType, keep: Column) -> DataFrame:
+        records = read_dump_folder(site.spark, folder, schema).latest()
+        return materialize(records.filter(keep).drop("dump_file"))
+
+    log, members = run_concurrently(
+        site.spark,
+        [
+            partial(latest_records, log_folder, schemas.SWIPE_LOG, in_periods("time", [period])),
+            partial(latest_records, member_folder, schemas.MEMBERS, F.lit(True)),
+        ],
+    )
+    delivered = site.with_tables(swipe_log=log, members=members)
     return run_billing(delivered, warehouse, [period], ~Step.PRICES, output_dir)
 
 
@@ -172,7 +199,7 @@ def _require_folder(site: Site, output_dir: str) -> None:
         raise ValueError(f"the output folder is missing: {output_dir!r}")
 
 
-def _load_log(site: Site, warehouse: Warehouse, periods: list[date] | None) -> None:
+def _load_log(site: Site, warehouse: Warehouse, periods: Collection[date] | None) -> None:
     """Store all that later steps need from the access-control system."""
     log = site.swipe_log if periods is None else month_filter(site.swipe_log, periods)
     counts = reports.reader_usage(log, site.readers, site.no_fallback_devices)
@@ -184,13 +211,16 @@ def _load_log(site: Site, warehouse: Warehouse, periods: list[date] | None) -> N
     run_concurrently(site.spark, jobs)
 
 
-def _reports_from_stages(
-    warehouse: Warehouse, periods: list[date], readers: DataFrame
-) -> dict[Layout, DataFrame]:
-    return reports.monthly_reports(
-        warehouse.charges.read_periods(periods),
-        warehouse.swipes.read_periods(periods),
-        warehouse.members.read(),
-        readers,
-        usage=warehouse.reader_counts.read_periods(periods),
-    )
+def _load_prices(
+    site: Site, warehouse: Warehouse, periods: Collection[date] | None
+) -> dict[date, list[int]]:
+    sheet = site.tariff_sheet if periods is None else site.tariff_sheet.filter(period_in(periods))
+    return loads.load_prices(site, warehouse, sheet).rejected
+
+
+def _billable(
+    warehouse: Warehouse, periods: Collection[date] | None, rejected: Collection[date]
+) -> list[date]:
+    """The months asked for, or else all that have tariffs, less the rejected ones."""
+    wanted = warehouse.tariffs.periods() if periods is None else periods
+    return [period for period in wanted if period not in rejected]

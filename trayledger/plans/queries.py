@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from trayledger import schemas
 from trayledger.billing import reports
-from trayledger.billing.swipes import month_filter
 from trayledger.plans import backfill, corrections, merges
 from trayledger.plans.billing_run import (
     Step,
+    bill_from_log,
     billing_period,
-    publish_reports,
     run_billing,
     run_month,
 )
@@ -58,16 +57,9 @@ def export_report_workbooks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write the five workbooks of every month with tariffs, and return their manifest."""
-    site, warehouse = Site(spark, data_dir), Warehouse.fresh(spark)
-    corrections.charge_sheets(site, warehouse, site.tariff_sheet)
-    periods = warehouse.tariffs.periods()
-    log, swipes = month_filter(site.swipe_log, periods), month_filter(site.swipes, periods)
-    usage = reports.reader_usage(log, site.readers, site.no_fallback_devices)
-    contents = reports.monthly_reports(
-        warehouse.charges.read(), swipes, site.members, site.readers, usage
-    )
     output_dir = output_dir or new_folder(spark, "workbooks")
-    return manifest(spark, publish_reports(warehouse, contents, periods, output_dir))
+    run = bill_from_log(Site(spark, data_dir), Warehouse.fresh(spark), output_dir=output_dir)
+    return manifest(spark, run.workbooks)
 
 
 def recalculate_from_stored_stages(

@@ -2,13 +2,14 @@
 
 from collections.abc import Collection
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trayledger.billing.charging import assess_swipes, choose_charges, payable
 from trayledger.billing.swipes import meal_swipes
 from trayledger.billing.tariffs import normalize_tariffs
-from trayledger.sources.tables import InputTables
+from trayledger.sources.tables import InputTables, spread_if_small
 from trayledger.storage.scratch import materialize
 
 # Devices whose unlabelled points the usage report leaves unnamed and uncounted.
@@ -29,10 +30,16 @@ class Site(InputTables):
         spark: SparkSession,
         data_dir: str,
         no_fallback_devices: Collection[str] = NO_FALLBACK_DEVICES,
+        **given: DataFrame,
     ) -> None:
-        super().__init__(spark, data_dir)
+        super().__init__(spark, data_dir, **given)
         self.no_fallback_devices = no_fallback_devices
 
+    def with_tables(self, **tables: DataFrame) -> Self:
+        """The same site with some of its tables replaced."""
+        given = self.given | tables
+        return type(self)(self.spark, self.data_dir, self.no_fallback_devices, **given)
+
     @cached_property
     def tariffs(self) -> DataFrame:
         """The tariffs of all valid sheets, computed once so that joins can check their size."""
@@ -41,7 +48,7 @@ class Site(InputTables):
     @cached_property
     def swipes(self) -> DataFrame:
         """The log's swipes at meal readers, copies included."""
-        return meal_swipes(self.swipe_log, self.readers)
+        return meal_swipes(spread_if_small(self.swipe_log, "id"), self.readers)
 
     @cached_property
     def assessed(self) -> DataFrame:

@@ -1,28 +1,53 @@
 """The Parquet tables of a data folder."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
 from trayledger import schemas
+from trayledger.storage.files import files_fit
+
+# Below this size a table has too few Parquet row groups to keep several cores busy.
+_FEW_ROW_GROUPS_BYTES = 32 << 20
+
+
+def _table(name: str) -> cached_property:
+    return cached_property(lambda tables: tables.read(name))
 
 
 class InputTables:
-    """Gives each table of `schemas.TABLES` as an attribute, read from ``<name>.parquet``.
+    """The tables of `schemas.TABLES`, each opened on first use.
 
-    A table may be one file or a folder of files. Assign a DataFrame to an attribute to take that
-    table from elsewhere.
+    A table is read from ``<data_dir>/<name>.parquet``, a file or a folder of files, unless a
+    DataFrame is given under its name.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+    swipe_log = _table("swipe_log")
+    members = _table("members")
+    tariff_sheet = _table("tariff_sheet")
+    tariff_revisions = _table("tariff_revisions")
+    tariff_workbooks = _table("tariff_workbooks")
+    log_dump = _table("log_dump")
+    member_dump = _table("member_dump")
+    readers = _table("readers")
+    reader_mirrors = _table("reader_mirrors")
+    exempt_people = _table("exempt_people")
+    access_grants = _table("access_grants")
+    card_register = _table("card_register")
+
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame) -> None:
+        if unknown := given.keys() - schemas.TABLES.keys():
+            raise TypeError(f"unknown tables: {sorted(unknown)}")
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
+        self.given = given
 
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in schemas.TABLES:
-            raise AttributeError(f"{type(self).__name__} has no table or attribute {name!r}")
+    def read(self, name: str) -> DataFrame:
+        """A table, with its declared schema."""
+        if name in self.given:
+            return self.given[name]
         reader = self.spark.read.schema(schemas.TABLES[name])
-        table = reader.parquet(f"{self.data_dir}/{name}.parquet")
-        setattr(self, name, table)
-        return table
+        return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has now and those added later."""
@@ -31,3 +56,8 @@ class InputTables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern matching it.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+
+
+def spread_if_small(table: DataFrame, key: str) -> DataFrame:
+    """Shuffle a table that Spark would give to one or two tasks. A large one is left alone."""
+    return table.repartition(key) if files_fit(table, _FEW_ROW_GROUPS_BYTES) else table

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trayledger.session import shuffle_partitions
 from trayledger.storage import xlsx
 from trayledger.storage.files import Folder, read_file, save_file
 from trayledger.storage.reports import ReportTable
@@ -50,13 +51,17 @@ def export_report(
 
     def save_part(table: pa.Table) -> pa.Table:
         period, part = table["period"][0].as_py(), table["part"][0].as_py()
-        cells = table.sort_by("line").drop_columns(["period", "part", "line"])
+        cells = table.sort_by("line").drop_columns(["task", "period", "part", "line"])
         figures = save(workbook_name(name, period, part), cells)
         return pa.Table.from_pylist([{"period": period} | figures])
 
+    # A month's files go to consecutive tasks. Hashing so few groups would pile some of them up.
+    tasks = shuffle_partitions(rows.sparkSession)
     saved = (
         rows.withColumn("part", F.floor(F.col("line") / rows_per_file) + 1)
-        .groupBy("period", "part")
+        .withColumn("task", ((F.hash("period") + F.col("part")) % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "period", "part")
         .applyInArrow(save_part, ", ".join(["period date", *(f"{f} bigint" for f in _FIGURES)]))
         .groupBy("period")
         .agg(F.count("*").alias("files"), *(F.sum(figure).alias(figure) for figure in _FIGURES))

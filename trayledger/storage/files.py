@@ -1,19 +1,29 @@
 """Folder listings and marker files, on whatever file system Spark is configured for."""
 
 from contextlib import suppress
+from functools import partial
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _hadoop_path(spark: SparkSession, *parts: str | JavaObject) -> JavaObject:
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+
+
+def _file_system(spark: SparkSession, path: JavaObject) -> JavaObject:
+    return path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
 class Folder:
     """A folder as the session's Hadoop configuration resolves it. Not for use inside tasks."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = partial(_hadoop_path, spark)
         self._path = self._new_path(path)
-        self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = _file_system(spark, self._path)
 
     @property
     def uri(self) -> str:
@@ -63,10 +73,17 @@ class Folder:
             stream.close()
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of a file named by ``DataFrame.inputFiles``."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+def files_fit(table: DataFrame, limit: int) -> bool:
+    """Whether a DataFrame is read from files, and these take at most so many bytes together."""
+    spark = table.sparkSession
+    files = table.inputFiles()
+    total = 0
+    for uri in files:
+        path = _hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri))
+        total += _file_system(spark, path).getFileStatus(path).getLen()
+        if total > limit:
+            return False
+    return bool(files)
 
 
 def _arrow_location(folder_uri: str) -> tuple[FileSystem, str]:

@@ -98,7 +98,8 @@ class QueueWaits(StreamJob):
         )
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return card_records(stream).withColumn("period", period_of("time"))
+        records = card_records(stream).dropna(subset="device_name")
+        return records.withColumn("period", period_of("time"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readers = self.site.readers
