@@ -47,3 +47,16 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     ours, theirs = bag(found), bag(expected)
     unexpected, missing = list(ours - theirs), list(theirs - ours)
     assert not unexpected and not missing, f"unexpected {unexpected[:3]}, missing {missing[:3]}"
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one column, or tuples of several, with nulls first."""
+    found = rows.select(*columns).orderBy(*columns).collect()
+    return [row[0] if len(columns) == 1 else tuple(row) for row in found]
+
+
+def file_states(folder: str | Path) -> dict[Path, int]:
+    """Each file below a folder with its modification time, to show that none was rewritten."""
+    states = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+    assert states, f"no files in {folder}"
+    return states
