@@ -20,7 +20,8 @@ def sheet_rows(path: Path) -> list[list]:
     """The typed rows of a workbook's only sheet, header included."""
     with zipfile.ZipFile(path) as archive:
         parts = {name: ElementTree.fromstring(archive.read(name)) for name in archive.namelist()}
-    assert [tab.get("name") for tab in parts["xl/workbook.xml"].iterfind("*/{*}sheet")] == ["Sheet1"]
+    (tab,) = parts["xl/workbook.xml"].iterfind("*/{*}sheet")
+    assert tab.get("name") == "Sheet1"
     styles = enumerate(parts["xl/styles.xml"].find("{*}cellXfs"))
     date_styles = {str(number) for number, style in styles if style.get("numFmtId") == "14"}
     rows = parts["xl/worksheets/sheet1.xml"].findall("*/{*}row")

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.builders import FEBRUARY, JANUARY, MARCH
 from tests.comparison import bag, run_sql, values
 from trayledger.analytics import queries, revenue, sketches
+from trayledger.audit.log import estimate_lost_times
+from trayledger.functions.clock import wall_seconds
 from trayledger.site import Site
 
 
@@ -67,8 +69,8 @@ def test_arrival_quantiles_are_real_arrivals_near_their_rank(spark, data_dir):
 @pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
 def test_frequent_cards_respect_both_thresholds(spark, sample_data, size):
     folder = str(sample_data / size)
-    exact = run_sql(folder, "SELECT card_no, count(*) FROM swipe_log WHERE card_no <> '' GROUP BY 1")
-    counts = dict(bag(exact).keys())
+    per_card = "SELECT card_no, count(*) FROM swipe_log WHERE card_no <> '' GROUP BY card_no"
+    counts = dict(bag(run_sql(folder, per_card)).keys())
     total = sum(counts.values())
     rows = queries.approx_frequent_cards(spark, folder).collect()
     assert {card for card in counts if counts[card] >= total * 0.002} <= {r.card_no for r in rows}
@@ -95,3 +97,13 @@ def test_the_audit_sample_is_drawn_fairly_and_repeatably(spark, sample_data):
     variance = (strata["size"] * (strata["size"] - drawn) * strata["var"] / drawn).sum()
     (estimate,) = sample.agg(F.sum(F.col("weight") * F.col("amount"))).first()
     assert abs(estimate - strata["sum"].sum()) <= 5 * math.sqrt(variance)
+
+
+def test_withheld_times_are_estimated_within_minutes(spark, data_dir):
+    log = Site(spark, data_dir).swipe_log
+    is_withheld = F.pmod(F.xxhash64("id"), F.lit(100)) == 0
+    estimated = estimate_lost_times(log.withColumn("time", F.when(~is_withheld, F.col("time"))))
+    known = log.filter(is_withheld & (F.year("time") > 2000))
+    error = F.abs(wall_seconds("estimated_time") - wall_seconds("time"))
+    compared = known.join(estimated.select("id", "estimated_time"), "id", "left")
+    assert compared.agg(F.count_if(error <= 600) / F.count("*")).first()[0] > 0.9

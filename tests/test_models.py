@@ -67,11 +67,9 @@ def test_a_new_meal_is_forecast_from_its_hours(make_site):
 def test_lapse_risk_ranks_better_than_fewest_meals_without_seeing_april(attendance):
     predicted = predict_lapses(attendance, APRIL)
     march = predicted.toPandas()
-    by_month = {
-        month: set(values(attendance.filter(F.month("date") == month), "userid")) for month in (3, 4)
-    }
-    assert set(march.userid) == by_month[3]
-    assert set(march.userid[march.lapsed]) == by_month[3] - by_month[4]
+    came = {n: set(values(attendance.filter(F.month("date") == n), "userid")) for n in (3, 4)}
+    assert set(march.userid) == came[3]
+    assert set(march.userid[march.lapsed]) == came[3] - came[4]
     assert march.risk.mean() == pytest.approx(march.lapsed.mean(), abs=0.03)
     assert area_under_roc(march.risk, march.lapsed) > area_under_roc(-march.meals, march.lapsed)
 
@@ -164,3 +162,4 @@ def test_a_borrowed_day_scores_highest_and_a_busy_desk_card_does_not(make_site):
     assert min(lent.time_score, lent.place_score) > 0 == lent.frequency_score
     assert greedy.frequency_score > 0 > greedy.time_score
     assert scores[2].score < lent.score / 2
+    assert greedy.suspicious and not scores[2].suspicious

@@ -59,7 +59,8 @@ def test_running_max_over_any_keys(spark, numbers):
 
 
 def test_sessions_see_past_a_span_inside_another(spark):
-    spans = [("a", at(first), at(last)) for first, last in [(0, 90), (5, 6), (100, 100), (111, 111)]]
+    seconds = [(0, 90), (5, 6), (100, 100), (111, 111)]
+    spans = [("a", at(first), at(last)) for first, last in seconds]
     table = frame(spark, "key string, first_time timestamp_ntz, last_time timestamp_ntz", spans)
     assert values(with_session(table, "key", gap=10), "session") == [0, 0, 0, 1]
 

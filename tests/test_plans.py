@@ -18,7 +18,7 @@ from tests.comparison import assert_same_rows, bag, file_states, run_sql, values
 from tests.spreadsheets import sheet_rows
 from trayledger import cli
 from trayledger.billing import reports
-from trayledger.plans import corrections, loads, merges
+from trayledger.plans import corrections, loads, merges, queries
 from trayledger.plans.backfill import backfill, pending_periods
 from trayledger.plans.billing_run import Step, bill_delivered_files, run_billing, run_month
 from trayledger.schemas import MEMBERS, SWIPE_LOG
@@ -101,6 +101,13 @@ def test_reports_are_redone_from_stored_stages_alone(spark, site, warehouse, out
     assert len(list(output.iterdir())) == 5
 
 
+def test_the_manifest_counts_what_the_reports_hold(spark, awkward_dir, output):
+    manifest = queries.export_report_workbooks(spark, awkward_dir, str(output))
+    assert_same_rows(manifest.drop("files"), run_sql(awkward_dir, "FROM {workbook_figures}"))
+    on_disk = sorted((path.name, len(sheet_rows(path)) - 1) for path in output.iterdir())
+    assert values(manifest, "file_name", "data_rows") == on_disk
+
+
 def test_backfill_survives_a_stop_and_a_crash(site, warehouse, monkeypatch):
     backfill(site, warehouse, stop_after=1)
     january_folder = f"{warehouse.report(reports.BILLING).path}/period=2024-01-01"
@@ -207,10 +214,11 @@ def test_a_month_is_billed_from_delivered_files(make_site, warehouse, output, de
     assert totals[1:] == [["", "daily", "", 17], ['סה"כ', "daily", "", 17]]
 
 
-@pytest.mark.parametrize("name", ["prices2024-01a.xlsx", "prices2024-01b.xlsx", "prices2024-02.xlsx"])
+@pytest.mark.parametrize("name", ["2024-01a", "2024-01b", "2024-02"])
 def test_nothing_is_billed_without_a_usable_workbook(make_site, warehouse, output, delivery, name):
-    delivery["workbook"] = str(output.parent / name)
-    assert not bill_delivered_files(make_site(), warehouse, 2024, 1, str(output), **delivery).periods
+    delivery["workbook"] = str(output.parent / f"prices{name}.xlsx")
+    run = bill_delivered_files(make_site(), warehouse, 2024, 1, str(output), **delivery)
+    assert not run.periods
     assert not list(output.iterdir())
 
 

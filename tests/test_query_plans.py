@@ -9,13 +9,11 @@ from tests.builders import APRIL, FEBRUARY, JANUARY
 from trayledger.billing.swipes import month_filter
 from trayledger.catalog import QUERIES
 from trayledger.site import Site
-from trayledger.sources import tables
 
 
 @pytest.fixture
-def plan_of(capsys, monkeypatch):
-    """Gives a DataFrame's physical plan, with the log treated as a large one."""
-    monkeypatch.setattr(tables, "_FEW_ROW_GROUPS_BYTES", 0)
+def plan_of(capsys):
+    """Gives a DataFrame's physical plan."""
 
     def explain(rows: DataFrame, mode: str = "simple") -> str:
         rows.explain(mode)

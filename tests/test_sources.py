@@ -21,7 +21,7 @@ from trayledger.schemas import MEMBERS, SWIPE_LOG
 from trayledger.sources.dumps import parse_lines, read_dump_folder
 from trayledger.sources.workbooks import read_workbooks
 
-tricky_text = st.none() | st.text('", \\\t\0#\'a0é́ש😀﻿￿ ', max_size=5)
+tricky_text = st.none() | st.text('", \\\t\0#\'a0é\u0301ש😀\ufeff\uffff\u2028', max_size=5)
 
 REASONS = {
     '1,"29-02-2024 23:59:59",,,,,': None,

@@ -13,7 +13,7 @@ from tests.comparison import file_states, values
 from tests.spreadsheets import sheet_rows
 from trayledger.storage.export import SHEET_ROW_LIMIT, export_report
 from trayledger.storage.reports import Field, Layout, ReportTable
-from trayledger.storage.scratch import materialize, shared_root
+from trayledger.storage.scratch import materialize, shared_root, short_lived_tables
 from trayledger.storage.tables import MissingTableError, PeriodTable
 
 LAYOUT = Layout(
@@ -66,7 +66,8 @@ def test_report_files_hold_their_rows_in_order(store_report, tmp_path, configure
 
 
 def test_cells_keep_their_type_and_text(store_report, tmp_path):
-    texts = ["", "\0\x1f\t\r\n￿", " ", " 007 ", "</t></row>&amp;", "_x0041_x0042_", "ש" * 40_000]
+    texts = ["", "\0\x1f\t\r\n\uffff", " ", " 007 ", "</t></row>&amp;", "_x0041_x0042_"]
+    texts.append("ש" * 40_000)
     rows = [(JANUARY, text, -(2**40), date(2024, 2, 29)) for text in texts]
     report = store_report([*rows, (JANUARY, None, None, None)])
     folder = tmp_path / "שנה 100%"
@@ -118,6 +119,17 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(file.startswith(shared) for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_block_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_on_disk(files: list[str]) -> bool:
+        return Path(files[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(3)).inputFiles()
+    with short_lived_tables():
+        inside = materialize(spark.range(3)).inputFiles()
+    after = materialize(spark.range(3)).inputFiles()
+    assert list(map(is_on_disk, [before, inside, after])) == [True, False, True]
+
+
 def test_only_a_local_session_may_lack_a_shared_folder():
     def session(master: str) -> SimpleNamespace:
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master))

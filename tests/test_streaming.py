@@ -114,8 +114,8 @@ def test_a_late_swipe_moves_a_charge_to_a_namesake(spark, tmp_path):
 
 def test_a_late_record_joins_visits_across_a_month_end(spark, tmp_path):
     live = LiveLog(spark, tmp_path, CardVisits)
-    apart = live.deliver(swipe(1, 1, "2023-12-31 23:30"), swipe(2, 1, "01:30"), swipe(3, 2, "00:30"))
-    assert values(apart, "records") == [1, 1, 1]
+    apart = [swipe(1, 1, "2023-12-31 23:30"), swipe(2, 1, "01:30"), swipe(3, 2, "00:30")]
+    assert values(live.deliver(*apart), "records") == [1, 1, 1]
     first_batch = file_states(tmp_path / "job/visits/batch=0")
     assert values(live.deliver(swipe(4, 1, "00:30")), "records") == [1, 3]
     assert file_states(tmp_path / "job/visits/batch=0") == first_batch

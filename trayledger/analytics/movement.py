@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayledger.billing.swipes import with_reader
+from trayledger.functions.clock import from_wall_seconds, wall_seconds
 from trayledger.functions.text import is_filled
 from trayledger.operators.sequences import time_slot, with_previous, with_session
 from trayledger.operators.totals import stack
@@ -13,6 +14,8 @@ VISIT_GAP_SECONDS = 3_600
 MOVE_SECONDS = 1_800
 QUEUE_SECONDS = 1_200
 
+_HOUR = 3_600
+
 
 def card_records(log: DataFrame) -> DataFrame:
     """The log rows that place a card at a time."""
@@ -51,6 +54,38 @@ def card_visits(log: DataFrame, readers: DataFrame, gap: int = VISIT_GAP_SECONDS
     )
 
 
+def hourly_occupancy(visits: DataFrame) -> DataFrame:
+    """Per clock hour: the visits under way, the most at once, and the first second with those.
+
+    A card is on site from its visit's first record to its last, both included. Visits are cut at
+    each full hour and reduced to arrivals and departures per second, so an hour's running count
+    has at most 3,601 rows and needs nothing from other hours.
+    """
+    first, last = wall_seconds("first_time"), wall_seconds("last_time")
+    hours = F.sequence(F.floor(first / _HOUR), F.floor(last / _HOUR))
+    hour_start = F.col("hour_no") * _HOUR
+    steps = F.array(
+        F.struct(F.greatest(first, hour_start).alias("second"), F.lit(1).alias("step")),
+        F.struct(F.least(last + 1, hour_start + _HOUR).alias("second"), F.lit(-1).alias("step")),
+    )
+    peak_time = from_wall_seconds(F.min(F.struct(-F.col("cards"), "second"))["second"])
+    return (
+        visits.withColumn("hour_no", F.explode(hours))
+        .select("hour_no", F.inline(steps))
+        .groupBy("hour_no", "second")
+        .agg(F.sum("step").alias("net"), F.count_if(F.col("step") > 0).alias("arrivals"))
+        .withColumn("cards", F.sum("net").over(Window.partitionBy("hour_no").orderBy("second")))
+        .groupBy("hour_no")
+        .agg(
+            from_wall_seconds(hour_start).alias("hour_start"),
+            F.sum("arrivals").alias("visits"),
+            F.max("cards").alias("peak_cards"),
+            peak_time.alias("peak_time"),
+        )
+        .drop("hour_no")
+    )
+
+
 def door_flows(log: DataFrame, within_seconds: int = MOVE_SECONDS) -> DataFrame:
     """Moves from door to door, with their mean duration and their share of the earlier door's."""
     records = card_records(log).dropna(subset=READER).select("id", "time", "card_no", *READER)

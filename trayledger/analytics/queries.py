@@ -73,6 +73,11 @@ def card_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.card_visits(site.swipe_log, site.readers)
 
 
+def site_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most cards on site at once in each hour, for planning seats and staff."""
+    return movement.hourly_occupancy(card_visits(spark, data_dir))
+
+
 def door_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movements from door to door, and how long they take."""
     return movement.door_flows(Site(spark, data_dir).swipe_log)

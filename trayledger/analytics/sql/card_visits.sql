@@ -7,7 +7,8 @@ WITH marked AS (
     FROM marked
 )
 SELECT card_no, min(time) AS first_time, max(time) AS last_time, count(*) AS records,
-       count(*) FILTER (is_meal) AS meal_swipes, first(device_name ORDER BY time, id) AS first_device,
+       count(*) FILTER (is_meal) AS meal_swipes,
+       first(device_name ORDER BY time, id) AS first_device,
        last(device_name ORDER BY time, id) AS last_device
 FROM numbered
 GROUP BY card_no, visit

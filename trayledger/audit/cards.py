@@ -68,7 +68,7 @@ def likely_owners(log: DataFrame, members: DataFrame) -> DataFrame:
         .groupBy(F.col("badgenumber").alias("pin"))
         .agg(F.min("userid").alias("userid"), F.count("*").alias("holders"))
     )
-    ballots = (
+    ballots = materialize(
         unlisted_cards(log.filter(is_filled("card_no")), members)
         .groupBy("card_no", "pin")
         .agg(F.count_distinct("id").alias("records"))

@@ -83,10 +83,8 @@ def double_taps(charges: DataFrame, within_seconds: int = 60) -> DataFrame:
     return (
         with_previous(taps, till, ["id"], F.col("id"), within_seconds)
         .dropna(subset="previous")
+        .select("id", "date", "meal", *PAYER, "previous", "gap_seconds", "amount")
         .withColumnsRenamed({"ophone": "account", "previous": "previous_id"})
-        .select(
-            "id", "date", "meal", "name", "lastname", "account", "previous_id", "gap_seconds", "amount"
-        )
     )
 
 

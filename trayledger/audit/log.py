@@ -52,7 +52,21 @@ def late_uploads(log: DataFrame, late_seconds: int = SECONDS_PER_DAY) -> DataFra
     )
 
 
-def _loose_spelling() -> Column:
+def estimate_lost_times(log: DataFrame, reset_days: int = 365) -> DataFrame:
+    """The records whose time is null or comes from a reset clock, with an ``estimated_time``.
+
+    Most records are uploaded at once, so the estimate is the latest time uploaded up to the
+    record. A clock counts as reset if it is more than ``reset_days`` behind that. A record that
+    precedes all timed ones gets no estimate.
+    """
+    lag = wall_seconds("estimated_time") - wall_seconds("time")
+    return with_running_max(log.distinct(), "id", "time", "estimated_time").filter(
+        F.col("time").isNull() | (lag > reset_days * SECONDS_PER_DAY)
+    )
+
+
+def loose_spelling() -> Column:
+    """A reader's ``spelling``: its device and point in lower case and without spaces."""
     parts = (F.replace(F.lower(name), F.lit(" ")).alias(name) for name in READER)
     return F.struct(*parts).alias("spelling")
 
@@ -70,9 +84,9 @@ def unregistered_readers(log: DataFrame, readers: DataFrame) -> DataFrame:
         )
     )
     devices = readers.select("device_name", F.lit(True).alias("known_device")).distinct()
-    aliases = readers.groupBy(_loose_spelling()).agg(F.min("reader_alias").alias("suggested_alias"))
+    aliases = readers.groupBy(loose_spelling()).agg(F.min("reader_alias").alias("suggested_alias"))
     return (
-        doors.select("*", _loose_spelling())
+        doors.select("*", loose_spelling())
         .join(broadcast_if_small(devices), "device_name", "left")
         .join(broadcast_if_small(aliases), "spelling", "left")
         .fillna({"known_device": False})

@@ -13,6 +13,7 @@ from trayledger.operators.graphs import connected_components
 from trayledger.operators.joins import join_lookup
 from trayledger.operators.similarity import one_edit_pairs
 from trayledger.operators.totals import count_by_key, stack
+from trayledger.session import shuffle_partitions
 from trayledger.storage.scratch import materialize
 from trayledger.storage.tables import period_in
 
@@ -44,20 +45,22 @@ def member_issues(members: DataFrame) -> DataFrame:
 def duplicate_candidates(members: DataFrame) -> DataFrame:
     """Pairs of members of one account whose names, ignoring case, are at most one edit apart.
 
-    Spellings are compared once each, however many members bear them.
+    Spellings are compared once each, however many members bear them. The pairs of a very common
+    spelling are then formed in many tasks, each for some of its bearers.
     """
     people = members.filter(is_filled("name") & is_filled("lastname") & is_filled("ophone")).select(
         "userid", F.col("ophone").alias("account"), F.lower(flags.full_name()).alias("text")
     )
     spellings = materialize(count_by_key(people, ["account", "text"], "bearers"))
     equal = spellings.filter("bearers > 1").select("account", "text", "text", F.lit(0))
-    pairs = (
+    seekers = materialize(
         one_edit_pairs(spellings.drop("bearers"), "account")
         .withColumn("distance", F.lit(1))
         .union(equal)
         .join(people.toDF("a", "account", "text_a"), ["account", "text_a"])
-        .join(people.toDF("b", "account", "text_b"), ["account", "text_b"])
+        .repartition(shuffle_partitions(members.sparkSession), "a")
     )
+    pairs = join_lookup(seekers, people.toDF("b", "account", "text_b"), ["account", "text_b"])
     return pairs.filter((F.col("distance") == 1) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("userid_a"),
         F.greatest("a", "b").alias("userid_b"),
@@ -85,7 +88,7 @@ def _member_links(members: DataFrame, swipes: DataFrame) -> DataFrame:
     ).dropna()
     lowest = materialize(held.groupBy("held").agg(F.min("userid").alias("lowest")))
     sharing = join_lookup(held, lowest, ["held"]).select("userid", "lowest")
-    shown_together = (
+    shown_together = materialize(
         swipes.select("pin", "card_no")
         .distinct()
         .select(*_credential_names("pin", "card_no"))
@@ -116,7 +119,7 @@ def access_review(
     swipes: DataFrame, members: DataFrame, grants: DataFrame, level: int, periods: Collection[date]
 ) -> DataFrame:
     """Members who hold a level but did not come in these months, and those who came without it."""
-    per_credentials = (
+    per_credentials = materialize(
         swipes.select("id", "pin", "card_no", "period", "date")
         .distinct()
         .groupBy("pin", "card_no")

@@ -5,10 +5,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayledger.audit import cards, charges, completeness, log, members, tariffs
+from trayledger.audit import cards, charges, completeness, log, members, recovery, tariffs
 from trayledger.billing.reports import unknown_swipes
-from trayledger.billing.tariffs import decode_tariffs
-from trayledger.plans.loads import check_sheets
+from trayledger.billing.tariffs import check_sheets, decode_tariffs
 from trayledger.site import MEAL_ACCESS_LEVEL, Site
 from trayledger.storage.tables import period_in, periods_of
 
@@ -32,6 +31,11 @@ def off_hours_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.off_hours_swipes(site.swipes, site.members, site.tariffs)
 
 
+def recoverable_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What mending misspelt readers, missing serials, lost times or sheet mistakes would bring."""
+    return recovery.recoverable_revenue(Site(spark, data_dir))
+
+
 def exemption_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of the meals that each exemption gives away."""
     return charges.exemption_cost(Site(spark, data_dir).assessed)
@@ -125,6 +129,11 @@ def late_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return log.late_uploads(Site(spark, data_dir).swipe_log)
 
 
+def estimate_lost_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records without a usable time, with an estimate from their place in the upload order."""
+    return log.estimate_lost_times(Site(spark, data_dir).swipe_log)
+
+
 def unregistered_readers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Doors in the log that billing ignores, and meal readers lost through spelling."""
     site = Site(spark, data_dir)

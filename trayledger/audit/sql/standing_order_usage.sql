@@ -1,6 +1,7 @@
 WITH eaten AS (
     SELECT period, userid, day, meal,
-           max(CASE WHEN pager = '1' THEN vegetarian WHEN city = '2' THEN kli ELSE price END) AS worth
+           max(CASE WHEN pager = '1' THEN vegetarian WHEN city = '2' THEN kli ELSE price END)
+               AS worth
     FROM {swipe_members} JOIN {swipe_tariffs} USING (id)
     WHERE named AND (dow = 6 OR dow = 5 AND hm > '15:00')
     GROUP BY ALL

@@ -32,7 +32,16 @@ CHARGE_COLUMNS = [*RATED_COLUMNS, "date", "amount"]
 
 # What can differ between two rated rows of one date, meal and kind, in order of precedence.
 # The id stands for all the other columns of its swipe.
-_DISTINCTIONS = ["id", "ophone", "name", "lastname", *flags.FLAG_COLUMNS, *PRICES, "income", "youth"]
+_DISTINCTIONS = [
+    "id",
+    "ophone",
+    "name",
+    "lastname",
+    *flags.FLAG_COLUMNS,
+    *PRICES,
+    "income",
+    "youth",
+]
 
 
 def with_exemption(rows: DataFrame, exempt_people: DataFrame) -> DataFrame:
@@ -56,9 +65,8 @@ def assess_swipes(
     A swipe outside all meal hours stays, with null tariff columns. Equal rows are not collapsed.
     """
     matched = match_tariffs(named_swipes(swipes, members), tariffs, "left")
-    return with_exemption(matched, exempt_people).select(
-        *RATED_COLUMNS, "date", "time", "exemption"
-    )
+    columns = dict.fromkeys([*RATED_COLUMNS, *swipes.columns, "exemption"])
+    return with_exemption(matched, exempt_people).select(*columns)
 
 
 def payable(assessed: DataFrame) -> DataFrame:

@@ -145,5 +145,5 @@ def first_match_lookup(rows: DataFrame, register: DataFrame) -> DataFrame:
     entries = first_register_entries(register).select(
         "card_no", F.col("row_no").alias("register_row"), "holder"
     )
-    found = join_lookup(rows, entries, ["card_no"], "left")
+    found = join_lookup(materialize(rows), entries, ["card_no"], "left")
     return found.select(*rows.columns, "register_row", "holder")

@@ -33,10 +33,10 @@ def registered_records(log: DataFrame, readers: DataFrame) -> DataFrame:
 def meal_swipes(log: DataFrame, readers: DataFrame) -> DataFrame:
     """Records at meal readers that have a time and a serial, with their calendar columns.
 
-    Needs no shuffle and works on streams too.
+    Other columns pass through. Needs no shuffle and works on streams too.
     """
     complete = log.filter(F.col("time").isNotNull() & F.col("device_sn").isNotNull())
-    swipes = registered_records(complete, readers).select(*_RECORDED)
+    swipes = registered_records(complete, readers).drop("device_sn")
     return swipes.withColumns(calendar_parts("time"))
 
 

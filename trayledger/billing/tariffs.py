@@ -1,5 +1,9 @@
 """From hand-kept price sheets to tariffs: one row per meal, day and reader."""
 
+import logging
+from dataclasses import dataclass
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +13,8 @@ from trayledger.functions.text import plain_int, trim_white_space
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.schemas import READER
 
+logger = logging.getLogger(__name__)
+
 PRICES = ["price", "vegetarian", "kli"]
 
 # A swipe and a tariff must agree on all of these. The weekday is among them, so a sheet row
@@ -59,6 +65,32 @@ def sheet_violations(sheet: DataFrame, readers: DataFrame) -> DataFrame:
     return bad_cells.unionByName(unknown_aliases)
 
 
+@dataclass(frozen=True)
+class SheetCheck:
+    """The months whose sheets are valid, and the offending row numbers of each other month."""
+
+    accepted: list[date]
+    rejected: dict[date, list[int]]
+
+
+def check_sheets(sheet: DataFrame, readers: DataFrame) -> SheetCheck:
+    """Validate each month's sheet and log the rejected ones.
+
+    What is fetched is bounded: a row per month, with at most a worksheet's row numbers.
+    """
+    faults = sheet_violations(sheet, readers).select("period", "row_no")
+    verdicts = sorted(
+        faults.unionByName(sheet.select("period"), allowMissingColumns=True)
+        .groupBy("period")
+        .agg(F.sort_array(F.collect_set("row_no")))
+        .collect()
+    )
+    rejected = {period: row_numbers for period, row_numbers in verdicts if row_numbers}
+    for period, row_numbers in rejected.items():
+        logger.warning("price sheet of %s rejected: see rows %s", f"{period:%Y-%m}", row_numbers)
+    return SheetCheck([period for period, _ in verdicts if period not in rejected], rejected)
+
+
 def alias_targets(readers: DataFrame, mirrors: DataFrame) -> DataFrame:
     """The readers that each alias prices: its own, and those that mirror its device.
 

@@ -19,6 +19,11 @@ def decode_weekday(cell: Column) -> Column:
     return F.when(position > 0, position - 1)
 
 
+def encode_weekday(dow: Column) -> Column:
+    """The token of a weekday number."""
+    return F.get(F.lit(list(WEEKDAYS)), dow)
+
+
 def decode_yes_no(cell: Column) -> Column:
     """True or false; null unless the cell is exactly the word for yes or no."""
     return F.when(cell.isin(YES, NO), cell == YES)

@@ -65,6 +65,11 @@ def wall_seconds(column: str) -> Column:
     return (F.col(column) - midnight(_EPOCH)).cast("bigint")
 
 
+def from_wall_seconds(seconds: Column) -> Column:
+    """The inverse of `wall_seconds`."""
+    return midnight(_EPOCH) + F.lit(timedelta(seconds=1)) * seconds
+
+
 def shifted(time: Column, seconds: int) -> Column:
     """A wall-clock time so many seconds later, or earlier for a negative number."""
     return time + F.lit(timedelta(seconds=seconds))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trayledger.billing.swipes import swipes_per_minute
 from trayledger.billing.tariffs import PRICES, match_tariffs
-from trayledger.functions.cells import NO, WEEKDAYS, YES
+from trayledger.functions.cells import NO, YES, encode_weekday
 from trayledger.functions.clock import format_hm, minute_of_day
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.operators.ranking import first_per_key
@@ -103,7 +103,7 @@ def infer_meal_hours(swipes: DataFrame, tariffs: DataFrame, readers: DataFrame)
             "unbilled_swipes",
             _finding(period_in(periods_of(tariffs))).alias("finding"),
             "day",
-            F.get(F.lit(list(WEEKDAYS)), F.col("dow")).alias("day_name"),
+            encode_weekday(F.col("dow")).alias("day_name"),
             *(F.when(F.col(c), YES).when(~F.col(c), NO).alias(c) for c in ("p2", "youth")),
             "income",
             "meal",

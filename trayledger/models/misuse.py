@@ -5,11 +5,13 @@ day is judged against the habits of all the holder's *other* days, so it cannot
 Swipes are counted per hour and reader first, which bounds a holder's rows by the calendar.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayledger.functions.text import is_filled
-from trayledger.operators.joins import broadcast_if_small, join_lookup
+from trayledger.operators.joins import broadcast_if_small
 from trayledger.operators.totals import count_by_key
 from trayledger.schemas import READER
 from trayledger.storage.scratch import materialize, materialize_measured
@@ -17,41 +19,53 @@ from trayledger.storage.scratch import materialize, materialize_measured
 # A holder with no history is assumed to behave like the whole site, with this many swipes' weight.
 _PRIOR_SWIPES = 5
 _MIN_DAYS_FOR_FREQUENCY = 3
+_SUSPICIOUS_SCORE = math.log(1_000)
 _HABITS = {"time_score": ["hour"], "place_score": READER}
 
 
 def misuse_scores(swipes: DataFrame, members: DataFrame) -> DataFrame:
-    """One row per listed card and date with meal swipes. The higher the ``score``, the odder.
+    """One row per card and date with meal swipes. The higher the ``score``, the odder the day.
 
     ``time_score`` and ``place_score`` are the log-odds that a stranger, and not the holder, came
     at those hours and to those readers; they are negative on a typical day. ``frequency_score``
     measures, on the same scale, how far the number of swipes exceeds the usual. ``score`` is their
-    sum. Of members who share a card, the one with the lowest ``userid`` counts as its holder.
+    sum, and a day is ``suspicious`` from odds of 1,000 to 1. ``userid`` is the card's holder: the
+    lowest if members share the card, and null if it is not on the member list.
     """
-    holders = (
-        members.filter(is_filled("cardno"))
-        .groupBy(F.col("cardno").alias("card_no"))
-        .agg(F.min("userid").alias("userid"))
+    holders = members.groupBy(F.col("cardno").alias("card_no")).agg(F.min("userid").alias("userid"))
+    parts = [*_HABITS, "frequency_score"]
+    return (
+        _with_frequency_score(_habit_scores(swipes.filter(is_filled("card_no"))))
+        .join(holders, "card_no", "left")
+        .withColumn("score", sum(map(F.col, parts)))
+        .select(
+            "card_no",
+            "userid",
+            "date",
+            "swipes",
+            "other_days",
+            *(F.round(name, 3).alias(name) for name in ["usual_swipes", *parts, "score"]),
+        )
+        .withColumn("suspicious", F.col("score") >= _SUSPICIOUS_SCORE)
     )
+
+
+def _habit_scores(swipes: DataFrame) -> DataFrame:
+    """Per card and date, the number of swipes and the score for each of the habits."""
     cell = ["card_no", "date", "hour", *READER]
     sightings = swipes.withColumn("hour", F.hour("time")).select("id", *cell).distinct()
-    cells, total = materialize_measured(
-        join_lookup(count_by_key(sightings, cell, "swipes"), holders, ["card_no"]), F.sum("swipes")
-    )
-    scored = cells
+    cells, total = materialize_measured(count_by_key(sightings, cell, "swipes"), F.sum("swipes"))
+    with_shares, scores = cells, {}
     for score, trait in _HABITS.items():
-        site_shares = cells.groupBy(*trait).agg((F.sum("swipes") / total).alias(score))
-        scored = scored.join(broadcast_if_small(materialize(site_shares)), trait)
-    parts = [*_HABITS, "frequency_score"]
+        share = f"site_share_for_{score}"
+        shares = materialize(cells.groupBy(*trait).agg((F.sum("swipes") / total).alias(share)))
+        with_shares = with_shares.join(broadcast_if_small(shares), trait)
+        scores[score] = _stranger_odds(trait, F.col(share))
     return (
-        scored.repartition("card_no")
-        .withColumns({score: _stranger_odds(trait, F.col(score)) for score, trait in _HABITS.items()})
-        .groupBy("card_no", "userid", "date")
-        .agg(F.sum("swipes").alias("swipes"), *(F.sum(score).alias(score) for score in _HABITS))
-        .transform(_with_frequency_score)
-        .withColumns({name: F.round(name, 3) for name in ["usual_swipes", *parts]})
-        .withColumn("score", F.round(sum(map(F.col, parts)), 3))
-        .select("card_no", "userid", "date", "swipes", "other_days", "usual_swipes", *parts, "score")
+        with_shares.repartition("card_no")
+        .withColumns(scores)
+        .groupBy("card_no", "date")
+        .agg(*(F.sum(name).alias(name) for name in ["swipes", *scores]))
     )
 
 
@@ -72,7 +86,8 @@ def _stranger_odds(trait: list[str], site_share: Column) -> Column:
 def _with_frequency_score(days: DataFrame) -> DataFrame:
     """Half the Poisson deviance of a busier day than usual, scaled by how erratic the card is."""
     card = Window.partitionBy("card_no")
-    swipes, others, usual = F.col("swipes").cast("double"), F.col("other_days"), F.col("usual_swipes")
+    swipes = F.col("swipes").cast("double")
+    others, usual = F.col("other_days"), F.col("usual_swipes")
     variance = F.try_divide(F.sum(swipes * swipes).over(card) - swipes * swipes, others) - usual**2
     deviance = swipes * F.log(swipes / usual) - (swipes - usual)
     is_busier = (others >= _MIN_DAYS_FOR_FREQUENCY) & (swipes > usual)

@@ -49,7 +49,8 @@ def join_lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. The lookup is broadcast while
     `can_broadcast` allows. Beyond that both sides are shuffled: the facts of each hot key are
     spread over all tasks, and each task gets that key's lookup rows. Hot keys are found from a
-    sample, unless the caller has the facts' ``count`` per key at hand.
+    sample, unless the caller has the facts' ``count`` per key at hand. Sampling reads the facts a
+    second time, so materialize those that are costly to compute.
     """
     if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)

@@ -2,7 +2,8 @@
 
 Each text is keyed by what is left when one character is cut out. Only texts that really are one
 edit apart share such a key, so the work follows the size of the result and never the square of
-a group's size.
+a group's size. The keys are many times larger than the texts, which Spark's size estimate misses,
+so their joins carry a hint against broadcasting them.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,9 @@ def _cuts(rows: DataFrame, text: str) -> DataFrame:
     return rows.withColumn("position", positions).withColumn("rest", rest)
 
 
-def substitution_join(left: DataFrame, left_text: str, right: DataFrame, right_text: str):
+def substitution_join(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str
+) -> DataFrame:
     """Pair non-empty texts that differ in exactly one character, and add its ``position``."""
     a, b, position = F.col(left_text), F.col(right_text), F.col("position")
     return (

@@ -11,12 +11,12 @@ from trayledger.audit.cards import replacement_chains
 from trayledger.billing.charging import account_balances, charge_swipes
 from trayledger.billing.members import unlisted_cards
 from trayledger.billing.swipes import meal_swipes, month_filter
-from trayledger.billing.tariffs import decode_tariffs
+from trayledger.billing.tariffs import SheetCheck, check_sheets, decode_tariffs
 from trayledger.functions.flags import full_name
 from trayledger.operators.joins import join_lookup
 from trayledger.operators.totals import sum_by_key
 from trayledger.plans.billing_run import store_charges
-from trayledger.plans.loads import SheetCheck, check_sheets, load_prices
+from trayledger.plans.loads import load_prices
 from trayledger.plans.merges import plan_log_merge
 from trayledger.site import Site
 from trayledger.storage.scratch import materialize

@@ -1,50 +1,19 @@
 """Loading prices, swipes and CSV exports into the warehouse."""
 
-import logging
 from collections.abc import Collection
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from trayledger import schemas
 from trayledger.billing.swipes import distinct_swipes, meal_swipes
-from trayledger.billing.tariffs import decode_tariffs, sheet_violations
+from trayledger.billing.tariffs import SheetCheck, check_sheets, decode_tariffs
 from trayledger.functions.clock import period_of
 from trayledger.site import Site
 from trayledger.sources.dumps import read_dump_folder
 from trayledger.storage.tables import period_in
 from trayledger.storage.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class SheetCheck:
-    """The months whose sheets are valid, and the offending row numbers of each other month."""
-
-    accepted: list[date]
-    rejected: dict[date, list[int]]
-
-
-def check_sheets(sheet: DataFrame, readers: DataFrame) -> SheetCheck:
-    """Validate each month's sheet and log the rejected ones.
-
-    What is fetched is bounded: a row per month, with at most a worksheet's row numbers.
-    """
-    faults = sheet_violations(sheet, readers).select("period", "row_no")
-    verdicts = sorted(
-        faults.unionByName(sheet.select("period"), allowMissingColumns=True)
-        .groupBy("period")
-        .agg(F.sort_array(F.collect_set("row_no")))
-        .collect()
-    )
-    rejected = {period: row_numbers for period, row_numbers in verdicts if row_numbers}
-    for period, row_numbers in rejected.items():
-        logger.warning("price sheet of %s rejected: see rows %s", f"{period:%Y-%m}", row_numbers)
-    return SheetCheck([period for period, _ in verdicts if period not in rejected], rejected)
-
 
 def load_prices(site: Site, warehouse: Warehouse, sheet: DataFrame) -> SheetCheck:
     """Replace the stored tariffs of every month whose sheet is valid.

@@ -74,7 +74,9 @@ def member_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     The member's columns hold the new values, or the old ones for a deletion.
     """
     before, after = F.col("before"), F.col("after")
-    change = F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated")
+    change = (
+        F.when(before.isNull(), "inserted").when(after.isNull(), "deleted").otherwise("updated")
+    )
     differing = [
         F.when((change == "updated") & ~before[name].eqNullSafe(after[name]), name)
         for name in _MEMBER_VALUES

@@ -1,7 +1,8 @@
 -- Every line of both exports, with its values and the reason why it is malformed, if it is.
 WITH split AS (
     SELECT *, regexp_full_match(line || ',', '(("([^"]|"")*"|[^",]*),)+') AS well_quoted,
-           [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE nullif(field, '') END
+           [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                 ELSE nullif(field, '') END
             FOR field IN regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS v
     FROM (SELECT 'log_dump' AS source, 7 AS width, * FROM log_dump
           UNION ALL

@@ -13,7 +13,8 @@ WITH report_rows(period, report, texts, integers) AS (
     SELECT period, 'unknown', [card_no, device_name, event_point_name], day
     FROM {unknown_swipes_report}
 ), expected AS (
-    SELECT DISTINCT period, unnest(['report', 'meals', 'totals', 'chip_reader', 'unknown']) AS report
+    SELECT DISTINCT period,
+           unnest(['report', 'meals', 'totals', 'chip_reader', 'unknown']) AS report
     FROM {load_tariffs}
 )
 SELECT period, report, report || month(period) || '-' || year(period) || '.xlsx' AS file_name,

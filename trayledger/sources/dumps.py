@@ -105,7 +105,10 @@ def check_lines(lines: DataFrame, schema: StructType) -> Delivery:
 
 
 def _rejected_files(parsed: DataFrame) -> DataFrame:
-    """Per spoilt file, its number of malformed lines and the first one's number and reason."""
+    """Per spoilt file, its number of malformed lines and the first one's number and reason.
+
+    Lines are only counted per block and reason. Line numbers follow from those counts.
+    """
     fault = F.when(F.col("reason").isNotNull(), F.col("position"))
     blocks = parsed.groupBy("dump_file", "block", "reason").agg(
         F.count("*").alias("lines"), F.min("position").alias("position")

@@ -5,10 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from trayledger import schemas
-from trayledger.storage.files import files_fit
-
-# Below this size a table has too few Parquet row groups to keep several cores busy.
-_FEW_ROW_GROUPS_BYTES = 32 << 20
 
 
 def _table(name: str) -> cached_property:
@@ -49,15 +45,9 @@ class InputTables:
         reader = self.spark.read.schema(schemas.TABLES[name])
         return reader.parquet(f"{self.data_dir}/{name}.parquet")
 
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of the files that it has now and those added later."""
         reader = self.spark.readStream.schema(schemas.TABLES[name])
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the plain path of a single file, but takes a pattern matching it.
         return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
-
-
-def spread_if_small(table: DataFrame, key: str) -> DataFrame:
-    """Shuffle a table that Spark would give to one or two tasks. A large one is left alone."""
-    return table.repartition(key) if files_fit(table, _FEW_ROW_GROUPS_BYTES) else table

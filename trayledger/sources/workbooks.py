@@ -178,5 +178,7 @@ def _joined_runs(item: ElementTree.Element) -> str:
 
 def _column_number(address: str) -> int:
     """1 for a cell in column A, 27 for one in AA, and 0 if the address has no letters."""
-    letters = address.rstrip("0123456789").upper()
-    return sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(letters[::-1]))
+    number = 0
+    for letter in address.rstrip("0123456789").upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    return number

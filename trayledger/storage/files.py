@@ -39,13 +39,6 @@ class Folder:
         if self._fs.isFile(self._path) or not self._fs.mkdirs(self._path):
             raise OSError(f"cannot create the folder {self._path}")
 
-    def create_temporary_child(self) -> str:
-        """Make a folder with a new name in this one, to be removed when the application ends."""
-        child = self._new_path(self._path, f"temporary-{uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
-
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():
@@ -73,6 +66,21 @@ class Folder:
             stream.close()
 
 
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/temporary-{uuid4().hex}"
+        super().__init__(spark, self.path)
+        self.create()
+        self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)
+
+
 def files_fit(table: DataFrame, limit: int) -> bool:
     """Whether a DataFrame is read from files, and these take at most so many bytes together."""
     spark = table.sparkSession

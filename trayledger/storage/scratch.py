@@ -1,14 +1,19 @@
 """Working folders under ``spark.checkpoint.dir``, which outlive the loss of any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from trayledger.storage.files import Folder
+from trayledger.storage.files import Folder, TemporaryFolder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 @cache
@@ -40,13 +45,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     so joins with it are planned well, and readers can prune its columns.
     """
     spark = rows.sparkSession
-    path = f"{Folder(spark, shared_root(spark)).create_temporary_child()}/rows"
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove)
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """Like `materialize`, and also return one aggregate taken while the rows are written."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove the tables that this thread materializes inside the block when the block ends."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -60,7 +60,7 @@ _SERIAL_OF_1970 = 25_569
 _ROWS_PER_CHUNK = 5_000
 _BYTES_PER_READ = 1 << 20
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
-_UNSAFE = "[&<>\x00-\x08\x0b-\x1f￾￿]|_x[0-9A-Fa-f]{4}"
+_UNSAFE = "[&<>\x00-\x08\x0b-\x1f\ufffe\uffff]|_x[0-9A-Fa-f]{4}"
 
 
 def encode(headings: Sequence[str], rows: pa.Table) -> bytes:

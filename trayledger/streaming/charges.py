@@ -31,6 +31,7 @@ class MealCharges(StreamJob):
 
     def __init__(self, site: Site, folder: str) -> None:
         super().__init__(site, folder)
+        self.tariffs = site.tariffs
         self.charges = UpsertTable(site.spark, f"{folder}/charges", _CHARGE_SCHEMA, charge_key())
 
     def select(self, stream: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ class MealCharges(StreamJob):
     def _charge(self, swipes: DataFrame, batch_id: int) -> DataFrame:
         """Store the charges that a batch adds or takes over, and return them."""
         site = self.site
-        rated = payable(assess_swipes(swipes, site.members, site.tariffs, site.exempt_people))
+        rated = payable(assess_swipes(swipes, site.members, self.tariffs, site.exempt_people))
         old = self.charges.held(batch_id, rated, self.charges.key)
         return self.charges.update(batch_id, old, choose_charges(stack(rated, old)))
 

@@ -9,10 +9,15 @@ from trayledger.sources.dumps import check_files, with_origin
 from trayledger.streaming.job import StreamJob
 from trayledger.streaming.tables import BatchTable, Journal, UpsertTable, same_id_range
 
-SWIPE_SCHEMA = (
+_SWIPE_SCHEMA = (
     "period date, id bigint, pin string, card_no string, device_name string, "
     "event_point_name string, dow int, day int, hm string"
 )
+_RECORD_SCHEMA = (
+    "id bigint, time timestamp_ntz, pin string, card_no string, device_sn string, "
+    "device_name string, event_point_name string, dump_file string"
+)
+_REJECTION_SCHEMA = "dump_file string, malformed_lines bigint, line_no bigint, reason string"
 
 
 class SwipeIngest(StreamJob):
@@ -20,7 +25,7 @@ class SwipeIngest(StreamJob):
 
     def __init__(self, site: Site, folder: str) -> None:
         super().__init__(site, folder)
-        self.swipes = Journal(site.spark, f"{folder}/swipes", SWIPE_SCHEMA)
+        self.swipes = Journal(site.spark, f"{folder}/swipes", _SWIPE_SCHEMA)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return meal_swipes(stream, self.site.readers)
@@ -41,14 +46,8 @@ class DumpIngest(StreamJob):
 
     def __init__(self, site: Site, folder: str) -> None:
         super().__init__(site, folder)
-        self.records = UpsertTable(
-            site.spark, f"{folder}/records", f"{schemas.SWIPE_LOG.toDDL()}, dump_file string", ["id"]
-        )
-        self.rejected_files = BatchTable(
-            site.spark,
-            f"{folder}/rejected_files",
-            "dump_file string, malformed_lines bigint, line_no bigint, reason string",
-        )
+        self.records = UpsertTable(site.spark, f"{folder}/records", _RECORD_SCHEMA, ["id"])
+        self.rejected_files = BatchTable(site.spark, f"{folder}/rejected_files", _REJECTION_SCHEMA)
 
     def select(self, stream: DataFrame) -> DataFrame:
         return with_origin(stream)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trayledger.site import Site
+from trayledger.storage.scratch import short_lived_tables
 
 
 class StreamJob(ABC):
@@ -37,7 +38,7 @@ class StreamJob(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
-            .foreachBatch(self.apply)
+            .foreachBatch(self._run_batch)
             .start()
         )
 
@@ -45,3 +46,7 @@ class StreamJob(ABC):
         """Process all that has arrived so far and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
+
+    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_tables():
+            self.apply(batch, batch_id)

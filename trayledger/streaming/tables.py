@@ -45,7 +45,7 @@ class BatchTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The content after the last finished batch, or as it was before a given one."""
         batches = self._batches(before)
-        return self._resolve(self._scan(batches), len(batches))
+        return self._current(self._scan(batches), len(batches))
 
     def held(
         self, batch_id: int, like: DataFrame, on: Columns, scope: Scope = same_periods
@@ -63,7 +63,7 @@ class BatchTable:
         keys.replace(like.select(key).distinct())
         candidates = self._scan(batches).filter(scope(like)).select("*", key)
         matching = join_lookup(candidates, keys.read(), ["_key"], "left_semi").drop("_key")
-        found.replace(self._resolve(matching, len(batches)))
+        found.replace(self._current(matching, len(batches)))
         return found.read()
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -74,17 +74,18 @@ class BatchTable:
         if batch_id == 0 or batch_id % SNAPSHOT_EVERY:
             folder.replace(rows, partitions)
             return folder.read()
-        added = Table(self.spark, f"{self.path}/_added")
-        added.replace(rows)
-        earlier = self._batches(batch_id)
-        versions = self._scan(earlier).unionByName(added.read().withColumn("batch", F.lit(batch_id)))
-        folder.replace(self._survivors(versions, len(earlier) + 1).drop("batch"), partitions)
-        return added.read()
+        work = Table(self.spark, f"{self.path}/_added")
+        work.replace(rows)
+        added, earlier = work.read(), self._batches(batch_id)
+        versions = self._scan(earlier).unionByName(added.withColumn("batch", F.lit(batch_id)))
+        folder.replace(self._current(versions, len(earlier) + 1), partitions)
+        return added
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
     def _batches(self, before: int | None) -> range:
+        """The batches to read: those from the latest snapshot on."""
         last = self._last_finished() if before is None else before - 1
         return range(max(last, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, last + 1)
 
@@ -99,11 +100,9 @@ class BatchTable:
         reader = self.spark.read.schema(self._nothing.schema).option("basePath", self.path)
         return reader.parquet(*map(self._folder, batches)).select(*self._nothing.columns)
 
-    def _survivors(self, versions: DataFrame, batch_count: int) -> DataFrame:
-        return versions
-
-    def _resolve(self, versions: DataFrame, batch_count: int) -> DataFrame:
-        return self._survivors(versions, batch_count).drop("batch", "deleted")
+    def _current(self, versions: DataFrame, batch_count: int) -> DataFrame:
+        """The rows that count, out of all that so many batches wrote."""
+        return versions.drop("batch")
 
 
 class Journal(BatchTable):
@@ -134,12 +133,12 @@ class UpsertTable(BatchTable):
         old, new = old.select(*self.columns), new.select(*self.columns)
         changed = _missing_from(old, new, self.columns).withColumn("deleted", F.lit(False))
         dropped = _missing_from(new, old, self.key).withColumn("deleted", F.lit(True))
-        return self._resolve(self.append(batch_id, changed.unionByName(dropped)), 1)
+        return self._current(self.append(batch_id, changed.unionByName(dropped)), 1)
 
-    def _survivors(self, versions: DataFrame, batch_count: int) -> DataFrame:
+    def _current(self, versions: DataFrame, batch_count: int) -> DataFrame:
         if batch_count > 1:
             versions = first_per_key(versions, self.key, [F.desc("batch")])
-        return versions.filter(~F.col("deleted"))
+        return versions.filter("deleted IS NOT TRUE").select(*self.columns)
 
 
 def _missing_from(others: DataFrame, rows: DataFrame, on: Columns) -> DataFrame:
