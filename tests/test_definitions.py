@@ -69,3 +69,9 @@ def test_query_matches_its_definition(outcomes, site, name):
 )
 def test_results_do_not_depend_on_broadcasts(spark, awkward_dir, name):
     assert check_query(spark, name, awkward_dir) > 0
+
+
+@pytest.mark.parametrize("name", ["door_flows", "card_sharing_alerts", "stream_queue_waits"])
+def test_results_do_not_depend_on_which_cards_are_crowded(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("trayledger.operators.sequences._CROWDED_SLICE_ROWS", 1)
+    assert check_query(spark, name, awkward_dir) > 0

@@ -127,7 +127,7 @@ def test_planted_hours_are_recovered_and_each_sheet_mistake_is_named(make_site):
         ["covered", "covered", "wrong_hours", "wrong_weekday", "missing_row", "no_sheet"]
     )
     assert {(row.hours, row.meal, row.price, row.reader_alias) for row in found} == {
-        ("11:50-13:09", "lunch", 30, "hall")
+        ("12:00-12:59", "lunch", 30, "hall")
     }
 
 

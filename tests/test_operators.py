@@ -9,11 +9,17 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.builders import frame
+from tests.builders import JANUARY, frame
 from tests.comparison import bag, values
+from trayledger.functions.clock import midnight
 from trayledger.operators.graphs import connected_components, follow_chains
 from trayledger.operators.joins import can_broadcast, join_lookup
-from trayledger.operators.sequences import with_previous, with_running_max, with_session
+from trayledger.operators.sequences import (
+    crowded_keys,
+    with_previous,
+    with_running_max,
+    with_session,
+)
 from trayledger.operators.similarity import one_edit_pairs, substitution_join
 from trayledger.storage.scratch import materialize
 
@@ -34,20 +40,36 @@ def at(second: int) -> datetime:
     st.integers(1, 6),
 )
 def test_previous_value_is_found_across_slices(spark, events, reach):
-    rows = [(n, key, at(second), n if has else None) for n, (key, second, has) in enumerate(events)]
+    rows = [
+        ((number - 20) * 50_000, key, at(second), number if has_value else None)
+        for number, (key, second, has_value) in enumerate(events + events[:10])
+    ]
     expected = []
     for number, key, time, _ in rows:
         earlier = [
-            (t, n)
+            (t, n, value)
             for n, k, t, value in rows
             if k == key and value is not None and (t, n) < (time, number)
             if (time - t).total_seconds() <= reach
         ]
-        when, previous = max(earlier, default=(None, None))
+        when, _, previous = max(earlier, default=(None, None, None))
         expected.append((number, previous, when and (time - when).total_seconds()))
-    table = frame(spark, "id int, key string, time timestamp_ntz, value int", rows)
-    found = with_previous(table, ["key"], ["id"], F.col("value"), reach)
-    assert values(found, "id", "previous", "gap_seconds") == expected
+    table = frame(spark, "id bigint, key string, time timestamp_ntz, value int", rows)
+    for crowded in (None, F.col("key") == "a", F.lit(True)):
+        found = with_previous(table, ["key"], F.col("value"), reach, crowded=crowded)
+        assert values(found, "id", "previous", "gap_seconds") == expected
+
+
+def test_a_key_that_crowds_into_one_second_is_split(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    key = F.when(F.col("id") % 300 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 30_000_000, 100).withColumns({"key": key, "time": midnight(JANUARY)})
+    found = with_previous(rows, ["key"], F.col("id"), 60, crowded=crowded_keys(rows, ["key"], 60))
+    tasks = found.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("rows"), F.count_if(F.col("previous") == F.col("id") - 300).alias("hits")
+    )
+    assert sum(values(tasks, "hits")) == 100_000 - 1
+    assert max(values(tasks, "rows")) < 300_000 / 4
 
 
 @few_examples

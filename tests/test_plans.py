@@ -101,6 +101,13 @@ def test_reports_are_redone_from_stored_stages_alone(spark, site, warehouse, out
     assert len(list(output.iterdir())) == 5
 
 
+def test_a_month_that_was_never_loaded_has_no_charges_and_a_warning(site, warehouse, caplog):
+    run_billing(site, warehouse, [JANUARY], Step.PRICES | Step.LOG)
+    run_billing(site, warehouse, [APRIL], Step.CHARGES)
+    assert warehouse.charges.read().isEmpty()
+    assert "tariffs has no rows of 2024-04-01" in caplog.text
+
+
 def test_the_manifest_counts_what_the_reports_hold(spark, awkward_dir, output):
     manifest = queries.export_report_workbooks(spark, awkward_dir, str(output))
     assert_same_rows(manifest.drop("files"), run_sql(awkward_dir, "FROM {workbook_figures}"))
@@ -230,6 +237,8 @@ def test_commands_report_rejected_input_in_their_status(site, warehouse, output,
     month = f"bill-month {stored} --output {output} --year 2024 --month"
     assert run(f"{month} 1 --steps prices log charges") == 0
     assert run(f"{month} 4") == 1
+    with pytest.raises(SystemExit, match="2"):
+        run(f"{month} 13")
     assert run(f"apply-revisions {stored}") == 0
     assert run(f"update-members {stored} --member-exports {delivery['member_folder']}") == 0
     exports = f"--log-exports {delivery['log_folder']}"

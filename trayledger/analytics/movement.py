@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trayledger.billing.swipes import with_reader
 from trayledger.functions.clock import from_wall_seconds, wall_seconds
 from trayledger.functions.text import is_filled
-from trayledger.operators.sequences import time_slot, with_previous, with_session
+from trayledger.operators.sequences import crowded_keys, time_slot, with_previous, with_session
 from trayledger.operators.totals import stack
 from trayledger.schemas import READER
 
@@ -89,9 +89,10 @@ def hourly_occupancy(visits: DataFrame) -> DataFrame:
 def door_flows(log: DataFrame, within_seconds: int = MOVE_SECONDS) -> DataFrame:
     """Moves from door to door, with their mean duration and their share of the earlier door's."""
     records = card_records(log).dropna(subset=READER).select("id", "time", "card_no", *READER)
+    door, crowded = F.struct(*READER), crowded_keys(records, ["card_no"], within_seconds)
     same_origin = Window.partitionBy("from_device", "from_point")
     return (
-        with_previous(records.distinct(), ["card_no"], ["id"], F.struct(*READER), within_seconds)
+        with_previous(records.distinct(), ["card_no"], door, within_seconds, crowded=crowded)
         .dropna(subset="previous")
         .groupBy(
             F.col("previous.device_name").alias("from_device"),
@@ -109,15 +110,18 @@ def queue_waits(
 ) -> DataFrame:
     """Add to each swipe its card's latest door passage: ``passage_id`` and ``wait_seconds``.
 
-    A passage in the same second counts. Both inputs must hold each record once.
+    A passage in the same second counts. Copies of a record collapse.
     """
     events = stack(
         swipes.withColumn("is_swipe", F.lit(True)),
         passages.select("id", "time", "card_no", F.lit(False).alias("is_swipe")),
     )
     passage_id = F.when(~F.col("is_swipe"), F.col("id"))
+    crowded = crowded_keys(events, ["card_no"], within_seconds)
     return (
-        with_previous(events, ["card_no"], ["is_swipe", "id"], passage_id, within_seconds)
+        with_previous(
+            events.distinct(), ["card_no"], passage_id, within_seconds, ["is_swipe"], crowded
+        )
         .filter("is_swipe")
         .drop("is_swipe")
         .withColumnsRenamed({"previous": "passage_id", "gap_seconds": "wait_seconds"})

@@ -14,7 +14,7 @@ from trayledger.billing.tariffs import match_tariffs
 from trayledger.functions.text import is_filled
 from trayledger.operators.graphs import follow_chains
 from trayledger.operators.joins import join_lookup
-from trayledger.operators.sequences import with_previous
+from trayledger.operators.sequences import crowded_keys, with_previous
 from trayledger.operators.similarity import substitution_join
 from trayledger.operators.totals import stack
 from trayledger.storage.scratch import materialize
@@ -109,9 +109,10 @@ def replacement_chains(register: DataFrame) -> DataFrame:
 def sharing_alerts(swipes: DataFrame, within_seconds: int = 120) -> DataFrame:
     """Per card and day, the jumps between meal devices that are too quick for one person."""
     shown = swipes.filter(is_filled("card_no")).select("id", "time", "card_no", "device_name")
+    device, crowded = F.col("device_name"), crowded_keys(shown, ["card_no"], within_seconds)
     return (
-        with_previous(shown.distinct(), ["card_no"], ["id"], F.col("device_name"), within_seconds)
-        .filter(F.col("previous") != F.col("device_name"))
+        with_previous(shown.distinct(), ["card_no"], device, within_seconds, crowded=crowded)
+        .filter(F.col("previous") != device)
         .groupBy("card_no", F.col("time").cast("date").alias("date"))
         .agg(
             F.count("*").alias("jumps"),

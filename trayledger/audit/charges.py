@@ -81,7 +81,7 @@ def double_taps(charges: DataFrame, within_seconds: int = 60) -> DataFrame:
     till = ["date", "meal", *READER, *PAYER]
     taps = charges.filter("p2").groupBy("id", "time", *till).agg(F.sum("amount").alias("amount"))
     return (
-        with_previous(taps, till, ["id"], F.col("id"), within_seconds)
+        with_previous(taps, till, F.col("id"), within_seconds)
         .dropna(subset="previous")
         .select("id", "date", "meal", *PAYER, "previous", "gap_seconds", "amount")
         .withColumnsRenamed({"ophone": "account", "previous": "previous_id"})

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from trayledger.functions.clock import SECONDS_PER_DAY, period_of, wall_seconds
 from trayledger.functions.text import is_filled
-from trayledger.operators.joins import broadcast_if_small
+from trayledger.operators.joins import broadcast_if_small, join_lookup
 from trayledger.operators.sequences import with_running_max
 from trayledger.operators.totals import count_by_key
 from trayledger.schemas import READER
+from trayledger.storage.scratch import materialize
 
 
 def quality_profile(log: DataFrame) -> DataFrame:
@@ -60,9 +61,12 @@ def estimate_lost_times(log: DataFrame, reset_days: int = 365) -> DataFrame:
     precedes all timed ones gets no estimate.
     """
     lag = wall_seconds("estimated_time") - wall_seconds("time")
-    return with_running_max(log.distinct(), "id", "time", "estimated_time").filter(
-        F.col("time").isNull() | (lag > reset_days * SECONDS_PER_DAY)
+    estimates = materialize(
+        with_running_max(log.select("id", "time").distinct(), "id", "time", "estimated_time")
+        .filter(F.col("time").isNull() | (lag > reset_days * SECONDS_PER_DAY))
+        .drop("time")
     )
+    return join_lookup(log, estimates, ["id"]).distinct()
 
 
 def loose_spelling() -> Column:

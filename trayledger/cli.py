@@ -14,6 +14,7 @@ from trayledger.plans.billing_run import Step, bill_delivered_files, run_month
 from trayledger.session import get_session
 from trayledger.site import Site
 from trayledger.sources.dumps import read_dump_folder
+from trayledger.storage.tables import MissingTableError
 from trayledger.storage.warehouse import Warehouse
 from trayledger.streaming.charges import AccountBalances, MealCharges
 from trayledger.streaming.ingest import DumpIngest, SwipeIngest
@@ -47,6 +48,7 @@ _ARGUMENTS = {
     "query": {"choices": QUERIES, "metavar": "query", "help": "one of: %(choices)s"},
 }
 
+# A job returns whether all of its input was accepted.
 Job = Callable[[Site, argparse.Namespace], bool]
 
 
@@ -153,4 +155,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
             command.add_argument(argument, **_ARGUMENTS[argument])
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    return 0 if options.job(Site(get_session(), options.data), options) else 1
+    try:
+        all_accepted = options.job(Site(get_session(), options.data), options)
+    except (ValueError, MissingTableError) as error:
+        parser.error(str(error))
+    return 0 if all_accepted else 1

@@ -52,8 +52,9 @@ def find_bursts(minutes: DataFrame) -> DataFrame:
     )
     is_busy = (level > 0) & (level >= _BUSY_SHARE_OF_PEAK * F.max(level).over(whole_day))
     burst = Window.partitionBy(*_READER_WEEKDAY, "burst")
-    opens = F.min(slot).over(burst) * _SLOT_MINUTES
-    closes = (F.max(slot).over(burst) + 1) * _SLOT_MINUTES - 1
+    used_slot = F.when(F.col("swipes") > 0, slot)
+    opens = F.min(used_slot).over(burst) * _SLOT_MINUTES
+    closes = (F.max(used_slot).over(burst) + 1) * _SLOT_MINUTES - 1
     is_large = (F.count("*").over(burst) >= _MIN_BURST_SLOTS) & (
         F.sum("swipes").over(burst) >= _MIN_BURST_SWIPES
     )

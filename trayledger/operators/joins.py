@@ -7,17 +7,16 @@ Anything else is materialized first.
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trayledger.operators.skew import estimated_counts, hot_key_test
 from trayledger.session import shuffle_partitions
 from trayledger.storage.files import files_fit
 
 _SMALL_TABLE_BYTES = 4 << 20
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
-_HOT_KEYS = 1_000
 _HOT_KEY_MIN_ROWS = 1_000
-_HOT_KEY_SAMPLE = 0.01
 _SALTS_PER_TASK = 4
 
 
@@ -54,10 +53,8 @@ def join_lookup(
     """
     if can_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, how)
-    if key_counts is None:
-        sample = facts.select(*on).sample(_HOT_KEY_SAMPLE, seed=0)
-        key_counts = sample.groupBy(*on).agg((F.count("*") / _HOT_KEY_SAMPLE).alias("count"))
-    is_hot = _hot_key_test(key_counts, on)
+    counts = estimated_counts(facts, on) if key_counts is None else key_counts
+    is_hot = hot_key_test(counts, on, _HOT_KEY_MIN_ROWS)
     salts = _SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
     # The salt is the input partition and not a hash of the row, so exact copies are spread too.
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -67,10 +64,3 @@ def join_lookup(
         .join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
         .drop("_salt")
     )
-
-
-def _hot_key_test(key_counts: DataFrame, on: list[str]) -> Column:
-    """A predicate for the most frequent keys. It steers the balance, never the result."""
-    key_hash = F.xxhash64(*on)
-    frequent = key_counts.filter(F.col("count") >= _HOT_KEY_MIN_ROWS).orderBy(F.desc("count"))
-    return key_hash.isin([row[0] for row in frequent.select(key_hash).take(_HOT_KEYS)])

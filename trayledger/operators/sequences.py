@@ -10,41 +10,65 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayledger.functions.clock import wall_seconds
+from trayledger.operators.skew import estimated_counts, hot_key_test
+from trayledger.operators.totals import stack
 
 _REACHES_PER_SLICE = 8
+_CROWDED_SLICE_ROWS = 50_000
 _BLOCK_BITS = (18, 23, 23)
 _SIGN_BIT = -(1 << 63)
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str], reach: int) -> Column:
+    """A predicate for the keys that have too many rows even in one slice of `with_previous`."""
+    per_slice = estimated_counts(rows, [*keys, time_slot(reach * _REACHES_PER_SLICE).alias("slot")])
+    fullest = per_slice.groupBy(*keys).agg(F.max("count").alias("count"))
+    return hot_key_test(fullest, keys, _CROWDED_SLICE_ROWS)
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], value: Column, reach: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: Column,
+    reach: int,
+    ties: Sequence[str] = (),
+    crowded: Column | None = None,
 ) -> DataFrame:
     """Look back from each row to the latest earlier row of its key whose ``value`` is not null.
 
-    Rows are ordered by ``time``, then ``ties``. Adds that value as ``previous`` and the distance
-    as ``gap_seconds``; both are null if no such row lies within ``reach`` seconds. With a value
-    on every row this is a lag, and with a value on some rows it is an as-of join.
+    Rows are ordered by ``time``, ``ties`` and ``id``. Adds that value as ``previous`` and the
+    distance as ``gap_seconds``; both are null if no such row lies within ``reach`` seconds. With a
+    value on every row this is a lag, and with a value on some rows it is an as-of join.
 
     Each key is cut into time slices. Rows within reach of a slice's end are also lent to the
-    next slice, so one shuffle is enough and no slice needs another's result.
+    next slice, so one shuffle is enough. The slices of ``crowded`` keys are cut further, by second
+    and block of ids, and each of these parts is lent just the last value before it.
     """
+    crowded = F.lit(False) if crowded is None else crowded
     width = reach * _REACHES_PER_SLICE
     second = F.col("_second")
     own_slice = F.floor(second / width)
-    last_slice = F.when(F.col("_value").isNull(), own_slice).otherwise(
-        F.floor((second + reach) / width)
+    last_slice = F.floor((second + F.when(F.col("_offer").isNull(), 0).otherwise(reach)) / width)
+    part = F.struct(second, *ties, F.shiftright("id", _BLOCK_BITS[0]))
+    sliced = (
+        rows.withColumns({"_second": wall_seconds("time"), "_value": value})
+        .withColumn("_offer", F.when(F.col("_value").isNotNull(), F.struct("_second", "_value")))
+        .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice)))
+        .withColumn("_part", F.when(crowded, part))
     )
-    earlier = (
-        Window.partitionBy("_slice", *keys)
-        .orderBy(second, *ties)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    key_slice = ["_slice", *keys]
+    last_offer = F.max_by("_offer", F.when(F.col("_offer").isNotNull(), F.col("id")))
+    lent_to_parts = (
+        sliced.filter(crowded)
+        .groupBy(*key_slice, "_part")
+        .agg(last_offer.alias("_offer"))
+        .withColumn("_offer", _offer_before(key_slice, ["_part"]))
     )
-    offered = F.when(F.col("_value").isNotNull(), F.struct("_second", "_value"))
+    # A row lent to a part has no second of its own, so it sorts first and is dropped afterwards.
     gap = second - F.col("_found._second")
     return (
-        rows.withColumns({"_second": wall_seconds("time"), "_value": value})
-        .withColumn("_slice", F.explode(F.sequence(own_slice, last_slice)))
-        .withColumn("_found", F.last(offered, ignorenulls=True).over(earlier))
+        stack(sliced, lent_to_parts)
+        .withColumn("_found", _offer_before([*key_slice, "_part"], ["_second", *ties, "id"]))
         .filter(F.col("_slice") == own_slice)
         .select(
             *rows.columns,
@@ -54,6 +78,11 @@ def with_previous(
     )
 
 
+def _offer_before(group: Sequence[str], order: Sequence[str]) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.last("_offer", ignorenulls=True).over(earlier)
+
+
 def time_slot(seconds: int) -> Column:
     """The number of the slot of this length that holds the row's ``time``."""
     return F.floor(wall_seconds("time") / seconds)

@@ -1,6 +1,7 @@
 """The billing run: load prices and swipes, calculate the charges, write the five reports."""
 
 import enum
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass, field
 from datetime import date
@@ -28,6 +29,8 @@ from trayledger.storage.scratch import materialize
 from trayledger.storage.tables import period_in
 from trayledger.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 # Workbooks cannot hold dates before 1900, and a month's end must be a date too.
 _YEARS = range(1900, 9999)
 _MONTHS = range(1, 13)
@@ -93,6 +96,9 @@ def run_billing(
 
     periods = _billable(warehouse, periods, rejected)
     swipes, members = warehouse.swipes.read_periods(periods), warehouse.members.read()
+    for stage in (warehouse.tariffs, warehouse.swipes):
+        for period in stage.never_stored(periods):
+            logger.warning("%s has no rows of %s, so nothing is billed", stage.path, period)
     if Step.CHARGES in steps:
         store_charges(warehouse, periods, swipes, members, site.exempt_people)
     if Step.REPORTS not in steps:

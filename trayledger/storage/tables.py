@@ -77,6 +77,11 @@ class PeriodTable(StoredTable):
         """The months that have rows."""
         return periods_of(self.read())
 
+    def never_stored(self, periods: Collection[date | None]) -> list[date | None]:
+        """Those of the months that have never had a row. This only lists the table's folder."""
+        stored = set(self._folder.names())
+        return [period for period in periods if _partition_name(period) not in stored]
+
     def read_periods(self, periods: Collection[date | None]) -> DataFrame:
         """The rows of some months. The files of other months are not opened."""
         return self.read().filter(period_in(periods))
@@ -87,8 +92,7 @@ class PeriodTable(StoredTable):
         Months listed in ``periods`` are replaced too, so one that now has no rows ends up empty.
         A dynamic partition overwrite alone would keep its old rows.
         """
-        stored = set(self._folder.names())
-        expiring = {period for period in periods if _partition_name(period) in stored}
+        expiring = set(periods) - set(self.never_stored(periods))
         written = Observation()
         if expiring:
             rows = rows.observe(written, F.collect_set(F.struct("period")).alias("periods"))

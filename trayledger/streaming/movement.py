@@ -112,7 +112,7 @@ class QueueWaits(StreamJob):
         old = self.waits.held(batch_id, _also_at(passed, QUEUE_SECONDS), card_slot)
         swipes = arrived.unionByName(old.select(*columns))
         earlier = self.passages.held(batch_id, _also_at(swipes, -QUEUE_SECONDS), card_slot)
-        new = queue_waits(swipes.distinct(), passed.unionByName(earlier))
+        new = queue_waits(swipes, passed.unionByName(earlier))
         self.waits.update(batch_id, old, new)
 
     def read(self) -> DataFrame:
