@@ -53,15 +53,20 @@ def test_the_forecast_beats_each_meals_mean_without_seeing_april(site):
 def test_a_new_meal_is_forecast_from_its_hours(make_site):
     site = make_site(
         members=[member(userid) for userid in range(6)],
-        swipe_log=[swipe(userid, userid, "2024-03-25 12:00") for userid in range(6)],
+        swipe_log=[swipe(userid, userid, f"2024-03-25 12:0{userid}") for userid in range(6)],
         tariff_sheet=numbered(
             offer("2024-03-25"),
-            offer("2024-04-01", meal="feast"),
+            offer("2024-04-01", meal="feast", hours="12.00-12.01"),
+            offer("2024-04-01", meal="garden party", reader_list="annex"),
             offer("2024-04-01", meal="night bite", hours="22.00-01.00"),
         ),
     )
     forecast = forecast_demand(site.swipes, site.members, site.tariffs, APRIL)
-    assert values(forecast, "meal", "predicted") == [("feast", 6.0), ("night bite", 0.0)]
+    assert values(forecast, "meal", "predicted") == [
+        ("feast", 2.0),
+        ("garden party", 6.0),
+        ("night bite", 0.0),
+    ]
 
 
 def test_lapse_risk_ranks_better_than_fewest_meals_without_seeing_april(attendance):

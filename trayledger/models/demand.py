@@ -4,7 +4,8 @@ A meal's *reach* is the number of swipes that its readers usually see during its
 weekday. Its diners are taken to be proportional to that reach. The factor is learned for all
 meals, for each meal and for each meal and weekday, and every level leans on the one above while
 it has few sittings of its own. A meal never served before thus gets a forecast from its readers
-and hours, and one whose hours match nothing gets zero.
+and hours. If its readers have no history at those hours, the meal's mean number of diners stands
+in, or else that of all meals. Hours that no swipe can match give zero.
 """
 
 from datetime import date
@@ -34,15 +35,20 @@ def forecast_demand(
     headcounts = meal_headcounts(swipes, members, tariffs).select(*_SITTING, "diners")
     reach = _reach(swipes.filter(F.col("time") < midnight(cutoff)), tariffs)
     is_past = (F.col("date") < cutoff) & (F.col("reach") > 0)
-    sittings, overall = materialize_measured(
-        headcounts.join(reach, _SITTING, "left").withColumns(
+    sittings, (overall, mean_diners) = materialize_measured(
+        headcounts.join(reach, _SITTING).withColumns(
             {f"past_{name}": F.when(is_past, F.col(name)) for name in ("diners", "reach")}
         ),
-        (F.sum("past_diners") / F.sum("past_reach")).cast("double"),
+        F.struct(F.sum("past_diners") / F.sum("past_reach").cast("double"), F.avg("past_diners")),
     )
     per_meal = _diners_per_reach(["meal"], F.lit(overall or 0.0))
     per_weekday = _diners_per_reach(["meal", F.dayofweek("date")], per_meal)
-    predicted = F.round(F.coalesce(F.col("reach") * per_weekday, F.lit(0.0)), 2)
+    expected = F.coalesce(
+        F.col("reach") * per_weekday,
+        F.avg("past_diners").over(Window.partitionBy("meal")),
+        F.lit(mean_diners or 0.0),
+    )
+    predicted = F.when(F.col("is_open"), F.round(expected, 2)).otherwise(0.0)
     return sittings.select(*_SITTING, "diners", predicted.alias("predicted")).filter(
         (F.col("date") >= cutoff) & (F.col("date") < next_period(cutoff))
     )
@@ -71,8 +77,12 @@ def _reach(past_swipes: DataFrame, tariffs: DataFrame) -> DataFrame:
         .join(days, reader_weekday)
         .withColumn("usual", (F.col("swipes") / F.col("days")).cast("decimal(18, 6)"))
     )
-    reached = offers.join(usual, openings.columns)
-    return reached.groupBy(*_SITTING).agg(F.sum("usual").alias("reach"))
+    is_open = F.exists("hours", lambda span: span.start <= F.least(span.finish, F.lit("23:59")))
+    return (
+        offers.join(usual, openings.columns, "left")
+        .groupBy(*_SITTING)
+        .agg(F.sum("usual").alias("reach"), F.bool_or(is_open).alias("is_open"))
+    )
 
 
 def _diners_per_reach(keys: list[Column | str], prior: Column) -> Column:

@@ -45,7 +45,7 @@ def one_edit_pairs(texts: DataFrame, block: str) -> DataFrame:
     others = cuts.withColumnRenamed("a", "b").hint("merge")
     replaced = cuts.join(others, ["rest", "position", block]).filter(F.col("a") <= F.col("b"))
     shorter = keyed.select(block, F.col("whole").alias("rest"), F.col("whole").alias("b"))
-    deleted = cuts.join(shorter, ["rest", block])
+    deleted = cuts.join(shorter.hint("merge"), ["rest", block])
     matches = replaced.unionByName(deleted).select(block, "a", "b").distinct()
     for side in ("a", "b"):
         named = keyed.select(block, F.col("whole").alias(side), F.col("text").alias(f"text_{side}"))
