@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayledger.billing.tariffs import match_tariffs
@@ -15,6 +15,12 @@ _LOG2_SLOTS = 14
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _QUANTILE_ACCURACY = 2_000
 _COUNTERS_PER_REPORTED_CARD = 16
+_MERGE_GROUPS = 512
+
+
+def _merge_group() -> Column:
+    """An extra grouping key, so that no task has to merge the sketches of all input partitions."""
+    return F.spark_partition_id() % _MERGE_GROUPS
 
 
 def daily_card_sketches(swipes: DataFrame) -> DataFrame:
@@ -44,8 +50,10 @@ def returning_cards(swipes: DataFrame) -> DataFrame:
     """
     monthly, periods = materialize_measured(
         swipes.filter(is_filled("card_no"))
+        .groupBy("period", _merge_group())
+        .agg(F.theta_sketch_agg("card_no", _LOG2_SLOTS).alias("sketch"))
         .groupBy("period")
-        .agg(F.theta_sketch_agg("card_no", _LOG2_SLOTS).alias("sketch")),
+        .agg(F.theta_union_agg("sketch", _LOG2_SLOTS).alias("sketch")),
         F.collect_list("period"),
     )
     return (
@@ -86,10 +94,16 @@ def frequent_cards(log: DataFrame, share: float = 0.002) -> DataFrame:
     """
     cutoff = share * 0.75
     most = math.ceil(1 / cutoff)
-    top = F.expr(f"approx_top_k(card_no, {most}, {most * _COUNTERS_PER_REPORTED_CARD})")
+    counters = most * _COUNTERS_PER_REPORTED_CARD
+    sketch = F.expr(f"approx_top_k_accumulate(card_no, {counters})")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most})")
     return (
         log.filter(is_filled("card_no"))
-        .agg(top.alias("top"), F.count("*").alias("total"))
+        .groupBy(_merge_group())
+        .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+        # Spark cannot combine zero sketches. With a constant key, an empty log gives no group.
+        .groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("rows").alias("total"))
         .select(F.inline("top").alias("card_no", "estimate"), "total")
         .filter(F.col("estimate") >= cutoff * F.col("total"))
     )

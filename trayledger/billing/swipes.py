@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.functions.clock import calendar_parts, in_periods
+from trayledger.functions.clock import EPOCH, format_hm, in_periods, midnight, weekday_of
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.schemas import READER
 
@@ -30,25 +30,41 @@ def registered_records(log: DataFrame, readers: DataFrame) -> DataFrame:
     return log.join(broadcast_if_small(readers), READER, "left_semi")
 
 
+def with_calendar(records: DataFrame) -> DataFrame:
+    """Add ``date``, ``period``, ``dow``, ``day`` and ``hm`` to records that all have a time.
+
+    The columns are written so that Catalyst sees that they cannot be null. Otherwise every join on
+    them would add null checks that compute them all a second time.
+    """
+    time, day = F.coalesce("time", midnight(EPOCH)), F.col("date")
+    return records.withColumn("date", time.cast("date")).withColumns(
+        {
+            "period": F.date_sub(day, F.dayofmonth(day) - 1),
+            "dow": weekday_of(day),
+            "day": F.dayofmonth(day),
+            "hm": format_hm(F.hour(time), F.minute(time)),
+        }
+    )
+
+
 def meal_swipes(log: DataFrame, readers: DataFrame) -> DataFrame:
     """Records at meal readers that have a time and a serial, with their calendar columns.
 
     Other columns pass through. Needs no shuffle and works on streams too.
     """
     complete = log.filter(F.col("time").isNotNull() & F.col("device_sn").isNotNull())
-    swipes = registered_records(complete, readers).drop("device_sn")
-    return swipes.withColumns(calendar_parts("time"))
+    return with_calendar(registered_records(complete, readers).drop("device_sn"))
 
 
 def distinct_swipes(swipes: DataFrame) -> DataFrame:
     """Each swipe once. The calendar columns are derived again instead of being shuffled."""
-    return swipes.select(*_RECORDED).distinct().withColumns(calendar_parts("time"))
+    return with_calendar(swipes.select(*_RECORDED).distinct())
 
 
 def swipes_per_minute(swipes: DataFrame) -> DataFrame:
     """The number of distinct ``swipes`` per reader and minute, ready to be matched to tariffs."""
     minute = ["period", "date", "day", "dow", *READER, "hm"]
-    once = swipes.select("id", "time", *READER).distinct().withColumns(calendar_parts("time"))
+    once = with_calendar(swipes.select("id", "time", *READER).distinct())
     return once.groupBy(*minute).agg(F.count("*").alias("swipes"))
 
 

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 FRIDAY = 5
 SATURDAY = 6
 SECONDS_PER_DAY = 86_400
-
-_EPOCH = date(1970, 1, 1)
+EPOCH = date(1970, 1, 1)
 
 
 def period_of(column: str) -> Column:
@@ -62,12 +61,12 @@ def date_in_period(day: Column) -> Column:
 
 def wall_seconds(column: str) -> Column:
     """Wall-clock seconds since 1970, in which every day has 86,400 seconds."""
-    return (F.col(column) - midnight(_EPOCH)).cast("bigint")
+    return (F.col(column) - midnight(EPOCH)).cast("bigint")
 
 
 def from_wall_seconds(seconds: Column) -> Column:
     """The inverse of `wall_seconds`."""
-    return midnight(_EPOCH) + F.lit(timedelta(seconds=1)) * seconds
+    return midnight(EPOCH) + F.lit(timedelta(seconds=1)) * seconds
 
 
 def shifted(time: Column, seconds: int) -> Column:
@@ -96,20 +95,3 @@ def minute_of_day(column: str) -> Column:
     """Minutes since midnight of ``HH:MM`` text; null for any other text."""
     text = F.col(column)
     return F.when(is_hm(text), text.substr(1, 2).cast("int") * 60 + text.substr(4, 2).cast("int"))
-
-
-def calendar_parts(column: str) -> dict[str, Column]:
-    """The columns by which a time, which must not be null, is matched to a price sheet.
-
-    They are written so that Catalyst sees that they cannot be null. Otherwise every join on them
-    would add null checks that compute them all a second time.
-    """
-    time = F.coalesce(column, midnight(_EPOCH))
-    day = time.cast("date")
-    return {
-        "period": F.date_sub(day, F.dayofmonth(day) - 1),
-        "date": day,
-        "dow": weekday_of(day),
-        "day": F.dayofmonth(day),
-        "hm": format_hm(F.hour(time), F.minute(time)),
-    }
