@@ -1,7 +1,8 @@
 """Chains and clusters of any length, in a logarithmic number of passes.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at
-most one pass. Joins are between stored tables, which lets adaptive execution split a hub's rows.
+most one pass. A hub's edges are salted, and the paths that meet in it are split by adaptive
+skew joins.
 """
 
 from functools import reduce
@@ -9,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trayledger.operators.joins import join_lookup
+from trayledger.operators.skew import estimated_counts
 from trayledger.storage.scratch import materialize_measured
 
 _JUMPS_PER_PASS = 3
@@ -71,17 +74,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
         hooks = remaining.groupBy("a").agg(F.min("b")).toDF("node", "successor")
         roots = follow_chains(hooks).select("node", F.col("target").alias("successor"))
         contractions.append(roots)
-        for end in ("a", "b"):
-            remaining = (
-                remaining.join(roots.toDF(end, "root"), end, "left")
-                .withColumn(end, F.coalesce("root", end))
-                .drop("root")
-            )
-        remaining, count = _stored_edges(remaining)
+        remaining, count = _stored_edges(_relabel(remaining, roots))
     merged = follow_chains(reduce(DataFrame.unionByName, contractions))
     return merged.select("node", F.col("target").alias("component"))
 
 
+def _relabel(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """Move both ends of each edge to their roots."""
+    moved = edges
+    for end in ("a", "b"):
+        degrees = estimated_counts(edges, [end])
+        joined = join_lookup(moved, roots.toDF(end, "root"), [end], "left", degrees)
+        moved = joined.withColumn(end, F.coalesce("root", end)).drop("root")
+    return moved
+
+
 def _stored_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     """Distinct edges from the higher node ``a`` to the lower node ``b``, and their number."""
     downward = edges.filter(F.col("a") != F.col("b")).select(

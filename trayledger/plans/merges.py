@@ -99,13 +99,14 @@ def merge_members(warehouse: Warehouse, export: DataFrame) -> DataFrame:
     """Bring the stored members in line with a full export, and return the changes.
 
     The change list is stored before the members are, so a retry cannot lose it. An export that
-    changes nothing writes nothing.
+    changes nothing leaves the members and an earlier change list as they are.
     """
     export = materialize(export.select(*schemas.MEMBERS.names))
     changes, count = materialize_measured(
         member_changes(warehouse.members.read(), export), F.count("*")
     )
-    if count:
+    if count or not warehouse.member_changes.exists():
         warehouse.member_changes.replace(changes)
+    if count:
         warehouse.members.replace(export)
     return changes

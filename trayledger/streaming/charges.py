@@ -8,7 +8,7 @@ from trayledger.billing.swipes import meal_swipes
 from trayledger.operators.totals import stack, sum_by_key
 from trayledger.site import Site
 from trayledger.streaming.job import StreamJob
-from trayledger.streaming.tables import UpsertTable
+from trayledger.streaming.tables import UpsertTable, same_spans
 
 _CHARGE_SCHEMA = (
     "period date, id bigint, date date, hm string, name string, lastname string, ophone string, "
@@ -50,7 +50,7 @@ class MealCharges(StreamJob):
         """Store the charges that a batch adds or takes over, and return them."""
         site = self.site
         rated = payable(assess_swipes(swipes, site.members, self.tariffs, site.exempt_people))
-        old = self.charges.held(batch_id, rated, self.charges.key)
+        old = self.charges.held(batch_id, rated, self.charges.key, same_spans("date"))
         return self.charges.update(batch_id, old, choose_charges(stack(rated, old)))
 
 
@@ -69,7 +69,7 @@ class AccountBalances(MealCharges):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         made = self._charge(batch, batch_id)
-        displaced = self.charges.held(batch_id, made, self.charges.key)
+        displaced = self.charges.held(batch_id, made, self.charges.key, same_spans("date"))
         entries = _entries(made, 1).unionByName(_entries(displaced, -1))
         old = self.balances.held(batch_id, entries, _ACCOUNT_MONTH)
         old_days = old.select(*_ACCOUNT_MONTH, F.inline("days"))

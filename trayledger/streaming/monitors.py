@@ -14,7 +14,7 @@ from trayledger.schemas import READER
 from trayledger.site import Site
 from trayledger.storage.tables import Table
 from trayledger.streaming.job import StreamJob
-from trayledger.streaming.tables import Journal, UpsertTable
+from trayledger.streaming.tables import Journal, UpsertTable, same_spans
 
 _READER_SCHEMA = "device_name string, event_point_name string"
 _CARD_MONTH = ["period", "card_no"]
@@ -56,7 +56,7 @@ class ReaderLoad(StreamJob):
             )
             .drop("window")
         )
-        old = self.windows.held(batch_id, added, self.windows.key)
+        old = self.windows.held(batch_id, added, self.windows.key, same_spans("window_start"))
         self.windows.update(batch_id, old, sum_by_key(self.windows.key, added, old))
 
     def read(self) -> DataFrame:

@@ -29,6 +29,24 @@ def same_id_range(rows: DataFrame) -> Column:
     return F.col("id").between(*rows.agg(F.min("id"), F.max("id")).first())
 
 
+def same_spans(column: str) -> Scope:
+    """A scope of the rows' months and, within each, the span of their values in a column.
+
+    A batch's files cover a short span, so Parquet statistics then skip most of a month.
+    """
+
+    def scope(rows: DataFrame) -> Column:
+        ends = (end(column).cast("string") for end in (F.min, F.max))
+        spans = rows.groupBy("period").agg(*ends).collect()
+        within = F.lit(False)
+        for _, *span in spans:
+            lowest, highest = (F.lit(end).cast(rows.schema[column].dataType) for end in span)
+            within |= F.col(column).between(lowest, highest)
+        return period_in([span.period for span in spans]) & within
+
+    return scope
+
+
 class BatchTable:
     """An append-only table with a folder per micro-batch, split by ``period`` if it has one.
 
@@ -111,9 +129,7 @@ class Journal(BatchTable):
     def add_new(self, batch_id: int, records: DataFrame) -> DataFrame:
         """Store the records whose ``id`` no earlier batch stored, and return them."""
         records = records.select(*self._stored_columns)
-        known = self.held(
-            batch_id, records, ["id"], lambda rows: same_periods(rows) & same_id_range(rows)
-        )
+        known = self.held(batch_id, records, ["id"], same_spans("id"))
         return self.append(batch_id, records.distinct().join(known, "id", "left_anti"))
 
 
