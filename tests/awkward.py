@@ -38,6 +38,7 @@ _DAYS = [
     "2024-04-01",
     "2024-06-03",
 ]
+_BROKEN_CLOCK_DAYS = ["2000-01-01", "1969-12-31", "0001-01-02"]
 _MOMENTS = ["00:00:00", "01:59:00", "10:30:00", "12:00:00", "15:00:00", "23:40:00"]
 _OFFSETS = [0, 0, 1, 59, 60, 61, 120, 121, 899, 900, 1200, 1201, 1800, 1801, 3600, 3601]
 _HOURS = ["00.00-03.00", "10.30-12.00", "12:00-15:30", "11.00-23.59", "12.00-12.00-late"]
@@ -62,7 +63,7 @@ def _member(random: Random, userid: int) -> dict:
 
 
 def _record(random: Random, record_id: int) -> dict:
-    moment = f"{random.choice([*_DAYS, '2000-01-01', '1969-12-31'])} {random.choice(_MOMENTS)}"
+    moment = f"{random.choice(_DAYS + _BROKEN_CLOCK_DAYS)} {random.choice(_MOMENTS)}"
     time = datetime.fromisoformat(moment) + timedelta(seconds=random.choice(_OFFSETS))
     device, point = random.choice(_DOORS)
     is_hot = random.random() < 1 / 3

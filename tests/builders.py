@@ -77,7 +77,7 @@ def numbered(*rows: dict) -> list[dict]:
 def csv_line(record: dict, schema: StructType) -> str:
     def field(value: object) -> str:
         if isinstance(value, datetime):
-            value = f"{value:%d-%m-%Y %H:%M:%S}"
+            value = f"{value:%d-%m}-{value.year:04d} {value:%H:%M:%S}"
         if isinstance(value, str):
             return '"' + value.replace('"', '""') + '"'
         return "" if value is None else str(value)

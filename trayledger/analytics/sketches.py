@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayledger.billing.tariffs import match_tariffs
-from trayledger.functions.clock import period_of, second_of_day
+from trayledger.functions.clock import each_date, period_of, second_of_day
 from trayledger.functions.text import is_filled
 from trayledger.storage.scratch import materialize_measured
 
@@ -58,7 +58,7 @@ def returning_cards(swipes: DataFrame) -> DataFrame:
     )
     return (
         monthly.toDF("period_a", "a")
-        .withColumn("period_b", F.explode(F.lit(periods).cast("array<date>")))
+        .withColumn("period_b", each_date(periods))
         .filter(F.col("period_a") < F.col("period_b"))
         .join(monthly.toDF("period_b", "b"), "period_b")
         .select(

@@ -10,6 +10,7 @@ from trayledger.billing.charging import PAYER, choose_charges, payable
 from trayledger.billing.members import named_swipes
 from trayledger.billing.tariffs import match_tariffs
 from trayledger.functions import flags
+from trayledger.functions.clock import each_date
 from trayledger.functions.text import is_filled
 from trayledger.operators.sequences import with_previous
 from trayledger.operators.totals import sum_by_key
@@ -100,8 +101,7 @@ def standing_order_usage(
         .agg(F.lit(1).alias("meals"), F.max(flags.tier_price()).alias("meal_value"))
         .drop("day", "meal")
     )
-    months = F.explode(F.lit(list(periods)).cast("array<date>")).alias("period")
-    everyone = subscribers.select(months, "userid", "ophone")
+    everyone = subscribers.select(each_date(periods).alias("period"), "userid", "ophone")
     usage = sum_by_key(["period", "userid", "ophone"], eaten, everyone)
     return usage.withColumnRenamed("ophone", "account")
 

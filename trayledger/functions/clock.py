@@ -32,6 +32,16 @@ def months_from(earlier: Column, later: Column) -> Column:
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
 
 
+def date_literals(days: Iterable[date]) -> list[Column]:
+    """Literals for dates of any year. ``lit`` fails on the year 1 that a broken clock can give."""
+    return [F.lit(day.isoformat()).cast("date") for day in days]
+
+
+def each_date(days: Iterable[date]) -> Column:
+    """A column that repeats its row once for each of a few dates, such as a list of months."""
+    return F.explode(F.array(*date_literals(days)).cast("array<date>"))
+
+
 def midnight(day: date) -> Column:
     """The wall-clock time at which a day starts."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trayledger.functions.clock import date_literals
 from trayledger.storage.files import Folder
 
 _SCHEMA_FILE = "_schema.json"
@@ -26,7 +27,7 @@ def periods_of(rows: DataFrame) -> list[date | None]:
 
 def period_in(periods: Collection[date | None]) -> Column:
     """A filter on ``period`` that prunes partitions. ``None`` stands for the null period."""
-    listed = F.col("period").isin([period for period in periods if period is not None])
+    listed = F.col("period").isin(date_literals(filter(None, periods)))
     return listed | F.col("period").isNull() if None in periods else listed
 
 
