@@ -1,8 +1,7 @@
 """Joins of a large table with a lookup table. Nothing is broadcast without a size check.
 
-Sizes are those of the files behind a DataFrame, so a check starts no job. It is sound for a
-DataFrame that is about as large as its files: a projection, filter or aggregate of stored tables.
-Anything else is materialized first.
+The check measures the uncompressed rows that would be sent. A stored table that fails it is
+marked for a sort-merge join, since Spark's planner would go by its compressed files.
 """
 
 import re
@@ -10,30 +9,32 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trayledger.operators.sizes import rows_fit
 from trayledger.operators.skew import estimated_counts, hot_key_test
 from trayledger.session import shuffle_partitions
-from trayledger.storage.files import files_fit
 
-_SMALL_TABLE_BYTES = 4 << 20
+_SMALL_TABLE_BYTES = 32 << 20
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 _HOT_KEY_MIN_ROWS = 1_000
 _SALTS_PER_TASK = 4
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a site table, such as the readers or tariffs, for broadcast if its files are small.
+    """Mark a table that is usually small, such as the readers or tariffs, for broadcast if it is.
 
-    A larger table, or one that is not read from files, is left to Spark's planner and to
-    adaptive execution, which shuffles it and splits skewed partitions.
+    A larger one is shuffled, and adaptive execution splits its skewed partitions. A table that is
+    not read from files is left to Spark's planner.
     """
-    return F.broadcast(table) if files_fit(table, _SMALL_TABLE_BYTES) else table
+    if rows_fit(table, _SMALL_TABLE_BYTES):
+        return F.broadcast(table)
+    return table.hint("merge") if table.inputFiles() else table
 
 
-def can_broadcast(lookup: DataFrame) -> bool:
-    """Whether a table's files are within ``spark.sql.autoBroadcastJoinThreshold``."""
+def can_broadcast(lookup: DataFrame, copies: int = 1) -> bool:
+    """Whether so many copies of a table are within ``spark.sql.autoBroadcastJoinThreshold``."""
     setting = lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return files_fit(lookup, int(number) * 1024 ** _SIZE_UNITS.index(unit))
+    return rows_fit(lookup, int(number) * 1024 ** _SIZE_UNITS.index(unit) // copies)
 
 
 def join_lookup(
@@ -61,6 +62,6 @@ def join_lookup(
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return (
         facts.withColumn("_salt", salt)
-        .join(lookup.withColumn("_salt", every_salt), [*on, "_salt"], how)
+        .join(lookup.withColumn("_salt", every_salt).hint("merge"), [*on, "_salt"], how)
         .drop("_salt")
     )

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayledger.session import shuffle_partitions
+
 _SAMPLE = 0.01
-_MOST_HOT_KEYS = 1_000
+_HOT_SHARE_OF_PARTITION = 0.25
 
 
 def estimated_counts(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
@@ -16,7 +18,13 @@ def estimated_counts(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame
 
 
 def hot_key_test(counts: DataFrame, keys: Sequence[str], min_rows: int) -> Column:
-    """A predicate for the keys with the largest ``count``, if that is at least ``min_rows``."""
+    """A predicate for every key whose ``count`` would fill a quarter of an average partition.
+
+    Keys below ``min_rows`` are not worth splitting. At most four keys per shuffle partition can
+    hold such a share, so the list is short whatever the data.
+    """
     key_hash = F.xxhash64(*keys)
-    largest = counts.filter(F.col("count") >= min_rows).orderBy(F.desc("count"))
-    return key_hash.isin([row[0] for row in largest.select(key_hash).take(_MOST_HOT_KEYS)])
+    share = _HOT_SHARE_OF_PARTITION / shuffle_partitions(counts.sparkSession)
+    least = counts.agg(F.greatest(F.sum("count") * share, F.lit(min_rows))).scalar()
+    hot = counts.filter(F.col("count") >= least).select(key_hash)
+    return key_hash.isin([row[0] for row in hot.collect()])

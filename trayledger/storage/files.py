@@ -1,5 +1,6 @@
 """Folder listings and marker files, on whatever file system Spark is configured for."""
 
+from collections.abc import Iterator
 from contextlib import suppress
 from functools import partial
 from uuid import uuid4
@@ -65,6 +66,14 @@ class Folder:
         finally:
             stream.close()
 
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. The name must be new."""
+        draft = f".draft-{uuid4().hex}"
+        self.write_text(draft, text)
+        source, target = (self._new_path(self._path, part) for part in (draft, name))
+        if self.holds(name) or not self._fs.rename(source, target):
+            raise FileExistsError(f"cannot publish {target}")
+
 
 class TemporaryFolder(Folder):
     """A newly made folder with a random name, removed at the latest when the application ends."""
@@ -81,17 +90,13 @@ class TemporaryFolder(Folder):
         self._fs.cancelDeleteOnExit(self._path)
 
 
-def files_fit(table: DataFrame, limit: int) -> bool:
-    """Whether a DataFrame is read from files, and these take at most so many bytes together."""
+def input_files(table: DataFrame) -> Iterator[tuple[str, int, int]]:
+    """The address, size and modification time of each file that a DataFrame is read from."""
     spark = table.sparkSession
-    files = table.inputFiles()
-    total = 0
-    for uri in files:
+    for uri in table.inputFiles():
         path = _hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri))
-        total += _file_system(spark, path).getFileStatus(path).getLen()
-        if total > limit:
-            return False
-    return bool(files)
+        status = _file_system(spark, path).getFileStatus(path)
+        yield uri, status.getLen(), status.getModificationTime()
 
 
 def _arrow_location(folder_uri: str) -> tuple[FileSystem, str]:

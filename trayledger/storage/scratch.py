@@ -1,10 +1,10 @@
 """Working folders under ``spark.checkpoint.dir``, which outlive the loss of any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 from typing import Any
 from uuid import uuid4
 
@@ -61,8 +61,12 @@ def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, A
 
 
 @contextmanager
-def short_lived_tables() -> Iterator[None]:
-    """Remove the tables that this thread materializes inside the block when the block ends."""
+def short_lived_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that this thread materializes inside the block when the block ends.
+
+    Yields a form of `materialize` for the block's result, whose table outlives the block.
+    """
+    outside = copy_context()
     with ExitStack() as cleanup:
         cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
-        yield
+        yield partial(outside.run, materialize)
