@@ -38,10 +38,9 @@ def member(userid: int, **fields: object) -> dict:
 
 def swipe(record_id: int, who: int | str, when: str | None, **fields: object) -> dict:
     """A member's swipe in the hall. A bare clock time is on the first Monday of 2024."""
-    time = when and datetime.fromisoformat(when if "-" in when else f"{MONDAY} {when}")
     return {
         "id": record_id,
-        "time": time,
+        "time": when and at(when),
         "pin": f"p{who}",
         "card_no": f"c{who}",
         "device_sn": "S1",
@@ -159,3 +158,16 @@ def price_workbook(*rows: dict) -> bytes:
         )
 
     return workbook("".join(f"<row>{cells(*pair)}</row>" for pair in enumerate(rows, 1)))
+
+
+def log(*swipes: tuple) -> list[dict]:
+    """Swipes numbered from 1, each given as who, when and optionally a dict of other fields."""
+    return [
+        swipe(number, who, when, **(fields[0] if fields else {}))
+        for number, (who, when, *fields) in enumerate(swipes, 1)
+    ]
+
+
+def at(when: str) -> datetime:
+    """A time. A bare clock time is on the first Monday of 2024."""
+    return datetime.fromisoformat(when if "-" in when else f"{MONDAY} {when}")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.builders import JANUARY, frame
 from tests.comparison import bag, values
+from trayledger.audit.charges import double_taps
 from trayledger.functions.clock import midnight
-from trayledger.operators.graphs import connected_components, follow_chains
-from trayledger.operators.joins import can_broadcast, join_lookup
+from trayledger.operators.graphs import connected_components, follow_chains, jump
+from trayledger.operators.joins import broadcast_if_small, can_broadcast, join_lookup
+from trayledger.operators.ranking import number_rows
 from trayledger.operators.sequences import (
     crowded_keys,
     with_previous,
@@ -21,6 +23,7 @@ from trayledger.operators.sequences import (
     with_session,
 )
 from trayledger.operators.similarity import one_edit_pairs, substitution_join
+from trayledger.operators.skew import hot_key_test
 from trayledger.storage.scratch import materialize
 
 few_examples = settings(max_examples=10, deadline=None, derandomize=True, database=None)
@@ -140,6 +143,11 @@ def test_substitutions_report_their_position(spark):
     assert bag(found.select("a", "b", "position")) == expected
 
 
+def largest_task_share(rows) -> float:
+    sizes = values(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
 def skewed_facts(spark):
     """A third of the rows are identical, and a sixth have a null key."""
     number = F.col("id")
@@ -157,10 +165,6 @@ def test_salted_join_equals_a_plain_join(spark, how):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_salted_join_splits_the_hot_key_that_a_plain_join_keeps_whole(spark, configure):
-    def largest_task_share(joined) -> float:
-        sizes = values(joined.groupBy(F.spark_partition_id()).count(), "count")
-        return max(sizes) / sum(sizes)
-
     configure("spark.sql.adaptive.enabled", "false")
     facts, lookup = skewed_facts(spark), spark.range(5000).toDF("key")
     assert largest_task_share(facts.join(lookup, "key", "left")) > 1 / 3
@@ -174,3 +178,56 @@ def test_only_stored_tables_within_the_threshold_are_broadcast(spark, configure)
     assert not can_broadcast(computed)
     configure("spark.sql.autoBroadcastJoinThreshold", "1KB")
     assert not can_broadcast(stored)
+
+
+@pytest.mark.parametrize("nested", [False, True])
+def test_a_small_file_of_long_repeated_names_is_not_broadcast(spark, capsys, nested):
+    name = F.lit("x" * 20_000)
+    lookup = materialize(
+        spark.range(3_000).withColumn("name", F.array(F.struct(name)) if nested else name)
+    )
+    facts = spark.range(10**9)
+    assert not can_broadcast(lookup)
+    assert can_broadcast(lookup.select("id"))
+    facts.join(broadcast_if_small(lookup), "id").explain()
+    join_lookup(facts, lookup, ["id"], key_counts=lookup.groupBy("id").count()).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
+def test_every_key_that_would_crowd_a_partition_is_hot(spark, configure):
+    configure("spark.sql.shuffle.partitions", "2000")
+    counts = spark.range(5_000).withColumn(
+        "count", F.when(F.col("id") < 3_000, 10**6).otherwise(2_000)
+    )
+    assert counts.filter(hot_key_test(counts, ["id"], 1_000)).count() == 3_000
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_paths_that_meet_in_a_hub_are_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    paths = spark.range(1, 50_000, numPartitions=32).selectExpr(
+        "id AS node", "0L AS target", "1L AS hops", "false AS ended"
+    )
+    assert largest_task_share(jump(paths, paths)) < 1 / 3
+
+
+def test_a_burst_by_one_payer_at_one_reader_is_spread_over_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    texts = ["meal", "device_name", "event_point_name", "name", "lastname", "ophone"]
+    burst = spark.range(80_000).selectExpr(
+        "id",
+        "timestampadd(SECOND, id DIV 1000, TIMESTAMP_NTZ '2024-01-01 12:00:00') AS time",
+        "DATE '2024-01-01' AS date",
+        "true AS p2",
+        "1 AS amount",
+        *(f"'same' AS {name}" for name in texts),
+    )
+    taps = double_taps(burst)
+    assert taps.filter("previous_id = id - 1").count() == 79_999
+    assert largest_task_share(taps) < 1 / 3
+
+
+def test_rows_are_numbered_consecutively_across_tasks(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows, count = number_rows(spark.range(5_000).repartition(3), [F.desc("id")])
+    assert count == rows.filter("row_no = 4999 - id").count() == 5_000

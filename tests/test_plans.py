@@ -1,5 +1,7 @@
 """Whole runs: what they store, what they leave alone, and how they fail and resume."""
 
+import json
+
 import pytest
 
 from tests.builders import (
@@ -20,9 +22,16 @@ from trayledger import cli
 from trayledger.billing import reports
 from trayledger.plans import corrections, loads, merges, queries
 from trayledger.plans.backfill import backfill, pending_periods
-from trayledger.plans.billing_run import Step, bill_delivered_files, run_billing, run_month
+from trayledger.plans.billing_run import (
+    Step,
+    bill_delivered_files,
+    bill_from_log,
+    run_billing,
+    run_month,
+)
 from trayledger.schemas import MEMBERS, SWIPE_LOG
 from trayledger.site import Site
+from trayledger.storage.export import EXPORT_INDEX
 from trayledger.storage.reports import ReportTable
 from trayledger.storage.tables import MissingTableError
 
@@ -111,7 +120,7 @@ def test_a_month_that_was_never_loaded_has_no_charges_and_a_warning(site, wareho
 def test_the_manifest_counts_what_the_reports_hold(spark, awkward_dir, output):
     manifest = queries.export_report_workbooks(spark, awkward_dir, str(output))
     assert_same_rows(manifest.drop("files"), run_sql(awkward_dir, "FROM {workbook_figures}"))
-    on_disk = sorted((path.name, len(sheet_rows(path)) - 1) for path in output.iterdir())
+    on_disk = sorted((path.name, len(sheet_rows(path)) - 1) for path in output.glob("*.xlsx"))
     assert values(manifest, "file_name", "data_rows") == on_disk
 
 
@@ -243,7 +252,64 @@ def test_commands_report_rejected_input_in_their_status(site, warehouse, output,
     assert run(f"update-members {stored} --member-exports {delivery['member_folder']}") == 0
     exports = f"--log-exports {delivery['log_folder']}"
     assert run(f"rebill-late {stored} {exports} --output {output}/adjustments") == 1
+    members = f"--member-exports {delivery['member_folder']}"
+    assert run(f"rebill-members {stored} {members}") == 0
+    assert run(f"ledger {stored} --output {output}/ledger") == 0
+    files = f"bill-files --warehouse {output}/delivered --year 2024 --month 1"
+    assert run(f"{files} --steps log {exports} {members}") == 1
+    rebill = f"--steps prices charges reports --workbook {delivery['workbook']} --output {output}"
+    assert run(f"{files} {rebill}") == 0
     assert run(f"follow-exports {exports} --output {output}/records") == 0
     assert run(f"follow-log swipes --output {output}/swipes") == 0
     assert run(f"query member_roster --output {output}/roster") == 0
     assert values(site.spark.read.parquet(f"{output}/roster"), "account") == ["a1", "a2"]
+
+
+def test_a_month_is_loaded_once_and_rebilled_from_a_corrected_workbook(
+    make_site, warehouse, output, delivery, tmp_path
+):
+    site, first_workbook = make_site(), delivery.pop("workbook")
+
+    def rebill(workbook, folder, month=1):
+        folder.mkdir(exist_ok=True)
+        return bill_delivered_files(
+            site, warehouse, 2024, month, str(folder), workbook=str(workbook), steps=~Step.LOG
+        )
+
+    with pytest.raises(MissingTableError, match="2024-01"):
+        rebill(first_workbook, output)
+    bill_delivered_files(site, warehouse, 2024, 1, steps=Step.LOG, **delivery)
+    assert not warehouse.charges.exists() and not warehouse.tariffs.exists()
+    assert values(warehouse.rejected_log_files.read(), "dump_file") == ["c.csv"]
+    loaded = [warehouse.log.path, warehouse.swipes.path, warehouse.members.path]
+
+    rebill(first_workbook, output)
+    untouched, everything = list(map(file_states, [*loaded, output])), file_states(warehouse.root)
+    assert not rebill(tmp_path / "prices2024-01a.xlsx", tmp_path / "second").periods
+    with pytest.raises(MissingTableError, match="2024-02"):
+        rebill(tmp_path / "prices2024-02.xlsx", tmp_path / "second", month=2)
+    assert file_states(warehouse.root) == everything
+
+    (tmp_path / "prices2024-01b.xlsx").write_bytes(price_workbook(offer(price="19")))
+    rebill(tmp_path / "prices2024-01b.xlsx", tmp_path / "second")
+    assert len(list((tmp_path / "second").iterdir())) == 5
+    assert sheet_rows(tmp_path / "second/totals1-2024.xlsx")[1] == ["", "daily", "", 19]
+    assert sheet_rows(tmp_path / "second/chip_reader1-2024.xlsx")[1][0] == 1
+    assert list(map(file_states, [*loaded, output])) == untouched
+
+
+def test_a_full_export_supersedes_the_last_one_and_nothing_else(site, warehouse, output):
+    queries.export_report_workbooks(site.spark, site.data_dir, str(output))
+    (output / "notes.txt").write_text("the office's own")
+    (output / "report3-2024.xlsx").write_text("replaced by hand")
+    january_only = site.with_tables(tariff_sheet=site.tariff_sheet.filter("month(period) = 1"))
+    run = bill_from_log(january_only, warehouse, output_dir=str(output))
+
+    index = json.loads((output / EXPORT_INDEX).read_text())
+    assert index["current"].keys() == {entry["file_name"] for entry in run.workbooks}
+    assert len(index["superseded"]) == 9
+    assert all(len(sheet_rows(output / name)) == 1 for name in index["superseded"])
+    assert (output / "notes.txt").read_text() == "the office's own"
+    assert (output / "report3-2024.xlsx").read_text() == "replaced by hand"
+    run_month(site, warehouse, 2024, 2, str(output))
+    assert len(sheet_rows(output / "report1-2024.xlsx")) == 2

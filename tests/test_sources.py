@@ -17,6 +17,7 @@ from tests.builders import (
     write_export,
 )
 from tests.comparison import bag, values
+from trayledger.plans.loads import import_log, import_workbooks
 from trayledger.schemas import MEMBERS, SWIPE_LOG
 from trayledger.sources.dumps import parse_lines, read_dump_folder
 from trayledger.sources.workbooks import read_workbooks
@@ -140,3 +141,33 @@ def test_bad_workbooks_are_reported_and_do_not_stop_the_others(spark, tmp_path,
 def test_a_site_refuses_an_unknown_table(spark, make_site):
     with pytest.raises(TypeError, match="memebrs"):
         make_site().with_tables(memebrs=spark.range(1))
+
+
+def test_what_the_text_source_would_hide_is_rejected_aloud(spark, tmp_path, caplog):
+    write_export(tmp_path / "a b+c%.csv", SWIPE_LOG, ["1,,,,,,"])
+    write_export(tmp_path / "_a.csv", SWIPE_LOG, ["2,,,,,,"])
+    write_export(tmp_path / "old/a.csv", SWIPE_LOG, ["3,,,,,,"])
+    write_export(tmp_path / "marked.csv", SWIPE_LOG, ["\ufeff4,,,,,,", "5,,,,,,"])
+    write_export(tmp_path / "_SUCCESS", SWIPE_LOG, [])
+    delivery = read_dump_folder(spark, str(tmp_path), SWIPE_LOG)
+    assert values(delivery.records, "id") == [1]
+    assert values(delivery.rejected_files, "dump_file", "line_no", "reason") == [
+        ("_a.csv", None, "name"),
+        ("marked.csv", 1, "id"),
+        ("old", None, "name"),
+    ]
+    assert "_a.csv: bad name" in caplog.text
+
+
+def test_every_one_of_many_bad_files_is_logged_and_stored(warehouse, tmp_path, caplog):
+    names = [f"prices{2000 + number}-01.xlsx" for number in range(60)]
+    for name in names:
+        write_export(tmp_path / "inbox" / name, SWIPE_LOG, ["neither a workbook nor a record"])
+    for load, listed in (
+        (import_workbooks, warehouse.skipped_workbooks),
+        (import_log, warehouse.rejected_log_files),
+    ):
+        caplog.clear()
+        load(warehouse, str(tmp_path / "inbox"))
+        assert values(listed.read(), listed.read().columns[0]) == names
+        assert all(name in caplog.text for name in names)

@@ -1,5 +1,6 @@
 """Streams fed in several batches, out of order, with restarts, crashes and snapshots."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -8,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.builders import (
+    FEBRUARY,
     GATE,
     JANUARY,
     frame,
@@ -23,6 +25,7 @@ from tests.comparison import assert_same_rows, file_states, run_sql, values
 from trayledger.definitions import definition
 from trayledger.schemas import SWIPE_LOG
 from trayledger.site import Site
+from trayledger.sources.dumps import stream_dump_folder
 from trayledger.streaming import tables
 from trayledger.streaming.charges import AccountBalances, MealCharges
 from trayledger.streaming.ingest import DumpIngest, SwipeIngest
@@ -42,8 +45,14 @@ JOBS = {
 }
 
 
+def backdate(path: Path, months: int) -> None:
+    """Give a file an old modification time, as moving or synchronising it would leave."""
+    then = path.stat().st_mtime - months * 31 * 86_400
+    os.utime(path, (then, then))
+
+
 class LiveLog:
-    """A site whose log grows file by file. The job is started anew for every file."""
+    """A site whose log grows by ever older files. The job is started anew for every file."""
 
     def __init__(self, spark, folder: Path, job: type[StreamJob], **rows: list[dict]) -> None:
         self.site = Site(spark, write_tables(folder / "data", **rows))
@@ -54,7 +63,9 @@ class LiveLog:
     def deliver(self, *records: dict, crash: bool = False):
         """Add a file and catch up. A crash comes after the writes and before Spark commits them."""
         self.files += 1
-        write_table(self.folder / f"swipe_log.parquet/{self.files}.parquet", "swipe_log", records)
+        path = self.folder / f"swipe_log.parquet/{self.files}.parquet"
+        write_table(path, "swipe_log", records)
+        backdate(path, months=self.files)
         stream = Site(self.site.spark, str(self.folder)).stream("swipe_log", files_per_batch=1)
 
         class Crashing(self.job):
@@ -135,20 +146,24 @@ def test_an_older_export_never_overwrites_a_newer_one(spark, make_site, tmp_path
 
     def deliver(name: str, *records: dict | str) -> DumpIngest:
         write_export(inbox / name, SWIPE_LOG, records)
+        backdate(inbox / name, months=len(list(inbox.iterdir())))
         job = DumpIngest(site, str(tmp_path / "job"))
-        job.catch_up(spark.readStream.text(str(inbox)))
+        job.catch_up(stream_dump_folder(spark, str(inbox)))
         return job
 
     deliver("b.csv", swipe(1, "first", None), swipe(1, "second", None), swipe(2, "kept", "12:00"))
     deliver("a.csv", swipe(1, "older", "12:00"), swipe(3, "older", "12:00"))
     deliver("d.csv", swipe(2, "spoilt", "12:00"), "")
+    deliver("_e.csv", swipe(4, "hidden", "12:00"))
+    deliver("f.csv", "\ufeff5,,,,,,")
     job = deliver("c.csv", swipe(3, "newer", "2024-02-01 12:00"))
     assert values(job.read(), "id", "pin", "dump_file") == [
         (1, "psecond", "b.csv"),
         (2, "pkept", "b.csv"),
         (3, "pnewer", "c.csv"),
     ]
-    assert values(job.rejected_files.read(), "dump_file") == ["d.csv"]
+    rejected = values(job.rejected_files.read(), "dump_file", "reason")
+    assert rejected == [("_e.csv", "name"), ("d.csv", "fields"), ("f.csv", "id")]
 
 
 def test_readers_start_at_the_snapshot_and_skip_an_unfinished_batch(spark, tmp_path, monkeypatch):
@@ -160,3 +175,34 @@ def test_readers_start_at_the_snapshot_and_skip_an_unfinished_batch(spark, tmp_p
     frame(spark, "n int", [(5,)]).write.parquet(str(tmp_path / "batch=5"))
     assert values(table.read(), "n") == [0, 1, 2, 3, 4]
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"batch=3", "batch=4"}
+
+
+def test_a_snapshot_rewrites_only_the_months_that_changed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    table = tables.BatchTable(spark, str(tmp_path), "period date, n int")
+    for batch_id, period in enumerate([JANUARY, JANUARY, *[FEBRUARY] * 5]):
+        table.append(batch_id, frame(spark, "period date, n int", [(period, batch_id)]))
+    assert values(table.read(), "n") == list(range(7))
+    assert {"/".join(Path(file).parts[-3:-1]) for file in table.read().inputFiles()} == {
+        f"batch=2/period={JANUARY}",
+        f"batch=6/period={FEBRUARY}",
+    }
+
+
+def test_a_small_batch_reads_only_the_nearby_part_of_a_month(spark, tmp_path, monkeypatch):
+    live = LiveLog(spark, tmp_path, QueueWaits)
+    days = [f"2024-01-{day:02d}" for day in range(1, 31)]
+    live.deliver(
+        *(swipe(n, 1, f"{day} 11:50", **GATE) for n, day in enumerate(days)),
+        *(swipe(100 + n, 1, f"{day} 12:05") for n, day in enumerate(days)),
+    )
+    fetched, join = [], tables.join_lookup
+
+    def counting(candidates, *rest):
+        fetched.append(candidates.count())
+        return join(candidates, *rest)
+
+    monkeypatch.setattr(tables, "join_lookup", counting)
+    waits = live.deliver(swipe(200, 1, "2024-01-15 11:55", **GATE))
+    assert fetched == [0, 1, 1]
+    assert values(waits, "wait_seconds") == [600, *[900] * 29]

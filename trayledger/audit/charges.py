@@ -12,9 +12,10 @@ from trayledger.billing.tariffs import match_tariffs
 from trayledger.functions import flags
 from trayledger.functions.clock import each_date
 from trayledger.functions.text import is_filled
-from trayledger.operators.sequences import with_previous
+from trayledger.operators.sequences import crowded_keys, with_previous
 from trayledger.operators.totals import sum_by_key
 from trayledger.schemas import READER
+from trayledger.storage.scratch import materialize
 
 
 def exemption_cost(assessed: DataFrame) -> DataFrame:
@@ -80,9 +81,12 @@ def multiply_charged_swipes(charges: DataFrame) -> DataFrame:
 def double_taps(charges: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Pay-per-swipe charges that closely follow the same payer's previous one at that reader."""
     till = ["date", "meal", *READER, *PAYER]
-    taps = charges.filter("p2").groupBy("id", "time", *till).agg(F.sum("amount").alias("amount"))
+    taps = materialize(
+        charges.filter("p2").groupBy("id", "time", *till).agg(F.sum("amount").alias("amount"))
+    )
+    crowded = crowded_keys(taps, till, within_seconds)
     return (
-        with_previous(taps, till, F.col("id"), within_seconds)
+        with_previous(taps, till, F.col("id"), within_seconds, crowded=crowded)
         .dropna(subset="previous")
         .select("id", "date", "meal", *PAYER, "previous", "gap_seconds", "amount")
         .withColumnsRenamed({"ophone": "account", "previous": "previous_id"})

@@ -60,7 +60,7 @@ def _resolve(
     In the second case the swipes are shuffled once, on pin and card together, and not once for
     each of them.
     """
-    if can_broadcast(members):
+    if can_broadcast(members, copies=len(_SHOWN)):
         return match(swipes, members)
     pair = F.xxhash64(*_SHOWN).alias("pair")
     pairs = materialize(swipes.groupBy(*_SHOWN).count()).select("*", pair)

@@ -103,6 +103,6 @@ def first_match_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write(layout: Layout, rows: DataFrame) -> DataFrame:
-    report = Warehouse.fresh(rows.sparkSession).report(layout)
+    report = Warehouse.fresh(rows.sparkSession).report(layout, for_export=False)
     report.replace(rows)
     return report.read()

@@ -70,7 +70,9 @@ UNKNOWN_SWIPES = Layout(
     name="unknown",
     fields=(Field("day", "int"), Field("hm", "string"), Field("card_no", "string"), *_READER),
     order=("day", "hm"),
+    order_only_on_paper=True,
 )
+LAYOUTS = (BILLING, MEAL_TOTALS, ACCOUNT_TOTALS, READER_USAGE, UNKNOWN_SWIPES)
 
 
 def billing_lines(charges: DataFrame, readers: DataFrame) -> DataFrame:

@@ -6,14 +6,15 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from trayledger import schemas
 from trayledger.catalog import QUERIES
 from trayledger.plans import corrections, loads, merges
 from trayledger.plans.backfill import backfill
 from trayledger.plans.billing_run import Step, bill_delivered_files, run_month
+from trayledger.plans.ledger import read_ledger
 from trayledger.session import get_session
 from trayledger.site import Site
-from trayledger.sources.dumps import read_dump_folder
+from trayledger.sources.dumps import stream_dump_folder
+from trayledger.storage.files import Folder
 from trayledger.storage.tables import MissingTableError
 from trayledger.storage.warehouse import Warehouse
 from trayledger.streaming.charges import AccountBalances, MealCharges
@@ -42,6 +43,7 @@ _ARGUMENTS = {
     "--workbook": {"required": True, "help": "price workbook, named like prices2024-05.xlsx"},
     "--log-exports": {"required": True, "help": "folder of CSV exports of the log"},
     "--member-exports": {"required": True, "help": "folder of CSV exports of the members"},
+    "--workbooks": {"help": "folder for new workbooks of the corrected months"},
     "--stop-after": {"type": int, "metavar": "MONTHS"},
     "--every": {"help": "interval such as '1 minute'; default: catch up and stop"},
     "stream": {"choices": _LOG_STREAMS},
@@ -52,27 +54,35 @@ _ARGUMENTS = {
 Job = Callable[[Site, argparse.Namespace], bool]
 
 
+def _steps(options: argparse.Namespace) -> Step:
+    return reduce(or_, (_STEPS[name] for name in options.steps))
+
+
 def _bill_month(site: Site, options: argparse.Namespace) -> bool:
     """Bill one month and write its five workbooks."""
-    steps = reduce(or_, (_STEPS[name] for name in options.steps))
     warehouse = Warehouse(site.spark, options.warehouse)
-    run = run_month(site, warehouse, options.year, options.month, options.output, steps)
+    run = run_month(site, warehouse, options.year, options.month, options.output, _steps(options))
     return not run.rejected
 
 
 def _bill_files(site: Site, options: argparse.Namespace) -> bool:
-    """Bill one month from a price workbook and CSV exports."""
+    """Bill one month from a price workbook and CSV exports, or only load or only rebill it."""
+    warehouse, steps = Warehouse(site.spark, options.warehouse), _steps(options)
     run = bill_delivered_files(
         site,
-        Warehouse(site.spark, options.warehouse),
+        warehouse,
         options.year,
         options.month,
         options.output,
         workbook=options.workbook,
         log_folder=options.log_exports,
         member_folder=options.member_exports,
+        steps=steps,
     )
-    return bool(run.periods)
+    if run.rejected or Step.LOG not in steps:
+        return not run.rejected
+    rejections = (warehouse.rejected_log_files, warehouse.rejected_member_files)
+    return all(table.read().isEmpty() for table in rejections)
 
 
 def _backfill(site: Site, options: argparse.Namespace) -> bool:
@@ -83,29 +93,45 @@ def _backfill(site: Site, options: argparse.Namespace) -> bool:
 
 
 def _apply_revisions(site: Site, options: argparse.Namespace) -> bool:
-    """Replace the tariffs and charges of the months that have a corrected price sheet."""
+    """Replace the tariffs, charges and reports of the months that have a corrected price sheet."""
     warehouse = Warehouse(site.spark, options.warehouse)
-    return not corrections.charge_sheets(site, warehouse, site.tariff_revisions).rejected
+    check = corrections.charge_sheets(site, warehouse, site.tariff_revisions, options.workbooks)
+    return not check.rejected
 
 
 def _rebill_late(site: Site, options: argparse.Namespace) -> bool:
-    """Merge log exports, recharge the months that they touch and write the adjustments."""
+    """Merge log exports, bill the months that they touch again and write the adjustments."""
     warehouse = Warehouse(site.spark, options.warehouse)
-    if not warehouse.log.exists():
-        merges.store_log(warehouse, site.swipe_log)
-    delivery = read_dump_folder(site.spark, options.log_exports, schemas.SWIPE_LOG)
-    adjustments = corrections.rebill_late_records(site, warehouse, delivery.latest())
+    if Folder(site.spark, site.data_dir).holds("swipe_log.parquet"):
+        merges.store_missing_months(warehouse, site.swipe_log)
+    delivery = loads.receive_log(warehouse, options.log_exports)
+    late = delivery.latest()
+    adjustments = corrections.rebill_late_records(site, warehouse, late, options.workbooks)
     adjustments.write.parquet(options.output, mode="append")
     return delivery.rejected_files.isEmpty()
 
 
+def _rebill_members(site: Site, options: argparse.Namespace) -> bool:
+    """Take a full member export and bill all months again under it."""
+    warehouse = Warehouse(site.spark, options.warehouse)
+    delivery = loads.receive_members(warehouse, options.member_exports)
+    corrections.rebill_members(site, warehouse, delivery.latest(), options.workbooks)
+    return delivery.rejected_files.isEmpty()
+
+
+def _write_ledger(site: Site, options: argparse.Namespace) -> bool:
+    """Write the adjustments of all corrections so far to a new Parquet folder."""
+    read_ledger(Warehouse(site.spark, options.warehouse)).write.parquet(options.output)
+    return True
+
+
 def _update_members(site: Site, options: argparse.Namespace) -> bool:
     """Bring the stored members in line with a full export."""
     warehouse = Warehouse(site.spark, options.warehouse)
     if not warehouse.members.exists():
         loads.import_members(warehouse, options.member_exports)
         return warehouse.rejected_member_files.read().isEmpty()
-    delivery = read_dump_folder(site.spark, options.member_exports, schemas.MEMBERS)
+    delivery = loads.receive_members(warehouse, options.member_exports)
     merges.merge_members(warehouse, delivery.latest())
     return delivery.rejected_files.isEmpty()
 
@@ -119,7 +145,7 @@ def _follow_log(site: Site, options: argparse.Namespace) -> bool:
 
 def _follow_exports(site: Site, options: argparse.Namespace) -> bool:
     """Keep a typed log table current from the CSV exports added to a folder."""
-    arriving = site.spark.readStream.text(options.log_exports)
+    arriving = stream_dump_folder(site.spark, options.log_exports)
     DumpIngest(site, options.output).start(arriving, options.every).awaitTermination()
     return True
 
@@ -130,13 +156,17 @@ def _run_query(site: Site, options: argparse.Namespace) -> bool:
     return True
 
 
-_MONTH = ["--warehouse", "--year", "--month", "--output"]
+# Each command's job and arguments. A question mark makes a required argument optional.
+_MONTH = ["--warehouse", "--year", "--month", "--steps"]
+_FILES = ["--workbook?", "--log-exports?", "--member-exports?"]
 _COMMANDS: dict[str, tuple[Job, list[str]]] = {
-    "bill-month": (_bill_month, [*_MONTH, "--steps"]),
-    "bill-files": (_bill_files, [*_MONTH, "--workbook", "--log-exports", "--member-exports"]),
+    "bill-month": (_bill_month, [*_MONTH, "--output"]),
+    "bill-files": (_bill_files, [*_MONTH, "--output?", *_FILES]),
     "backfill": (_backfill, ["--warehouse", "--output", "--stop-after"]),
-    "apply-revisions": (_apply_revisions, ["--warehouse"]),
-    "rebill-late": (_rebill_late, ["--warehouse", "--log-exports", "--output"]),
+    "apply-revisions": (_apply_revisions, ["--warehouse", "--workbooks"]),
+    "rebill-late": (_rebill_late, ["--warehouse", "--log-exports", "--output", "--workbooks"]),
+    "rebill-members": (_rebill_members, ["--warehouse", "--member-exports", "--workbooks"]),
+    "ledger": (_write_ledger, ["--warehouse", "--output"]),
     "update-members": (_update_members, ["--warehouse", "--member-exports"]),
     "follow-log": (_follow_log, ["stream", "--output", "--every"]),
     "follow-exports": (_follow_exports, ["--log-exports", "--output", "--every"]),
@@ -151,8 +181,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     for name, (job, names) in _COMMANDS.items():
         command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        for argument in ["--data", *names]:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+        for marked in ["--data", *names]:
+            argument = marked.removesuffix("?")
+            relaxed = {} if argument == marked else {"required": False}
+            command.add_argument(argument, **_ARGUMENTS[argument] | relaxed)
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:

@@ -1,8 +1,7 @@
 """Chains and clusters of any length, in a logarithmic number of passes.
 
 Every pass is written to the shared folder, so plans stay short and a lost executor costs at
-most one pass. A hub's edges are salted, and the paths that meet in it are split by adaptive
-skew joins.
+most one pass. A hub's edges, and the paths that meet in it, are salted.
 """
 
 from functools import reduce
@@ -14,8 +13,6 @@ from trayledger.operators.joins import join_lookup
 from trayledger.operators.skew import estimated_counts
 from trayledger.storage.scratch import materialize_measured
 
-_JUMPS_PER_PASS = 3
-
 
 def follow_chains(links: DataFrame) -> DataFrame:
     """Follow ``node`` to ``successor`` links, one per node, to a node that has no link.
@@ -23,7 +20,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Returns each ``node`` with that ``target`` and the number of ``hops``. Both are null where the
     path runs into a loop.
 
-    A jump replaces a node's target by the target's own target, so each pass multiplies the
+    A jump replaces a node's target by the target's own target, so each pass doubles the
     distance covered. While any finite path is open, the shortest one ends in the next pass;
     a pass that ends none therefore proves that only loops are left.
     """
@@ -39,9 +36,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     was_open = None
     while still_open not in (0, was_open):
         was_open = still_open
-        moving = paths.filter(~F.col("ended"))
-        for _ in range(_JUMPS_PER_PASS):
-            moving = _jump(moving, paths)
+        moving = jump(paths.filter(~F.col("ended")), paths)
         paths, still_open = materialize_measured(
             paths.filter("ended").unionByName(moving), F.count_if(~F.col("ended"))
         )
@@ -50,9 +45,10 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(moving: DataFrame, paths: DataFrame) -> DataFrame:
+def jump(moving: DataFrame, paths: DataFrame) -> DataFrame:
+    """Extend each open path by the stored path that starts at its target, or end it there."""
     onward = paths.toDF("target", "next_target", "next_hops", "next_ended")
-    return moving.join(onward, "target", "left").select(
+    return join_lookup(moving, onward, ["target"], "left").select(
         "node",
         F.coalesce("next_target", "target").alias("target"),
         (F.col("hops") + F.coalesce("next_hops", F.lit(0))).alias("hops"),

@@ -1,12 +1,18 @@
 """First rows of groups, and consecutive numbering, without one task holding a whole group."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trayledger.storage.scratch import materialize
+
 Columns = Sequence[Column | str]
 
+# monotonically_increasing_id puts the partition's number above this many bits of row number.
+ROW_NUMBER_BITS = 33
+
 
 def top_per_key(rows: DataFrame, keys: Columns, order: Columns, count: int) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in a ``place`` column.
@@ -31,3 +37,17 @@ def rows_before(keys: Columns, run: str, size: str) -> Column:
     """
     earlier = Window.partitionBy(*keys).orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(size).over(earlier), F.lit(0))
+
+
+def number_rows(rows: DataFrame, order: Columns) -> tuple[DataFrame, int]:
+    """Add a consecutive ``row_no`` from 0 in some order, and count the rows.
+
+    The rows are range-sorted and stored. Only the size of each task's run is fetched.
+    """
+    stored = materialize(rows.orderBy(*order).withColumn("row_no", F.monotonically_increasing_id()))
+    run = F.shiftright("row_no", ROW_NUMBER_BITS).cast("int")
+    sizes = dict(stored.groupBy(run).count().collect())
+    starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
+    start = F.lit(starts).cast("array<bigint>")[run]
+    numbered = stored.withColumn("row_no", start + F.col("row_no") % 2**ROW_NUMBER_BITS)
+    return numbered, sum(sizes.values())

@@ -2,31 +2,26 @@
 
 import enum
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
-from trayledger import schemas
 from trayledger.billing import reports
 from trayledger.billing.charging import CHARGE_COLUMNS, charge_swipes
 from trayledger.billing.swipes import month_filter
-from trayledger.functions.clock import in_periods
+from trayledger.billing.tariffs import SheetCheck, check_sheets
 from trayledger.plans import loads
 from trayledger.session import run_concurrently
 from trayledger.site import Site
-from trayledger.sources.dumps import read_dump_folder
 from trayledger.sources.workbooks import read_workbooks
-from trayledger.storage.export import export_report
+from trayledger.storage.export import export_report, supersede_earlier_export
 from trayledger.storage.files import Folder
 from trayledger.storage.reports import Layout
-from trayledger.storage.scratch import materialize
-from trayledger.storage.tables import period_in
+from trayledger.storage.tables import MissingTableError, period_in
 from trayledger.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -95,18 +90,9 @@ def run_billing(
         return RunResult([], rejected)
 
     periods = _billable(warehouse, periods, rejected)
-    swipes, members = warehouse.swipes.read_periods(periods), warehouse.members.read()
-    for stage in (warehouse.tariffs, warehouse.swipes):
-        for period in stage.never_stored(periods):
-            logger.warning("%s has no rows of %s, so nothing is billed", stage.path, period)
-    if Step.CHARGES in steps:
-        store_charges(warehouse, periods, swipes, members, site.exempt_people)
-    if Step.REPORTS not in steps:
-        return RunResult(periods, rejected)
-    charges = warehouse.charges.read_periods(periods)
-    usage = warehouse.reader_counts.read_periods(periods)
-    contents = reports.monthly_reports(charges, swipes, members, site.readers, usage)
-    return RunResult(periods, rejected, publish_reports(warehouse, contents, periods, output_dir))
+    usage = partial(warehouse.reader_counts.read_periods, periods)
+    workbooks = _bill_stages(site, warehouse, periods, steps, usage, output_dir)
+    return RunResult(periods, rejected, workbooks)
 
 
 def bill_from_log(
@@ -118,17 +104,20 @@ def bill_from_log(
     """Give the charges and reports of a full `run_billing`, without storing swipes or members.
 
     That saves a shuffle and a copy of the log, which matters when many months are billed at once.
+    An export of all months also supersedes the months that only an earlier such export had.
     """
     rejected = _load_prices(site, warehouse, periods)
-    periods = _billable(warehouse, periods, rejected)
-    if not periods:
-        return RunResult([], rejected)
-    log, swipes = month_filter(site.swipe_log, periods), month_filter(site.swipes, periods)
-    store_charges(warehouse, periods, swipes, site.members, site.exempt_people)
-    charges = warehouse.charges.read_periods(periods)
-    usage = reports.reader_usage(log, site.readers, site.no_fallback_devices)
-    contents = reports.monthly_reports(charges, swipes, site.members, site.readers, usage)
-    return RunResult(periods, rejected, publish_reports(warehouse, contents, periods, output_dir))
+    billed, workbooks = _billable(warehouse, periods, rejected), []
+    if billed:
+        log, swipes = month_filter(site.swipe_log, billed), month_filter(site.swipes, billed)
+        store_charges(warehouse, billed, swipes, site.members, site.exempt_people)
+        charges = warehouse.charges.read_periods(billed)
+        usage = reports.reader_usage(log, site.readers, site.no_fallback_devices)
+        contents = reports.monthly_reports(charges, swipes, site.members, site.readers, usage)
+        workbooks = publish_reports(warehouse, contents, billed, output_dir)
+    if periods is None and output_dir:
+        supersede_earlier_export(site.spark, output_dir, workbooks, reports.LAYOUTS)
+    return RunResult(billed, rejected, workbooks)
 
 
 def bill_delivered_files(
@@ -136,38 +125,49 @@ def bill_delivered_files(
     warehouse: Warehouse,
     year: int,
     month: int,
-    output_dir: str,
+    output_dir: str | None = None,
     *,
-    workbook: str,
-    log_folder: str,
-    member_folder: str,
+    workbook: str | None = None,
+    log_folder: str | None = None,
+    member_folder: str | None = None,
+    steps: Step = Step.ALL,
 ) -> RunResult:
-    """Bill one month from a price workbook and folders of CSV exports.
+    """Bill one month from a price workbook and folders of CSV exports, or run some of the steps.
 
-    The site supplies only its readers, mirrors and exempt people. Nothing is billed if the
-    workbook is missing, unreadable, invalid or for another month.
+    ``Step.LOG`` alone loads the exports and stops. All steps but that one bill the month again from
+    a corrected workbook. A step that is skipped needs none of its files, and the site supplies only
+    its readers, mirrors and exempt people.
+
+    A workbook that is missing, unreadable, invalid or for another month is logged, and nothing is
+    stored or written. Raises ``MissingTableError``, also before any change, if billing needs a
+    stage of this month that no run has stored.
     """
     period = billing_period(year, month)
-    _require_folder(site, output_dir)
-    folder, _, file_name = workbook.rpartition("/")
-    sheet = read_workbooks(site.spark, folder or ".", only=file_name).rows
-    check = loads.load_prices(site, warehouse, sheet.filter(period_in([period])))
-    if not check.accepted:
-        return RunResult([], check.rejected)
+    bills = steps & (Step.CHARGES | Step.REPORTS)
+    if Step.PRICES in steps and not workbook:
+        raise ValueError("loading prices needs a workbook")
+    if Step.LOG in steps and not (log_folder and member_folder):
+        raise ValueError("loading the log needs the folders of log and member exports")
+    if Step.REPORTS in steps:
+        _require_folder(site, output_dir)
+    if bills:
+        _require_stages(warehouse, period, skipped=~steps)
+
+    if Step.PRICES in steps:
+        check = _load_workbook(site, warehouse, period, workbook)
+        if not check.accepted:
+            return RunResult([], check.rejected or {period: []})
+    if Step.LOG in steps:
+        loads.load_exports(site, warehouse, period, log_folder, member_folder)
+    if not bills:
+        return RunResult([])
 
-    def latest_records(folder: str, schema: StructType, keep: Column) -> DataFrame:
-        records = read_dump_folder(site.spark, folder, schema).latest()
-        return materialize(records.filter(keep).drop("dump_file"))
+    def usage() -> DataFrame:
+        log = loads.stored_log(warehouse, [period])
+        return reports.reader_usage(log, site.readers, site.no_fallback_devices)
 
-    log, members = run_concurrently(
-        site.spark,
-        [
-            partial(latest_records, log_folder, schemas.SWIPE_LOG, in_periods("time", [period])),
-            partial(latest_records, member_folder, schemas.MEMBERS, F.lit(True)),
-        ],
-    )
-    delivered = site.with_tables(swipe_log=log, members=members)
-    return run_billing(delivered, warehouse, [period], ~Step.PRICES, output_dir)
+    workbooks = _bill_stages(site, warehouse, [period], steps, usage, output_dir)
+    return RunResult([period], workbooks=workbooks)
 
 
 def store_charges(
@@ -192,7 +192,7 @@ def publish_reports(
     """Store some months of each report. With a folder, export them and return the manifest."""
 
     def publish(layout: Layout, rows: DataFrame) -> list[dict]:
-        report = warehouse.report(layout)
+        report = warehouse.report(layout, for_export=bool(output_dir))
         report.replace(rows, periods)
         return export_report(report, periods, output_dir) if output_dir else []
 
@@ -200,18 +200,62 @@ def publish_reports(
     return list(chain.from_iterable(run_concurrently(warehouse.spark, jobs)))
 
 
-def _require_folder(site: Site, output_dir: str) -> None:
+def _bill_stages(
+    site: Site,
+    warehouse: Warehouse,
+    periods: Collection[date],
+    steps: Step,
+    usage: Callable[[], DataFrame],
+    output_dir: str | None,
+) -> list[dict]:
+    """Calculate charges and reports from the stored stages, and return the workbooks' manifest."""
+    swipes, members = warehouse.swipes.read_periods(periods), warehouse.members.read()
+    for stage in (warehouse.tariffs, warehouse.swipes):
+        for period in stage.never_stored(periods):
+            logger.warning("%s has no rows of %s, so nothing is billed", stage.path, period)
+    if Step.CHARGES in steps:
+        store_charges(warehouse, periods, swipes, members, site.exempt_people)
+    if Step.REPORTS not in steps:
+        return []
+    charges = warehouse.charges.read_periods(periods)
+    contents = reports.monthly_reports(charges, swipes, members, site.readers, usage())
+    return publish_reports(warehouse, contents, periods, output_dir)
+
+
+def _require_folder(site: Site, output_dir: str | None) -> None:
     if not output_dir or not Folder(site.spark, output_dir).exists():
         raise ValueError(f"the output folder is missing: {output_dir!r}")
 
 
+def _require_stages(warehouse: Warehouse, period: date, skipped: Step) -> None:
+    """Raise unless earlier runs stored what the skipped loads would have."""
+    missing = []
+    if Step.PRICES in skipped and not warehouse.tariffs.exists():
+        missing.append(warehouse.tariffs)
+    if Step.LOG in skipped:
+        missing += [t for t in (warehouse.log, warehouse.swipes) if t.never_stored([period])]
+        missing += [] if warehouse.members.exists() else [warehouse.members]
+    if missing:
+        paths = ", ".join(table.path for table in missing)
+        raise MissingTableError(f"{period:%Y-%m} was never stored in {paths}; load it first")
+
+
+def _load_workbook(site: Site, warehouse: Warehouse, period: date, workbook: str) -> SheetCheck:
+    folder, _, file_name = workbook.rpartition("/")
+    sheet = read_workbooks(site.spark, folder or ".", only=file_name).rows
+    check = check_sheets(sheet.filter(period_in([period])), site.readers)
+    if check.accepted:
+        loads.store_tariffs(site, warehouse, sheet, check.accepted)
+    else:
+        logger.warning("%s gives no valid prices for %s", workbook, f"{period:%Y-%m}")
+    return check
+
+
 def _load_log(site: Site, warehouse: Warehouse, periods: Collection[date] | None) -> None:
     """Store all that later steps need from the access-control system."""
     log = site.swipe_log if periods is None else month_filter(site.swipe_log, periods)
-    counts = reports.reader_usage(log, site.readers, site.no_fallback_devices)
     jobs = [
-        partial(loads.load_swipes, warehouse, log, site.readers, periods or ()),
-        partial(warehouse.reader_counts.replace, counts, periods or ()),
+        partial(loads.load_log_stages, site, warehouse, log, periods or ()),
         partial(warehouse.members.replace, site.members),
     ]
     run_concurrently(site.spark, jobs)

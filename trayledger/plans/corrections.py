@@ -10,52 +10,43 @@ from pyspark.sql import functions as F
 from trayledger.audit.cards import replacement_chains
 from trayledger.billing.charging import account_balances, charge_swipes
 from trayledger.billing.members import unlisted_cards
-from trayledger.billing.swipes import meal_swipes, month_filter
+from trayledger.billing.swipes import month_filter
 from trayledger.billing.tariffs import SheetCheck, check_sheets, decode_tariffs
 from trayledger.functions.flags import full_name
 from trayledger.operators.joins import join_lookup
-from trayledger.operators.totals import sum_by_key
-from trayledger.plans.billing_run import store_charges
-from trayledger.plans.loads import load_prices
-from trayledger.plans.merges import plan_log_merge
+from trayledger.plans.ledger import Correction, adjustments
 from trayledger.site import Site
 from trayledger.storage.scratch import materialize
 from trayledger.storage.tables import period_in
 from trayledger.storage.warehouse import Warehouse
 
 
-def adjustments(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The accounts whose `account_balances` differ, with both sides. A credit is negative."""
-    before = old.withColumnsRenamed({"charges": "old_charges", "amount": "old_amount"})
-    after = new.withColumnsRenamed({"charges": "new_charges", "amount": "new_amount"})
-    return (
-        sum_by_key(["period", "account"], before, after)
-        .select("period", "account", "old_charges", "new_charges", "old_amount", "new_amount")
-        .withColumn("adjustment", F.col("new_amount") - F.col("old_amount"))
-        .filter((F.col("old_charges") != F.col("new_charges")) | (F.col("adjustment") != 0))
-    )
-
-
-def charge_sheets(site: Site, warehouse: Warehouse, sheet: DataFrame) -> SheetCheck:
-    """Load price sheets, first or corrected, and replace the charges of the valid months only."""
-    check = load_prices(site, warehouse, sheet)
-    swipes = month_filter(site.swipes, check.accepted)
-    store_charges(warehouse, check.accepted, swipes, site.members, site.exempt_people)
+def charge_sheets(
+    site: Site, warehouse: Warehouse, sheet: DataFrame, output_dir: str | None = None
+) -> SheetCheck:
+    """Load price sheets, first or corrected, and bill the valid months as one `Correction`."""
+    correction = Correction(site, warehouse)
+    check = correction.load_sheets(sheet)
+    correction.complete(output_dir)
     return check
 
 
-def rebill_late_records(site: Site, warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Merge records into the stored log, recharge the touched months, return the adjustments.
+def rebill_late_records(
+    site: Site, warehouse: Warehouse, incoming: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """Merge records into the stored log as one `Correction`, and return its adjustments."""
+    correction = Correction(site, warehouse)
+    correction.merge_log(incoming)
+    return correction.complete(output_dir)
 
-    The log is committed last. If the job dies before that, a retry finds the same months to do.
-    """
-    merge = plan_log_merge(warehouse, incoming)
-    periods = [period for period in merge.periods if period is not None]
-    old = materialize(account_balances(warehouse.charges.read_periods(periods)))
-    swipes = meal_swipes(merge.merged, site.readers)
-    store_charges(warehouse, periods, swipes, site.members, site.exempt_people)
-    merge.commit(warehouse)
-    return adjustments(old, account_balances(warehouse.charges.read_periods(periods)))
+
+def rebill_members(
+    site: Site, warehouse: Warehouse, export: DataFrame, output_dir: str | None = None
+) -> DataFrame:
+    """Bill all months under a new member list as one `Correction`, and return its adjustments."""
+    correction = Correction(site, warehouse)
+    correction.replace_members(export)
+    return correction.complete(output_dir)
 
 
 def revision_adjustments(site: Site, revisions: DataFrame) -> DataFrame:

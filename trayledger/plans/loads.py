@@ -2,16 +2,21 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from trayledger import schemas
-from trayledger.billing.swipes import distinct_swipes, meal_swipes
+from trayledger.billing.reports import reader_usage
+from trayledger.billing.swipes import distinct_swipes, meal_swipes, month_filter
 from trayledger.billing.tariffs import SheetCheck, check_sheets, decode_tariffs
 from trayledger.functions.clock import period_of
+from trayledger.session import run_concurrently
 from trayledger.site import Site
-from trayledger.sources.dumps import read_dump_folder
-from trayledger.storage.tables import period_in
+from trayledger.sources.dumps import Delivery, read_dump_folder, read_dump_table
+from trayledger.sources.workbooks import read_workbooks
+from trayledger.storage.tables import Table, period_in
 from trayledger.storage.warehouse import Warehouse
 
 
@@ -21,12 +26,18 @@ def load_prices(site: Site, warehouse: Warehouse, sheet: DataFrame) -> SheetChec
     A rejected month keeps the tariffs that it had.
     """
     check = check_sheets(sheet, site.readers)
-    valid = sheet.filter(period_in(check.accepted))
-    tariffs = decode_tariffs(valid, site.readers, site.reader_mirrors)
-    warehouse.tariffs.replace(tariffs, check.accepted)
+    store_tariffs(site, warehouse, sheet, check.accepted)
     return check
 
 
+def store_tariffs(
+    site: Site, warehouse: Warehouse, sheet: DataFrame, accepted: Collection[date]
+) -> None:
+    """Replace the stored tariffs of months whose sheets are known to be valid."""
+    tariffs = decode_tariffs(sheet.filter(period_in(accepted)), site.readers, site.reader_mirrors)
+    warehouse.tariffs.replace(tariffs, accepted)
+
+
 def load_swipes(
     warehouse: Warehouse, log: DataFrame, readers: DataFrame, periods: Collection[date] = ()
 ) -> None:
@@ -34,19 +45,77 @@ def load_swipes(
     warehouse.swipes.replace(distinct_swipes(meal_swipes(log, readers)), periods)
 
 
+def import_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Return the sheet rows of the readable workbooks in a folder, and list all the others."""
+    archive = read_workbooks(warehouse.spark, folder)
+    warehouse.skipped_workbooks.replace(archive.skipped_files)
+    return archive.rows
+
+
+def receive_log(warehouse: Warehouse, exports: str | DataFrame) -> Delivery:
+    """Check log exports, a folder or a table of lines, and store the list of rejected files."""
+    return _receive(exports, schemas.SWIPE_LOG, warehouse.rejected_log_files)
+
+
+def receive_members(warehouse: Warehouse, exports: str | DataFrame) -> Delivery:
+    """Check member exports, a folder or a table of lines, and store the list of rejected files."""
+    return _receive(exports, schemas.MEMBERS, warehouse.rejected_member_files)
+
+
+def _receive(exports: str | DataFrame, schema: StructType, rejections: Table) -> Delivery:
+    if isinstance(exports, str):
+        delivery = read_dump_folder(rejections.spark, exports, schema)
+    else:
+        delivery = read_dump_table(exports, schema)
+    rejections.replace(delivery.rejected_files)
+    return delivery
+
+
 def import_log(warehouse: Warehouse, folder: str) -> None:
     """Store every record of the sound log exports in a folder by month, and list the others."""
-    delivery = read_dump_folder(warehouse.spark, folder, schemas.SWIPE_LOG)
-    warehouse.rejected_log_files.replace(delivery.rejected_files)
+    records = receive_log(warehouse, folder).records
     warehouse.imported_log.replace(
-        delivery.records.select(
-            "dump_file", period_of("time").alias("period"), *schemas.SWIPE_LOG.names
-        )
+        records.select("dump_file", period_of("time").alias("period"), *schemas.SWIPE_LOG.names)
     )
 
 
 def import_members(warehouse: Warehouse, folder: str) -> None:
     """Replace the stored members by the sound export files in a folder, and list the others."""
-    delivery = read_dump_folder(warehouse.spark, folder, schemas.MEMBERS)
-    warehouse.rejected_member_files.replace(delivery.rejected_files)
-    warehouse.members.replace(delivery.latest().drop("dump_file"))
+    warehouse.members.replace(receive_members(warehouse, folder).latest().drop("dump_file"))
+
+
+def load_log_stages(
+    site: Site, warehouse: Warehouse, log: DataFrame, periods: Collection[date] = ()
+) -> None:
+    """Replace what billing keeps of these months' log: the meal swipes and the reader counts."""
+    counts = reader_usage(log, site.readers, site.no_fallback_devices)
+    jobs = [
+        partial(load_swipes, warehouse, log, site.readers, periods),
+        partial(warehouse.reader_counts.replace, counts, periods),
+    ]
+    run_concurrently(site.spark, jobs)
+
+
+def load_exports(
+    site: Site, warehouse: Warehouse, period: date, log_folder: str, member_folder: str
+) -> None:
+    """Store the members and one month's log and swipes from CSV exports, and list bad files.
+
+    The last exported record of an id wins before the month is selected. Other months stay as they
+    are, and the month can then be billed without the exports.
+    """
+
+    def load_month() -> None:
+        records = receive_log(warehouse, log_folder).latest().drop("dump_file")
+        month = month_filter(records, [period]).withColumn("period", period_of("time"))
+        warehouse.log.replace(month, [period])
+        load_log_stages(site, warehouse, stored_log(warehouse, [period]), [period])
+        for stage in (warehouse.log, warehouse.swipes):
+            stage.mark_stored([period])
+
+    run_concurrently(site.spark, [load_month, partial(import_members, warehouse, member_folder)])
+
+
+def stored_log(warehouse: Warehouse, periods: Collection[date]) -> DataFrame:
+    """The stored records of some months, with the columns of the raw log."""
+    return warehouse.log.read_periods(periods).drop("period")

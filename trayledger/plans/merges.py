@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from trayledger import schemas
 from trayledger.functions.clock import period_of
 from trayledger.storage.scratch import materialize, materialize_measured
-from trayledger.storage.tables import periods_of
+from trayledger.storage.tables import period_in, periods_of
 from trayledger.storage.warehouse import Warehouse
 
 _LOG_COLUMNS = schemas.SWIPE_LOG.names
@@ -40,6 +40,15 @@ def store_log(warehouse: Warehouse, log: DataFrame) -> None:
     warehouse.log.replace(log.distinct().withColumn("period", period_of("time")))
 
 
+def store_missing_months(warehouse: Warehouse, log: DataFrame) -> None:
+    """Like `store_log`, but leaves every month that is stored already as it is."""
+    stored = period_in(warehouse.log.stored_periods())
+    if not warehouse.log.never_stored([None]):
+        stored |= F.col("period").isNull()
+    dated = log.withColumn("period", period_of("time"))
+    store_log(warehouse, dated.filter(~F.coalesce(stored, F.lit(False))).drop("period"))
+
+
 def plan_log_merge(warehouse: Warehouse, incoming: DataFrame) -> LogMerge:
     """Work out the upsert of records, one per id, into the stored log.
 

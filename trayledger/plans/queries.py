@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trayledger import schemas
 from trayledger.billing import reports
-from trayledger.plans import backfill, corrections, merges
+from trayledger.plans import backfill, corrections, loads, merges
 from trayledger.plans.billing_run import (
     Step,
     bill_from_log,
@@ -17,8 +17,9 @@ from trayledger.plans.billing_run import (
     run_billing,
     run_month,
 )
+from trayledger.plans.ledger import Correction, read_ledger
 from trayledger.site import Site
-from trayledger.sources.dumps import malformed_lines, read_dump_table
+from trayledger.sources.dumps import malformed_lines
 from trayledger.storage.export import manifest
 from trayledger.storage.scratch import new_folder
 from trayledger.storage.tables import period_in
@@ -101,7 +102,7 @@ def merge_log_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the log exports into the stored log, and return it with each record's ``change``."""
     site, warehouse = Site(spark, data_dir), Warehouse.fresh(spark)
     merges.store_log(warehouse, site.swipe_log)
-    merge = merges.plan_log_merge(warehouse, _exported_log(site))
+    merge = merges.plan_log_merge(warehouse, _exported_log(site, warehouse))
     merge.commit(warehouse)
     changes = merge.changes.select("id", "change")
     return warehouse.log.read().join(changes, "id", "left").fillna({"change": "unchanged"})
@@ -112,14 +113,14 @@ def rebill_late_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
     site, warehouse = Site(spark, data_dir), Warehouse.fresh(spark)
     merges.store_log(warehouse, site.swipe_log)
     corrections.charge_sheets(site, warehouse, site.tariff_sheet)
-    return corrections.rebill_late_records(site, warehouse, _exported_log(site))
+    return corrections.rebill_late_records(site, warehouse, _exported_log(site, warehouse))
 
 
 def merge_member_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the member export into the stored members, and return who changed."""
     site, warehouse = Site(spark, data_dir), Warehouse.fresh(spark)
     warehouse.members.replace(site.members)
-    return merges.merge_members(warehouse, _exported_members(site))
+    return merges.merge_members(warehouse, _exported_members(site, warehouse))
 
 
 def revision_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +131,8 @@ def revision_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def member_change_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How past bills would shift if they were rerun with the exported member list."""
-    site = Site(spark, data_dir)
-    return corrections.member_change_adjustments(site, _exported_members(site))
+    site, warehouse = Site(spark, data_dir), Warehouse.fresh(spark)
+    return corrections.member_change_adjustments(site, _exported_members(site, warehouse))
 
 
 def rebill_replaced_cards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,9 +140,40 @@ def rebill_replaced_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return corrections.replaced_card_adjustments(Site(spark, data_dir))
 
 
-def _exported_log(site: Site) -> DataFrame:
-    return read_dump_table(site.log_dump, schemas.SWIPE_LOG).latest()
+def correction_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bill all months, correct them three times over, and return the ledger of adjustments.
+
+    Run 0 is the original billing. Run 1 merges the log exports, run 2 the corrected price sheets
+    and run 3 the member export. Run 1 is abandoned once after storing its charges, and retried.
+    """
+    site, warehouse = Site(spark, data_dir), Warehouse.fresh(spark)
+    merges.store_log(warehouse, site.swipe_log)
+    warehouse.members.replace(site.members)
+    original = Correction(site, warehouse, run_no=0)
+    original.load_sheets(site.tariff_sheet)
+    original.complete()
+
+    late_records = _exported_log(site, warehouse)
+    abandoned = Correction(site, warehouse, run_no=1)
+    abandoned.merge_log(late_records)
+    abandoned.recharge()
+    retried = Correction(site, warehouse, run_no=1)
+    retried.merge_log(late_records)
+    retried.complete()
+
+    revised = Correction(site, warehouse, run_no=2)
+    revised.load_sheets(site.tariff_revisions)
+    revised.complete()
+
+    relisted = Correction(site, warehouse, run_no=3)
+    relisted.replace_members(_exported_members(site, warehouse))
+    relisted.complete()
+    return read_ledger(warehouse)
+
+
+def _exported_log(site: Site, warehouse: Warehouse) -> DataFrame:
+    return loads.receive_log(warehouse, site.log_dump).latest()
 
 
-def _exported_members(site: Site) -> DataFrame:
-    return read_dump_table(site.member_dump, schemas.MEMBERS).latest()
+def _exported_members(site: Site, warehouse: Warehouse) -> DataFrame:
+    return loads.receive_members(warehouse, site.member_dump).latest()

@@ -7,10 +7,18 @@ so the files are read as lines and split against the declared schema by built-in
 
 Lines are ordered within their ``dump_file`` by ``block``, then ``position``. That lets a large
 file be read by many tasks without numbering its lines first.
+
+Spark's text source hides two things, which are checked apart. It skips subfolders and names that
+start with ``_`` or ``.``, which mark unfinished uploads; those are rejected for their ``name``.
+It also strips a byte order mark, which is no part of an ``id`` and so spoils the first line.
 """
 
 import logging
+import posixpath
+from codecs import BOM_UTF8
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +27,15 @@ from pyspark.sql.types import LongType, StructType, TimestampNTZType
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.operators.ranking import first_per_key, rows_before
 from trayledger.operators.totals import stack
+from trayledger.sources.streams import file_stream
+from trayledger.storage.files import Folder
 from trayledger.storage.scratch import materialize_measured
 
 logger = logging.getLogger(__name__)
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 _DAY_FIRST_TIME = r"\A\d\d-\d\d-(?!0000)\d{4} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
-_FILES_TO_LOG = 50
+REJECTION_SCHEMA = "dump_file string, malformed_lines bigint, line_no bigint, reason string"
 
 
 @dataclass(frozen=True)
@@ -91,15 +101,23 @@ def malformed_lines(table: DataFrame, schema: StructType) -> DataFrame:
     return parse_lines(table, schema).select("dump_file", "line_no", "reason").dropna()
 
 
-def check_lines(lines: DataFrame, schema: StructType) -> Delivery:
-    """Find and log the files with a malformed line, and parse the others."""
+def check_lines(lines: DataFrame, schema: StructType, refused: Collection[tuple] = ()) -> Delivery:
+    """Find and log every file with a malformed line, and parse the others.
+
+    ``refused`` has rows of `REJECTION_SCHEMA` for faults that the lines do not show.
+    """
     parsed = parse_lines(lines, schema)
-    rejected, count = materialize_measured(_rejected_files(parsed), F.count("*"))
+    rejected = _rejected_files(parsed)
+    if refused:
+        both = rejected.union(lines.sparkSession.createDataFrame(refused, REJECTION_SCHEMA))
+        rejected = first_per_key(both, ["dump_file"], ["line_no", "reason"])
+    rejected, count = materialize_measured(rejected, F.count("*"))
     records = parsed.drop("reason")
     if count:
         logger.warning("%d export file(s) rejected", count)
-        for file in rejected.take(_FILES_TO_LOG):
-            logger.warning("%s: bad %s in line %d", file.dump_file, file.reason, file.line_no)
+        for file in rejected.toLocalIterator():
+            place = f" in line {file.line_no}" if file.line_no else ""
+            logger.warning("%s: bad %s%s", file.dump_file, file.reason, place)
         records = records.join(broadcast_if_small(rejected), "dump_file", "left_anti")
     return Delivery(schema, records, rejected)
 
@@ -134,23 +152,52 @@ def _rejected_files(parsed: DataFrame) -> DataFrame:
 
 
 def with_origin(text: DataFrame) -> DataFrame:
-    """The ``dump_file``, ``block`` and ``line`` of each row of a text source, batch or stream."""
+    """The ``uri``, ``dump_file``, ``block`` and ``line`` of each row of a text source."""
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     return text.select(
+        F.col("_metadata.file_path").alias("uri"),
         F.url_decode(encoded_name).alias("dump_file"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line"),
     )
 
 
-def check_files(text: DataFrame, schema: StructType) -> Delivery:
-    """Check lines that come from `with_origin` and have not been shuffled since."""
-    return check_lines(text.withColumn("position", F.monotonically_increasing_id()), schema)
+def with_position(lines: DataFrame) -> DataFrame:
+    """Number lines that come from `with_origin` and have not been shuffled since."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def marked_files(spark: SparkSession, uris: Iterable[str]) -> list[tuple]:
+    """A rejection for each of these files that starts with a byte order mark."""
+    places = (posixpath.split(unquote(uri)) for uri in uris)
+    return [
+        (name, 1, 1, "id")
+        for folder, name in places
+        if Folder(spark, folder).starts_with(name, BOM_UTF8)
+    ]
+
+
+def unread_files(spark: SparkSession, path: str) -> list[tuple]:
+    """A rejection for each entry of a folder that has content but that Spark would not read."""
+    folder = Folder(spark, path)
+    listed = folder.names()
+    scanned = {posixpath.basename(unquote(uri)) for uri in spark.read.text(path).inputFiles()}
+    skipped = (name for name in listed if name not in scanned)
+    return [(name, None, None, "name") for name in skipped if folder.size_of(name)]
 
 
 def read_dump_folder(spark: SparkSession, folder: str, schema: StructType) -> Delivery:
-    """Check the export files in a folder."""
-    return check_files(with_origin(spark.read.text(folder)), schema)
+    """Check the export files in a folder. Every file is either loaded or reported."""
+    text = spark.read.text(folder)
+    refused = marked_files(spark, text.inputFiles()) + unread_files(spark, folder)
+    return check_lines(with_position(with_origin(text).drop("uri")), schema, refused)
+
+
+def stream_dump_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of the export files that a folder has now and of those added later."""
+    for name, *_ in unread_files(spark, folder):
+        logger.warning("%s is not read under this name", name)
+    return file_stream(spark).text(folder)
 
 
 def read_dump_table(table: DataFrame, schema: StructType) -> Delivery:

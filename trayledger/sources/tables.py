@@ -5,6 +5,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from trayledger import schemas
+from trayledger.sources.streams import file_stream, pattern_for
 
 
 def _table(name: str) -> cached_property:
@@ -47,7 +48,5 @@ class InputTables:
 
     def stream(self, name: str, files_per_batch: int = 10_000) -> DataFrame:
         """A table as a stream of the files that it has now and those added later."""
-        reader = self.spark.readStream.schema(schemas.TABLES[name])
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream refuses the plain path of a single file, but takes a pattern matching it.
-        return reader.parquet(f"{self.data_dir}/{{{name}.parquet}}")
+        reader = file_stream(self.spark, files_per_batch).schema(schemas.TABLES[name])
+        return reader.parquet(pattern_for(f"{self.data_dir}/{name}.parquet"))

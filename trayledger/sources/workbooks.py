@@ -6,6 +6,7 @@ Tasks unzip the files and emit the cells of their first tabs. Spark turns the ce
 import io
 import logging
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -36,8 +37,7 @@ SHEET_COLUMNS = {
     "O": "kli",
 }
 
-_FILE_NAME = r"\Aprices((?!0000)[0-9]{4}-(?:0[1-9]|1[0-2]))([a-z]*)\.xlsx\z"
-_FILES_TO_LOG = 50
+_FILE_NAME = r"prices((?!0000)[0-9]{4}-(?:0[1-9]|1[0-2]))([a-z]*)\.xlsx"
 _OPENED = (
     "file_name string, problem string, "
     "cells array<struct<row_no: bigint, column: int, text: string>>"
@@ -69,17 +69,21 @@ def read_workbooks(spark: SparkSession, folder: str, only: str | None = None) ->
     A name like ``prices2024-05a.xlsx`` gives the rows their ``period`` and ``revision``.
     """
     name = F.col("file_name")
-    files = (
-        spark.read.format("binaryFile")
-        .load(folder, pathGlobFilter=only or "prices*.xlsx")
-        .select(F.substring_index("path", "/", -1).alias("file_name"), "content")
-        .filter(name.rlike(_FILE_NAME))
-    )
+    present = Folder(spark, folder).names()
+    expected = [only] if only else present
+    readable = [file for file in {*expected} & {*present} if re.fullmatch(_FILE_NAME, file)]
+    if readable:
+        found = spark.read.format("binaryFile").load([f"{folder}/{file}" for file in readable])
+    else:
+        found = spark.createDataFrame([], "path string, content binary").limit(0)
+    files = found.select(F.substring_index("path", "/", -1).alias("file_name"), "content")
     opened = materialize(files.mapInArrow(_open_workbooks, _OPENED))
 
-    expected = [only] if only else Folder(spark, folder).names()
     skipped = _skipped_files(opened, expected)
-    for file in skipped.take(_FILES_TO_LOG):
+    problems = skipped.collect()
+    if problems:
+        logger.warning("%d workbook(s) skipped", len(problems))
+    for file in problems:
         logger.warning("workbook %s skipped: %s", file.file_name, file.problem)
 
     rows = _sheet_rows(opened).select(

@@ -1,6 +1,8 @@
 """Exports stored reports as workbooks. Each file is one bounded group, written by its own task."""
 
-from collections.abc import Collection
+import json
+import logging
+from collections.abc import Collection, Iterable
 from datetime import date
 from functools import partial
 
@@ -11,8 +13,11 @@ from pyspark.sql import functions as F
 from trayledger.session import shuffle_partitions
 from trayledger.storage import xlsx
 from trayledger.storage.files import Folder, read_file, save_file
-from trayledger.storage.reports import ReportTable
+from trayledger.storage.reports import Layout, ReportTable
 
+logger = logging.getLogger(__name__)
+
+EXPORT_INDEX = "_export.json"
 SHEET_ROW_LIMIT = 1_048_576
 ROWS_PER_FILE = 100_000
 
@@ -78,6 +83,41 @@ def export_report(
     return entries
 
 
+def supersede_earlier_export(
+    spark: SparkSession, output_dir: str, entries: list[dict], layouts: Iterable[Layout]
+) -> None:
+    """After an export of all months, leave no row of the previous such export in the folder.
+
+    `EXPORT_INDEX` lists the ``current`` files and the ``superseded`` ones. A file that the previous
+    export wrote and this one did not is overwritten with just its header, unless something else
+    has written it since. The folder is the caller's, so deleting those files is left to them.
+    """
+    folder = Folder(spark, output_dir)
+    folder.create()
+    blanks = {layout.name: xlsx.encode(layout.headings, pa.table({})) for layout in layouts}
+    index = json.loads(read_file(folder.uri, EXPORT_INDEX)) if folder.holds(EXPORT_INDEX) else {}
+
+    def described(name: str, report: str) -> dict:
+        return {"report": report, "modified": folder.modified(name)}
+
+    current = {}
+    for entry in entries:
+        for part in range(1, entry["files"] + 1):
+            name = workbook_name(entry["report"], entry["period"], part)
+            current[name] = described(name, entry["report"])
+    superseded = {}
+    for name, earlier in (index.get("superseded", {}) | index.get("current", {})).items():
+        if name in current or not folder.holds(name):
+            continue
+        blank = blanks[earlier["report"]]
+        if described(name, earlier["report"]) == earlier or folder.starts_with(name, blank):
+            save_file(folder.uri, name, blank)
+            superseded[name] = described(name, earlier["report"])
+            logger.warning("%s is superseded and now empty; it can be deleted", name)
+    listing = json.dumps({"current": current, "superseded": superseded}, indent=1)
+    save_file(folder.uri, EXPORT_INDEX, listing.encode())
+
+
 def manifest(spark: SparkSession, entries: list[dict]) -> DataFrame:
     """The entries that `export_report` returned, as a DataFrame."""
     return spark.createDataFrame(pa.Table.from_pylist(entries, _MANIFEST))

@@ -50,6 +50,22 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._fs.exists(self._new_path(self._path, name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes in a file, or in all files below a subfolder."""
+        return self._fs.getContentSummary(self._new_path(self._path, name)).getLength()
+
+    def modified(self, name: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._new_path(self._path, name)).getModificationTime()
+
+    def starts_with(self, name: str, prefix: bytes) -> bool:
+        """Whether a file's first bytes are these."""
+        stream = self._fs.open(self._new_path(self._path, name))
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._new_path(self._path, name))

@@ -8,12 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trayledger.operators.ranking import rows_before
+from trayledger.operators.ranking import ROW_NUMBER_BITS, rows_before
 from trayledger.storage.tables import PeriodTable
 
-# monotonically_increasing_id puts the partition's number above this many bits of row number.
-_ROW_NUMBER_BITS = 33
-
 
 class Field(NamedTuple):
     """A report column. Without a heading of its own it is headed by its name."""
@@ -30,6 +27,7 @@ class Layout:
     name: str
     fields: tuple[Field, ...]
     order: tuple[str, ...]
+    order_only_on_paper: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -50,9 +48,12 @@ class Layout:
 class ReportTable:
     """A stored report. A month's files, taken by name, hold its rows in the layout's order."""
 
-    def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, layout: Layout, in_order: bool = True
+    ) -> None:
         self.layout = layout
         self.path = path
+        self._in_order = in_order
         self._table = PeriodTable(spark, path)
 
     def replace(self, report: DataFrame, periods: Collection[date] = ()) -> None:
@@ -61,11 +62,10 @@ class ReportTable:
         The remaining columns break ties. That makes the order repeatable, and it lets the range
         sort cut through an account that holds much of the report.
         """
-        order = dict.fromkeys([*self.layout.order, *self.layout.columns])
-        in_order = report.orderBy("period", *map(F.asc_nulls_last, order))
-        self._table.replace(
-            in_order.withColumn("position", F.monotonically_increasing_id()), periods
-        )
+        if self._in_order:
+            order = dict.fromkeys([*self.layout.order, *self.layout.columns])
+            report = report.orderBy("period", *map(F.asc_nulls_last, order))
+        self._table.replace(report.withColumn("position", F.monotonically_increasing_id()), periods)
 
     def read(self) -> DataFrame:
         """The stored rows of all months."""
@@ -77,7 +77,7 @@ class ReportTable:
         Each sorting task wrote a run of consecutive positions, so numbering takes one offset per
         task and month, and no window over the rows.
         """
-        run = F.shiftright("position", _ROW_NUMBER_BITS)
+        run = F.shiftright("position", ROW_NUMBER_BITS)
         rows = self._table.read_periods(periods).withColumn("run", run)
         offsets = (
             rows.groupBy("period", "run")

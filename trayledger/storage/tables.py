@@ -57,7 +57,7 @@ class StoredTable:
             raise MissingTableError(f"{self.path} was never stored; run the job that loads it")
         return StructType.fromJson(json.loads(self._folder.read_text(_SCHEMA_FILE)))
 
-    def _mark_stored(self, schema: StructType) -> None:
+    def _save_schema(self, schema: StructType) -> None:
         if not self.exists():
             self._folder.write_text(_SCHEMA_FILE, schema.json())
 
@@ -68,7 +68,7 @@ class Table(StoredTable):
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make these rows the table's content."""
         rows.write.parquet(self.path, mode="overwrite", partitionBy=list(partition_by))
-        self._mark_stored(rows.schema)
+        self._save_schema(rows.schema)
 
 
 class PeriodTable(StoredTable):
@@ -81,7 +81,17 @@ class PeriodTable(StoredTable):
     def never_stored(self, periods: Collection[date | None]) -> list[date | None]:
         """Those of the months that have never had a row. This only lists the table's folder."""
         stored = set(self._folder.names())
-        return [period for period in periods if _partition_name(period) not in stored]
+        return [period for period in periods if partition_name(period) not in stored]
+
+    def stored_periods(self) -> list[date]:
+        """The calendar months that have a folder, with or without rows."""
+        values = (name.removeprefix("period=") for name in self._folder.names() if "=" in name)
+        return [date.fromisoformat(value) for value in values if value != _NULL_PARTITION]
+
+    def mark_stored(self, periods: Collection[date]) -> None:
+        """Give months without rows an empty folder, which tells them from months never loaded."""
+        for period in self.never_stored(periods):
+            self._write_empty(period)
 
     def read_periods(self, periods: Collection[date | None]) -> DataFrame:
         """The rows of some months. The files of other months are not opened."""
@@ -99,15 +109,16 @@ class PeriodTable(StoredTable):
             rows = rows.observe(written, F.collect_set(F.struct("period")).alias("periods"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("period").parquet(self.path)
-        self._mark_stored(rows.schema)
+        self._save_schema(rows.schema)
         if expiring:
             for period in expiring - {row.period for row in written.get["periods"]}:
                 self._write_empty(period)
 
     def _write_empty(self, period: date | None) -> None:
         nothing = self.spark.createDataFrame([], self._schema()).drop("period").limit(0)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{_partition_name(period)}")
+        nothing.write.mode("overwrite").parquet(f"{self.path}/{partition_name(period)}")
 
 
-def _partition_name(period: date | None) -> str:
+def partition_name(period: date | None) -> str:
+    """The name of a month's folder."""
     return f"period={period or _NULL_PARTITION}"

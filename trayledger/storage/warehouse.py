@@ -21,6 +21,7 @@ class Warehouse:
         self.members = Table(spark, f"{root}/members")
         self.member_changes = Table(spark, f"{root}/member_changes")
         self.rejected_member_files = Table(spark, f"{root}/rejected_member_files")
+        self.skipped_workbooks = Table(spark, f"{root}/skipped_workbooks")
         self.tariffs = PeriodTable(spark, f"{root}/tariffs")
         self.swipes = PeriodTable(spark, f"{root}/swipes")
         self.reader_counts = PeriodTable(spark, f"{root}/reader_counts")
@@ -34,6 +35,7 @@ class Warehouse:
         """An empty warehouse in the cluster's shared folder."""
         return cls(spark, new_folder(spark, "warehouse"))
 
-    def report(self, layout: Layout) -> ReportTable:
-        """The stored form of one of the monthly reports."""
-        return ReportTable(self.spark, f"{self.root}/reports/{layout.name}", layout)
+    def report(self, layout: Layout, for_export: bool = True) -> ReportTable:
+        """The stored form of a monthly report. Unless it is exported, it may need no sorting."""
+        in_order = for_export or not layout.order_only_on_paper
+        return ReportTable(self.spark, f"{self.root}/reports/{layout.name}", layout, in_order)

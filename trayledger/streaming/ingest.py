@@ -1,11 +1,14 @@
 """Streams that store what arrives: meal swipes from the log, and records from CSV exports."""
 
+import posixpath
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from trayledger import schemas
 from trayledger.billing.swipes import meal_swipes
 from trayledger.site import Site
-from trayledger.sources.dumps import check_files, with_origin
+from trayledger.sources import dumps
 from trayledger.streaming.job import StreamJob
 from trayledger.streaming.tables import BatchTable, Journal, UpsertTable, same_id_range
 
@@ -17,7 +20,6 @@ _RECORD_SCHEMA = (
     "id bigint, time timestamp_ntz, pin string, card_no string, device_sn string, "
     "device_name string, event_point_name string, dump_file string"
 )
-_REJECTION_SCHEMA = "dump_file string, malformed_lines bigint, line_no bigint, reason string"
 
 
 class SwipeIngest(StreamJob):
@@ -47,13 +49,19 @@ class DumpIngest(StreamJob):
     def __init__(self, site: Site, folder: str) -> None:
         super().__init__(site, folder)
         self.records = UpsertTable(site.spark, f"{folder}/records", _RECORD_SCHEMA, ["id"])
-        self.rejected_files = BatchTable(site.spark, f"{folder}/rejected_files", _REJECTION_SCHEMA)
+        self.rejected_files = BatchTable(
+            site.spark, f"{folder}/rejected_files", dumps.REJECTION_SCHEMA
+        )
 
     def select(self, stream: DataFrame) -> DataFrame:
-        return with_origin(stream)
+        return dumps.with_origin(stream)
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return dumps.with_position(batch)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = check_files(batch, schemas.SWIPE_LOG)
+        refused = self._refused(batch, batch_id)
+        delivery = dumps.check_lines(batch.drop("uri"), schemas.SWIPE_LOG, refused)
         self.rejected_files.append(batch_id, delivery.rejected_files)
         old = self.records.held(batch_id, delivery.records, ["id"], same_id_range)
         new = delivery.latest(earlier=old)
@@ -61,3 +69,14 @@ class DumpIngest(StreamJob):
 
     def read(self) -> DataFrame:
         return self.records.read()
+
+    def _refused(self, batch: DataFrame, batch_id: int) -> list[tuple]:
+        """The batch's files with a byte order mark, and unread files beside them not yet listed."""
+        spark = self.site.spark
+        uris = [row.uri for row in batch.select("uri").distinct().collect()]
+        folders = {posixpath.dirname(unquote(uri)) for uri in uris}
+        unread = {file for folder in folders for file in dumps.unread_files(spark, folder)}
+        if unread:
+            listed = self.rejected_files.read(batch_id).filter("reason = 'name'")
+            unread -= set(map(tuple, listed.collect()))
+        return [*dumps.marked_files(spark, uris), *unread]

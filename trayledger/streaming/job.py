@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from trayledger.site import Site
-from trayledger.storage.scratch import short_lived_tables
+from trayledger.storage.scratch import materialize, short_lived_tables
 
 
 class StreamJob(ABC):
@@ -22,6 +22,10 @@ class StreamJob(ABC):
     def select(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, which yields the rows of each micro-batch."""
 
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        """Add what must be taken from a micro-batch as it is read, before it is stored."""
+        return batch
+
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored result up to date. Applying a batch again must change nothing."""
@@ -49,4 +53,4 @@ class StreamJob(ABC):
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with short_lived_tables():
-            self.apply(batch, batch_id)
+            self.apply(materialize(self.prepare(batch)), batch_id)

@@ -10,13 +10,13 @@ from trayledger.analytics.movement import (
     queue_waits,
 )
 from trayledger.billing.swipes import meal_swipes
-from trayledger.functions.clock import period_of, shifted
+from trayledger.functions.clock import from_wall_seconds, period_of, shifted
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.operators.sequences import time_slot, with_session
 from trayledger.schemas import READER
 from trayledger.site import Site
 from trayledger.streaming.job import StreamJob
-from trayledger.streaming.tables import Journal, UpsertTable
+from trayledger.streaming.tables import Journal, UpsertTable, same_spans
 
 _SIGHTING_SCHEMA = "period date, id bigint, time timestamp_ntz, card_no string"
 
@@ -104,14 +104,15 @@ class QueueWaits(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         readers = self.site.readers
         columns = ["period", "id", "time", "card_no", *READER]
-        card_slot = ["card_no", time_slot(QUEUE_SECONDS)]
+        card_slot, nearby = ["card_no", time_slot(QUEUE_SECONDS)], same_spans("time")
         arrived = meal_swipes(batch, readers).select(*columns)
         passed = self.passages.add_new(
             batch_id, batch.join(broadcast_if_small(readers), "device_name", "left_anti")
         )
-        old = self.waits.held(batch_id, _also_at(passed, QUEUE_SECONDS), card_slot)
+        old = self.waits.held(batch_id, _slot_bounds(passed, QUEUE_SECONDS), card_slot, nearby)
         swipes = arrived.unionByName(old.select(*columns))
-        earlier = self.passages.held(batch_id, _also_at(swipes, -QUEUE_SECONDS), card_slot)
+        reached = _slot_bounds(swipes, -QUEUE_SECONDS)
+        earlier = self.passages.held(batch_id, reached, card_slot, nearby)
         new = queue_waits(swipes, passed.unionByName(earlier))
         self.waits.update(batch_id, old, new)
 
@@ -119,7 +120,9 @@ class QueueWaits(StreamJob):
         return self.waits.read().drop("period")
 
 
-def _also_at(records: DataFrame, seconds: int) -> DataFrame:
-    """Each record's card, at the record's own time and at so many seconds from it."""
-    times = F.explode(F.array("time", shifted(F.col("time"), seconds))).alias("time")
+def _slot_bounds(records: DataFrame, seconds: int) -> DataFrame:
+    """Each record's card at both ends of its slot, and of the slot so many seconds from it."""
+    start = time_slot(QUEUE_SECONDS) * QUEUE_SECONDS
+    ends = [start + shift + end for shift in (0, seconds) for end in (0, QUEUE_SECONDS - 1)]
+    times = F.explode(F.array(*map(from_wall_seconds, ends))).alias("time")
     return records.select("card_no", times).withColumn("period", period_of("time"))

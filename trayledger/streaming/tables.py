@@ -4,6 +4,7 @@ A batch writes only its own folder and reads only the folders of earlier batches
 replays a batch after a failure, it sees the same past and overwrites its own first attempt.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from trayledger.operators.joins import join_lookup
 from trayledger.operators.ranking import Columns, first_per_key
 from trayledger.storage.files import Folder
-from trayledger.storage.tables import Table, period_in, periods_of
+from trayledger.storage.scratch import materialize
+from trayledger.storage.tables import Table, partition_name, period_in, periods_of
 
 SNAPSHOT_EVERY = 500
 
@@ -50,8 +52,8 @@ def same_spans(column: str) -> Scope:
 class BatchTable:
     """An append-only table with a folder per micro-batch, split by ``period`` if it has one.
 
-    Every `SNAPSHOT_EVERY`-th batch writes the whole content. Readers start from the latest such
-    snapshot, so they open a bounded number of folders, and older ones may be archived.
+    Every `SNAPSHOT_EVERY`-th batch compacts the months that changed since the last such snapshot,
+    and notes where the others lie. Readers open those months and the batches since, no more.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -59,11 +61,12 @@ class BatchTable:
         self.path = path
         self._nothing = spark.createDataFrame([], f"{schema}, batch bigint").limit(0)
         self._stored_columns = self._nothing.columns[:-1]
+        self._snapshot_notes = Folder(spark, f"{path}/_snapshots")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The content after the last finished batch, or as it was before a given one."""
-        batches = self._batches(before)
-        return self._current(self._scan(batches), len(batches))
+        folders = self._folders(before)
+        return self._current(self._scan(folders), len(folders))
 
     def held(
         self, batch_id: int, like: DataFrame, on: Columns, scope: Scope = same_periods
@@ -73,15 +76,15 @@ class BatchTable:
         Null agrees with null. ``scope`` derives a filter from ``like`` that keeps most files from
         being read. The result is saved in a work table that the next call replaces.
         """
-        batches = self._batches(batch_id)
-        if not batches:
+        folders = self._folders(batch_id)
+        if not folders:
             return self.read(batch_id)
         keys, found = (Table(self.spark, f"{self.path}/{name}") for name in ("_keys", "_held"))
         key = F.struct(*on).alias("_key")
         keys.replace(like.select(key).distinct())
-        candidates = self._scan(batches).filter(scope(like)).select("*", key)
+        candidates = self._scan(folders).filter(scope(like)).select("*", key)
         matching = join_lookup(candidates, keys.read(), ["_key"], "left_semi").drop("_key")
-        found.replace(self._current(matching, len(batches)))
+        found.replace(self._current(matching, len(folders)))
         return found.read()
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -94,29 +97,53 @@ class BatchTable:
             return folder.read()
         work = Table(self.spark, f"{self.path}/_added")
         work.replace(rows)
-        added, earlier = work.read(), self._batches(batch_id)
+        added, earlier = work.read(), self._folders(batch_id)
         versions = self._scan(earlier).unionByName(added.withColumn("batch", F.lit(batch_id)))
+        untouched = {}
+        if partitions:
+            previous = batch_id - SNAPSHOT_EVERY
+            touched = periods_of(versions.filter(F.col("batch") > previous))
+            versions = versions.filter(period_in(touched))
+            rewritten = set(map(partition_name, touched))
+            untouched = {m: at for m, at in self._months(previous).items() if m not in rewritten}
+        self._snapshot_notes.write_text(str(batch_id), json.dumps(untouched))
         folder.replace(self._current(versions, len(earlier) + 1), partitions)
         return added
 
     def _folder(self, batch_id: int) -> str:
         return f"{self.path}/batch={batch_id}"
 
-    def _batches(self, before: int | None) -> range:
-        """The batches to read: those from the latest snapshot on."""
+    def _untouched(self, snapshot: int) -> dict[str, int]:
+        """The month folders that a snapshot left alone, with the batches that hold them."""
+        notes = self._snapshot_notes
+        return json.loads(notes.read_text(str(snapshot))) if notes.holds(str(snapshot)) else {}
+
+    def _months(self, snapshot: int) -> dict[str, int]:
+        names = Folder(self.spark, self._folder(snapshot)).names()
+        return self._untouched(snapshot) | {name: snapshot for name in names if "=" in name}
+
+    def _folders(self, before: int | None) -> list[str]:
+        """What to read: the months that the latest snapshot left alone, and all from it on."""
         last = self._last_finished() if before is None else before - 1
-        return range(max(last, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY, last + 1)
+        snapshot = max(last, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        older = [f"{self._folder(at)}/{month}" for month, at in self._untouched(snapshot).items()]
+        return [*older, *map(self._folder, range(snapshot, last + 1))]
 
     def _last_finished(self) -> int:
-        names = Folder(self.spark, self.path).names()
-        last = max((int(n.removeprefix("batch=")) for n in names if "=" in n), default=0)
-        return last if Table(self.spark, self._folder(last)).exists() else last - 1
-
-    def _scan(self, batches: range) -> DataFrame:
-        if not batches:
+        """Search onward from the latest snapshot, so that the batch folders are never listed."""
+        last, stride = max(map(int, self._snapshot_notes.names()), default=0) - 1, 1
+        while stride:
+            if Table(self.spark, self._folder(last + stride)).exists():
+                last, stride = last + stride, stride * 2
+            else:
+                stride //= 2
+        return last
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self._nothing
         reader = self.spark.read.schema(self._nothing.schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batches)).select(*self._nothing.columns)
+        return reader.parquet(*folders).select(*self._nothing.columns)
 
     def _current(self, versions: DataFrame, batch_count: int) -> DataFrame:
         """The rows that count, out of all that so many batches wrote."""
@@ -147,6 +174,8 @@ class UpsertTable(BatchTable):
         A key that only ``old`` has is deleted.
         """
         old, new = old.select(*self.columns), new.select(*self.columns)
+        if batch_id:
+            new = materialize(new)
         changed = _missing_from(old, new, self.columns).withColumn("deleted", F.lit(False))
         dropped = _missing_from(new, old, self.key).withColumn("deleted", F.lit(True))
         return self._current(self.append(batch_id, changed.unionByName(dropped)), 1)
