@@ -3,7 +3,7 @@
 from datetime import datetime, timedelta
 from random import Random
 
-from tests.builders import dump, numbered, offer, reader
+from tests.builders import dump, member, numbered, offer, reader, swipe
 from trayledger import schemas
 from trayledger.functions.cells import NO, WEEKDAYS, YES
 
@@ -116,9 +116,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     amended = [_record(random, record_id) for record_id in range(1480, 1600)]
     changed = [_member(random, userid) for userid in (1, 2, 2, 3, 90)]
     spoilt = ["", "id,time", '1,"cut', "x,,,,,,", '1,"30-02-2024 10:00:00",,,,,', '1,"",,,,,']
+    couple = [member(70, ophone=None), member(71)]
+    queuing = [(who, f"{day} 12:00:{15 * (who % 2):02d}") for day in _DAYS[2:5] for who in (70, 71)]
     return {
-        "swipe_log": log,
-        "members": members,
+        "swipe_log": log + [swipe(n, *use) for n, use in enumerate(queuing, 2_000)],
+        "members": members + couple,
         "readers": _READERS,
         "tariff_sheet": _sheet(random, _DAYS[:-1], spoilt_day="2023-12-31"),
         "tariff_revisions": _sheet(random, _DAYS[1:12] + _DAYS[-1:], spoilt_day="2024-02-01"),

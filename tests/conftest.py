@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import awkward_tables
 from tests.builders import write_tables
+from tests.comparison import bag
+from trayledger.catalog import QUERIES
 from trayledger.session import get_session
 from trayledger.site import Site
 from trayledger.storage.warehouse import Warehouse
@@ -75,3 +77,14 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 def no_broadcast(configure: Callable[[str, str], None]) -> None:
     """Makes every growing table too large to broadcast."""
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def ask(spark: SparkSession, make_site: Callable[..., Site]) -> Callable[..., list[tuple]]:
+    """Runs a query on rows given by table name, and returns its rows sorted, nulls first."""
+
+    def run(name: str, **rows: list[dict]) -> list[tuple]:
+        found = bag(QUERIES[name](spark, make_site(**rows).data_dir)).elements()
+        return sorted(found, key=lambda row: [(value is not None, value) for value in row])
+
+    return run

@@ -16,6 +16,7 @@ from trayledger.models.demand import forecast_demand
 from trayledger.models.hours import infer_meal_hours
 from trayledger.models.lapse import predict_lapses
 from trayledger.models.misuse import misuse_scores
+from trayledger.models.queries import card_misuse_scores
 from trayledger.models.segments import MEAL_TIMES, diner_segments
 from trayledger.site import Site
 from trayledger.storage.scratch import materialize
@@ -168,3 +169,36 @@ def test_a_borrowed_day_scores_highest_and_a_busy_desk_card_does_not(make_site):
     assert greedy.frequency_score > 0 > greedy.time_score
     assert scores[2].score < lent.score / 2
     assert greedy.suspicious and not scores[2].suspicious
+
+
+def test_a_sheet_that_closes_an_hour_early_has_wrong_hours(make_site):
+    minutes = [f"{minute // 60}:{minute % 60:02d}" for minute in range(12 * 60, 14 * 60)]
+    uses = [(f"2024-01-{day} {time}", {}) for day in ("01", "08") for time in minutes]
+    uses += [(time, ANNEX) for time in minutes]
+    site = make_site(
+        swipe_log=[swipe(n, n, when, **door) for n, (when, door) in enumerate(uses)],
+        tariff_sheet=numbered(offer(hours="12.00-13.00"), offer("2024-01-08", hours="12.01-13.57")),
+    )
+    found = infer_meal_hours(site.swipes, site.tariffs, site.readers)
+    assert values(found, "unbilled_swipes", "finding", "hours", "complete") == [
+        (3, "covered", "12:00-13:59", True),
+        (59, "wrong_hours", "12:00-13:59", True),
+        (120, "missing_row", "12:00-13:59", False),
+    ]
+
+
+@pytest.mark.parametrize(
+    "earlier", [{"card_no": None}, {"card_no": "worn"}, {"card_no": "retired", "pin": None}]
+)
+def test_a_new_card_is_judged_by_its_holders_earlier_habits(spark, make_site, earlier):
+    days = [JANUARY + timedelta(days=number) for number in range(30)]
+    uses = [(1, f"{day} 07:30", earlier) for day in days]
+    uses += [*((2, f"{day} 19:00", ANNEX) for day in days), (1, "2024-02-10 19:00", ANNEX)]
+    site = make_site(
+        members=[member(1), member(2)],
+        card_register=numbered({"card_no": "retired", "replaced_by": "c1"}),
+        swipe_log=[swipe(n, who, when, **fields) for n, (who, when, fields) in enumerate(uses)],
+    )
+    oddest = card_misuse_scores(spark, site.data_dir).orderBy(F.desc("score")).first()
+    assert (oddest.card_no, oddest.userid, oddest.other_days) == ("c1", 1, 30)
+    assert oddest.score > 3

@@ -70,3 +70,25 @@ def test_a_busy_card_is_ordered_in_slices(spark, awkward_dir, plan_of, name):
 def test_no_nested_loop_single_task_or_python(spark, awkward_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, awkward_dir))
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|InArrow|InPandas", plan)
+
+
+@pytest.mark.parametrize(
+    "name", ["swipe_outcomes", "billing_control_totals", "recoverable_revenue"]
+)
+def test_the_raw_log_is_read_at_most_twice(spark, awkward_dir, name):
+    def scans(plan: str) -> int:
+        tree, _, nodes = plan.partition("\n\n")
+        final = tree.partition("== Initial Plan ==")[0]
+        of_the_log = re.findall(r"\((\d+)\) Scan parquet.*\n(?:.+\n)*?Location: .*swipe_log", nodes)
+        return sum(bool(re.search(rf"Scan parquet +\({node}\)", final)) for node in of_the_log)
+
+    def executed_plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        recent = store.executionsList().takeRight(100)
+        runs = (recent.apply(number) for number in range(recent.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    before = max(executed_plans(), default=-1)
+    QUERIES[name](spark, awkward_dir).collect()
+    assert sum(scans(plan) for run, plan in executed_plans().items() if run > before) == 2

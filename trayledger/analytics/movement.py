@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayledger.billing.swipes import with_reader
-from trayledger.functions.clock import from_wall_seconds, wall_seconds
+from trayledger.functions.clock import from_wall_seconds, shifted, wall_seconds
 from trayledger.functions.text import is_filled
 from trayledger.operators.sequences import crowded_keys, time_slot, with_previous, with_session
 from trayledger.operators.totals import stack
@@ -13,6 +13,7 @@ from trayledger.schemas import READER
 VISIT_GAP_SECONDS = 3_600
 MOVE_SECONDS = 1_800
 QUEUE_SECONDS = 1_200
+MEAL_STAY_SECONDS = 1_800
 
 _HOUR = 3_600
 
@@ -24,6 +25,23 @@ def card_records(log: DataFrame) -> DataFrame:
 
 def card_visits(log: DataFrame, readers: DataFrame, gap: int = VISIT_GAP_SECONDS) -> DataFrame:
     """Each card's visits: runs of records with at most ``gap`` seconds between neighbours."""
+    return _visits(log, readers, gap).drop("last_meal")
+
+
+def site_stays(log: DataFrame, readers: DataFrame, meal_stay: int = MEAL_STAY_SECONDS) -> DataFrame:
+    """Like `card_visits`, but a diner stays for ``meal_stay`` seconds after their last meal swipe.
+
+    Many diners pass no other door, so their visit alone would last one second. The stay must not
+    exceed the gap between visits, or one card could be on site twice.
+    """
+    if not 0 <= meal_stay <= VISIT_GAP_SECONDS:
+        raise ValueError(f"meal_stay must be from 0 to {VISIT_GAP_SECONDS} seconds")
+    leaves = F.greatest("last_time", shifted(F.col("last_meal"), meal_stay))
+    visits = _visits(log, readers, VISIT_GAP_SECONDS)
+    return visits.withColumn("last_time", leaves).drop("last_meal")
+
+
+def _visits(log: DataFrame, readers: DataFrame, gap: int) -> DataFrame:
     is_meal = F.col("registered") & F.col("device_sn").isNotNull()
     sighting = F.struct("time", "id", "device_name")
     slots = (
@@ -36,6 +54,7 @@ def card_visits(log: DataFrame, readers: DataFrame, gap: int = VISIT_GAP_SECONDS
             F.max(sighting).alias("last"),
             F.count("*").alias("records"),
             F.count_if("is_meal").alias("meal_swipes"),
+            F.max(F.when(F.col("is_meal"), F.col("time"))).alias("last_meal"),
         )
         .withColumns({"first_time": F.col("first.time"), "last_time": F.col("last.time")})
     )
@@ -49,6 +68,7 @@ def card_visits(log: DataFrame, readers: DataFrame, gap: int = VISIT_GAP_SECONDS
             F.sum("meal_swipes").alias("meal_swipes"),
             F.min_by("first.device_name", "first_time").alias("first_device"),
             F.max_by("last.device_name", "last_time").alias("last_device"),
+            F.max("last_meal").alias("last_meal"),
         )
         .drop("session")
     )
@@ -57,7 +77,7 @@ def card_visits(log: DataFrame, readers: DataFrame, gap: int = VISIT_GAP_SECONDS
 def hourly_occupancy(visits: DataFrame) -> DataFrame:
     """Per clock hour: the visits under way, the most at once, and the first second with those.
 
-    A card is on site from its visit's first record to its last, both included. Visits are cut at
+    A card is on site from ``first_time`` to ``last_time``, both included. Visits are cut at
     each full hour and reduced to arrivals and departures per second, so an hour's running count
     has at most 3,601 rows and needs nothing from other hours.
     """

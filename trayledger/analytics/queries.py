@@ -74,8 +74,9 @@ def card_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def site_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most cards on site at once in each hour, for planning seats and staff."""
-    return movement.hourly_occupancy(card_visits(spark, data_dir))
+    """The most cards on site at once in each hour, counting half an hour for each meal."""
+    site = Site(spark, data_dir)
+    return movement.hourly_occupancy(movement.site_stays(site.swipe_log, site.readers))
 
 
 def door_flows(spark: SparkSession, data_dir: str) -> DataFrame:

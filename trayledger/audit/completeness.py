@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.billing.charging import choose_charges, payable, rated_swipes
-from trayledger.billing.members import named_swipes
-from trayledger.billing.swipes import with_reader
+from trayledger.billing.charging import RATED_COLUMNS, choose_charges, payable, with_exemption
+from trayledger.billing.members import identify_members, named_swipes
+from trayledger.billing.swipes import SWIPE_COLUMNS, with_reader
 from trayledger.billing.tariffs import READER_DAY, match_tariffs
 from trayledger.functions.clock import minute_of_day, period_of
 from trayledger.functions.text import is_filled
@@ -13,6 +13,8 @@ from trayledger.operators.joins import broadcast_if_small
 from trayledger.operators.ranking import first_per_key
 from trayledger.operators.totals import count_by_key, stack, sum_by_key
 from trayledger.schemas import READER
+from trayledger.site import Site
+from trayledger.storage.scratch import materialize
 
 # Where a record can stop, from the first hurdle to the last. Its outcome is the furthest reached.
 OUTCOMES = (
@@ -25,6 +27,8 @@ OUTCOMES = (
     "repeat",
     "charged",
 )
+# A rated row without what its id implies.
+_RATED = ["period", "id", *(name for name in RATED_COLUMNS if name not in SWIPE_COLUMNS)]
 
 
 def _stage(outcome: str) -> Column:
@@ -44,8 +48,16 @@ def _logged_stages(log: DataFrame, readers: DataFrame) -> DataFrame:
     )
 
 
-def swipe_outcomes(log: DataFrame, readers: DataFrame, assessed: DataFrame) -> DataFrame:
+def _traced_swipes(site: Site) -> DataFrame:
+    """Each meal swipe with its members, named or not, its tariffs and exemptions, stored once."""
+    matched = match_tariffs(identify_members(site.swipes, site.members), site.tariffs, "left")
+    traced = with_exemption(matched, site.exempt_people)
+    return materialize(traced.select(*_RATED, "date", "hm", "userid", "named", "exemption"))
+
+
+def swipe_outcomes(site: Site) -> DataFrame:
     """For each log record: its outcome, and the number and amount of its charges."""
+    assessed = _traced_swipes(site).filter("named")
     stage = (
         F.when(F.col("p2").isNull(), _stage("no_tariff"))
         .when(F.col("exemption").isNotNull(), _stage("exempt"))
@@ -53,7 +65,7 @@ def swipe_outcomes(log: DataFrame, readers: DataFrame, assessed: DataFrame) -> D
     )
     charges = choose_charges(payable(assessed))
     evidence = stack(
-        _logged_stages(log, readers),
+        _logged_stages(site.swipe_log, site.readers),
         assessed.select("id", "period", stage.alias("stage")),
         charges.select("id", "period", _stage("charged").alias("stage"), "amount"),
     )
@@ -64,12 +76,13 @@ def swipe_outcomes(log: DataFrame, readers: DataFrame, assessed: DataFrame) -> D
     )
 
 
-def control_totals(
-    log: DataFrame, readers: DataFrame, unknown: DataFrame, assessed: DataFrame
-) -> DataFrame:
+def control_totals(site: Site) -> DataFrame:
     """Per month, the rows at each stage from the raw log to the charges, and the money charged."""
+    traced, stages = _traced_swipes(site), _logged_stages(site.swipe_log, site.readers)
+    rated = payable(traced.filter("named"))
+    unknown = traced.filter(~F.col("named")).select("period", "id", "userid").distinct()
     logged = (
-        count_by_key(_logged_stages(log, readers), ["id", "period", "stage"], "copies")
+        count_by_key(stages, ["id", "period", "stage"], "copies")
         .groupBy("period")
         .agg(
             F.sum("copies").alias("log_rows"),
@@ -77,7 +90,7 @@ def control_totals(
             F.count_if(F.col("stage") == _stage("unknown")).alias("meal_swipes"),
         )
     )
-    charged = choose_charges(payable(assessed)).select(
+    charged = choose_charges(rated).select(
         "period",
         F.lit(1).alias("charges"),
         "amount",
@@ -87,7 +100,7 @@ def control_totals(
         ["period"],
         logged,
         count_by_key(unknown, ["period"], "unknown_rows"),
-        count_by_key(rated_swipes(assessed), ["period"], "rated_rows"),
+        count_by_key(rated.select(*_RATED).distinct(), ["period"], "rated_rows"),
         charged,
     )
 

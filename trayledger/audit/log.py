@@ -1,16 +1,20 @@
 """The health of the raw log."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trayledger.functions.clock import SECONDS_PER_DAY, period_of, wall_seconds
+from trayledger.functions.clock import SECONDS_PER_DAY, from_wall_seconds, period_of, wall_seconds
 from trayledger.functions.text import is_filled
 from trayledger.operators.joins import broadcast_if_small, join_lookup
+from trayledger.operators.ranking import number_rows
 from trayledger.operators.sequences import with_running_max
 from trayledger.operators.totals import count_by_key
 from trayledger.schemas import READER
 from trayledger.storage.scratch import materialize
 
+_RUN_RECORDS = 1_024
+_NEIGHBOURS = 3
+
 
 def quality_profile(log: DataFrame) -> DataFrame:
     """Per month and device: copies, records without serial or credentials, and distinct cards."""
@@ -54,19 +58,38 @@ def late_uploads(log: DataFrame, late_seconds: int = SECONDS_PER_DAY) -> DataFra
 
 
 def estimate_lost_times(log: DataFrame, reset_days: int = 365) -> DataFrame:
-    """The records whose time is null or comes from a reset clock, with an ``estimated_time``.
+    """The records whose time is null or comes from a wrong clock, with an ``estimated_time``."""
+    return join_lookup(log, lost_time_estimates(log, reset_days), ["id"]).distinct()
+
+
+def lost_time_estimates(log: DataFrame, reset_days: int = 365) -> DataFrame:
+    """The ``id`` and ``estimated_time`` of each record whose own time cannot be trusted, stored.
 
-    Most records are uploaded at once, so the estimate is the latest time uploaded up to the
-    record. A clock counts as reset if it is more than ``reset_days`` behind that. A record that
-    precedes all timed ones gets no estimate.
+    Most records are uploaded at once, so neighbours in upload order have nearly the same time. A
+    time is trusted if it lies within ``reset_days``, either way, of the median of its run of about
+    a thousand records. The estimate is the median of the trusted times among the three records on
+    each side, or else the run's last trusted time before it, or else the run's median. A wrong
+    clock therefore affects no record beyond its neighbours. A run without any time gives nulls.
     """
-    lag = wall_seconds("estimated_time") - wall_seconds("time")
-    estimates = materialize(
-        with_running_max(log.select("id", "time").distinct(), "id", "time", "estimated_time")
-        .filter(F.col("time").isNull() | (lag > reset_days * SECONDS_PER_DAY))
-        .drop("time")
+    records, count = number_rows(log.select("id", "time").distinct(), ["id"])
+    last_run = max(count // _RUN_RECORDS - 1, 0)
+    run = Window.partitionBy("run")
+    in_order = run.orderBy("id")
+    second, median = F.col("second"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY second)")
+    trusted = F.when(F.abs(second - F.col("usual")) <= reset_days * SECONDS_PER_DAY, second)
+    steps = (step for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step)
+    nearby = F.array_sort(F.array_compact("nearby"))
+    estimate = F.coalesce(F.get(nearby, F.shiftright(F.size(nearby) - 1, 1)), "earlier", "usual")
+    return materialize(
+        records.withColumn("run", F.least(F.floor(F.col("row_no") / _RUN_RECORDS), F.lit(last_run)))
+        .withColumn("second", wall_seconds("time"))
+        .withColumn("usual", median.over(run))
+        .withColumn("trusted", trusted)
+        .withColumn("nearby", F.array(*(F.lag("trusted", step).over(in_order) for step in steps)))
+        .withColumn("earlier", F.last("trusted", ignorenulls=True).over(in_order))
+        .filter(F.col("trusted").isNull())
+        .select("id", from_wall_seconds(estimate.cast("bigint")).alias("estimated_time"))
     )
-    return join_lookup(log, estimates, ["id"]).distinct()
 
 
 def loose_spelling() -> Column:

@@ -5,8 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayledger.audit import cards, charges, completeness, log, members, recovery, tariffs
-from trayledger.billing.reports import unknown_swipes
+from trayledger.audit import accounts, cards, charges, completeness, log, members, recovery, tariffs
 from trayledger.billing.tariffs import check_sheets, decode_tariffs
 from trayledger.site import MEAL_ACCESS_LEVEL, Site
 from trayledger.storage.tables import period_in, periods_of
@@ -14,15 +13,12 @@ from trayledger.storage.tables import period_in, periods_of
 
 def swipe_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every log record, whether it was charged and, if not, why."""
-    site = Site(spark, data_dir)
-    return completeness.swipe_outcomes(site.swipe_log, site.readers, site.assessed)
+    return completeness.swipe_outcomes(Site(spark, data_dir))
 
 
 def billing_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and money at each stage from raw log to charges, for signing off a month."""
-    site = Site(spark, data_dir)
-    unknown = unknown_swipes(site.swipes, site.members)
-    return completeness.control_totals(site.swipe_log, site.readers, unknown, site.assessed)
+    return completeness.control_totals(Site(spark, data_dir))
 
 
 def off_hours_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,3 +162,9 @@ def card_replacement_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_sharing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards shown at two different meal devices too quickly for one person."""
     return cards.sharing_alerts(Site(spark, data_dir).swipes)
+
+
+def unbooked_account_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An account for each member without one, from the person they habitually queue with."""
+    site = Site(spark, data_dir)
+    return accounts.suggest_accounts(site.swipes, site.members)

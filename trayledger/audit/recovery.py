@@ -1,21 +1,21 @@
 """Revenue lost to faults in the log and the price sheets that can be mended mechanically."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.audit.log import estimate_lost_times, loose_spelling
+from trayledger.audit.log import loose_spelling, lost_time_estimates
 from trayledger.billing.charging import assess_swipes, charge_key, choose_charges, payable
-from trayledger.billing.swipes import meal_swipes
+from trayledger.billing.swipes import meal_swipes, with_reader
 from trayledger.billing.tariffs import data_rows, decode_tariffs, match_tariffs, valid_sheets
 from trayledger.functions.cells import encode_weekday, split_hours
-from trayledger.functions.clock import date_in_period, is_hm, period_of, weekday_of
+from trayledger.functions.clock import date_in_period, date_literals, is_hm, period_of, weekday_of
 from trayledger.functions.text import plain_int, trim_white_space
 from trayledger.operators.joins import broadcast_if_small, join_lookup
 from trayledger.operators.ranking import first_per_key
 from trayledger.operators.totals import stack
 from trayledger.schemas import READER
 from trayledger.site import Site
-from trayledger.storage.scratch import materialize
+from trayledger.storage.scratch import materialize, materialize_measured
 
 # Reversed hours that finish by this time are read as running past midnight.
 _END_OF_NIGHT = "06:00"
@@ -60,22 +60,33 @@ def mended_sheet_rows(sheet: DataFrame) -> DataFrame:
     )
 
 
-def mended_records(log: DataFrame, readers: DataFrame) -> DataFrame:
-    """One row per faulty log row and ``fault``, with that fault alone put right."""
+def record_versions(log: DataFrame, readers: DataFrame) -> DataFrame:
+    """Each log row as it is, with a null ``fault``, and once per fault with that one mended."""
     spellings = first_per_key(readers.select("*", loose_spelling()), ["spelling"], ["reader_alias"])
-    respelt = (
-        log.join(broadcast_if_small(readers), READER, "left_anti")
-        .select("*", loose_spelling())
-        .drop(*READER)
-        .join(broadcast_if_small(spellings), "spelling")
+    spellings = spellings.select("spelling", F.struct(*READER).alias("respelt"))
+    respelt, estimate = F.col("respelt"), F.col("estimated_time")
+
+    def version(fault: str | None, applies: Column, **mended: Column) -> Column:
+        values = (mended.get(name, F.col(name)).alias(name) for name in log.columns)
+        return F.when(applies, F.struct(*values, F.lit(fault).cast("string").alias("fault")))
+
+    versions = F.array(
+        version(None, F.lit(True)),
+        version(
+            "misspelt_reader",
+            ~F.col("registered") & respelt.isNotNull(),
+            **{name: respelt[name] for name in READER},
+        ),
+        version("no_serial", F.col("device_sn").isNull(), device_sn=F.lit("")),
+        version("lost_time", estimate.isNotNull(), time=estimate),
     )
-    mended = {
-        "misspelt_reader": respelt,
-        "no_serial": log.filter(F.col("device_sn").isNull()).fillna({"device_sn": ""}),
-        "lost_time": estimate_lost_times(log).withColumn("time", F.col("estimated_time")),
-    }
-    return stack(
-        *(rows.select(*log.columns, F.lit(fault).alias("fault")) for fault, rows in mended.items())
+    return (
+        join_lookup(with_reader(log, readers), lost_time_estimates(log), ["id"], "left")
+        .select("*", loose_spelling())
+        .join(broadcast_if_small(spellings), "spelling", "left")
+        .select(F.explode(versions).alias("version"))
+        .filter(F.col("version").isNotNull())
+        .select("version.*")
     )
 
 
@@ -83,13 +94,15 @@ def recoverable_revenue(site: Site) -> DataFrame:
     """Per month and ``fault``, the charges that mending it would add, and their amount.
 
     Only the mended rows are charged. A meal that is already paid for adds nothing, and each fault
-    is judged alone, so one meal can be recoverable in two ways.
+    is judged alone, so one meal can be recoverable in two ways. The log is read twice: once for
+    its ids and times, and once to store its meal swipes with their mended versions.
     """
     readers, members, exempt = site.readers, site.members, site.exempt_people
     rows = mended_sheet_rows(valid_sheets(site.tariff_sheet, readers))
     mended_tariffs = materialize(decode_tariffs(rows, readers, site.reader_mirrors))
-    mended_swipes = materialize(meal_swipes(mended_records(site.swipe_log, readers), readers))
-    mispriced = match_tariffs(site.swipes, mended_tariffs, "left_semi").withColumn(
+    swipes = materialize(meal_swipes(record_versions(site.swipe_log, readers), readers))
+    as_logged, mended_swipes = swipes.filter("fault IS NULL"), swipes.filter("fault IS NOT NULL")
+    mispriced = match_tariffs(as_logged, mended_tariffs, "left_semi").withColumn(
         "fault", F.lit("sheet_mistake")
     )
     candidates = stack(
@@ -97,10 +110,13 @@ def recoverable_revenue(site: Site) -> DataFrame:
         payable(assess_swipes(mispriced, members, mended_tariffs, exempt)),
     )
     key = F.struct(*charge_key()).alias("key")
-    offered = materialize(
-        choose_charges(candidates, within=["fault"]).select("period", "fault", "amount", key)
+    offered, dates = materialize_measured(
+        choose_charges(candidates, within=["fault"]).select("period", "fault", "amount", key),
+        F.collect_set("key.date"),
     )
-    billed = payable(site.assessed).dropna(subset="p2").select(key)
+    on_those_dates = as_logged.filter(F.col("date").isin(date_literals(dates)))
+    assessed = assess_swipes(on_those_dates, members, site.tariffs, exempt)
+    billed = payable(assessed).dropna(subset="p2").select(key)
     paid = join_lookup(billed, offered.select("key"), ["key"], "left_semi").distinct()
     return (
         offered.join(paid, "key", "left_anti")

@@ -25,7 +25,9 @@ _VALLEY_REACH_SLOTS = 6
 _MIN_BURST_SLOTS = 3
 _MIN_BURST_SWIPES = 8
 _MIN_UNBILLED_SWIPES = 3
-_MIN_UNBILLED_SHARE = 0.5
+# Even under a right sheet, up to this share of a meal's swipes come just before or after it.
+_STRAY_SHARE = 0.03
+_DEVIATIONS = 4
 
 _READER_WEEKDAY = [*READER, "dow"]
 _BURST = [*_READER_WEEKDAY, "hours"]
@@ -74,8 +76,10 @@ def infer_meal_hours(swipes: DataFrame, tariffs: DataFrame, readers: DataFrame)
     """One row per date, reader and learned burst with swipes, laid out like a price sheet row.
 
     The meal and prices are those of the tariff that the burst most often matches. ``finding`` is
-    ``covered`` unless most of the swipes matched no tariff. In that case the row is a proposal,
-    and the finding says why: ``no_sheet``, ``wrong_weekday``, ``wrong_hours`` or ``missing_row``.
+    ``covered`` while the swipes outside the listed hours can be put down to the usual strays.
+    Otherwise the row is a proposal, and the finding says why: ``no_sheet``, ``wrong_weekday``,
+    ``wrong_hours`` or ``missing_row``. A row is not ``complete`` if its burst never matched a
+    tariff, so that its meal and prices have to be filled in by hand.
     """
     slot = F.floor(minute_of_day("hm") / _SLOT_MINUTES)
     minutes = materialize(swipes_per_minute(swipes).withColumn("slot", slot))
@@ -110,6 +114,7 @@ def infer_meal_hours(swipes: DataFrame, tariffs: DataFrame, readers: DataFrame)
             "meal",
             "reader_alias",
             *PRICES,
+            F.col("p2").isNotNull().alias("complete"),
         )
     )
 
@@ -137,8 +142,9 @@ def _usual_terms(served: DataFrame, tariffs: DataFrame) -> DataFrame:
 
 def _finding(has_sheet: Column) -> Column:
     unbilled = F.col("unbilled_swipes")
+    strays = _STRAY_SHARE * F.col("swipes")
     is_covered = (unbilled < _MIN_UNBILLED_SWIPES) | (
-        unbilled <= _MIN_UNBILLED_SHARE * F.col("swipes")
+        unbilled <= strays + _DEVIATIONS * F.sqrt(strays)
     )
     return (
         F.when(~has_sheet, "no_sheet")

@@ -1,8 +1,9 @@
 """Days on which a card was used unlike its holder: a sign that it was lost or lent.
 
-A holder's habits are the hours and readers of their meal swipes, and their swipes per day. Each
-day is judged against the habits of all the holder's *other* days, so it cannot vouch for itself.
-Swipes are counted per hour and reader first, which bounds a holder's rows by the calendar.
+A holder's habits are the hours and readers of their meal swipes, and their swipes per day, with
+any of their cards or by pin alone. Each day is judged against the habits of all the holder's
+*other* days, so it cannot vouch for itself. Swipes are counted per hour and reader first, which
+bounds a holder's rows by the calendar.
 """
 
 import math
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayledger.functions.text import is_filled
-from trayledger.operators.joins import broadcast_if_small
-from trayledger.operators.totals import count_by_key
+from trayledger.operators.joins import broadcast_if_small, join_lookup
+from trayledger.operators.totals import count_by_key, stack
 from trayledger.schemas import READER
 from trayledger.storage.scratch import materialize, materialize_measured
 
@@ -21,26 +22,47 @@ _PRIOR_SWIPES = 5
 _MIN_DAYS_FOR_FREQUENCY = 3
 _SUSPICIOUS_SCORE = math.log(1_000)
 _HABITS = {"time_score": ["hour"], "place_score": READER}
+_SIGHTING = ["card_no", "pin", "date", "hour", *READER]
 
 
-def misuse_scores(swipes: DataFrame, members: DataFrame) -> DataFrame:
+def misuse_scores(
+    swipes: DataFrame, members: DataFrame, replacements: DataFrame | None = None
+) -> DataFrame:
     """One row per card and date with meal swipes. The higher the ``score``, the odder the day.
 
     ``time_score`` and ``place_score`` are the log-odds that a stranger, and not the holder, came
     at those hours and to those readers; they are negative on a typical day. ``frequency_score``
     measures, on the same scale, how far the number of swipes exceeds the usual. ``score`` is their
-    sum, and a day is ``suspicious`` from odds of 1,000 to 1. ``userid`` is the card's holder: the
-    lowest if members share the card, and null if it is not on the member list.
+    sum, and a day is ``suspicious`` from odds of 1,000 to 1.
+
+    ``userid`` is the card's holder: the member who has the card, or else has its ``final_card``
+    among the ``replacements``, or else has the pin shown on most of its swipes. The lowest counts
+    if several do. A card without a holder is judged by its own history.
     """
-    holders = members.groupBy(F.col("cardno").alias("card_no")).agg(F.min("userid").alias("userid"))
+    sightings = materialize(
+        count_by_key(
+            swipes.withColumn("hour", F.hour("time")).select("id", *_SIGHTING).distinct(),
+            _SIGHTING,
+            "swipes",
+        )
+    )
+    by_card = materialize(_with_holder(sightings, members, replacements))
+    cell = ["holder", "date", "hour", *READER]
+    cells = materialize(_with_habit_scores(by_card.groupBy(*cell).agg(_total("swipes"))))
+    days = _with_frequency_score(cells.groupBy("holder", "date").agg(_total("swipes")))
     parts = [*_HABITS, "frequency_score"]
     return (
-        _with_frequency_score(_habit_scores(swipes.filter(is_filled("card_no"))))
-        .join(holders, "card_no", "left")
+        by_card.filter(is_filled("card_no"))
+        .groupBy("card_no", *cell)
+        .agg(_total("swipes"))
+        .join(cells.drop("swipes"), cell)
+        .groupBy("card_no", "holder", "date")
+        .agg(*map(_total, ["swipes", *_HABITS]))
+        .join(days.drop("swipes"), ["holder", "date"])
         .withColumn("score", sum(map(F.col, parts)))
         .select(
             "card_no",
-            "userid",
+            "holder.userid",
             "date",
             "swipes",
             "other_days",
@@ -50,28 +72,59 @@ def misuse_scores(swipes: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
-def _habit_scores(swipes: DataFrame) -> DataFrame:
-    """Per card and date, the number of swipes and the score for each of the habits."""
-    cell = ["card_no", "date", "hour", *READER]
-    sightings = swipes.withColumn("hour", F.hour("time")).select("id", *cell).distinct()
-    cells, total = materialize_measured(count_by_key(sightings, cell, "swipes"), F.sum("swipes"))
+def _total(name: str) -> Column:
+    return F.sum(name).alias(name)
+
+
+def _with_holder(
+    sightings: DataFrame, members: DataFrame, replacements: DataFrame | None
+) -> DataFrame:
+    """Add the ``holder``: a member, or else the card itself. Rows that have neither are dropped."""
+
+    def owners(column: str, credential: str) -> DataFrame:
+        owned = members.filter(is_filled(column)).groupBy(F.col(column).alias(credential))
+        return owned.agg(F.min("userid").alias("userid"))
+
+    cards, pins = owners("cardno", "card_no"), owners("badgenumber", "pin")
+    with_card = sightings.filter(is_filled("card_no"))
+    usual_pins = materialize(
+        with_card.groupBy("card_no", "pin")
+        .agg(_total("swipes"))
+        .groupBy("card_no")
+        .agg(F.max_by("pin", "swipes").alias("pin"), F.max("swipes").alias("top"), _total("swipes"))
+        .filter("2 * top > swipes")
+    )
+    claims = [cards, join_lookup(usual_pins, pins, ["pin"])]
+    if replacements is not None:
+        successors = cards.toDF("final_card", "userid")
+        claims.insert(1, join_lookup(replacements, successors, ["final_card"]))
+    ranked = (claim.withColumn("rank", F.lit(rank)) for rank, claim in enumerate(claims))
+    holders = materialize(
+        stack(*ranked).groupBy("card_no").agg(F.min_by("userid", "rank").alias("userid"))
+    )
+    known = stack(
+        join_lookup(with_card, holders, ["card_no"], "left"),
+        join_lookup(sightings.filter(~is_filled("card_no")), pins, ["pin"]),
+    )
+    own_card = F.when(F.col("userid").isNull(), F.col("card_no")).alias("card_no")
+    return known.withColumn("holder", F.struct("userid", own_card)).drop("userid", "pin")
+
+
+def _with_habit_scores(cells: DataFrame) -> DataFrame:
+    """Add the score for each of the habits to a holder's swipes per date, hour and reader."""
+    cells, total = materialize_measured(cells, F.sum("swipes"))
     with_shares, scores = cells, {}
     for score, trait in _HABITS.items():
         share = f"site_share_for_{score}"
         shares = materialize(cells.groupBy(*trait).agg((F.sum("swipes") / total).alias(share)))
         with_shares = with_shares.join(broadcast_if_small(shares), trait)
         scores[score] = _stranger_odds(trait, F.col(share))
-    return (
-        with_shares.repartition("card_no")
-        .withColumns(scores)
-        .groupBy("card_no", "date")
-        .agg(*(F.sum(name).alias(name) for name in ["swipes", *scores]))
-    )
+    return with_shares.repartition("holder").withColumns(scores).select(*cells.columns, *scores)
 
 
 def _on_other_days(trait: list[str]) -> Column:
-    """The card's swipes that share this row's trait, leaving out the row's own date."""
-    alike = ["card_no", *trait]
+    """The holder's swipes that share this row's trait, leaving out the row's own date."""
+    alike = ["holder", *trait]
     swipes = F.sum("swipes")
     return swipes.over(Window.partitionBy(*alike)) - swipes.over(Window.partitionBy(*alike, "date"))
 
@@ -84,16 +137,16 @@ def _stranger_odds(trait: list[str], site_share: Column) -> Column:
 
 
 def _with_frequency_score(days: DataFrame) -> DataFrame:
-    """Half the Poisson deviance of a busier day than usual, scaled by how erratic the card is."""
-    card = Window.partitionBy("card_no")
+    """Half the Poisson deviance of a busier day than usual, scaled by how erratic the holder is."""
+    holder = Window.partitionBy("holder")
     swipes = F.col("swipes").cast("double")
     others, usual = F.col("other_days"), F.col("usual_swipes")
-    variance = F.try_divide(F.sum(swipes * swipes).over(card) - swipes * swipes, others) - usual**2
+    variance = F.try_divide(F.sum(swipes**2).over(holder) - swipes**2, others) - usual**2
     deviance = swipes * F.log(swipes / usual) - (swipes - usual)
     is_busier = (others >= _MIN_DAYS_FOR_FREQUENCY) & (swipes > usual)
     return (
-        days.withColumn("other_days", F.count("*").over(card) - 1)
-        .withColumn("usual_swipes", F.try_divide(F.sum(swipes).over(card) - swipes, others))
+        days.withColumn("other_days", F.count("*").over(holder) - 1)
+        .withColumn("usual_swipes", F.try_divide(F.sum(swipes).over(holder) - swipes, others))
         .withColumn("dispersion", F.greatest(variance / usual, F.lit(1.0)))
         .withColumn(
             "frequency_score", F.when(is_busier, deviance / F.col("dispersion")).otherwise(0.0)

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from trayledger.analytics.queries import meal_attendance
+from trayledger.audit.cards import replacement_chains
 from trayledger.models import affinity, demand, hours, lapse, misuse, segments
 from trayledger.site import Site
 
@@ -45,4 +46,4 @@ def infer_meal_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_misuse_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's days, scored against its holder's habits of time, place and frequency."""
     site = Site(spark, data_dir)
-    return misuse.misuse_scores(site.swipes, site.members)
+    return misuse.misuse_scores(site.swipes, site.members, replacement_chains(site.card_register))
