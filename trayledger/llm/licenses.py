@@ -89,16 +89,21 @@ def _containing_blocks(tokens: DataFrame, templates: _Templates, percent: int) -
     ranking = spark.createDataFrame(pa.table({"entry": np.arange(len(ranks)), "rank": ranks}))
     ranked_sets = [np.sort(ranks[entries]) for entries in templates.sets]
     wanted = spark.createDataFrame(
-        pa.table({"template": range(len(ranked_sets)), "label": templates.labels, "set": ranked_sets})
+        pa.table(
+            {"template": range(len(ranked_sets)), "label": templates.labels, "set": ranked_sets}
+        )
     ).withColumn("needed", F.ceil(F.size("set") * percent / 100).cast("int"))
     # A block that lacks all of a template's first tokens has too few of them left.
     prefix = F.slice("set", 1, F.size("set") - F.col("needed") + 1)
     prefixes = wanted.select("template", "needed", F.explode(prefix).alias("rank"))
 
-    later_block = F.floor(F.col("word") / templates.longest)
+    starts_in, ends_in = (
+        F.floor((F.col("word") + step) / templates.longest) for step in (0, TOKEN_WORDS - 1)
+    )
+    holding = F.sequence(F.greatest(ends_in - 1, F.lit(0)), starts_in)
     blocks = (
         tokens.join(F.broadcast(ranking), "entry")
-        .withColumn("block", F.explode(F.sequence(F.greatest(later_block - 1, F.lit(0)), later_block)))
+        .withColumn("block", F.explode(holding))
         .groupBy("row", "block")
         .agg(F.array_sort(F.collect_set("rank")).alias("ranks"))
     )
