@@ -38,8 +38,8 @@ def pack_documents(
     document, and its ``sequence_id``, its ``offset`` there and that sequence's ``capacity``.
 
     A row whose size is null, zero or negative has no piece. Rows equal in id and size, null ids
-    too, are all packed and numbered by ``copy`` from 0. Ties go by id, so the result does not depend
-    on partitioning. Other columns are ignored, and an empty table gives no rows.
+    too, are all packed and numbered by ``copy`` from 0. Ties go by id, so the result does not
+    depend on partitioning. Other columns are ignored, and an empty table gives no rows.
     """
     if not costs or min(costs) < 1:
         raise ValueError("give the cost of at least one sequence length, all lengths positive")

@@ -63,7 +63,7 @@ def scan_secrets(
     """One row per input row: its ``doc_id`` and its ``findings`` in order of start and kind.
 
     A finding has a ``kind``, the ``start`` and ``end`` of the match and of its value in code
-    points, the value's digest, how many distinct ``repositories`` and ``owners`` in the whole corpus
+    points, the value's digest, how many distinct ``repositories`` and ``owners`` in the corpus
     hold that value, and a ``verdict``: ``example`` if both counts reach their bounds, else ``live``
     if it looks random, else ``placeholder``. The values themselves never leave the scanning task.
 
@@ -103,7 +103,7 @@ def scan_secrets(
 
 
 def _ownership(found: DataFrame) -> DataFrame:
-    """Exact distinct counts per value, level by level, so that no task gathers a value's holders."""
+    """Exact distinct counts per value, level by level, so no task gathers a value's holders."""
     occurrences = F.sum("count").alias("count")
     return (
         found.groupBy("value_sha256", "owner", "repository")

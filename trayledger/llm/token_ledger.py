@@ -42,7 +42,7 @@ class TokenLedger:
         self._commits = Folder(spark, f"{path}/commits")
 
     def totals(self) -> DataFrame:
-        """``n_documents`` and ``n_tokens`` per source, language and tokenizer that has documents."""
+        """``n_documents`` and ``n_tokens`` per source, language and tokenizer with documents."""
         return self._read("totals", _TOTALS, list(self.batches().values())[-1:])
 
     def batches(self) -> dict[str, str]:

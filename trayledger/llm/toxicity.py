@@ -132,7 +132,9 @@ def _design(sample: Sample, max_features: int) -> tuple[np.ndarray, SparseRows]:
     """The features worth fitting, and which of them each text has."""
     toxic = sample.labels > 0
     parts = [(_features(sample.texts[part]), toxic[part]) for part in slices(sample.texts)]
-    in_toxic = np.concatenate([features.values[flags[features.owners]] for features, flags in parts])
+    in_toxic = np.concatenate(
+        [features.values[flags[features.owners]] for features, flags in parts]
+    )
     candidates, toxic_counts = np.unique(in_toxic, return_counts=True)
     candidates, toxic_counts = candidates[toxic_counts > 1], toxic_counts[toxic_counts > 1]
     counts = np.zeros(len(candidates))
