@@ -24,7 +24,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove repeated lines, drop documents that had no others, and bring ``n_chars`` up to date."""
+    """Remove repeated lines, drop documents that had no others, and update ``n_chars``."""
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
