@@ -11,7 +11,6 @@ from trayledger.storage.scratch import materialize
 
 MEAL_TIMES = ("morning", "midday", "evening", "weekend")
 
-_MAX_PASSES = 20
 _SETTLED = 0.005
 
 Centre = tuple[float, ...]
@@ -35,15 +34,14 @@ def diner_segments(attendance: DataFrame, min_meals: int = 5) -> DataFrame:
 
     The search starts from grouping members by their largest share and can only improve on that.
     MLlib's k-means cannot be given that start, and its random one depends on the partitioning.
-    Each pass is one aggregation that returns four rows.
+    Each pass is one aggregation that returns four rows, and passes go on until the centres settle.
     """
     profiles = materialize(eating_profiles(attendance, min_meals))
     centres = [tuple(float(name == own) for name in MEAL_TIMES) for own in MEAL_TIMES]
-    for _ in range(_MAX_PASSES):
+    while True:
         previous, centres = centres, _segment_means(profiles, centres)
         if max(map(_largest_difference, previous, centres)) < _SETTLED:
-            break
-    return profiles.withColumn("segment", _nearest(centres))
+            return profiles.withColumn("segment", _nearest(centres))
 
 
 def _nearest(centres: list[Centre]) -> Column:
