@@ -75,9 +75,13 @@ def struct_of(**fields: object) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), names=list(fields))
 
 
-def with_fields(docs: DataFrame, added: Column) -> DataFrame:
-    """Add the fields of a struct as columns. They replace any columns of the same names."""
-    both = docs.select(F.struct("*").alias("row"), added.alias("added"))
+def with_fields(rows: DataFrame, added: Column, docs: DataFrame | None = None) -> DataFrame:
+    """Add the fields of a struct as columns. They replace any columns of the same names.
+
+    If the rows are ``docs`` joined to another table, that table's columns are left out.
+    """
+    docs = rows if docs is None else docs
+    both = rows.select(F.struct(docs["*"]).alias("row"), added.alias("added"))
     replaced = both.schema["added"].dataType.names
     others = [name for name in docs.columns if name.lower() not in replaced]
     return both.select(*(F.col("row")[name].alias(name) for name in others), "added.*")

@@ -1,14 +1,19 @@
 """Removing repeated and nearly repeated lines from a corpus, by SimHash (Charikar, 2002).
 
 A line is normalised to its lower-case words, with every digit read as 0. Its distinct words vote
-on a fingerprint of 512 bits: 14 blocks of 32 bits, and 64 bits that weed out chance meetings.
-Two lines are linked if they agree on a block, differ in at most 18 of those 64 bits, and pass the
-edit similarity. By the pigeonhole principle, every pair within 13 bits shares a block; pairs
-further apart do so less and less often, so an edit is found more surely the longer its line is.
+on a fingerprint of 13 blocks of 32 bits, and on a probe of 64 bits that weeds out chance meetings.
+Two lines are linked if they agree on a block, their probes differ in at most 18 bits, and they pass
+the edit similarity. By the pigeonhole principle, fingerprints within 12 bits agree on a block.
+
+One changed word moves a short line's fingerprint much further than that. The projection is
+therefore sparse: a word short enough to be replaced within the edit budget votes on only 6 of the
+13 blocks, so a word and its replacement always leave a block alone. Lines that differ in several
+words agree on a block by chance, and the more surely the longer they are.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -16,29 +21,46 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.llm.documents import join_by_row_key, map_texts, row_key, struct_of, text_or_empty
+from trayledger.llm.documents import (
+    join_by_row_key,
+    map_texts,
+    row_key,
+    struct_of,
+    text_or_empty,
+    with_fields,
+)
 from trayledger.llm.edits import within_edits
 from trayledger.llm.linking import Comparison, TaskSizes, link_items
 from trayledger.llm.words import (
     DIGITS_ALIKE,
     Hashes,
     Words,
-    as_lists,
     bounds_of,
-    positions_in,
     run_sums,
     scramble,
 )
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.storage.scratch import materialize, short_lived_tables
 
-BLOCKS = 14
+BLOCKS = 13
 PROBE_DISTANCE = 18
-_FINGERPRINT_WORDS = BLOCKS // 2 + 1
-_VOTES_PER_BYTE = 255
-_ONE_PER_BYTE = np.uint64(0x0101010101010101)
+_LEAST_VOTERS = 4
+_VOTES_PER_NIBBLE = 15
+_FEATURE_BITS = 40
+# A fingerprint is stored as 16 halves of 64-bit columns: the blocks, a spare one and the probe.
+_FINGERPRINT = [*(f"blocks_{pair}" for pair in range(7)), "probe"]
+_PROBE_HALVES = (14, 15)
+_SKETCH = ", ".join(f"{name} bigint" for name in ["digest", *_FINGERPRINT])
+# A ballot has one of these bits for each half that a word votes on. The last ballot has all.
+_BALLOT_BITS = np.array([32 * (half % 2) + 4 * (half // 2) for half in range(16)], np.uint64)
+_BALLOTS = np.array(
+    [
+        np.sum(1 << _BALLOT_BITS[[*blocks, *_PROBE_HALVES]])
+        for blocks in [*combinations(range(BLOCKS), BLOCKS // 2), range(BLOCKS)]
+    ]
+)
+_MULTIPLIERS = scramble(np.arange(len(_FINGERPRINT), dtype=np.uint64)).astype(np.uint32) | 1
 _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]"
-_SKETCH = "digest bigint, probe bigint, blocks array<int>"
 
 
 def remove_repeated_lines(
@@ -55,12 +77,7 @@ def remove_repeated_lines(
     named ``removed_lines``. An empty table gives no rows.
     """
     kept = _kept_lines(docs, percent, sizes)
-    removed = _removed(kept["line_nos"])
-    return (
-        join_by_row_key(docs, kept, "left")
-        .withColumns({"removed_lines": removed, "text": _text_without(removed)})
-        .drop(*kept)
-    )
+    return with_fields(join_by_row_key(docs, kept, "left"), _cleaned(kept["line_nos"]), docs)
 
 
 def drop_repeated_lines(
@@ -71,7 +88,7 @@ def drop_repeated_lines(
     return (
         join_by_row_key(docs, kept, "left")
         .filter(kept["line_nos"].isNotNull() | ~_has_letter(text_or_empty()))
-        .withColumn("text", _text_without(_removed(kept["line_nos"])))
+        .withColumn("text", _cleaned(kept["line_nos"]).text)
         .drop(*kept)
     )
 
@@ -84,18 +101,27 @@ def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
 
-def _removed(kept: Column) -> Column:
-    lettered = F.array_compact(F.transform(_lines(), lambda line, at: F.when(_has_letter(line), at)))
-    return F.array_except(lettered, F.coalesce(kept, F.array()))
+def _with_lines(function: Callable[[Column], Column]) -> Column:
+    """Bind the text's lines to an argument, so that Spark splits once however often it is used."""
+    return F.transform(F.array(_lines()), function)[0]
+
 
+def _cleaned(kept: Column) -> Column:
+    """The ``text`` and its ``removed_lines``, if just these of its lines with a letter stay."""
 
-def _text_without(removed: Column) -> Column:
-    def rejoin(lines: Column) -> Column:
-        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
-        return F.array_join(F.transform(staying, lambda at: lines[at]), "\n")
+    def clean(lines: Column) -> Column:
+        positions = F.sequence(F.lit(0), F.size(lines) - 1)
+        others = F.array_except(positions, F.coalesce(kept, F.array()))
+        removed = F.filter(others, lambda at: _has_letter(lines[at]))
 
-    # Passing the lines as a lambda's argument makes Spark split once, not once for each line.
-    return F.when(F.col("text").isNotNull(), F.transform(F.array(_lines()), rejoin)[0])
+        def rejoin(gone: Column) -> Column:
+            staying = F.transform(F.array_except(positions, gone), lambda at: lines[at])
+            text = F.when(F.size(gone) > 0, F.array_join(staying, "\n")).otherwise(F.col("text"))
+            return F.struct(text.alias("text"), gone.alias("removed_lines"))
+
+        return F.transform(F.array(removed), rejoin)[0]
+
+    return _with_lines(clean)
 
 
 def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
@@ -110,15 +136,16 @@ def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
         docs.select(row_key().alias("row_key"), _lines().alias("lines"))
         .select("row_key", F.posexplode_outer("lines").alias("line_no", "line"))
         .filter(_has_letter(F.col("line")))
-        .withColumn("sketch", map_texts(sketch_lines, _SKETCH, F.col("line")))
+        .withColumn("sketch", map_texts(partial(sketch_lines, percent), _SKETCH, F.col("line")))
         .select(F.struct("row_key", "line_no").alias("origin"), "sketch.*")
     )
-    buckets = F.array(*(F.col("blocks")[i].cast("bigint") + (i << 32) for i in range(BLOCKS)))
+    blocks = (F.shiftrightunsigned(_FINGERPRINT[n // 2], 32 * (n % 2)) for n in range(BLOCKS))
+    buckets = F.array(*(F.shiftleft(block, 32) + place for place, block in enumerate(blocks)))
     with short_lived_tables() as keep:
         distinct_lines = materialize(
-            occurrences.groupBy("digest", "probe")
-            .agg(F.min("origin").alias("origin"), F.first("blocks").alias("blocks"))
-            .select(F.monotonically_increasing_id().alias("id"), "origin", "probe", "blocks")
+            occurrences.groupBy("digest", *_FINGERPRINT)
+            .agg(F.min("origin").alias("origin"))
+            .select(F.monotonically_increasing_id().alias("id"), "origin", *_FINGERPRINT)
         )
         followers = link_items(distinct_lines.withColumn("buckets", buckets), comparison, sizes)
         return keep(
@@ -139,31 +166,65 @@ def normalize_lines(lines: pa.Array) -> pa.Array:
     return pa.array([b" ".join(line.translate(DIGITS_ALIKE).split()) for line in raw], pa.string())
 
 
-def sketch_lines(lines: pa.Array) -> pa.Array:
-    """A ``digest`` of each normalised line, and its fingerprint as ``probe`` and ``blocks``."""
-    words = Words(_folded(lines), DIGITS_ALIKE).hashes()
-    fingerprints = _simhash(words.counted(40)[0])
-    blocks = fingerprints.view(np.int32)[:, :BLOCKS]
-    return struct_of(
-        digest=words.digests().view(np.int64),
-        probe=fingerprints.view(np.int64)[:, -1],
-        blocks=as_lists(blocks.ravel(), np.arange(len(lines) + 1) * BLOCKS),
-    )
-
-
-def _simhash(features: Hashes) -> np.ndarray:
-    """The bitwise majority of each run's widened hashes. Each addition counts eight bits at once."""
-    parts = -(-features.sizes // _VOTES_PER_BYTE)
-    starts = np.repeat(features.bounds[:-1], parts) + _VOTES_PER_BYTE * positions_in(parts)
-    counters = np.empty((len(starts), 8 * _FINGERPRINT_WORDS), np.uint64)
-    for word in range(_FINGERPRINT_WORDS):
-        bits = scramble(features.values, word)
-        for shift in range(8):
-            counters[:, 8 * word + shift] = np.add.reduceat(bits >> shift & _ONE_PER_BYTE, starts)
-    # Viewed as 64-bit numbers, the widened counters are summed two at a time.
-    widened = counters.view(np.uint8).astype(np.uint32).view(np.uint64)
-    votes = run_sums(widened, bounds_of(parts)).view(np.uint32)
-    return np.packbits(votes > (features.sizes // 2).astype(np.uint32)[:, None], axis=1)
+def sketch_lines(percent: int, lines: pa.Array) -> pa.Array:
+    """A ``digest`` of each normalised line, and its fingerprint: pairs of blocks, then a probe."""
+    split = Words(_folded(lines), DIGITS_ALIKE)
+    words, lengths = split.hashes(), split.byte_lengths()
+    budgets = (run_sums(lengths + 1, words.bounds) - 1) * (100 - percent) // 100
+    is_long = lengths > np.repeat(budgets, words.sizes)
+    marked = Hashes(words.values >> 1 | is_long.astype(np.uint64) << 63, words.bounds)
+    distinct = marked.counted(_FEATURE_BITS)[0]
+    long_mark = 1 << _FEATURE_BITS - 1
+    features = scramble(distinct.values & long_mark - 1)
+    sparse_ballot = ((features >> 32) * (len(_BALLOTS) - 1) >> 32).view(np.int64)
+    ballots = _BALLOTS[np.where(distinct.values >= long_mark, -1, sparse_ballot)]
+    fingerprints = _simhash(features, ballots, distinct.sizes).view(np.int64)
+    digests = words.digests().view(np.int64)
+    return struct_of(digest=digests, **dict(zip(_FINGERPRINT, fingerprints.T, strict=True)))
+
+
+def _simhash(features: np.ndarray, ballots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each run of features, the 16 halves in which each bit follows most of its voters.
+
+    Runs are padded into groups of 15, whose votes fit in four bits, so that one addition counts
+    many bits at once. A block with very few voters would bring unrelated lines together, and
+    repeats the probe instead.
+    """
+    groups = bounds_of(-(-sizes // _VOTES_PER_NIBBLE))
+    shift_of_run = groups[:-1] * _VOTES_PER_NIBBLE - bounds_of(sizes)[:-1]
+    places = np.arange(len(features)) + np.repeat(shift_of_run, sizes)
+
+    def in_groups(values: np.ndarray) -> np.ndarray:
+        padded = np.zeros(groups[-1] * _VOTES_PER_NIBBLE, np.uint64)
+        padded[places] = values
+        return padded.reshape(-1, _VOTES_PER_NIBBLE).T.copy()
+
+    features, ballots = in_groups(features), in_groups(ballots)
+    voters = _sum_groups(ballots.sum(axis=0) >> _BALLOT_BITS[:, None] & 15, groups).T
+    columns = []
+    for column, multiplier in enumerate(_MULTIPLIERS):
+        bits = features.view(np.uint32) * multiplier
+        bits ^= bits >> 16
+        counted = (ballots.view(np.uint32) >> 4 * column & 1) * 0x11111111
+        tallies = [(bits >> shift & counted).view(np.uint64).sum(axis=0) for shift in range(4)]
+        columns.append(_majority(np.stack(tallies), groups, voters[:, 2 * column : 2 * column + 2]))
+    halves = np.stack(columns, axis=1).view(np.uint32)
+    return np.where(voters < _LEAST_VOTERS, np.tile(halves[:, _PROBE_HALVES], 8), halves).copy()
+
+
+def _majority(tallies: np.ndarray, groups: np.ndarray, voters: np.ndarray) -> np.ndarray:
+    """Add up each run's four-bit tallies in wider counters, and set the 64 bits that won."""
+    counter = np.min_scalar_type(voters.max(initial=0))
+    width = 8 * counter.itemsize
+    lowest_nibbles = np.full(64 // width, 15, counter).view(np.uint64)
+    widened = np.concatenate([tallies >> shift & lowest_nibbles for shift in range(0, width, 4)])
+    votes = _sum_groups(widened, groups).view(counter)
+    won = votes > np.repeat(voters // 2, 32 // width).astype(counter)
+    return np.bitwise_or.reduce(won << np.arange(width, dtype=counter)[:, None]).view(np.uint64)
+
+
+def _sum_groups(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    return np.diff(np.cumulative_sum(rows, axis=1, include_initial=True).take(groups, axis=1))
 
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -171,13 +232,11 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     per_document = materialize(wanted.groupBy("origin.row_key").agg(places))
 
     def picked(lines: Column) -> Column:
-        return F.transform(
-            "places", lambda place: F.struct(place.id.alias("id"), lines[place.line_no].alias("line"))
-        )
+        return F.transform("places", lambda place: place.withField("line", lines[place.line_no]))
 
     return (
         join_by_row_key(docs, per_document)
-        .select(F.inline(F.transform(F.array(_lines()), picked)[0]))
+        .select(F.inline_outer(_with_lines(picked)))
         .select("id", map_texts(normalize_lines, "string", F.col("line")).alias("content"))
     )
 

@@ -18,7 +18,9 @@ _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def _alphabet(separators: str, source: str = "", target: str = "") -> bytes:
-    return bytes.maketrans((separators + source).encode(), (" " * len(separators) + target).encode())
+    return bytes.maketrans(
+        (separators + source).encode(), (" " * len(separators) + target).encode()
+    )
 
 
 # Byte translations that say where words end and which characters count as the same.
@@ -145,6 +147,10 @@ class Words:
         self._bounds = np.searchsorted(self._starts, text_bounds)
         self._eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
+    def byte_lengths(self) -> np.ndarray:
+        """The length of each word."""
+        return self._ends - self._starts
+
     def hashes(self, stem_bytes: int | None = None) -> Hashes:
         """The hash of each word, or of its stem of so many bytes, taken eight bytes at a time."""
         starts = self._starts
