@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     numbered,
     prose,
 )
-from trayledger.llm.edits import within_edits
+from trayledger.llm.edits import Line
 from trayledger.llm.lines import (
     BLOCKS,
     PROBE_DISTANCE,
@@ -66,14 +66,13 @@ def test_groups_match_brute_force(spark):
         lines += [edited(original, *random.sample(range(size), 2), tag=n) for n in range(20)]
         lines += [edited(original, *range(step)) for step in range(1, 25)]
         lines += [" ".join(random.sample(original.split(), size)) for _ in range(5)]
+    lines += [edited(prose("template", 12), 3, 8, tag=n) for n in range(300)]
     random.shuffle(lines)
     sketches = sketch_lines(90, pa.array(lines)).to_pylist()
     links = [
         (i, j)
-        for (i, a), (j, b) in combinations(enumerate(lines), 2)
-        if are_candidates(sketches[i], sketches[j]) and within_edits(
-            a, b, max(len(a), len(b)) // 10
-        )
+        for (i, a), (j, b) in combinations(enumerate(map(Line.of, lines)), 2)
+        if are_candidates(sketches[i], sketches[j]) and a.is_like(b, 90)
     ]
     first = lowest_reachable(range(len(lines)), links)
     assert len(set(lines)) - len(set(first.values())) > 100
@@ -106,6 +105,15 @@ def test_most_lines_with_small_edits_meet(words, edits, recall):
     assert sum(map(are_candidates, ours, theirs)) > recall * len(lines)
 
 
+def test_typos_and_one_new_word_are_alike_but_two_filled_slots_are_not():
+    line = "subscribe to our weekly newsletter for the latest updates and special offers"
+    typos = line.replace("subscribe", "subscrive").replace("updates", "udates")
+    reworded = line.replace("weekly", "daily")
+    refilled = reworded.replace("latest", "big").replace("daily", "own")
+    passed = [Line.of(line).is_like(Line.of(other), 90) for other in (typos, reworded, refilled)]
+    assert passed == [True, True, False]
+
+
 def test_normalised_lines():
     assert normalize_lines(pa.array(["  Äb-c’s 19,5 "])).to_pylist() == ["äb c s 00 0"]
 

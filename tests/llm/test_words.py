@@ -39,15 +39,15 @@ def test_slices_cover_a_batch_in_order():
     assert len(parts) == 3
 
 
-@settings(deadline=None)
-@given(st.text("abé🙂", max_size=150), st.text("abé🙂", max_size=150))
+@settings(deadline=None, max_examples=1_000)
+@given(st.text("ab é🙂", max_size=150), st.text("ab é🙂", max_size=150))
 def test_the_edit_test_is_exact_at_its_boundary(a, b):
     distance = edit_distance(a, b)
     assert within_edits(a, b, distance)
     assert not within_edits(a, b, distance - 1)
 
 
-def test_the_edit_test_is_exact_where_anchors_are_found():
+def test_the_edit_test_is_exact_for_replaced_words():
     for seed in range(10):
         text = prose(seed, 60)
         other = edited(text, 2, 20 + seed, 57, tag=seed)

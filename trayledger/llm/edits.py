@@ -1,21 +1,86 @@
-"""An exact test of whether two strings lie within an edit distance, inside tasks.
+"""Whether two lines are alike, by an exact test of their edit distance, inside tasks.
 
 Spark's ``levenshtein`` takes time quadratic in the length even for near copies. Here those are
 accepted in about linear time, and the distance itself is only worked out for doubtful pairs.
 """
 
+from itertools import count
+from typing import NamedTuple
+
 import numpy as np
 
-_ANCHOR_CHARS = 16
+_END_CHARS = 3
 _COLUMNS_BETWEEN_CHECKS = 64
 
 
+class Line(NamedTuple):
+    """Words joined by single spaces, prepared for many comparisons."""
+
+    text: str
+    word_count: int
+    vocabulary: frozenset[str]
+
+    @classmethod
+    def of(cls, text: str) -> "Line":
+        """Prepare a normalised line."""
+        words = text.split(" ")
+        return cls(text, len(words), frozenset(words))
+
+    def is_like(self, other: "Line", percent: int) -> bool:
+        """Whether ``percent`` of the longer line is left, both in words and by edit distance."""
+        budget = max(len(self.text), len(other.text)) * (100 - percent) // 100
+        return self.shares_words(other, percent) and within_edits(self.text, other.text, budget)
+
+    def shares_words(self, other: "Line", percent: int) -> bool:
+        """The cheap half of the test, which stops lines that fill several slots of a template.
+
+        One word may always differ, and a word that keeps its beginning or its end counts half.
+        """
+        allowed = max(max(self.word_count, other.word_count) * (100 - percent) // 100, 1)
+        ours, theirs = self.vocabulary - other.vocabulary, other.vocabulary - self.vocabulary
+        if max(len(ours), len(theirs)) <= allowed:
+            return True
+        ours, theirs = _ends(ours), _ends(theirs)
+        return max(len(ours - theirs), len(theirs - ours)) // 2 <= allowed
+
+
+def _ends(words: frozenset[str]) -> set[str]:
+    return {word[:_END_CHARS] for word in words} | {word[-_END_CHARS:] + " " for word in words}
+
+
 def within_edits(a: str, b: str, budget: int) -> bool:
     """Whether ``budget`` insertions, deletions and substitutions can turn one into the other."""
     if abs(len(a) - len(b)) > budget:
         return False
-    a, b = _differing_parts(a, b)
-    return _anchored_edits(a, b, budget) <= budget or _distance_within(a, b, budget)
+    return _word_aligned_edits(a, b) <= budget or _distance_within(*_differing_parts(a, b), budget)
+
+
+def _word_aligned_edits(a: str, b: str) -> int:
+    """An upper bound: follow both strings word by word, and rewrite each stretch that differs."""
+    ours, theirs = a.split(" "), b.split(" ")
+    edits = i = j = 0
+    while i < len(ours) or j < len(theirs):
+        if i < len(ours) and j < len(theirs) and ours[i] == theirs[j]:
+            i, j = i + 1, j + 1
+            continue
+        next_i, next_j = _back_in_step(ours, theirs, i, j)
+        rewrite = max(len(" ".join(ours[i:next_i])), len(" ".join(theirs[j:next_j])))
+        edits += rewrite + (next_i == i or next_j == j)
+        i, j = next_i, next_j
+    return edits
+
+
+def _back_in_step(ours: list[str], theirs: list[str], i: int, j: int) -> tuple[int, int]:
+    """The nearest positions from which both sides have the same two words, or else their ends."""
+    in_ours: dict[tuple, int] = {}
+    in_theirs: dict[tuple, int] = {}
+    for step in count():
+        pairs = tuple(ours[i + step : i + step + 2]), tuple(theirs[j + step : j + step + 2])
+        in_ours.setdefault(pairs[0], i + step)
+        in_theirs.setdefault(pairs[1], j + step)
+        for pair in pairs:
+            if pair in in_ours and pair in in_theirs:
+                return in_ours[pair], in_theirs[pair]
 
 
 def _differing_parts(a: str, b: str) -> tuple[str, str]:
@@ -32,20 +97,6 @@ def _common_prefix(a: str, b: str) -> int:
     return low
 
 
-def _anchored_edits(a: str, b: str, enough: int) -> int:
-    """An upper bound: align both strings at a passage that they share, and go on to either side."""
-    rewrite = max(len(a), len(b))
-    if rewrite <= enough:
-        return rewrite
-    reach = abs(len(a) - len(b)) + enough + _ANCHOR_CHARS
-    for at in range(len(a) // 2, len(a) - _ANCHOR_CHARS, _ANCHOR_CHARS)[:8]:
-        there = b.find(a[at : at + _ANCHOR_CHARS], max(at - reach, 0), at + reach)
-        if there >= 0:
-            before = _anchored_edits(*_differing_parts(a[:at], b[:there]), enough // 2)
-            return before + _anchored_edits(*_differing_parts(a[at:], b[there:]), enough // 2)
-    return rewrite
-
-
 def _distance_within(a: str, b: str, budget: int) -> bool:
     """The bit-parallel algorithm of Myers (1999), with one Python integer as a whole column.
 

@@ -3,7 +3,7 @@
 A line is normalised to its lower-case words, with every digit read as 0. Its distinct words vote
 on a fingerprint of 13 blocks of 32 bits, and on a probe of 64 bits that weeds out chance meetings.
 Two lines are linked if they agree on a block, their probes differ in at most 18 bits, and they pass
-the edit similarity. By the pigeonhole principle, fingerprints within 12 bits agree on a block.
+the edit test `Line.is_like`. By the pigeonhole principle, any within 12 bits agree on a block.
 
 One changed word moves a short line's fingerprint much further than that. The projection is
 therefore sparse: a word short enough to be replaced within the edit budget votes on only 6 of the
@@ -29,7 +29,7 @@ from trayledger.llm.documents import (
     text_or_empty,
     with_fields,
 )
-from trayledger.llm.edits import within_edits
+from trayledger.llm.edits import Line
 from trayledger.llm.linking import Comparison, TaskSizes, link_items
 from trayledger.llm.words import (
     DIGITS_ALIKE,
@@ -242,15 +242,12 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 class _HeldLines:
-    """Compares a line with held lines by edit similarity, one pair at a time."""
+    """Compares a line with held lines, one pair at a time."""
 
     def __init__(self, percent: int, contents: Sequence[pa.Scalar]) -> None:
         self._percent = percent
-        self._lines = [content.as_py() for content in contents]
+        self._lines = [Line.of(content.as_py()) for content in contents]
 
     def similar_to(self, content: pa.Scalar) -> Callable[[int], bool]:
-        return partial(self._similar, content.as_py())
-
-    def _similar(self, line: str, position: int) -> bool:
-        held = self._lines[position]
-        return within_edits(held, line, max(len(held), len(line)) * (100 - self._percent) // 100)
+        line = Line.of(content.as_py())
+        return lambda position: line.is_like(self._lines[position], self._percent)

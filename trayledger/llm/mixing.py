@@ -13,25 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trayledger.operators.joins import broadcast_if_small, join_lookup
-from trayledger.operators.ranking import rows_before
+from trayledger.operators.ranking import number_rows, rows_before
 from trayledger.operators.skew import estimated_counts
 from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
 
 _DRAW_BITS = 60
 _BUCKET_BITS = 10
-_PARTITION_SHIFT = 33
 _QUOTA = ["source_key", "budget"]
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Give each ``source``, in code point order with null last, the next ``weight`` of a cycle."""
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
-    numbered = materialize(ordered.withColumn("number", F.monotonically_increasing_id()))
-    runs = numbered.withColumn("run", F.shiftright("number", _PARTITION_SHIFT))
-    starts = runs.groupBy("run").count().withColumn("start", rows_before([], "run", "count"))
-    place = F.col("start") + F.col("number") % 2**_PARTITION_SHIFT
-    weight = F.lit([float(weight) for weight in cycle])[(place % len(cycle)).cast("int")]
-    return runs.join(F.broadcast(starts), "run").select("source", weight.alias("weight"))
+    sources, _ = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("row_no") % len(cycle)).cast("int")]
+    return sources.select("source", weight.alias("weight"))
 
 
 def plan_mix(
