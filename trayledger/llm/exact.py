@@ -23,6 +23,8 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # RocksDB would otherwise reserve megabytes of disk for every partition, however small.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -82,7 +84,9 @@ class ExactDeduplicator:
             "digest",
             "locator",
             F.struct("first_locator", "colliding_text").alias("text_class"),
-            F.struct(F.col("doc_id").isNull().alias("anonymous"), "doc_id", "locator").alias("rank"),
+            F.struct(
+                F.col("doc_id").isNull().alias("anonymous"), "doc_id", "locator"
+            ).alias("rank"),
         )
         per_class = rows.groupBy("text_class").agg(
             F.min("rank").alias("lowest"), F.count("*").alias("count")
