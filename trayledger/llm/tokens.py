@@ -23,7 +23,7 @@ from trayledger.llm.words import run_starts, run_sums, slices, text_bytes
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_RUN = 10_000
-_SLICE_BYTES = 16 << 20
+_SLICE_BYTES = 4 << 20
 _RUN = re.compile(r"\s+|\S+")
 _SELF_CONTAINED = r"(?s)^ .*[!-~]$"
 
