@@ -140,7 +140,7 @@ def test_every_record_has_one_outcome(make_site):
     site = make_site(
         tariff_sheet=SHEET, members=[member(1), member(2, city="2")], swipe_log=expected.values()
     )
-    outcomes = swipe_outcomes(site.swipe_log, site.readers, site.assessed)
+    outcomes = swipe_outcomes(site)
     assert values(outcomes, "id", "outcome") == list(enumerate(expected, 1))
 
 
