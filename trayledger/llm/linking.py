@@ -189,12 +189,14 @@ def _seats_around_pivots(others: DataFrame) -> DataFrame:
 def _seats_in_tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Seats in a grid per bucket: outsiders are held along a row, everyone streams down a column.
 
-    Members of one group share a rank, so they are not compared with each other.
+    Members of one group share a rank, so they are not compared with each other. A column needs no
+    memory, so there are never more of them than tasks.
     """
     outsider = F.col("component") != F.col("largest.component")
     rank = F.when(outsider, F.col("component")).otherwise(_HIGHEST_RANK)
     rows = F.ceil((F.col("count") - F.col("largest.count")) / tile_rows)
-    columns = F.ceil(F.col("count") / tile_rows)
+    tasks = F.lit(shuffle_partitions(members.sparkSession))
+    columns = F.least(F.ceil(F.col("count") / tile_rows), tasks)
 
     def own(lines: Column) -> Column:
         return F.pmod(F.xxhash64("id"), lines)
