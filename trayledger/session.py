@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Jobs are many short queries that repeat their stages, so compiling them is much of the work.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -29,6 +32,7 @@ def local_session(cores: int, memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
         }
     )
