@@ -23,7 +23,7 @@ from trayledger.llm.words import run_starts, run_sums, slices, text_bytes
 # How byte-level BPE vocabularies split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_RUN = 10_000
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _RUN = re.compile(r"\s+|\S+")
 _SELF_CONTAINED = r"(?s)^ .*[!-~]$"
 
@@ -57,6 +57,7 @@ def token_count(tokenizer: Tokenizer) -> Column:
         counter = TokenCounter(tokenizer)
         for texts in batches:
             counts = [counter.count(texts[part]) for part in slices(texts, _SLICE_BYTES)]
+            pa.default_memory_pool().release_unused()
             yield pa.array(np.concatenate(counts))
 
     return count_tokens(F.make_valid_utf8(text_or_empty()))
