@@ -166,6 +166,25 @@ def test_an_older_export_never_overwrites_a_newer_one(spark, make_site, tmp_path
     assert rejected == [("_e.csv", "name"), ("d.csv", "fields"), ("f.csv", "id")]
 
 
+def test_amended_records_change_month_and_closed_months_stay(
+    spark, make_site, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 2)
+    job, inbox = DumpIngest(make_site(), str(tmp_path / "job")), tmp_path / "inbox"
+
+    def deliver(name: str, *records: dict) -> list[tuple]:
+        write_export(inbox / name, SWIPE_LOG, records)
+        job.catch_up(stream_dump_folder(spark, str(inbox)))
+        return values(job.read().selectExpr("id", "month(time) AS month"), "id", "month")
+
+    january, february, march = (f"2024-0{month}-01 12:00" for month in (1, 2, 3))
+    deliver("a.csv", swipe(1, 1, january), swipe(2, 1, february), swipe(3, 1, None))
+    assert deliver("b.csv", swipe(2, 1, march), swipe(3, 1, march)) == [(1, 1), (2, 3), (3, 3)]
+    assert deliver("c.csv", swipe(2, 1, february), swipe(3, 1, None)) == [(1, 1), (2, 2), (3, None)]
+    of_january = (Path(file) for file in job.read().inputFiles() if str(JANUARY) in file)
+    assert {file.parts[-3] for file in of_january} == {"batch=0"}
+
+
 def test_readers_start_at_the_snapshot_and_skip_an_unfinished_batch(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "SNAPSHOT_EVERY", 3)
     table = tables.BatchTable(spark, str(tmp_path), "n int")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from trayledger import schemas
 from trayledger.billing.swipes import meal_swipes
+from trayledger.functions.clock import period_of
 from trayledger.site import Site
 from trayledger.sources import dumps
 from trayledger.streaming.job import StreamJob
@@ -18,7 +19,7 @@ _SWIPE_SCHEMA = (
 )
 _RECORD_SCHEMA = (
     "id bigint, time timestamp_ntz, pin string, card_no string, device_sn string, "
-    "device_name string, event_point_name string, dump_file string"
+    "device_name string, event_point_name string, dump_file string, period date"
 )
 
 
@@ -43,12 +44,15 @@ class DumpIngest(StreamJob):
     """Keeps one record per id from a text stream of log exports, which may arrive in any order.
 
     The record of the export whose name sorts last wins. Spoilt files are listed in
-    ``rejected_files`` and do not stop the stream.
+    ``rejected_files`` and do not stop the stream. Records are stored by month, so compacting them
+    leaves closed months alone. One whose time is amended moves to its new month.
     """
 
     def __init__(self, site: Site, folder: str) -> None:
         super().__init__(site, folder)
-        self.records = UpsertTable(site.spark, f"{folder}/records", _RECORD_SCHEMA, ["id"])
+        self.records = UpsertTable(
+            site.spark, f"{folder}/records", _RECORD_SCHEMA, ["period", "id"]
+        )
         self.rejected_files = BatchTable(
             site.spark, f"{folder}/rejected_files", dumps.REJECTION_SCHEMA
         )
@@ -64,11 +68,11 @@ class DumpIngest(StreamJob):
         delivery = dumps.check_lines(batch.drop("uri"), schemas.SWIPE_LOG, refused)
         self.rejected_files.append(batch_id, delivery.rejected_files)
         old = self.records.held(batch_id, delivery.records, ["id"], same_id_range)
-        new = delivery.latest(earlier=old)
+        new = delivery.latest(earlier=old.drop("period")).withColumn("period", period_of("time"))
         self.records.update(batch_id, old, new)
 
     def read(self) -> DataFrame:
-        return self.records.read()
+        return self.records.read().drop("period")
 
     def _refused(self, batch: DataFrame, batch_id: int) -> list[tuple]:
         """The batch's files with a byte order mark, and unread files beside them not yet listed."""
