@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trayledger.operators.sizes import rows_fit
 from trayledger.operators.skew import estimated_counts, hot_key_test
 from trayledger.session import shuffle_partitions
+from trayledger.storage.files import input_files
 
 _SMALL_TABLE_BYTES = 32 << 20
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -27,7 +28,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     """
     if rows_fit(table, _SMALL_TABLE_BYTES):
         return F.broadcast(table)
-    return table.hint("merge") if table.inputFiles() else table
+    return table.hint("merge") if any(input_files(table)) else table
 
 
 def can_broadcast(lookup: DataFrame, copies: int = 1) -> bool:

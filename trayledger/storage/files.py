@@ -107,9 +107,12 @@ class TemporaryFolder(Folder):
 
 
 def input_files(table: DataFrame) -> Iterator[tuple[str, int, int]]:
-    """The address, size and modification time of each file that a DataFrame is read from."""
+    """The address, size and modification time of each file that a DataFrame is read from.
+
+    Names are fetched as they are asked for, so stopping early is cheap for a table of any size.
+    """
     spark = table.sparkSession
-    for uri in table.inputFiles():
+    for uri in table._jdf.inputFiles():
         path = _hadoop_path(spark, getattr(spark._jvm, "java.net.URI")(uri))
         status = _file_system(spark, path).getFileStatus(path)
         yield uri, status.getLen(), status.getModificationTime()
