@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tests.builders import frame
 from tests.comparison import bag
 from tests.llm.corpus import ODD_ROWS, data_folder, sample_rows
+from trayledger.llm import token_ledger
 from trayledger.llm.queries import TOKENIZERS, token_totals
 from trayledger.llm.token_ledger import TokenLedger
 from trayledger.llm.tokens import LONGEST_RUN, SPLIT_PATTERN, TokenCounter, Tokenizer
@@ -105,3 +106,22 @@ def test_deltas_move_totals_and_a_batch_counts_once(spark, tmp_path, monkeypatch
         ("web", "de", "v1", 1, 7),
         ("web", "en", "v2", 1, 12),
     }
+
+
+def test_a_batch_looks_only_at_entries_in_the_span_of_its_ids(spark, tmp_path, monkeypatch):
+    def changes(action: str, *ids: int | None):
+        return frame(spark, CHANGE, [(action, n, "web", "en", "v1", 10) for n in ids])
+
+    fetched, join = [], token_ledger.join_lookup
+
+    def counting(journal, *rest):
+        fetched.append(journal.count())
+        return join(journal, *rest)
+
+    monkeypatch.setattr(token_ledger, "join_lookup", counting)
+    ledger = TokenLedger(spark, str(tmp_path))
+    ledger.commit(1, changes("insert", None, *range(1_000)))
+    ledger.commit(2, changes("delete", 500, 509).union(changes("insert", -1, 1_000)))
+    ledger.commit(3, changes("delete", None))
+    assert fetched == [11, 1]
+    assert bag(ledger.totals()) == {("web", "en", "v1", 1_000, 10_000): 1}

@@ -76,18 +76,21 @@ class TokenLedger:
         return True
 
     def _signed_entries(self, changes: DataFrame, folders: list[str]) -> DataFrame:
-        action = F.col("action")
+        action, doc_id = F.col("action"), F.col("doc_id")
+        retracts = action != "insert"
         changes, found = materialize_measured(
             changes.select(
                 action,
-                F.col("doc_id").cast("bigint"),
+                doc_id.cast("bigint"),
                 *(F.col(name).cast("string") for name in _GROUP),
                 F.lit(1).cast("bigint").alias("n_documents"),
                 F.coalesce(F.col("n_tokens").cast("bigint"), F.lit(0)).alias("n_tokens"),
             ),
             F.struct(
                 F.count_if(action.isNull() | ~action.isin(*_ACTIONS)).alias("unknown"),
-                F.count_if(action != "insert").alias("retracting"),
+                F.count_if(retracts).alias("retracting"),
+                F.min(F.when(retracts, doc_id)).alias("lowest"),
+                F.max(F.when(retracts, doc_id)).alias("highest"),
             ),
         )
         if found.unknown:
@@ -96,8 +99,10 @@ class TokenLedger:
         if not found.retracting:
             return added
         key = F.struct("doc_id", "tokenizer").alias("key")
-        journal = self._read("entries", _ENTRIES, folders).select("*", key)
-        retracted = changes.filter(action != "insert").select(key).distinct()
+        # The span reaches the Parquet reader, which skips the entries of unrelated loads.
+        in_span = doc_id.between(found.lowest, found.highest) | doc_id.isNull()
+        journal = self._read("entries", _ENTRIES, folders).filter(in_span).select("*", key)
+        retracted = changes.filter(retracts).select(key).distinct()
         held = _summed(join_lookup(journal, retracted, ["key"], "left_semi"), ["doc_id", *_GROUP])
         negated = {name: -F.col(name) for name in ("n_documents", "n_tokens")}
         return added.unionByName(held.withColumns(negated))
