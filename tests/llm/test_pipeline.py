@@ -11,9 +11,19 @@ from tests.comparison import bag, values
 from tests.llm.corpus import ODD_ROWS, data_folder, doc, prose
 from trayledger.llm import queries
 from trayledger.llm.documents import read_documents, word_count
+from trayledger.operators import joins
 from trayledger.storage.scratch import materialize
 
 
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_plan(request, monkeypatch):
+    """Runs a test as on a small corpus, and as on one whose lookups are all too large to send."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcast")
+        monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
+
+
+@pytest.mark.usefixtures("either_plan")
 def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     footer, original = "All rights reserved, 2024.", prose("original", 200)
     rows = [doc(n, f"{prose(n, 40)}\n{footer}", f"s{n % 4}") for n in range(200)]

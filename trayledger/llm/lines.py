@@ -69,8 +69,9 @@ def remove_repeated_lines(
     """Keep one occurrence of each connected group of like lines: the first by id and position.
 
     Lines end at ``\\n``. They are alike if their edit distance, once normalised, leaves ``percent``
-    of the longer one. Returns every row with ``text`` cleaned and with ``removed_lines``, the
-    positions from 0 of the lines that went. Lines that stay are unchanged, at any length.
+    of the longer one, and they share as much of their words, as `Line.shares_words` counts them.
+    Returns every row with ``text`` cleaned and with ``removed_lines``, the positions from 0 of the
+    lines that went. Lines that stay are unchanged, at any length.
 
     Lines without a letter always stay, so null and empty texts do too. A null id ranks last.
     Repeated rows are one document and all get the same text. Other columns pass through, unless
