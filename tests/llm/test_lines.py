@@ -2,7 +2,9 @@
 
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
+import duckdb
 import pyarrow as pa
 import pytest
 
@@ -41,6 +43,31 @@ def are_candidates(a: dict, b: dict) -> bool:
     return share_a_block and differing_bits(a["probe"], b["probe"], 64) <= PROBE_DISTANCE
 
 
+def mistyped(line: str, edits: int, random: Random) -> str:
+    """The line with a character replaced, added or left out at so many places."""
+    chars = list(line)
+    for at in random.sample(range(len(line)), edits):
+        letter = random.choice(ascii_lowercase)
+        chars[at] = random.choice([letter, chars[at] + letter, ""])
+    return " ".join("".join(chars).split())
+
+
+def like_pairs(lines: list[str]) -> list[tuple[int, int]]:
+    """The positions of all pairs of ASCII lines at 90% edit similarity, by plain Levenshtein."""
+    with duckdb.connect() as db:
+        db.register("lines", pa.table({"n": range(len(lines)), "line": lines}))
+        return db.sql(
+            """
+            SELECT i, j FROM (
+                SELECT a.n AS i, b.n AS j, a.line AS x, b.line AS y,
+                    greatest(length(x), length(y)) // 10 AS budget
+                FROM lines a JOIN lines b ON a.n < b.n)
+            WHERE CASE WHEN abs(length(x) - length(y)) <= budget
+                THEN levenshtein(x, y) <= budget END
+            """
+        ).fetchall()
+
+
 def test_case_punctuation_spacing_and_digits_do_not_count(spark):
     texts = [
         "Intro one\n© 2021 Öl & Co. — All rights reserved\n\n}\n12 34",
@@ -69,11 +96,7 @@ def test_groups_match_brute_force(spark):
     lines += [edited(prose("template", 12), 3, 8, tag=n) for n in range(300)]
     random.shuffle(lines)
     sketches = sketch_lines(90, pa.array(lines)).to_pylist()
-    links = [
-        (i, j)
-        for (i, a), (j, b) in combinations(enumerate(map(Line.of, lines)), 2)
-        if are_candidates(sketches[i], sketches[j]) and a.is_like(b, 90)
-    ]
+    links = [(i, j) for i, j in like_pairs(lines) if are_candidates(sketches[i], sketches[j])]
     first = lowest_reachable(range(len(lines)), links)
     assert len(set(lines)) - len(set(first.values())) > 100
     starts = range(0, len(lines), 4)
@@ -105,13 +128,24 @@ def test_most_lines_with_small_edits_meet(words, edits, recall):
     assert sum(map(are_candidates, ours, theirs)) > recall * len(lines)
 
 
-def test_typos_and_one_new_word_are_alike_but_two_filled_slots_are_not():
+def test_edit_distance_alone_decides_however_many_words_differ():
     line = "subscribe to our weekly newsletter for the latest updates and special offers"
     typos = line.replace("subscribe", "subscrive").replace("updates", "udates")
+    swapped = line.replace("our", "oru").replace("the", "teh")
+    short_words = line.replace("our", "my").replace("and", "or")
     reworded = line.replace("weekly", "daily")
     refilled = reworded.replace("latest", "big").replace("daily", "own")
-    passed = [Line.of(line).is_like(Line.of(other), 90) for other in (typos, reworded, refilled)]
-    assert passed == [True, True, False]
+    others = typos, swapped, short_words, reworded, refilled
+    passed = [Line(line).is_like(Line(other), 90) for other in others]
+    assert passed == [True, True, True, True, False]
+
+
+def test_the_bounds_before_the_edit_test_lose_no_pair():
+    random = Random(5)
+    originals = [prose(words, words) for words in (1, 2, 4, 8, 16, 32)]
+    lines = [mistyped(line, n * len(line) // 150, random) for line in originals for n in range(25)]
+    pairs = combinations(enumerate(map(Line, lines)), 2)
+    assert {(i, j) for (i, a), (j, b) in pairs if a.is_like(b, 90)} == set(like_pairs(lines))
 
 
 def test_normalised_lines():

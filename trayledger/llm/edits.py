@@ -4,48 +4,40 @@ Spark's ``levenshtein`` takes time quadratic in the length even for near copies.
 accepted in about linear time, and the distance itself is only worked out for doubtful pairs.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
-from typing import NamedTuple
 
 import numpy as np
 
-_END_CHARS = 3
+_GRAM_CHARS = 4
 _COLUMNS_BETWEEN_CHECKS = 64
 
 
-class Line(NamedTuple):
+@dataclass
+class Line:
     """Words joined by single spaces, prepared for many comparisons."""
 
     text: str
-    word_count: int
-    vocabulary: frozenset[str]
 
-    @classmethod
-    def of(cls, text: str) -> "Line":
-        """Prepare a normalised line."""
-        words = text.split(" ")
-        return cls(text, len(words), frozenset(words))
+    @cached_property
+    def grams(self) -> set[str]:
+        """The distinct runs of four characters."""
+        return {self.text[at : at + _GRAM_CHARS] for at in range(len(self.text) - _GRAM_CHARS + 1)}
 
     def is_like(self, other: "Line", percent: int) -> bool:
-        """Whether ``percent`` of the longer line is left, both in words and by edit distance."""
-        budget = max(len(self.text), len(other.text)) * (100 - percent) // 100
-        return self.shares_words(other, percent) and within_edits(self.text, other.text, budget)
+        """Whether the edit distance leaves ``percent`` of the longer line.
 
-    def shares_words(self, other: "Line", percent: int) -> bool:
-        """The cheap half of the test, which stops lines that fill several slots of a template.
-
-        One word may always differ, and a word that keeps its beginning or its end counts half.
+        An edit changes the length by at most one and spoils at most four grams, so the two bounds
+        that come first reject no pair that the distance would accept.
         """
-        allowed = max(max(self.word_count, other.word_count) * (100 - percent) // 100, 1)
-        ours, theirs = self.vocabulary - other.vocabulary, other.vocabulary - self.vocabulary
-        if max(len(ours), len(theirs)) <= allowed:
-            return True
-        ours, theirs = _ends(ours), _ends(theirs)
-        return max(len(ours - theirs), len(theirs - ours)) // 2 <= allowed
-
-
-def _ends(words: frozenset[str]) -> set[str]:
-    return {word[:_END_CHARS] for word in words} | {word[-_END_CHARS:] + " " for word in words}
+        shorter, longer = (self, other) if len(self.text) < len(other.text) else (other, self)
+        budget = len(longer.text) * (100 - percent) // 100
+        return (
+            len(longer.text) - len(shorter.text) <= budget
+            and len(longer.grams - shorter.grams) <= _GRAM_CHARS * budget
+            and within_edits(self.text, other.text, budget)
+        )
 
 
 def within_edits(a: str, b: str, budget: int) -> bool:

@@ -69,7 +69,7 @@ def remove_repeated_lines(
     """Keep one occurrence of each connected group of like lines: the first by id and position.
 
     Lines end at ``\\n``. They are alike if their edit distance, once normalised, leaves ``percent``
-    of the longer one, and they share as much of their words, as `Line.shares_words` counts them.
+    of the longer one.
     Returns every row with ``text`` cleaned and with ``removed_lines``, the positions from 0 of the
     lines that went. Lines that stay are unchanged, at any length.
 
@@ -247,8 +247,8 @@ class _HeldLines:
 
     def __init__(self, percent: int, contents: Sequence[pa.Scalar]) -> None:
         self._percent = percent
-        self._lines = [Line.of(content.as_py()) for content in contents]
+        self._lines = [Line(content.as_py()) for content in contents]
 
     def similar_to(self, content: pa.Scalar) -> Callable[[int], bool]:
-        line = Line.of(content.as_py())
+        line = Line(content.as_py())
         return lambda position: line.is_like(self._lines[position], self._percent)
