@@ -4,7 +4,6 @@ from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
-import duckdb
 import pyarrow as pa
 import pytest
 
@@ -18,10 +17,10 @@ from tests.llm.corpus import (
     numbered,
     prose,
 )
-from trayledger.llm.edits import Line
+from trayledger.llm import bands
+from trayledger.llm.bands import BANDS, PROBE_DISTANCE, band_entries
+from trayledger.llm.edits import Line, within_edits
 from trayledger.llm.lines import (
-    BLOCKS,
-    PROBE_DISTANCE,
     drop_repeated_lines,
     normalize_lines,
     remove_repeated_lines,
@@ -30,17 +29,18 @@ from trayledger.llm.lines import (
 from trayledger.llm.linking import TaskSizes
 
 
-def differing_bits(a: int, b: int, width: int) -> int:
-    return ((a ^ b) % 2**width).bit_count()
-
-
-def blocks(sketch: dict) -> list[int]:
-    return [sketch[f"blocks_{n // 2}"] >> 32 * (n % 2) & 2**32 - 1 for n in range(BLOCKS)]
+def probes_by_bucket(lines: list[str]) -> list[dict[int, int]]:
+    sketches = pa.RecordBatch.from_struct_array(sketch_lines(90, pa.array(lines)))
+    sketches = sketches.append_column("id", pa.array(range(len(lines))))
+    entries = band_entries(sketches, 90, range(BANDS))
+    found = [{} for _ in lines]
+    for n, bucket, probe in zip(*(entries[name].tolist() for name in ("id", "bucket", "probe"))):
+        found[n][bucket] = probe
+    return found
 
 
 def are_candidates(a: dict, b: dict) -> bool:
-    share_a_block = any(ours == theirs for ours, theirs in zip(blocks(a), blocks(b)))
-    return share_a_block and differing_bits(a["probe"], b["probe"], 64) <= PROBE_DISTANCE
+    return any((a[key] ^ b[key]).bit_count() <= PROBE_DISTANCE for key in a.keys() & b.keys())
 
 
 def mistyped(line: str, edits: int, random: Random) -> str:
@@ -53,19 +53,9 @@ def mistyped(line: str, edits: int, random: Random) -> str:
 
 
 def like_pairs(lines: list[str]) -> list[tuple[int, int]]:
-    """The positions of all pairs of ASCII lines at 90% edit similarity, by plain Levenshtein."""
-    with duckdb.connect() as db:
-        db.register("lines", pa.table({"n": range(len(lines)), "line": lines}))
-        return db.sql(
-            """
-            SELECT i, j FROM (
-                SELECT a.n AS i, b.n AS j, a.line AS x, b.line AS y,
-                    greatest(length(x), length(y)) // 10 AS budget
-                FROM lines a JOIN lines b ON a.n < b.n)
-            WHERE CASE WHEN abs(length(x) - length(y)) <= budget
-                THEN levenshtein(x, y) <= budget END
-            """
-        ).fetchall()
+    """The positions of all pairs at 90% edit similarity, by edit distance and nothing else."""
+    pairs = combinations(enumerate(lines), 2)
+    return [(i, j) for (i, a), (j, b) in pairs if within_edits(a, b, max(len(a), len(b)) // 10)]
 
 
 def test_case_punctuation_spacing_and_digits_do_not_count(spark):
@@ -95,9 +85,7 @@ def test_groups_match_brute_force(spark):
         lines += [" ".join(random.sample(original.split(), size)) for _ in range(5)]
     lines += [edited(prose("template", 12), 3, 8, tag=n) for n in range(300)]
     random.shuffle(lines)
-    sketches = sketch_lines(90, pa.array(lines)).to_pylist()
-    links = [(i, j) for i, j in like_pairs(lines) if are_candidates(sketches[i], sketches[j])]
-    first = lowest_reachable(range(len(lines)), links)
+    first = lowest_reachable(range(len(lines)), like_pairs(lines))
     assert len(set(lines)) - len(set(first.values())) > 100
     starts = range(0, len(lines), 4)
     docs = documents(spark, numbered("\n".join(lines[start : start + 4]) for start in starts))
@@ -108,14 +96,40 @@ def test_groups_match_brute_force(spark):
     ]
 
 
-def test_close_fingerprints_meet_and_so_do_lines_with_one_word_replaced():
+def test_recall_at_the_threshold_by_line_length(spark):
+    random, lengths, pairs = Random(6), (10, 20, 39, 42, 80, 165, 320, 660), 100
+    originals = [prose((size, n), size)[:size].strip() for size in lengths for n in range(pairs)]
+    lines = originals + [mistyped(line, len(line) // 10, random) for line in originals]
+    first = lowest_reachable(range(len(lines)), like_pairs(lines))
+    repeats = {n for n, low in first.items() if n != low}
+    found = remove_repeated_lines(documents(spark, numbered(lines))).collect()
+    removed = {row.doc_id for row in found if row.removed_lines}
+    assert removed <= repeats
+    for place, size in enumerate(lengths):
+        wanted = {n for n in repeats if n % len(originals) // pairs == place}
+        assert len(wanted) > 0.9 * pairs
+        assert len(wanted & removed) >= 0.95 * len(wanted), size
+
+
+@pytest.mark.parametrize("screened_rows", [2_048, 2])
+def test_short_and_monotonous_lines_with_small_edits_go(spark, monkeypatch, screened_rows):
+    monkeypatch.setattr(bands, "_SCREENED_BUCKET_ROWS", screened_rows)
+    monkeypatch.setattr(bands, "_SHARD_ENTRIES", 100)
+    random = Random(7)
+    cookies = "this website uses cookies to improve your experience"
+    offer = "subscribe to our weekly newsletter for the latest updates and special offers"
+    chant = " ".join(["buy now"] * 40)
+    lines = [cookies, offer, chant, cookies.replace("cookies", "cookie")]
+    lines += [offer.replace("subscribe", "subscrive").replace("updates", "udates")]
+    lines += [offer.replace("our", "oru").replace("the", "teh"), mistyped(chant, 25, random)]
+    lines += [mistyped(cookies, 1, random) for _ in range(60)]
+    kept = drop_repeated_lines(documents(spark, numbered(lines)))
+    assert values(kept, "doc_id", "text") == [(0, cookies), (1, offer), (2, chant)]
+
+
+def test_lines_with_one_word_replaced_meet_and_unrelated_ones_do_not():
     lines = [prose(n, 60) for n in range(300)]
-    ours = sketch_lines(90, pa.array(lines)).to_pylist()
-    theirs = sketch_lines(90, pa.array([edited(line, 7) for line in lines])).to_pylist()
-    for a, b in zip(ours, theirs):
-        distance = sum(differing_bits(x, y, 32) for x, y in zip(blocks(a), blocks(b)))
-        distance += differing_bits(a["probe"], b["probe"], 64)
-        assert distance >= BLOCKS or are_candidates(a, b)
+    ours, theirs = probes_by_bucket(lines), probes_by_bucket([edited(line, 7) for line in lines])
     assert all(map(are_candidates, ours, theirs))
     assert not any(map(are_candidates, ours, ours[1:]))
 
@@ -124,7 +138,7 @@ def test_close_fingerprints_meet_and_so_do_lines_with_one_word_replaced():
 def test_most_lines_with_small_edits_meet(words, edits, recall):
     lines = [prose(n, words) for n in range(500)]
     variants = [edited(line, *range(edits), tag=n) for n, line in enumerate(lines)]
-    ours, theirs = (sketch_lines(90, pa.array(side)).to_pylist() for side in (lines, variants))
+    ours, theirs = probes_by_bucket(lines), probes_by_bucket(variants)
     assert sum(map(are_candidates, ours, theirs)) > recall * len(lines)
 
 

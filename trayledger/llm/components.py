@@ -30,11 +30,17 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if not links:
         return
     ids, ends = np.unique(np.hstack(links), return_inverse=True)
-    root = np.arange(len(ids))
+    root = join_trees(np.arange(len(ids)), ends)
+    moved = ids[root] != ids
+    yield pa.record_batch({"id": ids[moved], "component": ids[root][moved]})
+
+
+def join_trees(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The lowest node that each reaches once two rows of ``ends`` are linked. Uses up ``root``."""
+    ends = root[ends]
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(root, jumped := root[root]):
             root = jumped
         ends = root[ends]
-    moved = ids[root] != ids
-    yield pa.record_batch({"id": ids[moved], "component": ids[root][moved]})
+    return root

@@ -4,40 +4,39 @@ Spark's ``levenshtein`` takes time quadratic in the length even for near copies.
 accepted in about linear time, and the distance itself is only worked out for doubtful pairs.
 """
 
-from dataclasses import dataclass
-from functools import cached_property
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-_GRAM_CHARS = 4
+_PIECE_CHARS = 5
 _COLUMNS_BETWEEN_CHECKS = 64
 
 
-@dataclass
-class Line:
-    """Words joined by single spaces, prepared for many comparisons."""
+class Line(NamedTuple):
+    """Words joined by single spaces."""
 
     text: str
 
-    @cached_property
-    def grams(self) -> set[str]:
-        """The distinct runs of four characters."""
-        return {self.text[at : at + _GRAM_CHARS] for at in range(len(self.text) - _GRAM_CHARS + 1)}
-
     def is_like(self, other: "Line", percent: int) -> bool:
-        """Whether the edit distance leaves ``percent`` of the longer line.
-
-        An edit changes the length by at most one and spoils at most four grams, so the two bounds
-        that come first reject no pair that the distance would accept.
-        """
-        shorter, longer = (self, other) if len(self.text) < len(other.text) else (other, self)
-        budget = len(longer.text) * (100 - percent) // 100
-        return (
-            len(longer.text) - len(shorter.text) <= budget
-            and len(longer.grams - shorter.grams) <= _GRAM_CHARS * budget
-            and within_edits(self.text, other.text, budget)
-        )
+        """Whether the edit distance leaves ``percent`` of the longer line."""
+        a, b = self.text, other.text
+        budget = max(len(a), len(b)) * (100 - percent) // 100
+        return _may_be_within(a, b, budget) and within_edits(a, b, budget)
+
+
+def _may_be_within(a: str, b: str, budget: int) -> bool:
+    """A bound that loses no pair: an edit spoils one piece at most, and moves the others by one."""
+    if abs(len(a) - len(b)) > budget:
+        return False
+    spoilt = 0
+    for at in range(0, len(a), _PIECE_CHARS):
+        end = at + _PIECE_CHARS
+        if b.find(a[at:end], at - budget if at > budget else 0, end + budget) < 0:
+            spoilt += 1
+            if spoilt > budget:
+                return False
+    return True
 
 
 def within_edits(a: str, b: str, budget: int) -> bool:

@@ -1,19 +1,12 @@
-"""Removing repeated and nearly repeated lines from a corpus, by SimHash (Charikar, 2002).
+"""Removing repeated and nearly repeated lines from a corpus.
 
-A line is normalised to its lower-case words, with every digit read as 0. Its distinct words vote
-on a fingerprint of 13 blocks of 32 bits, and on a probe of 64 bits that weeds out chance meetings.
-Two lines are linked if they agree on a block, their probes differ in at most 18 bits, and they pass
-the edit test `Line.is_like`. By the pigeonhole principle, any within 12 bits agree on a block.
-
-One changed word moves a short line's fingerprint much further than that. The projection is
-therefore sparse: a word short enough to be replaced within the edit budget votes on only 6 of the
-13 blocks, so a word and its replacement always leave a block alone. Lines that differ in several
-words agree on a block by chance, and the more surely the longer they are.
+A line is normalised to its lower-case words, with every digit read as 0. Equal lines collapse by a
+digest. Two distinct lines are linked if their character n-grams bring them together, as `bands`
+describes, and they pass the edit test `Line.is_like`.
 """
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayledger.llm.bands import SHORT_LIVED_SHUFFLES, shared_buckets, sign_lines
 from trayledger.llm.documents import (
     join_by_row_key,
     map_texts,
@@ -31,35 +25,12 @@ from trayledger.llm.documents import (
 )
 from trayledger.llm.edits import Line
 from trayledger.llm.linking import Comparison, TaskSizes, link_items
-from trayledger.llm.words import (
-    DIGITS_ALIKE,
-    Hashes,
-    Words,
-    bounds_of,
-    run_sums,
-    scramble,
-)
+from trayledger.llm.words import DIGITS_ALIKE, Words
 from trayledger.operators.joins import broadcast_if_small
-from trayledger.storage.scratch import materialize, short_lived_tables
-
-BLOCKS = 13
-PROBE_DISTANCE = 18
-_LEAST_VOTERS = 4
-_VOTES_PER_NIBBLE = 15
-_FEATURE_BITS = 40
-# A fingerprint is stored as 16 halves of 64-bit columns: the blocks, a spare one and the probe.
-_FINGERPRINT = [*(f"blocks_{pair}" for pair in range(7)), "probe"]
-_PROBE_HALVES = (14, 15)
-_SKETCH = ", ".join(f"{name} bigint" for name in ["digest", *_FINGERPRINT])
-# A ballot has one of these bits for each half that a word votes on. The last ballot has all.
-_BALLOT_BITS = np.array([32 * (half % 2) + 4 * (half // 2) for half in range(16)], np.uint64)
-_BALLOTS = np.array(
-    [
-        np.sum(1 << _BALLOT_BITS[[*blocks, *_PROBE_HALVES]])
-        for blocks in [*combinations(range(BLOCKS), BLOCKS // 2), range(BLOCKS)]
-    ]
-)
-_MULTIPLIERS = scramble(np.arange(len(_FINGERPRINT), dtype=np.uint64)).astype(np.uint32) | 1
+from trayledger.session import session_settings
+from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
+
+_SKETCH = "digest bigint, length int, signatures binary"
 _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]"
 
 
@@ -130,9 +101,7 @@ def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
     docs = docs.select("doc_id", "text")
-    comparison = Comparison(
-        partial(_fetch_lines, docs), partial(_HeldLines, percent), PROBE_DISTANCE
-    )
+    comparison = Comparison(partial(_fetch_lines, docs), partial(_HeldLines, percent))
     occurrences = (
         docs.select(row_key().alias("row_key"), _lines().alias("lines"))
         .select("row_key", F.posexplode_outer("lines").alias("line_no", "line"))
@@ -140,15 +109,18 @@ def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
         .withColumn("sketch", map_texts(partial(sketch_lines, percent), _SKETCH, F.col("line")))
         .select(F.struct("row_key", "line_no").alias("origin"), "sketch.*")
     )
-    blocks = (F.shiftrightunsigned(_FINGERPRINT[n // 2], 32 * (n % 2)) for n in range(BLOCKS))
-    buckets = F.array(*(F.shiftleft(block, 32) + place for place, block in enumerate(blocks)))
     with short_lived_tables() as keep:
-        distinct_lines = materialize(
-            occurrences.groupBy("digest", *_FINGERPRINT)
-            .agg(F.min("origin").alias("origin"))
-            .select(F.monotonically_increasing_id().alias("id"), "origin", *_FINGERPRINT)
-        )
-        followers = link_items(distinct_lines.withColumn("buckets", buckets), comparison, sizes)
+        with session_settings(docs.sparkSession, SHORT_LIVED_SHUFFLES):
+            distinct_lines, count = materialize_measured(
+                occurrences.groupBy("digest", "length", "signatures")
+                .agg(F.min("origin").alias("origin"))
+                .withColumn("id", F.monotonically_increasing_id())
+                .drop("digest"),
+                F.count("*"),
+            )
+        buckets = shared_buckets(distinct_lines.drop("origin"), count, percent)
+        items = distinct_lines.select("id", "origin", F.lit(0).cast("bigint").alias("probe"))
+        followers = link_items(materialize(items.join(buckets, "id")), comparison, sizes)
         return keep(
             distinct_lines.join(broadcast_if_small(followers.select("id")), "id", "left_anti")
             .groupBy("origin.row_key")
@@ -168,64 +140,13 @@ def normalize_lines(lines: pa.Array) -> pa.Array:
 
 
 def sketch_lines(percent: int, lines: pa.Array) -> pa.Array:
-    """A ``digest`` of each normalised line, and its fingerprint: pairs of blocks, then a probe."""
-    split = Words(_folded(lines), DIGITS_ALIKE)
-    words, lengths = split.hashes(), split.byte_lengths()
-    budgets = (run_sums(lengths + 1, words.bounds) - 1) * (100 - percent) // 100
-    is_long = lengths > np.repeat(budgets, words.sizes)
-    marked = Hashes(words.values >> 1 | is_long.astype(np.uint64) << 63, words.bounds)
-    distinct = marked.counted(_FEATURE_BITS)[0]
-    long_mark = 1 << _FEATURE_BITS - 1
-    features = scramble(distinct.values & long_mark - 1)
-    sparse_ballot = ((features >> 32) * (len(_BALLOTS) - 1) >> 32).view(np.int64)
-    ballots = _BALLOTS[np.where(distinct.values >= long_mark, -1, sparse_ballot)]
-    fingerprints = _simhash(features, ballots, distinct.sizes).view(np.int64)
-    digests = words.digests().view(np.int64)
-    return struct_of(digest=digests, **dict(zip(_FINGERPRINT, fingerprints.T, strict=True)))
-
-
-def _simhash(features: np.ndarray, ballots: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """For each run of features, the 16 halves in which each bit follows most of its voters.
-
-    Runs are padded into groups of 15, whose votes fit in four bits, so that one addition counts
-    many bits at once. A block with very few voters would bring unrelated lines together, and
-    repeats the probe instead.
-    """
-    groups = bounds_of(-(-sizes // _VOTES_PER_NIBBLE))
-    shift_of_run = groups[:-1] * _VOTES_PER_NIBBLE - bounds_of(sizes)[:-1]
-    places = np.arange(len(features)) + np.repeat(shift_of_run, sizes)
-
-    def in_groups(values: np.ndarray) -> np.ndarray:
-        padded = np.zeros(groups[-1] * _VOTES_PER_NIBBLE, np.uint64)
-        padded[places] = values
-        return padded.reshape(-1, _VOTES_PER_NIBBLE).T.copy()
-
-    features, ballots = in_groups(features), in_groups(ballots)
-    voters = _sum_groups(ballots.sum(axis=0) >> _BALLOT_BITS[:, None] & 15, groups).T
-    columns = []
-    for column, multiplier in enumerate(_MULTIPLIERS):
-        bits = features.view(np.uint32) * multiplier
-        bits ^= bits >> 16
-        counted = (ballots.view(np.uint32) >> 4 * column & 1) * 0x11111111
-        tallies = [(bits >> shift & counted).view(np.uint64).sum(axis=0) for shift in range(4)]
-        columns.append(_majority(np.stack(tallies), groups, voters[:, 2 * column : 2 * column + 2]))
-    halves = np.stack(columns, axis=1).view(np.uint32)
-    return np.where(voters < _LEAST_VOTERS, np.tile(halves[:, _PROBE_HALVES], 8), halves).copy()
-
-
-def _majority(tallies: np.ndarray, groups: np.ndarray, voters: np.ndarray) -> np.ndarray:
-    """Add up each run's four-bit tallies in wider counters, and set the 64 bits that won."""
-    counter = np.min_scalar_type(voters.max(initial=0))
-    width = 8 * counter.itemsize
-    lowest_nibbles = np.full(64 // width, 15, counter).view(np.uint64)
-    widened = np.concatenate([tallies >> shift & lowest_nibbles for shift in range(0, width, 4)])
-    votes = _sum_groups(widened, groups).view(counter)
-    won = votes > np.repeat(voters // 2, 32 // width).astype(counter)
-    return np.bitwise_or.reduce(won << np.arange(width, dtype=counter)[:, None]).view(np.uint64)
-
-
-def _sum_groups(rows: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    return np.diff(np.cumulative_sum(rows, axis=1, include_initial=True).take(groups, axis=1))
+    """The ``digest``, ``length`` and ``signatures`` of each normalised line."""
+    normalised = normalize_lines(lines)
+    return struct_of(
+        digest=Words(normalised, DIGITS_ALIKE).hashes().digests().view(np.int64),
+        length=pc.utf8_length(normalised),
+        signatures=sign_lines(normalised, percent),
+    )
 
 
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
