@@ -80,3 +80,16 @@ def test_further_kinds_and_live_values_add_spans(spark, tmp_path):
         (1, "service:0:27,live:0:27"),
         (2, "private_key:0:73,live:17:65"),
     ]
+
+
+def test_url_credentials_of_any_length_are_found(spark, tmp_path):
+    # These users and tokens are made up for the test.
+    token = "".join(Random(6).choices("GHJKLMNPQRSTUVWZghjkmnpq", k=900))
+    texts = [f"https://aws:{token}@host", f"https://{'u' * 300}:{token[:20]}@host"]
+    texts.append(f"https://{'u' * 500_000}:{'v' * 500_000} db://me:{token[:20]}@host")
+    found = secret_spans(spark, data_folder(tmp_path, numbered(texts)))
+    assert values(found, "doc_id", "spans") == [
+        (0, "url:5:913,live:12:912"),
+        (1, "url:5:330,live:309:329"),
+        (2, "url:1000012:1000039,live:1000018:1000038"),
+    ]

@@ -30,7 +30,7 @@ _KINDS = {
     "access": (r"AKIA[A-Z0-9]+", 16),
     "hex": (r"[0-9a-f]{32,}", 32),
     "service": (r"(?:gh[pousr]_|glpat-|xox[abprs]-|[sr]k_live_|AIza)[A-Za-z0-9_-]+", 24),
-    "url": (r"://[^\s:/@]{1,100}:([^\s:/@]{1,200})@", 6),
+    "url": (r"://[^\s:/@]+:([^\s:/@]+)@", 6),
     "private_key": (r"PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]*)-----END", 40),
 }
 KINDS = tuple(_KINDS)
