@@ -44,12 +44,23 @@ def test_counting_distinct_words_equals_encoding_whole_texts(counters, texts):
     assert counter.count(pa.array(texts)).tolist() == [len(encode(text)) for text in texts]
 
 
-def test_an_endless_run_is_counted_in_parts(counters):
+def test_an_endless_run_is_counted(counters):
     counter, encode = counters
     expected = [100 * len(encode(char * LONGEST_RUN)) for char in "x "]
     assert counter.count(pa.array([char * 100 * LONGEST_RUN for char in "x "])).tolist() == expected
 
 
+@pytest.mark.parametrize(
+    "unit", ['{"the":12,"thing":[3,4]},', "thetion", ".", "日本語。", "\n", " \n"]
+)
+def test_long_runs_are_counted_exactly(counters, unit):
+    counter, encode = counters
+    run = unit * (5 * LONGEST_RUN // len(unit) + 1)
+    ends = ["", "the", " the", "\t", "\x1f", "\u3000's"]
+    texts = [f"{end}{run}{end}" for end in ends] + [f"{run}a{run}"]
+    assert counter.count(pa.array(texts)).tolist() == [len(encode(text)) for text in texts]
+
+
 def test_totals_of_sample_and_odd_rows_equal_a_plain_count(spark, sample_data, tmp_path):
     rows = sample_rows(sample_data / "sf0.001") + ODD_ROWS[:-1]
     documents, tokens = Counter(), Counter()

@@ -6,7 +6,7 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import pairwise
+from functools import cache, partial
 from pathlib import Path
 from typing import Self
 
@@ -24,7 +24,9 @@ from trayledger.llm.words import run_starts, run_sums, slices, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONGEST_RUN = 10_000
 _SLICE_BYTES = 2 << 20
-_RUN = re.compile(r"\s+|\S+")
+# White space as the tokenizer sees it: Python alone counts four ASCII separators too.
+_BLANK = r"[^\S\x1c-\x1f]"
+_LONG_BLANK_PIECE = re.compile(rf"(?<!{_BLANK})({_BLANK}{{{LONGEST_RUN},}})(?={_BLANK}|\Z)")
 _SELF_CONTAINED = r"(?s)^ .*[!-~]$"
 
 
@@ -48,8 +50,7 @@ class Tokenizer:
 def token_count(tokenizer: Tokenizer) -> Column:
     """The number of tokens in the whole text, 0 if it is null. Special tokens are ordinary text.
 
-    The count is exact, except that an unbroken run of over 10,000 characters is encoded in parts
-    of that length, because merging takes time quadratic in a run.
+    The count is exact, however long a text or an unbroken run in it is.
     """
 
     @F.arrow_udf("bigint")
@@ -72,9 +73,11 @@ class TokenCounter:
     def __init__(self, tokenizer: Tokenizer) -> None:
         entries = map(bytes.split, tokenizer.ranks.splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self._encode = tiktoken.Encoding(
-            tokenizer.version, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        ).encode_ordinary
+        encoding = partial(
+            tiktoken.Encoding, tokenizer.version, mergeable_ranks=ranks, special_tokens={}
+        )
+        self._encode = encoding(pat_str=SPLIT_PATTERN).encode_ordinary
+        self._unsplit = cache(partial(encoding, pat_str=r"(?s).+"))
         self._token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self._token_bytes[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -97,9 +100,10 @@ class TokenCounter:
         return np.diff(np.searchsorted(token_ends, bounds, side="right"))
 
     def _count_alone(self, piece: str) -> int:
-        runs = _RUN.finditer(piece) if len(piece) > LONGEST_RUN else ()
-        cuts = [at for run in runs for at in range(*run.span(), LONGEST_RUN)[1:]]
-        return sum(len(self._encode(piece[a:b])) for a, b in pairwise([0, *cuts, len(piece)]))
+        """The split pattern overflows its stack on endless white space, so that bypasses it."""
+        parts = _LONG_BLANK_PIECE.split(piece) if len(piece) > LONGEST_RUN else [piece]
+        blanks = sum(len(self._unsplit().encode_ordinary(blank)) for blank in parts[1::2])
+        return blanks + sum(len(self._encode(part)) for part in parts[::2])
 
 
 def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
