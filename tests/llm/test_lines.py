@@ -6,6 +6,7 @@ from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import bag, values
 from tests.llm.corpus import (
@@ -27,6 +28,7 @@ from trayledger.llm.lines import (
     sketch_lines,
 )
 from trayledger.llm.linking import TaskSizes
+from trayledger.storage.scratch import materialize
 
 
 def probes_by_bucket(lines: list[str]) -> list[dict[int, int]]:
@@ -58,6 +60,48 @@ def like_pairs(lines: list[str]) -> list[tuple[int, int]]:
     return [(i, j) for (i, a), (j, b) in pairs if within_edits(a, b, max(len(a), len(b)) // 10)]
 
 
+def buckets_of(spark, lines: list[str]):
+    sketches = pa.Table.from_struct_array(sketch_lines(90, pa.array(lines))).drop_columns("digest")
+    sketches = spark.createDataFrame(sketches.append_column("id", pa.array(range(len(lines)))))
+    return bands.shared_buckets(materialize(sketches), len(lines), 90)
+
+
+def test_lines_that_share_a_band_by_chance_are_not_kept_as_candidates(spark, monkeypatch):
+    monkeypatch.setattr(bands, "_SMALL_PASS_ENTRIES", 100_000, raising=False)
+    monkeypatch.setattr(bands, "_WAITING_MEMBERS_PER_LINE", 1e-6, raising=False)
+    # Made-up lines that have only a few words in common, always in the same places.
+    random = Random(8)
+
+    def filler() -> str:
+        return "".join(random.choices(ascii_lowercase, k=50))
+
+    common = "another because between through without against however several".split()
+    lines = [" ".join(f"{word} of {filler()}" for word in common) for _ in range(2_000)]
+    probes = probes_by_bucket(lines)
+    assert any(are_candidates(a, b) for a, b in combinations(probes[:200], 2))
+    lines.append(mistyped(lines[0], 20, random))
+    candidates = set(values(buckets_of(spark, lines), "id"))
+    assert {0, 2_000} <= candidates
+    assert len(candidates) < 1_500
+
+
+def test_a_family_of_near_copies_is_compared_in_one_bucket(spark):
+    original = prose("family", 60)
+    lines = [original, *(edited(original, n % 60, n * 7 % 60, tag=n) for n in range(200))]
+    found = buckets_of(spark, lines)
+    per_bucket = found.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count()
+    assert values(per_bucket, "count") == [len(lines)]
+    assert dict(values(found, "id", "centrality"))[0] == max(values(found, "centrality"))
+
+
+def test_a_task_signs_a_repeated_line_once():
+    line, signed = prose("again", 20), set()
+    first = sketch_lines(90, pa.array([line, line.upper()]), signed).to_pylist()
+    later = sketch_lines(90, pa.array([line]), signed).to_pylist()
+    assert [bool(sketch["signatures"]) for sketch in first + later] == [True, False, False]
+    assert {sketch["digest"] for sketch in first + later} == signed and len(signed) == 1
+
+
 def test_case_punctuation_spacing_and_digits_do_not_count(spark):
     texts = [
         "Intro one\n© 2021 Öl & Co. — All rights reserved\n\n}\n12 34",

@@ -74,3 +74,8 @@ def test_a_bucket_with_a_third_of_all_items_is_spread_and_takes_linear_work(spar
     assert values(found, "id", "first") == [(item, 0) for item in range(3, 30_000, 3)]
     assert sum(tiles) < 10_100
     assert max(tiles) < 2_000
+
+
+def test_items_with_negative_ids_are_compared_with_their_pivot(spark):
+    items = materialize(frame(spark, ITEM, [(-9, 1, [0], 0), (-5, 2, [0], 0)]))
+    assert values(link_items(items, numbers_within(1), TaskSizes()), "id", "first") == [(-5, 1)]

@@ -5,11 +5,13 @@ lines have many of the same n-grams in about the same parts. A line is cut into
 length, and its signature holds 128 minima: each the least n-gram of one zone under one hash.
 
 A band is a few of the minima, and its probe has one bit from each of 64 of them. Two lines meet if
-they agree on any of 128 bands, its probes differ in at most 25 bits, and their lengths allow them
-to be alike. All this is sized for 90% edit similarity, where it misses a pair only by chance.
+they agree on any of 128 bands, its probes differ in at most 25 bits, their lengths allow them to be
+alike, and a quarter of their whole signatures agree. Without that last test, chance meetings would
+soon outnumber the lines. All this is sized for 90% edit similarity, where it misses a pair only by
+chance.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.llm.components import join_trees
+from trayledger.llm.components import components, join_trees
 from trayledger.llm.words import (
     bounds_of,
     code_points,
@@ -29,23 +31,30 @@ from trayledger.llm.words import (
     scramble,
     text_bytes,
 )
-from trayledger.session import session_settings, shuffle_partitions
-from trayledger.storage.scratch import materialize
+from trayledger.operators.joins import join_lookup
+from trayledger.session import shuffle_partitions
+from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
 
 BANDS = 128
 PROBE_DISTANCE = 25
-# Safe for queries whose result is stored, since nothing reads their shuffles again.
-SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _MINIMA = 128
-_BANDS_PER_PASS = 16
+_LEAST_AGREEING = _MINIMA // 4
+_LEAST_BANDS_PER_PASS = 11
+_SMALL_PASS_ENTRIES = 7_000_000
+_WAITING_MEMBERS_PER_LINE = 2
+_SHARD_MEMBERS = 100_000
 _SHARD_ENTRIES = 500_000
 _SCREENED_BUCKET_ROWS = 2_048
+_NEIGHBOURS = 4
 _SAMPLED_LINES = 10_000
 _LEAST_HOT_IN_SAMPLE = 30
 _MULTIPLIERS = scramble(np.arange(_MINIMA, dtype=np.uint64)).astype(np.uint32) | 1
 # All differences of these steps are distinct, so no two bands have two minima in common.
 _BAND_STEPS = np.array([0, 1, 6, 19, 44])
-_ENTRY = {"bucket": np.int64, "id": np.int64, "probe": np.uint64, "length": np.int32}
+# The top two bits of a bucket tell the shape of its signatures.
+_SHAPE_SHIFT = 62
+_MEMBER = "bucket bigint, id bigint"
+_ENTRY = {"bucket": np.int32, "id": np.int64, "probe": np.uint64, "length": np.uint16}
 
 
 class _Shape(NamedTuple):
@@ -108,93 +117,226 @@ def band_entries(sketches: pa.RecordBatch, percent: int, bands: range) -> dict[s
     buckets = (shapes[:, None] * BANDS + bands).astype(np.uint64) << 16
     for place, step in enumerate(_BAND_STEPS):
         buckets = scramble(buckets + minima[:, (step + bands) % _MINIMA] * (place < widths))
+    buckets = _in_shape(buckets, shapes[:, None])
     bits = np.tile(np.packbits((minima & 1).astype(bool), axis=1), 2)
     probes = bits.take(np.array(bands)[:, None] % (_MINIMA // 8) + np.arange(8), axis=1)
     return {
-        "bucket": buckets.ravel().view(np.int64),
+        "bucket": buckets.ravel(),
         "id": np.repeat(sketches["id"].to_numpy()[owners], len(bands)),
         "probe": probes.ravel().view(np.uint64),
         "length": np.repeat(lengths[owners], len(bands)),
     }
 
 
+def _in_shape(hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _SHAPE_SHIFT) | shapes.astype(np.uint64) << _SHAPE_SHIFT).view(np.int64)
+
+
 def shared_buckets(sketches: DataFrame, count: int, percent: int) -> DataFrame:
-    """The ``id`` and ``buckets`` of each line that meets another.
+    """The ``id``, ``buckets`` and ``centrality`` of each line that meets another.
 
-    Takes ``count`` stored rows of ``id``, ``length`` and ``signatures``. Nearly every entry is
-    alone in its bucket, so entries travel packed, in small shards and a few bands at a time.
+    Takes ``count`` stored rows of ``id``, ``length`` and ``signatures``, which may repeat. Nearly
+    every entry is alone in its bucket, so entries travel packed, in small shards and a few bands at
+    a time. The members found are confirmed, and the chance ones let go, before they pile up.
     """
     spark = sketches.sparkSession
-    shards = max(count * _BANDS_PER_PASS // _SHARD_ENTRIES, 1)
+    width = min(max(_SMALL_PASS_ENTRIES // max(count, 1), _LEAST_BANDS_PER_PASS), BANDS)
+    shards = max(count * width // _SHARD_ENTRIES, 1)
     fraction = _SAMPLED_LINES / max(count, _SAMPLED_LINES)
     sample = sketches.sample(fraction, seed=0).toArrow()
     sample = pa.record_batch([column.combine_chunks() for column in sample.columns], sample.schema)
+    sample = sample.take(np.unique(sample["id"].to_numpy(), return_index=True)[1])
     least_hot = max(4 * _SCREENED_BUCKET_ROWS * fraction, _LEAST_HOT_IN_SAMPLE)
     packed = ", ".join(["shard bigint", *(f"{name} binary" for name in _ENTRY)])
 
-    def one_pass(first: int) -> DataFrame:
-        bands = range(first, first + _BANDS_PER_PASS)
+    def one_pass(bands: range) -> tuple[DataFrame, int]:
         seen, counts = np.unique_counts(band_entries(sample, percent, bands)["bucket"])
         hot = seen[counts >= least_hot]
-        return materialize(
+        return materialize_measured(
             sketches.mapInArrow(partial(_deal, percent, bands, shards, hot), packed)
             .repartition(min(4 * shards, shuffle_partitions(spark)), "shard")
             .groupBy("shard")
-            .applyInArrow(lambda shard: _meetings(shard, percent, hot), "bucket bigint, id bigint")
+            .applyInArrow(lambda shard: _meetings(shard, percent, hot), f"{_MEMBER}, hot boolean"),
+            F.count("*"),
         )
 
-    with session_settings(spark, SHORT_LIVED_SHUFFLES):
-        members = reduce(DataFrame.unionByName, map(one_pass, range(0, BANDS, _BANDS_PER_PASS)))
-    return members.groupBy("id").agg(F.collect_set("bucket").alias("buckets"))
+    passes = [range(BANDS)[first : first + width] for first in range(0, BANDS, width)]
+    confirmed = []
+    while passes:
+        with short_lived_tables() as keep:
+            waiting, room = [], _WAITING_MEMBERS_PER_LINE * max(count, _SHARD_ENTRIES)
+            while passes and room > 0:
+                members, found = one_pass(passes.pop())
+                waiting.append(members)
+                room -= found
+            members = reduce(DataFrame.unionByName, waiting)
+            confirmed.append(keep(_confirm(members, sketches, percent)))
+    return _merge_families(reduce(DataFrame.unionByName, confirmed))
+
+
+def _confirm(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Split stored buckets by their lines' whole signatures. Hot ones stay as they are."""
+    shards = members.count() // _SHARD_MEMBERS + 1
+    fingerprints = sketches.mapInArrow(
+        partial(_fingerprints, percent), "id bigint, shape bigint, length int, fingerprint binary"
+    )
+    return (
+        members.filter("NOT hot")
+        .groupBy("id", F.shiftrightunsigned("bucket", _SHAPE_SHIFT).alias("shape"))
+        .agg(F.collect_set("bucket").alias("buckets"))
+        .hint("merge")
+        .join(fingerprints, ["id", "shape"])
+        .dropDuplicates(["id", "shape"])
+        .select(F.explode("buckets").alias("bucket"), "id", "length", "fingerprint")
+        .withColumn("shard", F.pmod("bucket", F.lit(shards)))
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _agreements(shard, percent), _MEMBER)
+        .unionByName(members.filter("hot").drop("hot"))
+    )
+
+
+def _merge_families(members: DataFrame) -> DataFrame:
+    """List each line's buckets, with one for a whole family where that makes no more pairs.
+
+    Near copies meet in most bands, each time in slightly other company. Left in those buckets, two
+    of them that are not alike would be compared again in every one.
+    """
+    members = materialize(members.distinct())
+    size = F.count("*").alias("count")
+    buckets = materialize(members.groupBy("bucket").agg(size, F.min("id").alias("leader")))
+    lines = materialize(
+        join_lookup(members, buckets, ["bucket"], key_counts=buckets)
+        .groupBy("id")
+        .agg(F.collect_set("bucket"), F.collect_set("leader"), F.sum("count"))
+        .toDF("id", "buckets", "leaders", "centrality")
+    )
+    links = lines.select("id", F.explode("leaders")).toDF("a", "b").filter("a != b")
+    labelled = lines.join(components(links, links.count()), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")
+    )
+    families = materialize(
+        labelled.groupBy("component").agg(size, F.sum("centrality").alias("pairs"))
+    )
+    merged = F.when(F.col("pairs") >= F.col("count") ** 2, F.array("component"))
+    return join_lookup(labelled, families, ["component"], key_counts=families).select(
+        "id", F.coalesce(merged, "buckets").alias("buckets"), "centrality"
+    )
 
 
 def _deal(
     percent: int, bands: range, shards: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each batch's entries into one row per shard. Hot buckets are spread over all shards."""
+    """Pack each batch's entries into one row per shard. Hot buckets are spread over all shards.
+
+    Only the upper half of a bucket travels, and lengths saturate. Either can only add meetings.
+    """
     for batch in batches:
         entries = band_entries(batch, percent, bands)
         shard = np.where(np.isin(entries["bucket"], hot), entries["id"], entries["bucket"]) % shards
         order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
         bounds = bounds_of(_run_sizes(shard[order]))
-        columns = {name: _packed(entries[name][order], bounds) for name in _ENTRY}
+        entries["bucket"] >>= 32
+        entries["length"] = entries["length"].clip(max=np.iinfo(_ENTRY["length"]).max)
+        columns = {
+            name: _packed(entries[name].astype(kind, copy=False)[order], bounds)
+            for name, kind in _ENTRY.items()
+        }
         yield pa.record_batch({"shard": shard[order[bounds[:-1]]], **columns})
 
 
 def _meetings(shard: pa.Table, percent: int, hot: np.ndarray) -> pa.Table:
-    """Split each bucket into its connected groups of lines that meet. Crowded ones stay whole.
-
-    A group is named after its members, so the same lines get one bucket from all bands together.
-    """
+    """Split each bucket into its connected groups of close probes. Crowded ones stay whole."""
     entries = [np.frombuffer(b"".join(shard[name].to_pylist()), _ENTRY[name]) for name in _ENTRY]
-    order = np.argsort(entries[0])
-    sizes = _run_sizes(entries[0][order])
-    crowd = np.repeat(sizes, sizes)
-    whole = (crowd > _SCREENED_BUCKET_ROWS) | np.isin(entries[0], hot)[order]
-    screened = order[~whole & (crowd > 1)]
-    bucket, ids, probe, length = (column[screened] for column in entries)
-    groups = _close_groups(bucket, probe, length.astype(np.int64), percent)
-    ids, sizes = ids[np.argsort(groups)], _run_sizes(np.sort(groups))
-    names = run_sums(scramble(ids.view(np.uint64)), bounds_of(sizes)).view(np.int64)
-    met = pa.table({"bucket": np.repeat(names, sizes), "id": ids})
-    crowded = pa.table({"bucket": entries[0][order[whole]], "id": entries[1][order[whole]]})
-    return pa.concat_tables([met.filter(np.repeat(sizes > 1, sizes)), crowded])
+    entries[0] = entries[0].astype(np.int64) << 32
+    is_hot = np.isin(entries[0], hot >> 32 << 32)
+    keyed = np.sort(entries[0] | np.arange(len(is_hot)))
+    order = keyed & 0xFFFF_FFFF
+    order = order[(_crowds(keyed >> 32) > 1) | is_hot[order]]
+    order = order[np.lexsort((entries[1][order], entries[0][order]))]
+    order = order[run_starts(entries[0][order]) | run_starts(entries[1][order])]
+    whole = (_crowds(entries[0][order]) > _SCREENED_BUCKET_ROWS) | is_hot[order]
+    bucket, ids, probe, length = (column[order[~whole]] for column in entries)
+
+    def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(probe[a] ^ probe[b]) <= PROBE_DISTANCE
+
+    met = _named(_close_groups(bucket, length, percent, are_close), bucket, ids)
+    kept = order[whole]
+    crowded = pa.table({"bucket": entries[0][kept], "id": entries[1][kept], "hot": is_hot[kept]})
+    return pa.concat_tables([met.append_column("hot", pa.repeat(False, len(met))), crowded])
+
+
+def _fingerprints(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per signature, with four bits of each of its minima."""
+    for batch in batches:
+        owners, shapes = _shapes_of(batch["length"].to_numpy(), percent)
+        low = np.frombuffer(text_bytes(batch["signatures"])[0], np.uint8)[::2] & 15
+        packed = _packed(low[::2] << 4 | low[1::2], np.arange(len(owners) + 1) * (_MINIMA // 2))
+        ids, lengths = batch["id"].take(owners), batch["length"].take(owners)
+        yield pa.record_batch(
+            {"id": ids, "shape": shapes, "length": lengths, "fingerprint": packed}
+        )
+
+
+def _agreements(shard: pa.Table, percent: int) -> pa.Table:
+    """Split each bucket into its connected groups of lines whose signatures agree enough."""
+    shard = shard.sort_by("bucket")
+    bucket, ids, length = (shard[name].to_numpy() for name in ("bucket", "id", "length"))
+    packed = text_bytes(shard["fingerprint"].combine_chunks())[0]
+    words = np.frombuffer(packed, np.uint64).reshape(len(shard), -1)
+
+    def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        bits = words[a] ^ words[b]
+        bits |= bits >> 1
+        differing = np.bitwise_count((bits | bits >> 2) & 0x1111_1111_1111_1111).sum(axis=1)
+        return differing <= _MINIMA - _LEAST_AGREEING
+
+    return _named(_close_groups(bucket, length, percent, are_close), bucket, ids)
+
+
+def _named(groups: np.ndarray, bucket: np.ndarray, ids: np.ndarray) -> pa.Table:
+    """Groups of several lines as buckets. The same lines get the same name in every band."""
+    order = np.argsort(groups)
+    ids, sizes = ids[order], _run_sizes(groups[order])
+    names = np.repeat(run_sums(scramble(ids.view(np.uint64)), bounds_of(sizes)), sizes)
+    names = _in_shape(names, bucket[order].view(np.uint64) >> _SHAPE_SHIFT)
+    return pa.table({"bucket": names, "id": ids}).filter(np.repeat(sizes > 1, sizes))
 
 
 def _close_groups(
-    bucket: np.ndarray, probe: np.ndarray, length: np.ndarray, percent: int
+    bucket: np.ndarray,
+    length: np.ndarray,
+    percent: int,
+    are_close: Callable[[np.ndarray, np.ndarray], np.ndarray],
 ) -> np.ndarray:
-    """For entries in order of bucket, the first one that each reaches through close entries."""
-    root = rows = np.arange(len(bucket))
-    sizes = _run_sizes(bucket)
-    later = np.repeat(sizes, sizes) - positions_in(sizes) - 1
-    for step in range(1, sizes.max(initial=0)):
-        rows = rows[later[rows] >= step]
-        close = rows[np.bitwise_count(probe[rows] ^ probe[rows + step]) <= PROBE_DISTANCE]
-        ends = np.stack([close, close + step])
-        fit = length[ends].min(axis=0) * 100 >= length[ends].max(axis=0) * percent
-        root = join_trees(root, ends[:, fit])
-    return root
+    """For entries in order of bucket, the first one that each reaches through close entries.
+
+    Neighbours are tried first. Only those left outside a bucket's largest group then try all.
+    """
+    every, sizes, length = np.arange(len(bucket)), _run_sizes(bucket), length.astype(np.int64)
+    last = np.repeat(np.cumsum(sizes) - 1, sizes)
+
+    def sweep(root: np.ndarray, order: np.ndarray, rows: np.ndarray, reach: int) -> np.ndarray:
+        for step in range(1, reach + 1):
+            rows = rows[rows + step <= last[rows]]
+            if not len(rows):
+                break
+            a, b = order[rows], order[rows + step]
+            ours, theirs = length[a], length[b]
+            fit = np.minimum(ours, theirs) * 100 >= np.maximum(ours, theirs) * percent
+            fit &= root[a] != root[b]
+            ends = np.stack([a[fit], b[fit]])
+            root = join_trees(root, ends[:, are_close(*ends)])
+        return root
+
+    root = sweep(every.copy(), every, every, _NEIGHBOURS)
+    order = np.lexsort((root, np.bincount(root)[root], last))
+    return sweep(root, order, np.flatnonzero(root[order] != root[order[last]]), len(bucket))
+
+
+def _crowds(values: np.ndarray) -> np.ndarray:
+    sizes = _run_sizes(values)
+    return np.repeat(sizes, sizes)
 
 
 def _run_sizes(values: np.ndarray) -> np.ndarray:

@@ -5,7 +5,7 @@ digest. Two distinct lines are linked if their character n-grams bring them toge
 describes, and they pass the edit test `Line.is_like`.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.llm.bands import SHORT_LIVED_SHUFFLES, shared_buckets, sign_lines
+from trayledger.llm.bands import shared_buckets, sign_lines
 from trayledger.llm.documents import (
     join_by_row_key,
     map_texts,
@@ -25,12 +25,15 @@ from trayledger.llm.documents import (
 )
 from trayledger.llm.edits import Line
 from trayledger.llm.linking import Comparison, TaskSizes, link_items
-from trayledger.llm.words import DIGITS_ALIKE, Words
+from trayledger.llm.words import DIGITS_ALIKE, Words, slices
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.session import session_settings
 from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
 
 _SKETCH = "digest bigint, length int, signatures binary"
+# Safe for queries whose result is stored, since nothing reads their shuffles again.
+_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_REMEMBERED_LINES = 500_000
 _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]"
 
 
@@ -106,21 +109,11 @@ def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
         docs.select(row_key().alias("row_key"), _lines().alias("lines"))
         .select("row_key", F.posexplode_outer("lines").alias("line_no", "line"))
         .filter(_has_letter(F.col("line")))
-        .withColumn("sketch", map_texts(partial(sketch_lines, percent), _SKETCH, F.col("line")))
-        .select(F.struct("row_key", "line_no").alias("origin"), "sketch.*")
+        .select(F.struct("row_key", "line_no").alias("origin"), F.make_valid_utf8("line"))
     )
-    with short_lived_tables() as keep:
-        with session_settings(docs.sparkSession, SHORT_LIVED_SHUFFLES):
-            distinct_lines, count = materialize_measured(
-                occurrences.groupBy("digest", "length", "signatures")
-                .agg(F.min("origin").alias("origin"))
-                .withColumn("id", F.monotonically_increasing_id())
-                .drop("digest"),
-                F.count("*"),
-            )
-        buckets = shared_buckets(distinct_lines.drop("origin"), count, percent)
-        items = distinct_lines.select("id", "origin", F.lit(0).cast("bigint").alias("probe"))
-        followers = link_items(materialize(items.join(buckets, "id")), comparison, sizes)
+    with short_lived_tables() as keep, session_settings(docs.sparkSession, _SHORT_LIVED_SHUFFLES):
+        distinct_lines, items = _find_candidates(occurrences, percent)
+        followers = link_items(items, comparison, sizes)
         return keep(
             distinct_lines.join(broadcast_if_small(followers.select("id")), "id", "left_anti")
             .groupBy("origin.row_key")
@@ -128,6 +121,36 @@ def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
         )
 
 
+def _find_candidates(occurrences: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The ``id`` and first ``origin`` of each distinct line, and the lines that share a bucket.
+
+    Signatures take more room than the texts, so they are stored where they are made, without a
+    shuffle, and removed as soon as the buckets are known.
+    """
+    schema = f"origin {occurrences.schema['origin'].dataType.simpleString()}, {_SKETCH}"
+    sketched = occurrences.mapInArrow(partial(_sketch_batches, percent), schema)
+    is_signed = F.col("length") > 0
+    with short_lived_tables() as keep:
+        sketches, count = materialize_measured(
+            sketched.withColumnRenamed("digest", "id"), F.count_if(is_signed)
+        )
+        buckets = shared_buckets(sketches.filter(is_signed).drop("origin"), count, percent)
+        distinct_lines = keep(sketches.groupBy("id").agg(F.min("origin").alias("origin")))
+        items = distinct_lines.join(buckets, "id").withColumn("probe", F.lit(0).cast("bigint"))
+        return distinct_lines, keep(items)
+
+
+def _sketch_batches(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    signed: set[int] = set()
+    for batch in filter(len, batches):
+        origins, lines = batch.columns
+        if len(signed) > _REMEMBERED_LINES:
+            signed.clear()
+        for part in slices(lines):
+            sketches = pa.RecordBatch.from_struct_array(sketch_lines(percent, lines[part], signed))
+            yield sketches.add_column(0, "origin", origins[part])
+
+
 def _folded(lines: pa.Array) -> pa.Array:
     """The part of normalising that concerns characters beyond ASCII."""
     return pc.replace_substring_regex(pc.utf8_lower(lines), _OTHER_SEPARATORS, " ")
@@ -139,11 +162,21 @@ def normalize_lines(lines: pa.Array) -> pa.Array:
     return pa.array([b" ".join(line.translate(DIGITS_ALIKE).split()) for line in raw], pa.string())
 
 
-def sketch_lines(percent: int, lines: pa.Array) -> pa.Array:
-    """The ``digest``, ``length`` and ``signatures`` of each normalised line."""
+def sketch_lines(percent: int, lines: pa.Array, signed: set[int] | None = None) -> pa.Array:
+    """The ``digest``, ``length`` and ``signatures`` of each normalised line.
+
+    ``signed`` collects the digests. A line that is there already gets length 0 and no signature.
+    """
     normalised = normalize_lines(lines)
+    digests = Words(normalised, DIGITS_ALIKE).hashes().digests().view(np.int64)
+    if signed is not None:
+        repeats = []
+        for digest in digests.tolist():
+            repeats.append(digest in signed)
+            signed.add(digest)
+        normalised = pc.if_else(pa.array(repeats, pa.bool_()), "", normalised)
     return struct_of(
-        digest=Words(normalised, DIGITS_ALIKE).hashes().digests().view(np.int64),
+        digest=digests,
         length=pc.utf8_length(normalised),
         signatures=sign_lines(normalised, percent),
     )

@@ -32,6 +32,7 @@ from trayledger.storage.scratch import materialize, materialize_measured
 
 HOT_BUCKET_ROWS = 1_000
 _SCREENED_BUCKET_ROWS = 512
+_LOWEST_RANK = -(2**63)
 _HIGHEST_RANK = 2**63 - 1
 
 
@@ -68,10 +69,14 @@ class Comparison:
 def link_items(items: DataFrame, comparison: Comparison, sizes: TaskSizes) -> DataFrame:
     """Group stored items: a unique ``id``, an ordered ``origin``, ``buckets`` and a ``probe``.
 
+    Items that bring a ``centrality`` are taken to be rid of loners already.
     Returns the ``id`` of each item that is not the first of its group, with the ``first`` origin.
     """
-    members = items.select(F.explode("buckets").alias("bucket"), "id", "probe")
-    shared = materialize(_drop_loners(members, comparison.probe_distance))
+    member = F.explode("buckets").alias("bucket"), "id", "probe"
+    if "centrality" in items.columns:
+        shared = items.select(*member, "centrality")
+    else:
+        shared = materialize(_drop_loners(items.select(*member), comparison.probe_distance))
     candidates = materialize(items.select("id", "origin").join(shared, "id", "left_semi"))
     contents = materialize(comparison.contents(candidates).dropDuplicates(["id"]))
 
@@ -182,7 +187,7 @@ def _seats_around_pivots(others: DataFrame) -> DataFrame:
     """Seats that compare each member once with each of its pivots, spread over all tasks."""
     share = F.pmod(F.xxhash64("id"), F.lit(shuffle_partitions(others.sparkSession)))
     tile = F.xxhash64("pivot.id", share)
-    pivot = _seat(tile, False, F.lit(-1).cast("bigint"), "pivot.")
+    pivot = _seat(tile, False, F.lit(_LOWEST_RANK), "pivot.")
     return others.select(F.inline(F.array(pivot, _seat(tile, True, F.col("id"))))).distinct()
 
 
