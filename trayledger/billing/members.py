@@ -6,14 +6,16 @@ credential and meet in a single equi-join. Empty credentials match each other; n
 """
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trayledger.billing.swipes import CALENDAR_COLUMNS, with_calendar
 from trayledger.functions import flags
-from trayledger.operators.joins import can_broadcast, join_lookup
+from trayledger.operators.joins import can_broadcast, join_lookup, screen_by_key
 from trayledger.operators.ranking import first_per_key
-from trayledger.storage.scratch import materialize
+from trayledger.storage.scratch import materialize, materialize_measured
 
 _SHOWN = ["pin", "card_no"]
 _CREDENTIAL = ["credential", "is_card"]
@@ -34,16 +36,20 @@ def anonymous_swipes(swipes: DataFrame, members: DataFrame) -> DataFrame:
     return _resolve(swipes, members.filter(flags.is_named()), _misses)
 
 
-def identify_members(swipes: DataFrame, members: DataFrame) -> DataFrame:
+def identify_members(
+    swipes: DataFrame, members: DataFrame, only_unnamed: bool = False
+) -> DataFrame:
     """Like `with_members`, but a swipe without a match stays, with null member columns.
 
-    Adds ``matched_by`` (``pin``, ``card``, ``both`` or ``none``) and ``named``.
+    Adds ``matched_by`` (``pin``, ``card``, ``both`` or ``none``) and ``named``. With
+    ``only_unnamed`` the named rows are left out, before any shuffle of the swipes.
     """
     by_pin, by_card = _equal("pin", "badgenumber"), _equal("card_no", "cardno")
     matched_by = (
         F.when(by_pin & by_card, "both").when(by_pin, "pin").when(by_card, "card").otherwise("none")
     )
-    identified = _resolve(swipes, members, _matches_and_misses)
+    wanted = ~flags.is_named() if only_unnamed else F.lit(True)
+    identified = _resolve(swipes, members, lambda *both: _matches_and_misses(*both).filter(wanted))
     return identified.withColumns({"matched_by": matched_by, "named": flags.is_named()})
 
 
@@ -57,20 +63,33 @@ def _resolve(
 ) -> DataFrame:
     """Apply a match to the swipes, or to their distinct credentials if the members are many.
 
-    In the second case the swipes are shuffled once, on pin and card together, and not once for
-    each of them.
+    In the second case the swipes are shuffled once, and as narrow rows: one number stands for pin
+    and card, and the calendar is derived again afterwards. If most match nothing, those stay back.
     """
     if can_broadcast(members, copies=len(_SHOWN)):
         return match(swipes, members)
-    pair = F.xxhash64(*_SHOWN).alias("pair")
-    pairs = materialize(swipes.groupBy(*_SHOWN).count()).select("*", pair)
-    theirs = {"pin": "pair_pin", "card_no": "pair_card"}
-    matched = materialize(match(pairs.drop("count"), members).withColumnsRenamed(theirs))
-    return (
-        join_lookup(swipes.select("*", pair), matched, ["pair"], key_counts=pairs)
-        .filter("pin <=> pair_pin AND card_no <=> pair_card")
-        .drop("pair", *theirs.values())
+    pairs, total = materialize_measured(swipes.groupBy(*_SHOWN).count(), F.sum("count"))
+    pair = _pair_number(pairs).alias("pair")
+    pairs = pairs.select("*", pair)
+    matched, reached = materialize_measured(
+        match(pairs.withColumnRenamed("count", "pair_swipes"), members), F.sum("pair_swipes")
     )
+    matched = matched.drop("pair_swipes")
+    derived = CALENDAR_COLUMNS if {"time", *CALENDAR_COLUMNS} <= {*swipes.columns} else []
+    narrow = swipes.select("*", pair).drop(*_SHOWN, *derived)
+    if 2 * (reached or 0) < (total or 0):
+        narrow, _ = screen_by_key(narrow, matched, "pair")
+    joined = join_lookup(narrow, matched, ["pair"], key_counts=pairs)
+    columns = dict.fromkeys([*swipes.columns, *matched.drop("pair").columns])
+    return (with_calendar(joined) if derived else joined).select(*columns)
+
+
+def _pair_number(pairs: DataFrame) -> Column:
+    """A hash of pin and card that is checked to differ between all of these distinct pairs."""
+    for seed in count():
+        number = F.xxhash64(F.lit(seed), F.col("pin").isNull(), *_SHOWN)
+        if pairs.groupBy(number).count().filter("count > 1").isEmpty():
+            return number
 
 
 def _matches(rows: DataFrame, members: DataFrame) -> DataFrame:

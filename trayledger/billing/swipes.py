@@ -16,6 +16,7 @@ from trayledger.operators.joins import broadcast_if_small
 from trayledger.schemas import READER
 
 SWIPE_COLUMNS = ["period", "id", "pin", "card_no", *READER, "dow", "day", "hm"]
+CALENDAR_COLUMNS = ["date", "period", "dow", "day", "hm"]
 
 _RECORDED = ["id", "time", "pin", "card_no", *READER]
 

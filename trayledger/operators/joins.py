@@ -18,6 +18,7 @@ _SMALL_TABLE_BYTES = 32 << 20
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 _HOT_KEY_MIN_ROWS = 1_000
 _SALTS_PER_TASK = 4
+_SCREEN_WORDS = _SMALL_TABLE_BYTES // 16
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -66,3 +67,20 @@ def join_lookup(
         .join(lookup.withColumn("_salt", every_salt).hint("merge"), [*on, "_salt"], how)
         .drop("_salt")
     )
+
+
+def screen_by_key(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without shuffling the facts, split them into those that may match and those that cannot.
+
+    Each key of the lookup sets two bits in a table of words. That table has a bounded size, so it
+    can always be broadcast; with very many keys it only lets more facts through.
+    """
+    hashed = F.xxhash64(F.col(key).try_cast(facts.schema[key].dataType))
+    word = F.pmod(hashed, F.lit(_SCREEN_WORDS))
+    places = (F.pmod(F.shiftright(hashed, shift), F.lit(64)).cast("int") for shift in (40, 48))
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places)
+    mask = first.bitwiseOR(second)
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = facts.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    possible = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(marked.filter(side).select(*facts.columns) for side in (possible, ~possible))
