@@ -50,3 +50,11 @@ def test_swipes_get_their_credentials_back_after_the_shuffle(make_site):
         (n, userid, *shown[n], "12:00") for n, userid in owners
     ]
     assert " AS hm#" not in plan(found).partition("SortMergeJoin")[2]
+
+
+def test_misuse_scores_do_not_depend_on_the_number_of_tasks(spark, awkward_dir, request):
+    expected = QUERIES["card_misuse_scores"](spark, awkward_dir).toArrow()
+    request.getfixturevalue("large")
+    found = QUERIES["card_misuse_scores"](spark, awkward_dir)
+    assert "holder" in sized_shuffles(found)
+    assert_same_rows(found, expected)

@@ -7,12 +7,14 @@ bounds a holder's rows by the calendar.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trayledger.functions.text import is_filled
 from trayledger.operators.joins import broadcast_if_small, join_lookup
+from trayledger.operators.sizes import spread, tasks_for
 from trayledger.operators.totals import count_by_key, stack
 from trayledger.schemas import READER
 from trayledger.storage.scratch import materialize, materialize_measured
@@ -39,20 +41,22 @@ def misuse_scores(
     among the ``replacements``, or else has the pin shown on most of its swipes. The lowest counts
     if several do. A card without a holder is judged by its own history.
     """
+    records = swipes.withColumn("hour", F.hour("time")).select("id", *_SIGHTING)
     sightings = materialize(
-        count_by_key(
-            swipes.withColumn("hour", F.hour("time")).select("id", *_SIGHTING).distinct(),
-            _SIGHTING,
-            "swipes",
-        )
+        count_by_key(spread(records, *_SIGHTING).distinct(), _SIGHTING, "swipes")
     )
     by_card = materialize(_with_holder(sightings, members, replacements))
-    cell = ["holder", "date", "hour", *READER]
-    cells = materialize(_with_habit_scores(by_card.groupBy(*cell).agg(_total("swipes"))))
-    days = _with_frequency_score(cells.groupBy("holder", "date").agg(_total("swipes")))
+    cell, tasks = ["holder", "date", "hour", *READER], tasks_for(swipes)
+
+    def by_holder(rows: DataFrame) -> DataFrame:
+        return rows.repartition(tasks, "holder") if tasks > 1 else rows.repartition("holder")
+
+    counted = by_holder(by_card).groupBy(*cell).agg(_total("swipes"))
+    cells = materialize(_with_habit_scores(counted, by_holder))
+    days = _with_frequency_score(by_holder(cells).groupBy("holder", "date").agg(_total("swipes")))
     parts = [*_HABITS, "frequency_score"]
     return (
-        by_card.filter(is_filled("card_no"))
+        by_holder(by_card.filter(is_filled("card_no")))
         .groupBy("card_no", *cell)
         .agg(_total("swipes"))
         .join(cells.drop("swipes"), cell)
@@ -110,7 +114,7 @@ def _with_holder(
     return known.withColumn("holder", F.struct("userid", own_card)).drop("userid", "pin")
 
 
-def _with_habit_scores(cells: DataFrame) -> DataFrame:
+def _with_habit_scores(cells: DataFrame, by_holder: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Add the score for each of the habits to a holder's swipes per date, hour and reader."""
     cells, total = materialize_measured(cells, F.sum("swipes"))
     with_shares, scores = cells, {}
@@ -119,7 +123,7 @@ def _with_habit_scores(cells: DataFrame) -> DataFrame:
         shares = materialize(cells.groupBy(*trait).agg((F.sum("swipes") / total).alias(share)))
         with_shares = with_shares.join(broadcast_if_small(shares), trait)
         scores[score] = _stranger_odds(trait, F.col(share))
-    return with_shares.repartition("holder").withColumns(scores).select(*cells.columns, *scores)
+    return by_holder(with_shares).withColumns(scores).select(*cells.columns, *scores)
 
 
 def _on_other_days(trait: list[str]) -> Column:

@@ -8,6 +8,7 @@ from trayledger.storage.files import input_files
 
 _SLOT_BYTES = 8
 _REMEMBERED_SIZES = 1_000
+_STORED_BYTES_PER_TASK = 8 << 20
 _measured: dict[tuple, int] = {}
 
 
@@ -34,6 +35,23 @@ def rows_fit(table: DataFrame, limit: int) -> bool:
     return size <= limit
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks give each a small share of the files behind these rows; 1 for small files."""
+    tasks = sum(size for _, size, _ in input_files(rows)) // _STORED_BYTES_PER_TASK + 1
+    return max(tasks, rows.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal a large table out by keys, ahead of a grouping that merges few of its rows.
+
+    Spark sizes tasks by compressed bytes, and would first hold a whole file split in a hash table
+    or a sorter. Here the number of tasks grows with the table, so their memory does not. All rows
+    of a key go to one task, so the keys must be fine. A small table is returned as it is.
+    """
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
 def _row_bytes(table: DataFrame) -> int:
     width = sum((_bytes(table[field.name], field.dataType) for field in table.schema), F.lit(0))
     return table.select(width.alias("width")).coalesce(1).agg(F.sum("width")).first()[0] or 0
