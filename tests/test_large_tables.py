@@ -58,3 +58,19 @@ def test_misuse_scores_do_not_depend_on_the_number_of_tasks(spark, awkward_dir,
     found = QUERIES["card_misuse_scores"](spark, awkward_dir)
     assert "holder" in sized_shuffles(found)
     assert_same_rows(found, expected)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_sparse_join_shuffles_only_possible_matches(spark):
+    facts = frame(spark, "id int", [(None,), (7,), *((n,) for n in range(2_000))])
+    lookup = frame(spark, "id bigint, note string", [(7, "a"), (7, "b"), (None, "c"), (2**40, "d")])
+    assert joins.screen_by_key(facts, lookup, "id")[0].count() < 10
+    for how in ("left", "left_anti"):
+        expected = bag(facts.join(lookup, "id", how))
+        assert bag(joins.join_sparse(facts, lookup, "id", how)) == expected
+
+
+@pytest.mark.usefixtures("large", "no_broadcast")
+def test_a_large_log_is_merged_without_shuffling_it_whole(spark, awkward_dir):
+    assert sizes.tasks_for(Site(spark, awkward_dir).swipe_log) > 1
+    assert "bit_or" in plan(checked(spark, "merge_log_dump", awkward_dir))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trayledger.operators.sizes import rows_fit
 from trayledger.operators.skew import estimated_counts, hot_key_test
+from trayledger.operators.totals import stack
 from trayledger.session import shuffle_partitions
 from trayledger.storage.files import input_files
 
@@ -84,3 +85,14 @@ def screen_by_key(facts: DataFrame, lookup: DataFrame, key: str) -> tuple[DataFr
     marked = facts.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
     possible = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
     return tuple(marked.filter(side).select(*facts.columns) for side in (possible, ~possible))
+
+
+def join_sparse(facts: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """A ``left`` or ``left_anti`` join in which most facts match nothing, and are not shuffled.
+
+    The facts are read twice if the lookup is too large to broadcast.
+    """
+    if can_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), key, how)
+    possible, unmatched = screen_by_key(facts, lookup, key)
+    return stack(possible.join(lookup.hint("merge"), key, how), unmatched)

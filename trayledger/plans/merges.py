@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 
 from trayledger import schemas
 from trayledger.functions.clock import period_of
+from trayledger.operators.joins import join_sparse, screen_by_key
+from trayledger.operators.sizes import tasks_for
+from trayledger.session import session_settings
 from trayledger.storage.scratch import materialize, materialize_measured
 from trayledger.storage.tables import period_in, periods_of
 from trayledger.storage.warehouse import Warehouse
 
 _LOG_COLUMNS = schemas.SWIPE_LOG.names
 _MEMBER_VALUES = schemas.MEMBERS.names[1:]
+# Lets a task write its months side by side, instead of first sorting a whole file split by month.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 
 
 @dataclass(frozen=True)
@@ -32,12 +37,24 @@ class LogMerge:
     def commit(self, warehouse: Warehouse) -> None:
         """Rewrite the touched months of the stored log, and no others."""
         if self.periods:
-            warehouse.log.replace(self.merged, self.periods)
+            with session_settings(warehouse.spark, _UNSORTED_WRITES):
+                warehouse.log.replace(self.merged, self.periods)
 
 
 def store_log(warehouse: Warehouse, log: DataFrame) -> None:
     """Store each record of a raw log once, by month. Records without a time are kept."""
-    warehouse.log.replace(log.distinct().withColumn("period", period_of("time")))
+    records = _distinct_records(log).withColumn("period", period_of("time"))
+    with session_settings(warehouse.spark, _UNSORTED_WRITES):
+        warehouse.log.replace(records)
+
+
+def _distinct_records(log: DataFrame) -> DataFrame:
+    """Copies are rare, so a large log has its ids counted, and only possible copies shuffled."""
+    if tasks_for(log) == 1:
+        return log.distinct()
+    repeated = materialize(log.groupBy("id").count().filter("count > 1").select("id"))
+    possible_copies, singles = screen_by_key(log, repeated, "id")
+    return singles.unionByName(possible_copies.distinct())
 
 
 def store_missing_months(warehouse: Warehouse, log: DataFrame) -> None:
@@ -58,11 +75,10 @@ def plan_log_merge(warehouse: Warehouse, incoming: DataFrame) -> LogMerge:
     ids = F.struct(F.min("id"), F.max("id"))
     incoming, (lowest, highest) = materialize_measured(incoming.select(*_LOG_COLUMNS), ids)
     record = F.struct(*_LOG_COLUMNS)
-    stored = (
-        warehouse.log.read()
-        .filter(F.col("id").between(lowest, highest))
-        .select("id", record.alias("old"), F.col("period").alias("old_period"))
-    )
+    in_range = warehouse.log.read().filter(F.col("id").between(lowest, highest))
+    if tasks_for(in_range) > 1:
+        in_range, _ = screen_by_key(in_range, incoming, "id")
+    stored = in_range.select("id", record.alias("old"), F.col("period").alias("old_period"))
     is_new = F.col("old").isNull()
     changes = materialize(
         incoming.join(stored, "id", "left")
@@ -73,7 +89,7 @@ def plan_log_merge(warehouse: Warehouse, incoming: DataFrame) -> LogMerge:
         .drop("old")
     )
     periods = periods_of(changes.select(F.explode(F.array("period", "old_period")).alias("period")))
-    kept = warehouse.log.read_periods(periods).join(changes.select("id"), "id", "left_anti")
+    kept = join_sparse(warehouse.log.read_periods(periods), changes.select("id"), "id", "left_anti")
     return LogMerge(changes, periods, kept.unionByName(changes.select(*kept.columns)))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from trayledger import schemas
 from trayledger.billing import reports
+from trayledger.operators.joins import join_sparse
 from trayledger.plans import backfill, corrections, loads, merges
 from trayledger.plans.billing_run import (
     Step,
@@ -105,7 +106,7 @@ def merge_log_dump(spark: SparkSession, data_dir: str) -> DataFrame:
     merge = merges.plan_log_merge(warehouse, _exported_log(site, warehouse))
     merge.commit(warehouse)
     changes = merge.changes.select("id", "change")
-    return warehouse.log.read().join(changes, "id", "left").fillna({"change": "unchanged"})
+    return join_sparse(warehouse.log.read(), changes, "id", "left").fillna({"change": "unchanged"})
 
 
 def rebill_late_swipes(spark: SparkSession, data_dir: str) -> DataFrame:
