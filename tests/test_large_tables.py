@@ -74,3 +74,10 @@ def test_a_sparse_join_shuffles_only_possible_matches(spark):
 def test_a_large_log_is_merged_without_shuffling_it_whole(spark, awkward_dir):
     assert sizes.tasks_for(Site(spark, awkward_dir).swipe_log) > 1
     assert "bit_or" in plan(checked(spark, "merge_log_dump", awkward_dir))
+
+
+@pytest.mark.usefixtures("large")
+def test_encounters_are_shuffled_once_as_bare_ids(spark, awkward_dir):
+    found = checked(spark, "unbooked_account_suggestions", awkward_dir)
+    keys = re.findall(r"hashpartitioning\((userid#\w+, companion_id.*?), \d+\)", plan(found))
+    assert {re.sub(r"#\w+", "", key) for key in keys} == {"userid, companion_id"}

@@ -9,6 +9,7 @@ from trayledger.functions.text import is_filled
 from trayledger.operators.joins import join_lookup
 from trayledger.operators.ranking import first_per_key
 from trayledger.operators.sequences import time_slot
+from trayledger.operators.sizes import spread
 from trayledger.schemas import READER
 from trayledger.storage.scratch import materialize
 
@@ -36,25 +37,30 @@ def suggest_accounts(
         .filter((F.col("days") >= min_days) & (F.col("days") / F.col("count") >= min_closeness))
         .join(members.select("userid", "ophone"), "userid")
     )
-    seen = join_lookup(presence, regulars, ["userid"])
+    kinds = regulars.select("userid", is_filled("ophone").alias("booked"))
+    seen = materialize(join_lookup(presence.drop("swipes"), kinds, ["userid"]))
     nearby_slots = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1))
-    unbooked = materialize(seen.filter(~is_filled("ophone")).withColumn("slot", nearby_slots))
-    other = F.struct("userid", "ophone", "count", "first", "last").alias("other")
-    booked = materialize(seen.filter(is_filled("ophone")).select(*_QUEUE_SLOT, other))
-    apart = F.greatest(F.col("first") - F.col("other.last"), F.col("other.first") - F.col("last"))
-    pairs = (
-        join_lookup(booked, unbooked, _QUEUE_SLOT)
+    unbooked = materialize(seen.filter("NOT booked").withColumn("slot", nearby_slots))
+    theirs = {"userid": "companion_id", "first": "other_first", "last": "other_last"}
+    booked = seen.filter("booked").drop("booked").withColumnsRenamed(theirs)
+    apart = F.greatest(F.col("first") - F.col("other_last"), F.col("other_first") - F.col("last"))
+    # Most encounters are by chance and happen once, so they are shuffled once and as bare ids.
+    habitual = (
+        join_lookup(booked, unbooked.drop("booked"), _QUEUE_SLOT)
         .filter(apart <= within_seconds)
-        .groupBy(
-            "userid",
-            F.col("other.userid").alias("companion_id"),
-            F.col("other.ophone").alias("account"),
-            (F.col("count") + F.col("other.count")).alias("all_swipes"),
-        )
+        .select("userid", "companion_id", "date")
+        .repartition("userid", "companion_id")
+        .groupBy("userid", "companion_id")
         .agg(F.count_distinct("date").alias("days_together"))
-        .withColumn("closeness", F.col("days_together") / F.col("all_swipes"))
-        .filter((F.col("days_together") >= min_days) & (F.col("closeness") >= min_closeness))
-        .drop("all_swipes")
+        .filter(F.col("days_together") >= min_days)
+    )
+    companions = regulars.selectExpr("userid AS companion_id", "ophone AS account", "count AS more")
+    pairs = (
+        habitual.join(companions, "companion_id")
+        .join(regulars.select("userid", "count"), "userid")
+        .withColumn("closeness", F.col("days_together") / (F.col("count") + F.col("more")))
+        .filter(F.col("closeness") >= min_closeness)
+        .select("userid", "companion_id", "account", "days_together", "closeness")
     )
     return first_per_key(pairs, ["userid"], [F.desc("closeness"), "companion_id"])
 
@@ -62,12 +68,12 @@ def suggest_accounts(
 def _presence(swipes: DataFrame, members: DataFrame, slot_seconds: int) -> DataFrame:
     """Per member, reader and slot: their unambiguous swipes, and the first and last second."""
     second = wall_seconds("time")
+    matched = with_members(swipes, members.select("userid", "badgenumber", "cardno"))
     return (
-        with_members(swipes, members.select("userid", "badgenumber", "cardno"))
-        .groupBy("id", "time", "date", *READER)
+        spread(matched.withColumn("slot", time_slot(slot_seconds)), *_QUEUE_SLOT)
+        .groupBy("id", "time", *_QUEUE_SLOT)
         .agg(F.min("userid").alias("userid"), F.max("userid").alias("highest"))
         .filter("userid = highest")
-        .withColumn("slot", time_slot(slot_seconds))
         .groupBy("userid", *_QUEUE_SLOT)
         .agg(
             F.count("*").alias("swipes"), F.min(second).alias("first"), F.max(second).alias("last")
