@@ -52,6 +52,15 @@ def test_swipes_get_their_credentials_back_after_the_shuffle(make_site):
     assert " AS hm#" not in plan(found).partition("SortMergeJoin")[2]
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_known_swipes_are_not_shuffled_for_the_unknown_report(make_site):
+    records = [swipe(n, 1 if n else "stranger", "12:00") for n in range(10)]
+    site = make_site(swipe_log=records, members=[member(1)])
+    report = unknown_swipes(site.swipes, site.members)
+    assert "bit_or" in plan(report)
+    assert values(report, "card_no") == ["cstranger"]
+
+
 def test_misuse_scores_do_not_depend_on_the_number_of_tasks(spark, awkward_dir, request):
     expected = QUERIES["card_misuse_scores"](spark, awkward_dir).toArrow()
     request.getfixturevalue("large")

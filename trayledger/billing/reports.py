@@ -155,7 +155,7 @@ def reader_usage(log: DataFrame, readers: DataFrame, no_fallback: Collection[str
 def unknown_swipes(swipes: DataFrame, members: DataFrame) -> DataFrame:
     """One row per swipe without a member, and one per swipe and matching nameless member."""
     columns = ["period", *UNKNOWN_SWIPES.columns]
-    unnamed = identify_members(swipes, members).filter(~F.col("named"))
+    unnamed = identify_members(swipes, members, only_unnamed=True)
     return unnamed.select("id", "userid", *columns).distinct().select(*columns)
 
 
