@@ -90,3 +90,8 @@ def test_encounters_are_shuffled_once_as_bare_ids(spark, awkward_dir):
     found = checked(spark, "unbooked_account_suggestions", awkward_dir)
     keys = re.findall(r"hashpartitioning\((userid#\w+, companion_id.*?), \d+\)", plan(found))
     assert {re.sub(r"#\w+", "", key) for key in keys} == {"userid, companion_id"}
+
+
+@pytest.mark.usefixtures("large")
+def test_peak_load_takes_more_tasks_for_a_larger_log(spark, awkward_dir):
+    assert sized_shuffles(checked(spark, "reader_peak_load", awkward_dir)) == {"time", "date"}

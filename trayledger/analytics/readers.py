@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from trayledger.billing.swipes import swipes_per_minute
 from trayledger.billing.tariffs import match_tariffs
 from trayledger.functions.clock import second_of_day
+from trayledger.operators.sizes import spread
 from trayledger.operators.totals import count_by_key, sum_by_key
 from trayledger.schemas import READER
 
@@ -20,9 +21,10 @@ def peak_load(swipes: DataFrame, seconds: int = 900) -> DataFrame:
     in_order = Window.partitionBy(*reader_day).orderBy(second_of_day("time"))
     to_end = F.sum("swipes").over(in_order.rangeBetween(Window.unboundedPreceding, seconds - 1))
     to_start = F.sum("swipes").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
+    once = spread(swipes.select("id", "time", *READER), "time", *READER).distinct()
+    per_second = count_by_key(once, ["time", *READER], "swipes")
     return (
-        count_by_key(swipes.select("id", "time", *READER).distinct(), ["time", *READER], "swipes")
-        .withColumn("date", F.col("time").cast("date"))
+        spread(per_second.withColumn("date", F.col("time").cast("date")), *reader_day)
         .withColumn("load", to_end - F.coalesce(to_start, F.lit(0)))
         .groupBy(*reader_day)
         .agg(
