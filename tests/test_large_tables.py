@@ -95,3 +95,9 @@ def test_encounters_are_shuffled_once_as_bare_ids(spark, awkward_dir):
 @pytest.mark.usefixtures("large")
 def test_peak_load_takes_more_tasks_for_a_larger_log(spark, awkward_dir):
     assert sized_shuffles(checked(spark, "reader_peak_load", awkward_dir)) == {"time", "date"}
+
+
+@pytest.mark.usefixtures("large")
+@pytest.mark.parametrize("name", ["site_occupancy", "card_visits"])
+def test_visits_take_more_tasks_for_a_larger_log(spark, awkward_dir, name):
+    assert sized_shuffles(checked(spark, name, awkward_dir)) == {"card_no"}

@@ -7,6 +7,7 @@ from trayledger.billing.swipes import with_reader
 from trayledger.functions.clock import from_wall_seconds, shifted, wall_seconds
 from trayledger.functions.text import is_filled
 from trayledger.operators.sequences import crowded_keys, time_slot, with_previous, with_session
+from trayledger.operators.sizes import spread
 from trayledger.operators.totals import stack
 from trayledger.schemas import READER
 
@@ -44,11 +45,13 @@ def site_stays(log: DataFrame, readers: DataFrame, meal_stay: int = MEAL_STAY_SE
 def _visits(log: DataFrame, readers: DataFrame, gap: int) -> DataFrame:
     is_meal = F.col("registered") & F.col("device_sn").isNotNull()
     sighting = F.struct("time", "id", "device_name")
+    records = with_reader(card_records(log), readers).select(
+        "id", "time", "card_no", "device_name", is_meal.alias("is_meal")
+    )
     slots = (
-        with_reader(card_records(log), readers)
-        .select("id", "time", "card_no", "device_name", is_meal.alias("is_meal"))
+        spread(records.withColumn("slot", time_slot(gap)), "card_no", "slot")
         .distinct()
-        .groupBy("card_no", time_slot(gap))
+        .groupBy("card_no", "slot")
         .agg(
             F.min(sighting).alias("first"),
             F.max(sighting).alias("last"),
@@ -59,7 +62,7 @@ def _visits(log: DataFrame, readers: DataFrame, gap: int) -> DataFrame:
         .withColumns({"first_time": F.col("first.time"), "last_time": F.col("last.time")})
     )
     return (
-        with_session(slots, "card_no", gap)
+        with_session(spread(slots, "card_no"), "card_no", gap)
         .groupBy("card_no", "session")
         .agg(
             F.min("first_time").alias("first_time"),
