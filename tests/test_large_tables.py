@@ -101,3 +101,12 @@ def test_peak_load_takes_more_tasks_for_a_larger_log(spark, awkward_dir):
 @pytest.mark.parametrize("name", ["site_occupancy", "card_visits"])
 def test_visits_take_more_tasks_for_a_larger_log(spark, awkward_dir, name):
     assert sized_shuffles(checked(spark, name, awkward_dir)) == {"card_no"}
+
+
+@pytest.mark.usefixtures("large")
+def test_a_larger_log_is_numbered_in_more_tasks(spark, awkward_dir):
+    rows = materialize(spark.range(9_999, -1, -1))
+    numbered, count = number_rows(rows, ["id"])
+    assert len(numbered.inputFiles()) == sizes.tasks_for(rows) > 8
+    assert count == numbered.filter("id = row_no").count() == 10_000
+    checked(spark, "estimate_lost_times", awkward_dir)

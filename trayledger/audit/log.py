@@ -8,6 +8,7 @@ from trayledger.functions.text import is_filled
 from trayledger.operators.joins import broadcast_if_small, join_lookup
 from trayledger.operators.ranking import number_rows
 from trayledger.operators.sequences import with_running_max
+from trayledger.operators.sizes import spread
 from trayledger.operators.totals import count_by_key
 from trayledger.schemas import READER
 from trayledger.storage.scratch import materialize
@@ -71,7 +72,7 @@ def lost_time_estimates(log: DataFrame, reset_days: int = 365) -> DataFrame:
     each side, or else the run's last trusted time before it, or else the run's median. A wrong
     clock therefore affects no record beyond its neighbours. A run without any time gives nulls.
     """
-    records, count = number_rows(log.select("id", "time").distinct(), ["id"])
+    records, count = number_rows(spread(log.select("id", "time"), "id").distinct(), ["id"])
     last_run = max(count // _RUN_RECORDS - 1, 0)
     run = Window.partitionBy("run")
     in_order = run.orderBy("id")
@@ -80,8 +81,9 @@ def lost_time_estimates(log: DataFrame, reset_days: int = 365) -> DataFrame:
     steps = (step for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1) if step)
     nearby = F.array_sort(F.array_compact("nearby"))
     estimate = F.coalesce(F.get(nearby, F.shiftright(F.size(nearby) - 1, 1)), "earlier", "usual")
+    run_no = F.least(F.floor(F.col("row_no") / _RUN_RECORDS), F.lit(last_run))
     return materialize(
-        records.withColumn("run", F.least(F.floor(F.col("row_no") / _RUN_RECORDS), F.lit(last_run)))
+        spread(records.withColumn("run", run_no), "run")
         .withColumn("second", wall_seconds("time"))
         .withColumn("usual", median.over(run))
         .withColumn("trusted", trusted)

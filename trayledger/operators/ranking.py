@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trayledger.operators.sizes import tasks_for
 from trayledger.storage.scratch import materialize
 
 Columns = Sequence[Column | str]
@@ -44,7 +45,11 @@ def number_rows(rows: DataFrame, order: Columns) -> tuple[DataFrame, int]:
 
     The rows are range-sorted and stored. Only the size of each task's run is fetched.
     """
-    stored = materialize(rows.orderBy(*order).withColumn("row_no", F.monotonically_increasing_id()))
+    if (tasks := tasks_for(rows)) > 1:
+        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
+    stored = materialize(ordered.withColumn("row_no", F.monotonically_increasing_id()))
     run = F.shiftright("row_no", ROW_NUMBER_BITS).cast("int")
     sizes = dict(stored.groupBy(run).count().collect())
     starts = list(accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0))
