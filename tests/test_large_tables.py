@@ -110,3 +110,11 @@ def test_a_larger_log_is_numbered_in_more_tasks(spark, awkward_dir):
     assert len(numbered.inputFiles()) == sizes.tasks_for(rows) > 8
     assert count == numbered.filter("id = row_no").count() == 10_000
     checked(spark, "estimate_lost_times", awkward_dir)
+
+
+@pytest.mark.usefixtures("large")
+def test_a_large_batch_enters_the_journal_in_more_tasks(spark, tmp_path):
+    batch = materialize(spark.range(10_000).selectExpr("id % 9000 AS id"))
+    added = Journal(spark, str(tmp_path / "seen"), "id bigint").add_new(0, batch)
+    assert len(added.inputFiles()) == sizes.tasks_for(batch) > 8
+    assert values(added, "id") == list(range(9_000))

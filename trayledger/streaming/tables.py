@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from trayledger.operators.joins import join_lookup
 from trayledger.operators.ranking import Columns, first_per_key
+from trayledger.operators.sizes import spread
 from trayledger.storage.files import Folder
 from trayledger.storage.scratch import materialize
 from trayledger.storage.tables import Table, partition_name, period_in, periods_of
@@ -157,7 +158,8 @@ class Journal(BatchTable):
         """Store the records whose ``id`` no earlier batch stored, and return them."""
         records = records.select(*self._stored_columns)
         known = self.held(batch_id, records, ["id"], same_spans("id"))
-        return self.append(batch_id, records.distinct().join(known, "id", "left_anti"))
+        once = spread(records, "id").distinct()
+        return self.append(batch_id, once.join(known, "id", "left_anti"))
 
 
 class UpsertTable(BatchTable):
