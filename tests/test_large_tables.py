@@ -118,3 +118,8 @@ def test_a_large_batch_enters_the_journal_in_more_tasks(spark, tmp_path):
     added = Journal(spark, str(tmp_path / "seen"), "id bigint").add_new(0, batch)
     assert len(added.inputFiles()) == sizes.tasks_for(batch) > 8
     assert values(added, "id") == list(range(9_000))
+
+
+@pytest.mark.usefixtures("large")
+def test_control_totals_take_more_tasks_for_a_larger_log(spark, awkward_dir):
+    assert "id" in sized_shuffles(checked(spark, "billing_control_totals", awkward_dir))

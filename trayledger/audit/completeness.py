@@ -3,7 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.billing.charging import RATED_COLUMNS, choose_charges, payable, with_exemption
+from trayledger.billing.charging import (
+    RATED_COLUMNS,
+    charge_key,
+    choose_charges,
+    payable,
+    with_exemption,
+)
 from trayledger.billing.members import identify_members, named_swipes
 from trayledger.billing.swipes import SWIPE_COLUMNS, with_reader
 from trayledger.billing.tariffs import READER_DAY, match_tariffs
@@ -11,6 +17,7 @@ from trayledger.functions.clock import minute_of_day, period_of
 from trayledger.functions.text import is_filled
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.operators.ranking import first_per_key
+from trayledger.operators.sizes import spread
 from trayledger.operators.totals import count_by_key, stack, sum_by_key
 from trayledger.schemas import READER
 from trayledger.site import Site
@@ -80,9 +87,9 @@ def control_totals(site: Site) -> DataFrame:
     """Per month, the rows at each stage from the raw log to the charges, and the money charged."""
     traced, stages = _traced_swipes(site), _logged_stages(site.swipe_log, site.readers)
     rated = payable(traced.filter("named"))
-    unknown = traced.filter(~F.col("named")).select("period", "id", "userid").distinct()
+    unknown = spread(traced.filter("NOT named").select("period", "id", "userid"), "id").distinct()
     logged = (
-        count_by_key(stages, ["id", "period", "stage"], "copies")
+        count_by_key(spread(stages, "id"), ["id", "period", "stage"], "copies")
         .groupBy("period")
         .agg(
             F.sum("copies").alias("log_rows"),
@@ -90,7 +97,7 @@ def control_totals(site: Site) -> DataFrame:
             F.count_if(F.col("stage") == _stage("unknown")).alias("meal_swipes"),
         )
     )
-    charged = choose_charges(rated).select(
+    charged = choose_charges(spread(rated, *charge_key())).select(
         "period",
         F.lit(1).alias("charges"),
         "amount",
@@ -100,7 +107,7 @@ def control_totals(site: Site) -> DataFrame:
         ["period"],
         logged,
         count_by_key(unknown, ["period"], "unknown_rows"),
-        count_by_key(rated.select(*_RATED).distinct(), ["period"], "rated_rows"),
+        count_by_key(spread(rated.select(*_RATED), "id").distinct(), ["period"], "rated_rows"),
         charged,
     )
 
