@@ -123,3 +123,10 @@ def test_a_large_batch_enters_the_journal_in_more_tasks(spark, tmp_path):
 @pytest.mark.usefixtures("large")
 def test_control_totals_take_more_tasks_for_a_larger_log(spark, awkward_dir):
     assert "id" in sized_shuffles(checked(spark, "billing_control_totals", awkward_dir))
+
+
+@pytest.mark.usefixtures("large")
+def test_every_shuffle_of_the_outcomes_is_sized_by_the_log(spark, awkward_dir):
+    found = checked(spark, "swipe_outcomes", awkward_dir)
+    assert "id" in sized_shuffles(found)
+    assert not re.search(r"hashpartitioning\((id|_w0)#.*ENSURE_REQUIREMENTS", plan(found))

@@ -70,13 +70,13 @@ def swipe_outcomes(site: Site) -> DataFrame:
         .when(F.col("exemption").isNotNull(), _stage("exempt"))
         .otherwise(_stage("repeat"))
     )
-    charges = choose_charges(payable(assessed))
+    charges = choose_charges(spread(payable(assessed), *charge_key()))
     evidence = stack(
         _logged_stages(site.swipe_log, site.readers),
         assessed.select("id", "period", stage.alias("stage")),
         charges.select("id", "period", _stage("charged").alias("stage"), "amount"),
     )
-    return evidence.groupBy("id", "period").agg(
+    return spread(evidence, "id").groupBy("id", "period").agg(
         F.get(F.lit(list(OUTCOMES)), F.max("stage")).alias("outcome"),
         F.count("amount").alias("charges"),
         F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"),
