@@ -130,3 +130,10 @@ def test_every_shuffle_of_the_outcomes_is_sized_by_the_log(spark, awkward_dir):
     found = checked(spark, "swipe_outcomes", awkward_dir)
     assert "id" in sized_shuffles(found)
     assert not re.search(r"hashpartitioning\((id|_w0)#.*ENSURE_REQUIREMENTS", plan(found))
+
+
+def test_the_subsets_of_the_cube_are_not_shuffled_per_account(spark, awkward_dir):
+    steps = plan(QUERIES["revenue_cube"](spark, awkward_dir))
+    above_the_subsets = re.split("Generate inline|Expand", steps)[0]
+    shuffles = re.findall("Exchange (.*)", above_the_subsets)
+    assert len(shuffles) == 1 and "account" not in shuffles[0]

@@ -4,6 +4,8 @@ Charges are summed before any window or list is formed, so the house account is
 than any other: it has one row per month, or per day and meal.
 """
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from trayledger.functions.text import is_filled
 from trayledger.operators.ranking import top_per_key
 from trayledger.operators.totals import count_by_key
 from trayledger.schemas import READER
+from trayledger.session import shuffle_partitions
 from trayledger.storage.scratch import materialize, materialize_measured
 
 _CATEGORY = ["period", "income"]
@@ -71,18 +74,25 @@ def top_accounts(charges: DataFrame, count: int = 10) -> DataFrame:
 
 
 def revenue_cube(charges: DataFrame) -> DataFrame:
-    """Charges, revenue and paying accounts by each subset of month, category, device and tier."""
+    """Charges, revenue and paying accounts by each subset of month, category, device and tier.
+
+    Each account's cells are added up in one task, so the sixteen subsets are never shuffled per
+    account, as they would be for a distinct count in a plain cube.
+    """
     dimensions = [*_CATEGORY, "device_name", "tier"]
+    choices = ([F.col(name), F.lit(None).alias(name)] for name in dimensions)
+    subsets = F.array(*(F.struct(*subset) for subset in product(*choices)))
+    totals = [F.sum(name).alias(name) for name in ("charges", "amount")]
     return (
         charges.withColumn("tier", price_tier())
         .groupBy(*dimensions, F.when(is_filled("ophone"), F.col("ophone")).alias("account"))
         .agg(F.count("*").alias("charges"), F.sum("amount").alias("amount"))
-        .cube(*dimensions)
-        .agg(
-            F.sum("charges").alias("charges"),
-            F.sum("amount").alias("amount"),
-            F.count_distinct("account").alias("accounts"),
-        )
+        .repartition(shuffle_partitions(charges.sparkSession), "account")
+        .select("account", "charges", "amount", F.inline(subsets))
+        .groupBy("account", *dimensions)
+        .agg(*totals)
+        .groupBy(*dimensions)
+        .agg(*totals, F.count("account").alias("accounts"))
     )
 
 
