@@ -28,6 +28,7 @@ from trayledger.llm.lines import (
     sketch_lines,
 )
 from trayledger.llm.linking import TaskSizes
+from trayledger.operators import joins
 from trayledger.storage.scratch import materialize
 
 
@@ -102,6 +103,21 @@ def test_a_task_signs_a_repeated_line_once():
     assert {sketch["digest"] for sketch in first + later} == signed and len(signed) == 1
 
 
+def test_a_signature_takes_one_byte_per_minimum():
+    (sketch,) = sketch_lines(90, pa.array([prose("signed", 80)[:300]])).to_pylist()
+    assert len(sketch["signatures"]) == 128
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_texts_of_a_large_corpus_are_not_sorted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_SMALL_TABLE_BYTES", 0)
+    line, other = prose("large", 40), prose("other", 40)
+    found = remove_repeated_lines(documents(spark, numbered([line, f"{edited(line, 7)}\n{other}"])))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert values(found, "doc_id", "text") == [(0, line), (1, other)]
+
+
 def test_case_punctuation_spacing_and_digits_do_not_count(spark):
     texts = [
         "Intro one\n© 2021 Öl & Co. — All rights reserved\n\n}\n12 34",

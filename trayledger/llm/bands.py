@@ -2,7 +2,8 @@
 
 An edit spoils at most n of a line's n-grams and moves the others by at most one place, so like
 lines have many of the same n-grams in about the same parts. A line is cut into zones of equal
-length, and its signature holds 128 minima: each the least n-gram of one zone under one hash.
+length, and its signature holds 128 minima: each the least n-gram of one zone under one hash. One
+byte stands for a minimum, which keeps signatures smaller than the texts and parts no equal minima.
 
 A band is a few of the minima, and its probe has one bit from each of 64 of them. Two lines meet if
 they agree on any of 128 bands, its probes differ in at most 25 bits, their lengths allow them to be
@@ -31,7 +32,7 @@ from trayledger.llm.words import (
     scramble,
     text_bytes,
 )
-from trayledger.operators.joins import join_lookup
+from trayledger.operators.joins import join_lookup, screen_by_key
 from trayledger.session import shuffle_partitions
 from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
 
@@ -39,7 +40,7 @@ BANDS = 128
 PROBE_DISTANCE = 25
 _MINIMA = 128
 _LEAST_AGREEING = _MINIMA // 4
-_LEAST_BANDS_PER_PASS = 11
+_LEAST_BANDS_PER_PASS = 8
 _SMALL_PASS_ENTRIES = 7_000_000
 _WAITING_MEMBERS_PER_LINE = 2
 _SHARD_MEMBERS = 100_000
@@ -73,7 +74,7 @@ _SHAPES = (_Shape(39, 3, 2, 5), _Shape(159, 4, 4, 4), _Shape(639, 4, 8, 4), _Sha
 def sign_lines(lines: pa.Array, percent: int) -> pa.Array:
     """For each normalised line, its signatures in all shapes that it may share with a like line."""
     owners, shapes = _shapes_of(pc.utf8_length(lines).to_numpy(), percent)
-    signatures = np.zeros((len(owners), _MINIMA), "<u2")
+    signatures = np.zeros((len(owners), _MINIMA), np.uint8)
     for shape in np.unique(shapes):
         signatures[shapes == shape] = _minima(lines.take(owners[shapes == shape]), _SHAPES[shape])
     return _packed(signatures.ravel(), np.searchsorted(owners, range(len(lines) + 1)) * _MINIMA)
@@ -105,21 +106,22 @@ def _minima(lines: pa.Array, shape: _Shape) -> np.ndarray:
         np.minimum.reduceat(zones[n % shape.zones] * multiplier, starts[n % shape.zones])
         for n, multiplier in enumerate(_MULTIPLIERS)
     ]
-    return (np.stack(minima) * _MULTIPLIERS[0] >> 16).T
+    return (np.stack(minima) * _MULTIPLIERS[0] >> 16).astype(np.uint8).T
 
 
 def band_entries(sketches: pa.RecordBatch, percent: int, bands: range) -> dict[str, np.ndarray]:
     """The ``bucket``, ``id``, ``probe`` and ``length`` of each signature in each of these bands."""
     lengths = sketches["length"].to_numpy()
     owners, shapes = _shapes_of(lengths, percent)
-    minima = np.frombuffer(text_bytes(sketches["signatures"])[0], "<u2").reshape(-1, _MINIMA)
-    widths = np.array([shape.band_minima for shape in _SHAPES])[shapes, None]
-    buckets = (shapes[:, None] * BANDS + bands).astype(np.uint64) << 16
-    for place, step in enumerate(_BAND_STEPS):
-        buckets = scramble(buckets + minima[:, (step + bands) % _MINIMA] * (place < widths))
-    buckets = _in_shape(buckets, shapes[:, None])
-    bits = np.tile(np.packbits((minima & 1).astype(bool), axis=1), 2)
-    probes = bits.take(np.array(bands)[:, None] % (_MINIMA // 8) + np.arange(8), axis=1)
+    minima = np.frombuffer(text_bytes(sketches["signatures"])[0], np.uint8).reshape(-1, _MINIMA)
+    numbers = np.array(bands)[:, None]
+    in_band = np.array([256**shape.band_minima - 1 for shape in _SHAPES], np.uint64)
+    places = (numbers + np.resize(_BAND_STEPS, 8)) % _MINIMA
+    buckets = minima.take(places.ravel(), axis=1).view("<u8") & in_band[shapes, None]
+    buckets |= numbers.T.astype(np.uint64) << 8 * len(_BAND_STEPS)
+    buckets = _in_shape(scramble(buckets), shapes[:, None])
+    bits = np.tile(np.packbits(minima & 1, axis=1), 2)
+    probes = bits.take(numbers % (_MINIMA // 8) + np.arange(8), axis=1)
     return {
         "bucket": buckets.ravel(),
         "id": np.repeat(sketches["id"].to_numpy()[owners], len(bands)),
@@ -177,7 +179,8 @@ def shared_buckets(sketches: DataFrame, count: int, percent: int) -> DataFrame:
 def _confirm(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Split stored buckets by their lines' whole signatures. Hot ones stay as they are."""
     shards = members.count() // _SHARD_MEMBERS + 1
-    fingerprints = sketches.mapInArrow(
+    wanted, _ = screen_by_key(sketches, members.filter("NOT hot"), "id")
+    fingerprints = wanted.mapInArrow(
         partial(_fingerprints, percent), "id bigint, shape bigint, length int, fingerprint binary"
     )
     return (
@@ -270,7 +273,7 @@ def _fingerprints(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     """One row per signature, with four bits of each of its minima."""
     for batch in batches:
         owners, shapes = _shapes_of(batch["length"].to_numpy(), percent)
-        low = np.frombuffer(text_bytes(batch["signatures"])[0], np.uint8)[::2] & 15
+        low = np.frombuffer(text_bytes(batch["signatures"])[0], np.uint8) & 15
         packed = _packed(low[::2] << 4 | low[1::2], np.arange(len(owners) + 1) * (_MINIMA // 2))
         ids, lengths = batch["id"].take(owners), batch["length"].take(owners)
         yield pa.record_batch(

@@ -55,8 +55,12 @@ def row_key() -> Column:
 
 
 def join_by_row_key(docs: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents to a stored table on its ``row_key``. Texts move only if that is large."""
-    return docs.join(broadcast_if_small(stored), row_key() == stored["row_key"], how)
+    """Join documents to a stored table on its ``row_key``. Texts move only if that is large.
+
+    Even then they are not sorted, which would spill a second copy of them to disk.
+    """
+    lookup = broadcast_if_small(stored, otherwise="shuffle_hash")
+    return docs.join(lookup, row_key() == stored["row_key"], how)
 
 
 def map_texts(kernel: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:

@@ -124,8 +124,8 @@ def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
 def _find_candidates(occurrences: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """The ``id`` and first ``origin`` of each distinct line, and the lines that share a bucket.
 
-    Signatures take more room than the texts, so they are stored where they are made, without a
-    shuffle, and removed as soon as the buckets are known.
+    Signatures take nearly as much room as the texts, so they are stored where they are made,
+    without a shuffle, and removed as soon as the buckets are known.
     """
     schema = f"origin {occurrences.schema['origin'].dataType.simpleString()}, {_SKETCH}"
     sketched = occurrences.mapInArrow(partial(_sketch_batches, percent), schema)
@@ -185,12 +185,14 @@ def sketch_lines(percent: int, lines: pa.Array, signed: set[int] | None = None)
 def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     places = F.collect_list(F.struct("id", "origin.line_no")).alias("places")
     per_document = materialize(wanted.groupBy("origin.row_key").agg(places))
+    hashed = docs.withColumn("text_hash", row_key().text_hash)
+    possible, _ = screen_by_key(hashed, per_document.select("row_key.text_hash"), "text_hash")
 
     def picked(lines: Column) -> Column:
         return F.transform("places", lambda place: place.withField("line", lines[place.line_no]))
 
     return (
-        join_by_row_key(docs, per_document)
+        join_by_row_key(possible, per_document)
         .select(F.inline_outer(_with_lines(picked)))
         .select("id", map_texts(normalize_lines, "string", F.col("line")).alias("content"))
     )

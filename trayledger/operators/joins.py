@@ -22,15 +22,15 @@ _SALTS_PER_TASK = 4
 _SCREEN_WORDS = _SMALL_TABLE_BYTES // 16
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, otherwise: str = "merge") -> DataFrame:
     """Mark a table that is usually small, such as the readers or tariffs, for broadcast if it is.
 
-    A larger one is shuffled, and adaptive execution splits its skewed partitions. A table that is
-    not read from files is left to Spark's planner.
+    A larger one is shuffled for the kind of join named by ``otherwise``, and adaptive execution
+    splits its skewed partitions. A table that is not read from files is left to Spark's planner.
     """
     if rows_fit(table, _SMALL_TABLE_BYTES):
         return F.broadcast(table)
-    return table.hint("merge") if any(input_files(table)) else table
+    return table.hint(otherwise) if any(input_files(table)) else table
 
 
 def can_broadcast(lookup: DataFrame, copies: int = 1) -> bool:
