@@ -2,7 +2,8 @@
 
 While the member list can be broadcast, the whole way from the raw log to the charges is one
 scan and one shuffle: `choose_charges` collapses copies of records, look-alike members, repeated
-tariffs and repeat visits to a meal all at once.
+tariffs and repeat visits to a meal all at once. With a larger list it is two shuffles of narrow
+rows: one by credentials, to find the members, and one by name, to choose the charges.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.billing.members import named_swipes
-from trayledger.billing.swipes import SWIPE_COLUMNS
+from trayledger.billing.members import MemberLookup, named_swipes
+from trayledger.billing.swipes import CALENDAR_COLUMNS, SWIPE_COLUMNS, with_calendar
 from trayledger.billing.tariffs import PRICES, match_tariffs
 from trayledger.functions import flags
 from trayledger.operators.joins import broadcast_if_small
 from trayledger.operators.ranking import first_per_key
+from trayledger.operators.sizes import tasks_for
+from trayledger.schemas import READER
+from trayledger.storage.scratch import materialize
 
 PAYER = ["name", "lastname", "ophone"]
 RATED_COLUMNS = [
@@ -58,13 +62,18 @@ def with_exemption(rows: DataFrame, exempt_people: DataFrame) -> DataFrame:
 
 
 def assess_swipes(
-    swipes: DataFrame, members: DataFrame, tariffs: DataFrame, exempt_people: DataFrame
+    swipes: DataFrame,
+    members: DataFrame | MemberLookup,
+    tariffs: DataFrame,
+    exempt_people: DataFrame,
 ) -> DataFrame:
     """One row per swipe, named member and matching tariff, with its ``exemption``.
 
     A swipe outside all meal hours stays, with null tariff columns. Equal rows are not collapsed.
     """
-    matched = match_tariffs(named_swipes(swipes, members), tariffs, "left")
+    shared = isinstance(members, MemberLookup)
+    named = members.named(swipes) if shared else named_swipes(swipes, members)
+    matched = match_tariffs(named, tariffs, "left")
     columns = dict.fromkeys([*RATED_COLUMNS, *swipes.columns, "exemption"])
     return with_exemption(matched, exempt_people).select(*columns)
 
@@ -101,15 +110,40 @@ def choose_charges(rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     Rows that differ in the ``within`` columns do not compete with each other.
     """
     with_tariff = rows.filter(F.col("p2").isNotNull())
-    chosen = first_per_key(with_tariff, [*charge_key(), *within], charge_precedence())
+    chosen = first_per_key(with_tariff, [*within, *charge_key()], charge_precedence())
     return chosen.withColumn("amount", flags.tier_price())
 
 
 def charge_swipes(
-    swipes: DataFrame, members: DataFrame, tariffs: DataFrame, exempt_people: DataFrame
+    swipes: DataFrame,
+    members: DataFrame | MemberLookup,
+    tariffs: DataFrame,
+    exempt_people: DataFrame,
 ) -> DataFrame:
     """One row per charge: the `CHARGE_COLUMNS` and the ``time`` of its swipe."""
-    return choose_charges(payable(assess_swipes(swipes, members, tariffs, exempt_people)))
+    lookup = MemberLookup.of(swipes, members)
+    if not lookup.shuffles:
+        return choose_charges(payable(assess_swipes(swipes, lookup, tariffs, exempt_people)))
+    rated = payable(with_exemption(_match_in_lanes(swipes, lookup, tariffs), exempt_people))
+    columns = dict.fromkeys([*RATED_COLUMNS, *swipes.columns, "amount"])
+    return choose_charges(rated, within=["lane"]).select(*columns)
+
+
+def _match_in_lanes(swipes: DataFrame, lookup: MemberLookup, tariffs: DataFrame) -> DataFrame:
+    """One row per swipe, named member and tariff, partitioned by a ``lane`` that rivals share.
+
+    On the way one number stands for tariff and reader, and the calendar is left behind. A payer's
+    rows follow one another, so the payer, packed into one value, compresses to almost nothing.
+    """
+    tariffs = materialize(tariffs.withColumn("tariff_no", F.monotonically_increasing_id()))
+    served = match_tariffs(swipes, tariffs).select(*swipes.drop(*READER).columns, "tariff_no")
+    payer = ["pin", "card_no", *PAYER, *flags.FLAG_COLUMNS]
+    own = ["lane", *served.drop(*payer, *CALENDAR_COLUMNS).columns]
+    packed = lookup.with_lane(lookup.named(served)).select(F.struct(*payer).alias("payer"), *own)
+    tasks = tasks_for(swipes)
+    packed = packed.repartition(tasks, "lane") if tasks > 1 else packed.repartition("lane")
+    offers = broadcast_if_small(tariffs.drop(*CALENDAR_COLUMNS))
+    return with_calendar(packed.select("payer.*", *own)).join(offers, "tariff_no")
 
 
 def account_balances(charges: DataFrame, *finer: Column) -> DataFrame:

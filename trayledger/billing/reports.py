@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trayledger.billing.members import identify_members
+from trayledger.billing.members import MemberLookup
 from trayledger.billing.swipes import with_reader
 from trayledger.functions import flags
 from trayledger.functions.clock import period_of
@@ -152,15 +152,19 @@ def reader_usage(log: DataFrame, readers: DataFrame, no_fallback: Collection[str
     )
 
 
-def unknown_swipes(swipes: DataFrame, members: DataFrame) -> DataFrame:
+def unknown_swipes(swipes: DataFrame, members: DataFrame | MemberLookup) -> DataFrame:
     """One row per swipe without a member, and one per swipe and matching nameless member."""
     columns = ["period", *UNKNOWN_SWIPES.columns]
-    unnamed = identify_members(swipes, members, only_unnamed=True)
+    unnamed = MemberLookup.of(swipes, members).unnamed(swipes)
     return unnamed.select("id", "userid", *columns).distinct().select(*columns)
 
 
 def monthly_reports(
-    charges: DataFrame, swipes: DataFrame, members: DataFrame, readers: DataFrame, usage: DataFrame
+    charges: DataFrame,
+    swipes: DataFrame,
+    members: DataFrame | MemberLookup,
+    readers: DataFrame,
+    usage: DataFrame,
 ) -> dict[Layout, DataFrame]:
     """The rows of all five reports. ``usage`` is the result of `reader_usage`."""
     return {

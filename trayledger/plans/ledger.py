@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from trayledger import schemas
 from trayledger.billing import reports
 from trayledger.billing.charging import account_balances
+from trayledger.billing.members import MemberLookup
 from trayledger.billing.swipes import meal_swipes, month_filter
 from trayledger.billing.tariffs import SheetCheck, check_sheets
 from trayledger.operators.totals import sum_by_key
@@ -90,14 +91,19 @@ class Correction:
             self._touch(warehouse.tariffs.stored_periods())
             merges.merge_members(warehouse, export)
 
-    def recharge(self) -> None:
-        """Replace the touched months' charges, and their stored swipes if the warehouse has any."""
+    def recharge(self) -> MemberLookup:
+        """Replace the touched months' charges, and their stored swipes if the warehouse has any.
+
+        Returns the lookup of those months' members, which their reports can use again.
+        """
         site, warehouse, periods = self._site, self._warehouse, self._before.stored_periods()
         if periods and warehouse.swipes.exists():
             loads.load_log_stages(site, warehouse, self._log(periods), periods)
+        swipes = meal_swipes(self._log(periods), site.readers)
+        members = MemberLookup(swipes, self._members())
         if periods or not warehouse.charges.exists():
-            swipes = meal_swipes(self._log(periods), site.readers)
-            store_charges(warehouse, periods, swipes, self._members(), site.exempt_people)
+            store_charges(warehouse, periods, swipes, members, site.exempt_people)
+        return members
 
     def complete(self, output_dir: str | None = None) -> DataFrame:
         """Recharge, publish the reports again, enter the run and return its adjustments.
@@ -106,9 +112,10 @@ class Correction:
         trace, and its number stays free.
         """
         warehouse, periods = self._warehouse, self._before.stored_periods()
-        self.recharge()
+        members = self.recharge()
         if periods:
-            self._publish(sorted({*periods} & {*warehouse.tariffs.stored_periods()}), output_dir)
+            priced = sorted({*periods} & {*warehouse.tariffs.stored_periods()})
+            self._publish(priced, members, output_dir)
             after = account_balances(warehouse.charges.read_periods(periods))
             entries = adjustments(self._before.read(), after)
             numbered = entries.select(F.lit(self.run_no).alias("run_no"), "*")
@@ -126,7 +133,7 @@ class Correction:
             self._before.replace(self._site.spark.createDataFrame([], _BALANCE).limit(0))
         self._before.mark_stored(unsaved)
 
-    def _publish(self, periods: list[date], output_dir: str | None) -> None:
+    def _publish(self, periods: list[date], members: MemberLookup, output_dir: str | None) -> None:
         """Replace these months' reports. One whose sheet now has no tariffs is no longer billed."""
         site, warehouse = self._site, self._warehouse
         billed = sorted({*periods} & {*warehouse.tariffs.periods()})
@@ -134,7 +141,7 @@ class Correction:
         contents = reports.monthly_reports(
             warehouse.charges.read_periods(billed),
             meal_swipes(log, site.readers),
-            self._members(),
+            members,
             site.readers,
             reports.reader_usage(log, site.readers, site.no_fallback_devices),
         )

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trayledger.billing.charging import assess_swipes, choose_charges, payable
+from trayledger.billing.charging import assess_swipes, charge_swipes
 from trayledger.billing.swipes import meal_swipes
 from trayledger.billing.tariffs import normalize_tariffs
 from trayledger.sources.tables import InputTables
@@ -58,4 +58,4 @@ class Site(InputTables):
     @cached_property
     def charges(self) -> DataFrame:
         """The charges of all months."""
-        return choose_charges(payable(self.assessed))
+        return charge_swipes(self.swipes, self.members, self.tariffs, self.exempt_people)

@@ -13,6 +13,7 @@ from trayledger.storage.files import Folder
 
 _SCHEMA_FILE = "_schema.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_MONTHLY_COMPRESSION = "zstd"
 
 
 class MissingTableError(LookupError):
@@ -108,7 +109,7 @@ class PeriodTable(StoredTable):
         if expiring:
             rows = rows.observe(written, F.collect_set(F.struct("period")).alias("periods"))
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period").parquet(self.path)
+        writer.partitionBy("period").parquet(self.path, compression=_MONTHLY_COMPRESSION)
         self._save_schema(rows.schema)
         if expiring:
             for period in expiring - {row.period for row in written.get["periods"]}:
