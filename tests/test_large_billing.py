@@ -47,3 +47,9 @@ def test_late_swipes_are_shuffled_without_prices_or_calendar(plans_of):
         shuffle, columns = re.search(r"Exchange (hashpartitioning.*)\n(.*)", plan).groups()
         assert "REPARTITION_BY_NUM" in shuffle
         assert not re.search(r"\b(meal|price|hm|device_name)#", columns)
+
+
+def test_a_rerun_sorts_a_larger_bill_in_more_tasks(plans_of):
+    plans = plans_of("rerun_revised_months")
+    by_account = r"rangepartitioning\(period#\d+ [A-Z ]+, account#.*REPARTITION_BY_NUM"
+    assert len(having(by_account, plans)) == 2

@@ -40,6 +40,7 @@ BILLING = Layout(
         Field("hm", "string"),
     ),
     order=("account", "lastname", "name", "date", "hm"),
+    repeating=("account", "lastname", "name", "phone", "note", "vegetarian_mark", "credentials"),
 )
 MEAL_TOTALS = Layout(
     name="meals",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trayledger.operators.ranking import ROW_NUMBER_BITS, rows_before
+from trayledger.operators.sizes import tasks_for
 from trayledger.storage.tables import PeriodTable
 
 
@@ -22,12 +23,17 @@ class Field(NamedTuple):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a report is presented: its file name, its columns and its row order."""
+    """How a report is presented: its file name, its columns and its row order.
+
+    ``repeating`` names the columns that seldom change from one row to the next. They are put side
+    by side for the sort, where they compress as one.
+    """
 
     name: str
     fields: tuple[Field, ...]
     order: tuple[str, ...]
     order_only_on_paper: bool = False
+    repeating: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -63,10 +69,21 @@ class ReportTable:
         sort cut through an account that holds much of the report.
         """
         if self._in_order:
-            order = dict.fromkeys([*self.layout.order, *self.layout.columns])
-            report = report.orderBy("period", *map(F.asc_nulls_last, order))
+            report = self._sorted(report)
         self._table.replace(report.withColumn("position", F.monotonically_increasing_id()), periods)
 
+    def _sorted(self, report: DataFrame) -> DataFrame:
+        """An itemised report takes a number of tasks that grows with it, so that none spills."""
+        keys = dict.fromkeys([*self.layout.order, *self.layout.columns])
+        order = ["period", *map(F.asc_nulls_last, keys)]
+        packed = dict.fromkeys(["period", *self.layout.repeating, *keys, *report.columns])
+        rows = report.select(*packed)
+        if self.layout.repeating and (tasks := tasks_for(report)) > 1:
+            rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        else:
+            rows = rows.orderBy(*order)
+        return rows.select(*report.columns)
+
     def read(self) -> DataFrame:
         """The stored rows of all months."""
         return self._table.read().drop("position")
