@@ -53,3 +53,8 @@ def test_a_rerun_sorts_a_larger_bill_in_more_tasks(plans_of):
     plans = plans_of("rerun_revised_months")
     by_account = r"rangepartitioning\(period#\d+ [A-Z ]+, account#.*REPARTITION_BY_NUM"
     assert len(having(by_account, plans)) == 2
+
+
+def test_a_backfill_step_matches_credentials_once_for_charges_and_reports(plans_of):
+    plans = plans_of("backfill_with_restart")
+    assert credential_listings(plans) == len(having(r"WindowGroupLimit.*meal#", plans)) > 0

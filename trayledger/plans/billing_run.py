@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from trayledger.billing import reports
 from trayledger.billing.charging import CHARGE_COLUMNS, charge_swipes
+from trayledger.billing.members import MemberLookup
 from trayledger.billing.swipes import month_filter
 from trayledger.billing.tariffs import SheetCheck, check_sheets
 from trayledger.plans import loads
@@ -110,10 +111,11 @@ def bill_from_log(
     billed, workbooks = _billable(warehouse, periods, rejected), []
     if billed:
         log, swipes = month_filter(site.swipe_log, billed), month_filter(site.swipes, billed)
-        store_charges(warehouse, billed, swipes, site.members, site.exempt_people)
+        members = MemberLookup(swipes, site.members)
+        store_charges(warehouse, billed, swipes, members, site.exempt_people)
         charges = warehouse.charges.read_periods(billed)
         usage = reports.reader_usage(log, site.readers, site.no_fallback_devices)
-        contents = reports.monthly_reports(charges, swipes, site.members, site.readers, usage)
+        contents = reports.monthly_reports(charges, swipes, members, site.readers, usage)
         workbooks = publish_reports(warehouse, contents, billed, output_dir)
     if periods is None and output_dir:
         supersede_earlier_export(site.spark, output_dir, workbooks, reports.LAYOUTS)
@@ -174,7 +176,7 @@ def store_charges(
     warehouse: Warehouse,
     periods: Collection[date],
     swipes: DataFrame,
-    members: DataFrame,
+    members: DataFrame | MemberLookup,
     exempt_people: DataFrame,
 ) -> None:
     """Charge swipes under the stored tariffs of some months, and replace those months' charges."""
@@ -209,7 +211,8 @@ def _bill_stages(
     output_dir: str | None,
 ) -> list[dict]:
     """Calculate charges and reports from the stored stages, and return the workbooks' manifest."""
-    swipes, members = warehouse.swipes.read_periods(periods), warehouse.members.read()
+    swipes = warehouse.swipes.read_periods(periods)
+    members = MemberLookup(swipes, warehouse.members.read())
     for stage in (warehouse.tariffs, warehouse.swipes):
         for period in stage.never_stored(periods):
             logger.warning("%s has no rows of %s, so nothing is billed", stage.path, period)
