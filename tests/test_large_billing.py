@@ -58,3 +58,9 @@ def test_a_rerun_sorts_a_larger_bill_in_more_tasks(plans_of):
 def test_a_backfill_step_matches_credentials_once_for_charges_and_reports(plans_of):
     plans = plans_of("backfill_with_restart")
     assert credential_listings(plans) == len(having(r"WindowGroupLimit.*meal#", plans)) > 0
+
+
+def test_recoverable_revenue_shuffles_only_meals_that_may_be_offered_again(plans_of):
+    plans = plans_of("recoverable_revenue")
+    assert credential_listings(plans) == 1
+    assert "bit_or" in plans[-1]

@@ -72,7 +72,7 @@ def lost_time_estimates(log: DataFrame, reset_days: int = 365) -> DataFrame:
     each side, or else the run's last trusted time before it, or else the run's median. A wrong
     clock therefore affects no record beyond its neighbours. A run without any time gives nulls.
     """
-    records, count = number_rows(spread(log.select("id", "time"), "id").distinct(), ["id"])
+    records, count = number_rows(log.select("id", "time"), ["id"], distinct=True)
     last_run = max(count // _RUN_RECORDS - 1, 0)
     run = Window.partitionBy("run")
     in_order = run.orderBy("id")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from trayledger.audit.log import loose_spelling, lost_time_estimates
 from trayledger.billing.charging import assess_swipes, charge_key, choose_charges, payable
+from trayledger.billing.members import MemberLookup
 from trayledger.billing.swipes import meal_swipes, with_reader
 from trayledger.billing.tariffs import data_rows, decode_tariffs, match_tariffs, valid_sheets
 from trayledger.functions.cells import encode_weekday, split_hours
 from trayledger.functions.clock import date_in_period, date_literals, is_hm, period_of, weekday_of
 from trayledger.functions.text import plain_int, trim_white_space
-from trayledger.operators.joins import broadcast_if_small, join_lookup
+from trayledger.operators.joins import broadcast_if_small, join_sparse, screen_by_key
 from trayledger.operators.ranking import first_per_key
 from trayledger.operators.totals import stack
 from trayledger.schemas import READER
@@ -81,8 +82,8 @@ def record_versions(log: DataFrame, readers: DataFrame) -> DataFrame:
         version("lost_time", estimate.isNotNull(), time=estimate),
     )
     return (
-        join_lookup(with_reader(log, readers), lost_time_estimates(log), ["id"], "left")
-        .select("*", loose_spelling())
+        with_reader(join_sparse(log, lost_time_estimates(log), "id", "left"), readers)
+        .withColumn("spelling", F.when(~F.col("registered"), loose_spelling()))
         .join(broadcast_if_small(spellings), "spelling", "left")
         .select(F.explode(versions).alias("version"))
         .filter(F.col("version").isNotNull())
@@ -97,10 +98,11 @@ def recoverable_revenue(site: Site) -> DataFrame:
     is judged alone, so one meal can be recoverable in two ways. The log is read twice: once for
     its ids and times, and once to store its meal swipes with their mended versions.
     """
-    readers, members, exempt = site.readers, site.members, site.exempt_people
+    readers, exempt = site.readers, site.exempt_people
     rows = mended_sheet_rows(valid_sheets(site.tariff_sheet, readers))
     mended_tariffs = materialize(decode_tariffs(rows, readers, site.reader_mirrors))
     swipes = materialize(meal_swipes(record_versions(site.swipe_log, readers), readers))
+    members = MemberLookup(swipes, site.members)
     as_logged, mended_swipes = swipes.filter("fault IS NULL"), swipes.filter("fault IS NOT NULL")
     mispriced = match_tariffs(as_logged, mended_tariffs, "left_semi").withColumn(
         "fault", F.lit("sheet_mistake")
@@ -117,9 +119,9 @@ def recoverable_revenue(site: Site) -> DataFrame:
     on_those_dates = as_logged.filter(F.col("date").isin(date_literals(dates)))
     assessed = assess_swipes(on_those_dates, members, site.tariffs, exempt)
     billed = payable(assessed).dropna(subset="p2").select(key)
-    paid = join_lookup(billed, offered.select("key"), ["key"], "left_semi").distinct()
+    paid, _ = screen_by_key(billed, offered, "key")
     return (
-        offered.join(paid, "key", "left_anti")
+        offered.join(paid.distinct(), "key", "left_anti")
         .groupBy("period", "fault")
         .agg(F.count("*").alias("charges"), F.sum("amount").alias("amount"))
     )

@@ -40,15 +40,17 @@ def rows_before(keys: Columns, run: str, size: str) -> Column:
     return F.coalesce(F.sum(size).over(earlier), F.lit(0))
 
 
-def number_rows(rows: DataFrame, order: Columns) -> tuple[DataFrame, int]:
+def number_rows(rows: DataFrame, order: Columns, distinct: bool = False) -> tuple[DataFrame, int]:
     """Add a consecutive ``row_no`` from 0 in some order, and count the rows.
 
-    The rows are range-sorted and stored. Only the size of each task's run is fetched.
+    The rows are range-sorted and stored. Only the size of each task's run is fetched. With
+    ``distinct`` copies count once, which costs a large table no further shuffle.
     """
     if (tasks := tasks_for(rows)) > 1:
-        ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    else:
-        ordered = rows.orderBy(*order)
+        rows = rows.repartitionByRange(tasks, *order)
+    if distinct:
+        rows = rows.distinct()
+    ordered = rows.sortWithinPartitions(*order) if tasks > 1 else rows.orderBy(*order)
     stored = materialize(ordered.withColumn("row_no", F.monotonically_increasing_id()))
     run = F.shiftright("row_no", ROW_NUMBER_BITS).cast("int")
     sizes = dict(stored.groupBy(run).count().collect())
