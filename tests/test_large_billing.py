@@ -64,3 +64,7 @@ def test_recoverable_revenue_shuffles_only_meals_that_may_be_offered_again(plans
     plans = plans_of("recoverable_revenue")
     assert credential_listings(plans) == 1
     assert "bit_or" in plans[-1]
+
+
+def test_old_and_new_members_meet_the_same_list_of_credentials(plans_of):
+    assert credential_listings(plans_of("member_change_adjustments")) == 1

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from trayledger.audit.cards import replacement_chains
 from trayledger.billing.charging import account_balances, charge_swipes
-from trayledger.billing.members import unlisted_cards
+from trayledger.billing.members import MemberLookup, unlisted_cards
 from trayledger.billing.swipes import month_filter
 from trayledger.billing.tariffs import SheetCheck, check_sheets, decode_tariffs
 from trayledger.functions.flags import full_name
-from trayledger.operators.joins import join_lookup
+from trayledger.operators.joins import join_lookup, join_sparse
 from trayledger.plans.ledger import Correction, adjustments
 from trayledger.site import Site
 from trayledger.storage.scratch import materialize
@@ -55,9 +55,10 @@ def revision_adjustments(site: Site, revisions: DataFrame) -> DataFrame:
     valid = revisions.filter(period_in(periods))
     revised = materialize(decode_tariffs(valid, site.readers, site.reader_mirrors))
     swipes = month_filter(site.swipes, periods)
+    members = MemberLookup(swipes, site.members)
     return adjustments(
-        _balances(site, swipes, site.members, site.tariffs),
-        _balances(site, swipes, site.members, revised),
+        _balances(site, swipes, members, site.tariffs),
+        _balances(site, swipes, members, revised),
     )
 
 
@@ -82,7 +83,9 @@ def replaced_card_adjustments(site: Site) -> DataFrame:
     return _recharge_namesakes(site, holders, rewritten, site.members)
 
 
-def _balances(site: Site, swipes: DataFrame, members: DataFrame, tariffs: DataFrame) -> DataFrame:
+def _balances(
+    site: Site, swipes: DataFrame, members: MemberLookup, tariffs: DataFrame
+) -> DataFrame:
     return account_balances(charge_swipes(swipes, members, tariffs, site.exempt_people))
 
 
@@ -96,8 +99,12 @@ def _recharge_namesakes(
     # A real full name holds a space, so the empty text can stand for the null one.
     name = F.coalesce(full_name(), F.lit("")).alias("full_name")
     names = materialize(affected.select(name).distinct())
-    old = materialize(account_balances(site.charges, name))
-    kept = join_lookup(old, names, ["full_name"], "left_anti")
+    everyone = MemberLookup(site.swipes, site.members)
+    charges = charge_swipes(site.swipes, everyone, site.tariffs, site.exempt_people)
+    old = materialize(account_balances(charges, name))
+    kept = join_sparse(old, names, "full_name", "left_anti")
     namesakes = join_lookup(members.select("*", name), names, ["full_name"], "left_semi")
-    recharged = _balances(site, swipes, materialize(namesakes), site.tariffs)
+    namesakes = materialize(namesakes.drop("full_name"))
+    lookup = everyone.among(namesakes) if swipes is site.swipes else MemberLookup(swipes, namesakes)
+    recharged = _balances(site, swipes, lookup, site.tariffs)
     return adjustments(old.drop("full_name"), kept.drop("full_name").unionByName(recharged))
