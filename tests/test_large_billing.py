@@ -68,3 +68,8 @@ def test_recoverable_revenue_shuffles_only_meals_that_may_be_offered_again(plans
 
 def test_old_and_new_members_meet_the_same_list_of_credentials(plans_of):
     assert credential_listings(plans_of("member_change_adjustments")) == 1
+
+
+def test_only_swipes_that_may_show_a_replaced_card_are_shuffled_to_rewrite_it(plans_of):
+    rewriting = having(r"coalesce\(final_card#", plans_of("rebill_replaced_cards"))
+    assert rewriting and all("bit_or" in plan for plan in rewriting)

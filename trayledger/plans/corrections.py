@@ -76,7 +76,7 @@ def replaced_card_adjustments(site: Site) -> DataFrame:
     current_cards = successors.select(F.col("final_card").alias("cardno")).distinct()
     holders = join_lookup(site.members, current_cards, ["cardno"], "left_semi")
     rewritten = (
-        join_lookup(site.swipes, successors, ["card_no"], "left")
+        join_sparse(site.swipes, successors, "card_no", "left")
         .withColumn("card_no", F.coalesce("final_card", "card_no"))
         .drop("final_card")
     )
