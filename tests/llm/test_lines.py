@@ -22,6 +22,7 @@ from trayledger.llm import bands
 from trayledger.llm.bands import BANDS, PROBE_DISTANCE, band_entries
 from trayledger.llm.edits import Line, within_edits
 from trayledger.llm.lines import (
+    _HeldLines,
     drop_repeated_lines,
     normalize_lines,
     remove_repeated_lines,
@@ -222,6 +223,18 @@ def test_the_bounds_before_the_edit_test_lose_no_pair():
     assert {(i, j) for (i, a), (j, b) in pairs if a.is_like(b, 90)} == set(like_pairs(lines))
 
 
+def test_held_lines_get_the_edit_test_only_if_they_can_be_alike(monkeypatch):
+    random, tested, is_like = Random(9), [], Line.is_like
+    monkeypatch.setattr(Line, "is_like", lambda *pair: tested.append(pair) or is_like(*pair))
+    originals = [prose(words, words) for words in (1, 2, 4, 8, 16, 32)] + ["שלום עולם 𝔞𝔟 " * 4]
+    lines = [mistyped(line, n * len(line) // 150, random) for line in originals for n in range(25)]
+    held = _HeldLines(90, pa.array(lines))
+    tests = list(map(held.similar_to, pa.array(lines)))
+    pairs = list(combinations(range(len(lines)), 2))
+    assert [(i, j) for i, j in pairs if tests[i](j)] == like_pairs(lines)
+    assert len(tested) < len(pairs) / 5
+
+
 def test_normalised_lines():
     assert normalize_lines(pa.array(["  Äb-c’s 19,5 "])).to_pylist() == ["äb c s 00 0"]
 

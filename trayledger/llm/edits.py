@@ -4,6 +4,7 @@ Spark's ``levenshtein`` takes time quadratic in the length even for near copies.
 accepted in about linear time, and the distance itself is only worked out for doubtful pairs.
 """
 
+from collections.abc import Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -11,6 +12,7 @@ import numpy as np
 
 _PIECE_CHARS = 5
 _COLUMNS_BETWEEN_CHECKS = 64
+_PAIR_CLASSES = 1_024
 
 
 class Line(NamedTuple):
@@ -25,6 +27,30 @@ class Line(NamedTuple):
         return _may_be_within(a, b, budget) and within_edits(a, b, budget)
 
 
+class PairCounts:
+    """How often some lines hold each pair of neighbouring characters.
+
+    An edit takes at most two pairs from a line, so a line that has too many which another lacks
+    cannot be like it. Pairs are counted in classes, which can only hide differences.
+    """
+
+    def __init__(self, lines: Sequence[Line]) -> None:
+        self._lengths = np.array([len(line.text) for line in lines])
+        self._counts = np.stack([_count_pairs(line.text) for line in lines])
+
+    def may_be_like(self, line: Line, percent: int) -> list[bool]:
+        """For each counted line, false only if `Line.is_like` would be false."""
+        longer = np.maximum(self._lengths, len(line.text))
+        shared = np.minimum(self._counts, _count_pairs(line.text)).sum(axis=1, dtype=np.int32)
+        return (longer - 1 - shared <= 2 * (longer * (100 - percent) // 100)).tolist()
+
+
+def _count_pairs(text: str) -> np.ndarray:
+    points = np.frombuffer(text.encode("utf-32-le"), np.int32)
+    classes = (points[:-1] * 37 + points[1:]) & (_PAIR_CLASSES - 1)
+    return np.bincount(classes, minlength=_PAIR_CLASSES).astype(np.int32)
+
+
 def _may_be_within(a: str, b: str, budget: int) -> bool:
     """A bound that loses no pair: an edit spoils one piece at most, and moves the others by one."""
     if abs(len(a) - len(b)) > budget:

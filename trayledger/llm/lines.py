@@ -23,10 +23,10 @@ from trayledger.llm.documents import (
     text_or_empty,
     with_fields,
 )
-from trayledger.llm.edits import Line
+from trayledger.llm.edits import Line, PairCounts
 from trayledger.llm.linking import Comparison, TaskSizes, link_items
 from trayledger.llm.words import DIGITS_ALIKE, Words, slices
-from trayledger.operators.joins import broadcast_if_small
+from trayledger.operators.joins import broadcast_if_small, screen_by_key
 from trayledger.session import session_settings
 from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
 
@@ -153,7 +153,9 @@ def _sketch_batches(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
 
 def _folded(lines: pa.Array) -> pa.Array:
     """The part of normalising that concerns characters beyond ASCII."""
-    return pc.replace_substring_regex(pc.utf8_lower(lines), _OTHER_SEPARATORS, " ")
+    beyond = pc.invert(pc.string_is_ascii(lines))
+    folded = pc.replace_substring_regex(pc.utf8_lower(lines.filter(beyond)), _OTHER_SEPARATORS, " ")
+    return pc.replace_with_mask(lines, beyond, folded)
 
 
 def normalize_lines(lines: pa.Array) -> pa.Array:
@@ -199,12 +201,14 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 class _HeldLines:
-    """Compares a line with held lines, one pair at a time."""
+    """Compares a line with held lines: first with all at once by a bound, then pair by pair."""
 
     def __init__(self, percent: int, contents: Sequence[pa.Scalar]) -> None:
         self._percent = percent
         self._lines = [Line(content.as_py()) for content in contents]
+        self._counts = PairCounts(self._lines) if len(self._lines) > 1 else None
 
     def similar_to(self, content: pa.Scalar) -> Callable[[int], bool]:
         line = Line(content.as_py())
-        return lambda position: line.is_like(self._lines[position], self._percent)
+        possible = self._counts.may_be_like(line, self._percent) if self._counts else [True]
+        return lambda at: possible[at] and line.is_like(self._lines[at], self._percent)
