@@ -15,16 +15,19 @@ from trayledger.llm.minhash import drop_near_duplicates
 from trayledger.llm.mixing import take_mix
 from trayledger.llm.queries import MIX_BUDGET, mix_plan, pack_for_training, severity_model
 from trayledger.llm.toxicity import drop_toxic
+from trayledger.session import limit_arrow_batches
 from trayledger.storage.scratch import short_lived_tables
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the data folder's labels finds toxic."""
+    limit_arrow_batches(spark)
     return drop_toxic(docs, severity_model(spark, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove repeated lines, drop documents that had no others, and update ``n_chars``."""
+    limit_arrow_batches(spark)
     cleaned = drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cleaned
@@ -33,6 +36,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked at 80% similarity of five-word shingles."""
+    limit_arrow_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -43,6 +47,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place the tokens of every row, repeats included, in training sequences."""
+    limit_arrow_batches(spark)
     return pack_for_training(docs)
 
 

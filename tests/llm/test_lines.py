@@ -4,8 +4,10 @@ from itertools import combinations
 from random import Random
 from string import ascii_lowercase
 
+import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.comparison import bag, values
@@ -87,6 +89,72 @@ def test_lines_that_share_a_band_by_chance_are_not_kept_as_candidates(spark, mon
     assert len(candidates) < 1_500
 
 
+def test_lines_that_share_a_band_by_chance_never_leave_their_task(spark, monkeypatch):
+    stored, write = set(), DataFrameWriter.parquet
+
+    def recording(writer, path):
+        write(writer, path)
+        table = spark.read.parquet(path)
+        if {"bucket", "id"} <= set(table.columns):
+            stored.update(values(table, "id"))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    # Made-up lines that have only a few words in common, always in the same places.
+    random, common = Random(10), "another because between through without against".split()
+    lines = [
+        " ".join(f"{word} {''.join(random.choices(ascii_lowercase, k=60))}" for word in common)
+        for _ in range(1_000)
+    ]
+    lines.append(mistyped(lines[0], 20, random))
+    candidates = set(values(buckets_of(spark, lines), "id"))
+    assert {0, 1_000} <= candidates
+    assert stored == candidates
+
+
+def test_a_common_anchor_is_spread_over_shards_and_the_same_lines_meet(monkeypatch):
+    # Made-up lines with the same first quarter, and mistyped copies of some.
+    random = Random(11)
+    lines = [f"{prose('start', 40)[:100]} {prose(n, 80)[:300]}" for n in range(2_000)]
+    lines += [mistyped(line, 5, random) for line in lines[:200]]
+    sketches = pa.RecordBatch.from_struct_array(sketch_lines(90, pa.array(lines)))
+    sketches = sketches.append_column("id", pa.array(range(len(lines))))
+
+    def members_and_fullest_shard() -> tuple[set, int]:
+        routes = bands._routes(sketches, 1.0, 90, np.array([0, 4]))
+        dealt = pa.Table.from_batches(bands._deal(90, routes, [sketches, sketches[:50]]))
+        numbers = dealt["shard"].to_numpy()
+        shards = [dealt.filter(numbers == number) for number in set(numbers)]
+        met = pa.concat_tables(bands._meetings(shard, 90, routes.hot) for shard in shards)
+        fullest = max(len(b"".join(shard["id"].to_pylist())) // 8 for shard in shards)
+        return set(zip(*met.to_pydict().values())), fullest
+
+    together, _ = members_and_fullest_shard()
+    monkeypatch.setattr(bands, "_SHARD_ENTRIES", 1_000)
+    spread, fullest = members_and_fullest_shard()
+    assert spread == together and len(together) > 380
+    assert fullest < len(lines) / 2
+
+
+def test_close_groups_are_those_of_all_pairs_in_a_bucket(monkeypatch):
+    monkeypatch.setattr(bands, "_PAIRS_AT_ONCE", 50)
+    random = Random(12)
+    rows = [(random.randrange(4), random.randrange(50, 90)) for _ in range(600)]
+    bucket, length = np.array(sorted(rows)).T
+    value = np.array([random.randrange(100) for _ in rows])
+
+    def are_close(a, b):
+        return abs(value[a] - value[b]) <= 2
+
+    links = [
+        (a, b)
+        for a, b in combinations(range(len(rows)), 2)
+        if bucket[a] == bucket[b] and length[a] * 100 >= length[b] * 90 and are_close(a, b)
+    ]
+    first = lowest_reachable(range(len(rows)), links)
+    found = dict(zip(*bands._close_groups(bucket, length, 90, are_close)))
+    assert found == {row: first[row] for link in links for row in link}
+
+
 def test_a_family_of_near_copies_is_compared_in_one_bucket(spark):
     original = prose("family", 60)
     lines = [original, *(edited(original, n % 60, n * 7 % 60, tag=n) for n in range(200))]

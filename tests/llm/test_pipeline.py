@@ -3,6 +3,7 @@
 The insult in these texts is made up for the tests.
 """
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -53,6 +54,25 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert values(after["packing"].filter("start = 0"), "doc_id") == values(with_text, "doc_id")
 
 
+def test_long_texts_reach_python_in_small_batches(spark, configure, monkeypatch):
+    def sizes(batches):
+        return (pa.record_batch({"size": [batch.nbytes]}) for batch in batches)
+
+    def largest_batch() -> int:
+        docs = spark.range(1_000, numPartitions=1).select(F.repeat(F.lit("word "), 2_000))
+        return max(values(corpus_pipeline.filter_toxicity(spark, docs.toDF("text"), ""), "size"))
+
+    monkeypatch.setattr(corpus_pipeline, "severity_model", lambda *_: None)
+    monkeypatch.setattr(
+        corpus_pipeline, "drop_toxic", lambda docs, _: docs.mapInArrow(sizes, "size bigint")
+    )
+    bound = "spark.sql.execution.arrow.maxBytesPerBatch"
+    configure(bound, "6m")
+    assert 5 << 20 < largest_batch() < 7 << 20
+    spark.conf.unset(bound)
+    assert largest_batch() < 3 << 20
+
+
 def test_the_sample_corpus_is_mixed_to_its_budget(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     docs = read_documents(spark, folder)

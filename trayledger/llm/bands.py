@@ -10,9 +10,13 @@ they agree on any of 128 bands, its probes differ in at most 25 bits, their leng
 alike, and a quarter of their whole signatures agree. Without that last test, chance meetings would
 soon outnumber the lines. All this is sized for 90% edit similarity, where it misses a pair only by
 chance.
+
+Every fourth minimum is an anchor, and each band holds exactly one. Lines that agree on a band agree
+on its anchor, so one entry per anchor brings a line to its buckets in four bands. The entry carries
+all that the tests need, so lines that share a bucket by chance are let go in that very task.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -32,9 +36,9 @@ from trayledger.llm.words import (
     scramble,
     text_bytes,
 )
-from trayledger.operators.joins import join_lookup, screen_by_key
+from trayledger.operators.joins import join_lookup
 from trayledger.session import shuffle_partitions
-from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
+from trayledger.storage.scratch import materialize
 
 BANDS = 128
 PROBE_DISTANCE = 25
@@ -42,20 +46,22 @@ _MINIMA = 128
 _LEAST_AGREEING = _MINIMA // 4
 _LEAST_BANDS_PER_PASS = 8
 _SMALL_PASS_ENTRIES = 7_000_000
-_WAITING_MEMBERS_PER_LINE = 2
-_SHARD_MEMBERS = 100_000
 _SHARD_ENTRIES = 500_000
 _SCREENED_BUCKET_ROWS = 2_048
 _NEIGHBOURS = 4
+_PAIRS_AT_ONCE = 32_768
 _SAMPLED_LINES = 10_000
 _LEAST_HOT_IN_SAMPLE = 30
 _MULTIPLIERS = scramble(np.arange(_MINIMA, dtype=np.uint64)).astype(np.uint32) | 1
 # All differences of these steps are distinct, so no two bands have two minima in common.
 _BAND_STEPS = np.array([0, 1, 6, 19, 44])
-# The top two bits of a bucket tell the shape of its signatures.
-_SHAPE_SHIFT = 62
+# The first four steps leave different remainders by four.
+_BANDS_PER_ANCHOR = 4
+_ANCHORS = np.arange(0, _MINIMA, _BANDS_PER_ANCHOR)
+_EACH_BYTE = 0x0101_0101_0101_0101
 _MEMBER = "bucket bigint, id bigint"
-_ENTRY = {"bucket": np.int32, "id": np.int64, "probe": np.uint64, "length": np.uint16}
+_ENTRY = {"buckets": "4u4", "anchor": "u1", "id": "i8", "length": "u2", "fingerprint": "8u8"}
+_Entries = dict[str, np.ndarray]
 
 
 class _Shape(NamedTuple):
@@ -109,93 +115,119 @@ def _minima(lines: pa.Array, shape: _Shape) -> np.ndarray:
     return (np.stack(minima) * _MULTIPLIERS[0] >> 16).astype(np.uint8).T
 
 
-def band_entries(sketches: pa.RecordBatch, percent: int, bands: range) -> dict[str, np.ndarray]:
+class _Signatures(NamedTuple):
+    """One row for each signature of some lines."""
+
+    ids: np.ndarray
+    lengths: np.ndarray
+    shapes: np.ndarray
+    minima: np.ndarray
+
+    @classmethod
+    def of(cls, sketches: pa.RecordBatch, percent: int) -> "_Signatures":
+        ids, lengths = sketches["id"].to_numpy(), sketches["length"].to_numpy()
+        owners, shapes = _shapes_of(lengths, percent)
+        minima = np.frombuffer(text_bytes(sketches["signatures"])[0], np.uint8)
+        return cls(ids[owners], lengths[owners], shapes, minima.reshape(-1, _MINIMA))
+
+    def buckets(self, bands: np.ndarray) -> np.ndarray:
+        """One column per band."""
+        in_band = np.array([256**shape.band_minima - 1 for shape in _SHAPES], np.uint64)
+        places = (bands[:, None] + np.resize(_BAND_STEPS, 8)) % _MINIMA
+        buckets = self.minima.take(places.ravel(), axis=1).view("<u8") & in_band[self.shapes, None]
+        buckets |= bands.astype(np.uint64) << 8 * len(_BAND_STEPS)
+        buckets |= self.shapes[:, None].astype(np.uint64) << 56
+        return scramble(buckets)
+
+    def anchor_keys(self, anchors: np.ndarray) -> np.ndarray:
+        """One column per anchor: a small number for the anchor, its minimum and the shape."""
+        kinds = np.arange(len(anchors)) * len(_SHAPES) + self.shapes[:, None]
+        return kinds * 256 + self.minima[:, anchors]
+
+    def fingerprints(self) -> np.ndarray:
+        """Four bits of each minimum. A byte holds two that are half a signature apart."""
+        low, high = np.split(self.minima.view("<u8") & 15 * _EACH_BYTE, 2, axis=1)
+        return low | high << 4
+
+
+def _probes(fingerprints: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """The lowest bit of 64 minima in a row. Each band starts eight minima after the last."""
+    words = np.arange(8, dtype=np.uint64)
+    halves = (words - np.arange(16, dtype=np.uint64)[:, None]) % 16 // 8 * 4
+    return (fingerprints >> halves.take(bands % 16, axis=0) & _EACH_BYTE) @ (1 << words)
+
+
+def band_entries(sketches: pa.RecordBatch, percent: int, bands: Sequence[int]) -> _Entries:
     """The ``bucket``, ``id``, ``probe`` and ``length`` of each signature in each of these bands."""
-    lengths = sketches["length"].to_numpy()
-    owners, shapes = _shapes_of(lengths, percent)
-    minima = np.frombuffer(text_bytes(sketches["signatures"])[0], np.uint8).reshape(-1, _MINIMA)
-    numbers = np.array(bands)[:, None]
-    in_band = np.array([256**shape.band_minima - 1 for shape in _SHAPES], np.uint64)
-    places = (numbers + np.resize(_BAND_STEPS, 8)) % _MINIMA
-    buckets = minima.take(places.ravel(), axis=1).view("<u8") & in_band[shapes, None]
-    buckets |= numbers.T.astype(np.uint64) << 8 * len(_BAND_STEPS)
-    buckets = _in_shape(scramble(buckets), shapes[:, None])
-    bits = np.tile(np.packbits(minima & 1, axis=1), 2)
-    probes = bits.take(numbers % (_MINIMA // 8) + np.arange(8), axis=1)
+    signatures, numbers = _Signatures.of(sketches, percent), np.array(bands)
     return {
-        "bucket": buckets.ravel(),
-        "id": np.repeat(sketches["id"].to_numpy()[owners], len(bands)),
-        "probe": probes.ravel().view(np.uint64),
-        "length": np.repeat(lengths[owners], len(bands)),
+        "bucket": signatures.buckets(numbers).ravel(),
+        "id": np.repeat(signatures.ids, len(bands)),
+        "probe": _probes(signatures.fingerprints()[:, None], numbers).ravel(),
+        "length": np.repeat(signatures.lengths, len(bands)),
     }
 
 
-def _in_shape(hashes: np.ndarray, shapes: np.ndarray) -> np.ndarray:
-    return (hashes >> (64 - _SHAPE_SHIFT) | shapes.astype(np.uint64) << _SHAPE_SHIFT).view(np.int64)
+def _bands_of(anchors: np.ndarray) -> np.ndarray:
+    return (anchors[:, None] - _BAND_STEPS[:_BANDS_PER_ANCHOR]).ravel() % BANDS
+
+
+class _Routes(NamedTuple):
+    """Each anchor key has ``spans`` shards from its ``firsts``. ``hot`` buckets go to all."""
+
+    anchors: np.ndarray
+    firsts: np.ndarray
+    spans: np.ndarray
+    hot: np.ndarray
+
+    @property
+    def shards(self) -> int:
+        return int((self.firsts + self.spans).max())
+
+
+def _routes(sample: pa.RecordBatch, fraction: float, percent: int, anchors: np.ndarray) -> _Routes:
+    """Fill shards evenly. A key with too many lines for one shard is dealt out bucket by bucket."""
+    keys = _Signatures.of(sample, percent).anchor_keys(anchors).ravel()
+    lines = np.bincount(keys, minlength=len(anchors) * len(_SHAPES) * 256)
+    # A key that the sample lacks may still have many lines.
+    loads = np.maximum(lines, (1 - fraction) / 2) / fraction * _BANDS_PER_ANCHOR / _SHARD_ENTRIES
+    loads[loads > 1] *= _BANDS_PER_ANCHOR
+    firsts, spans = np.cumsum(loads) - loads, np.ceil(loads).clip(min=1)
+    seen, counts = np.unique_counts(band_entries(sample, percent, _bands_of(anchors))["bucket"])
+    hot = seen[counts >= max(4 * _SCREENED_BUCKET_ROWS * fraction, _LEAST_HOT_IN_SAMPLE)]
+    return _Routes(anchors, firsts.astype(np.uint32), spans.astype(np.uint32), _shortened(hot))
+
+
+def _shortened(buckets: np.ndarray) -> np.ndarray:
+    """The half of each bucket that travels. It is never 0, which stands for no bucket."""
+    return np.maximum((buckets >> 32).astype(np.uint32), 1)
 
 
 def shared_buckets(sketches: DataFrame, count: int, percent: int) -> DataFrame:
     """The ``id``, ``buckets`` and ``centrality`` of each line that meets another.
 
     Takes ``count`` stored rows of ``id``, ``length`` and ``signatures``, which may repeat. Nearly
-    every entry is alone in its bucket, so entries travel packed, in small shards and a few bands at
-    a time. The members found are confirmed, and the chance ones let go, before they pile up.
+    every entry meets no other, so entries travel packed, in small shards and a few bands at a time.
     """
-    spark = sketches.sparkSession
     width = min(max(_SMALL_PASS_ENTRIES // max(count, 1), _LEAST_BANDS_PER_PASS), BANDS)
-    shards = max(count * width // _SHARD_ENTRIES, 1)
     fraction = _SAMPLED_LINES / max(count, _SAMPLED_LINES)
     sample = sketches.sample(fraction, seed=0).toArrow()
     sample = pa.record_batch([column.combine_chunks() for column in sample.columns], sample.schema)
     sample = sample.take(np.unique(sample["id"].to_numpy(), return_index=True)[1])
-    least_hot = max(4 * _SCREENED_BUCKET_ROWS * fraction, _LEAST_HOT_IN_SAMPLE)
     packed = ", ".join(["shard bigint", *(f"{name} binary" for name in _ENTRY)])
 
-    def one_pass(bands: range) -> tuple[DataFrame, int]:
-        seen, counts = np.unique_counts(band_entries(sample, percent, bands)["bucket"])
-        hot = seen[counts >= least_hot]
-        return materialize_measured(
-            sketches.mapInArrow(partial(_deal, percent, bands, shards, hot), packed)
-            .repartition(min(4 * shards, shuffle_partitions(spark)), "shard")
+    def one_pass(anchors: np.ndarray) -> DataFrame:
+        routes = _routes(sample, fraction, percent, anchors)
+        return materialize(
+            sketches.mapInArrow(partial(_deal, percent, routes), packed)
+            .repartition(min(4 * routes.shards, shuffle_partitions(sketches.sparkSession)), "shard")
             .groupBy("shard")
-            .applyInArrow(lambda shard: _meetings(shard, percent, hot), f"{_MEMBER}, hot boolean"),
-            F.count("*"),
+            .applyInArrow(lambda shard: _meetings(shard, percent, routes.hot), _MEMBER)
         )
 
-    passes = [range(BANDS)[first : first + width] for first in range(0, BANDS, width)]
-    confirmed = []
-    while passes:
-        with short_lived_tables() as keep:
-            waiting, room = [], _WAITING_MEMBERS_PER_LINE * max(count, _SHARD_ENTRIES)
-            while passes and room > 0:
-                members, found = one_pass(passes.pop())
-                waiting.append(members)
-                room -= found
-            members = reduce(DataFrame.unionByName, waiting)
-            confirmed.append(keep(_confirm(members, sketches, percent)))
-    return _merge_families(reduce(DataFrame.unionByName, confirmed))
-
-
-def _confirm(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
-    """Split stored buckets by their lines' whole signatures. Hot ones stay as they are."""
-    shards = members.count() // _SHARD_MEMBERS + 1
-    wanted, _ = screen_by_key(sketches, members.filter("NOT hot"), "id")
-    fingerprints = wanted.mapInArrow(
-        partial(_fingerprints, percent), "id bigint, shape bigint, length int, fingerprint binary"
-    )
-    return (
-        members.filter("NOT hot")
-        .groupBy("id", F.shiftrightunsigned("bucket", _SHAPE_SHIFT).alias("shape"))
-        .agg(F.collect_set("bucket").alias("buckets"))
-        .hint("merge")
-        .join(fingerprints, ["id", "shape"])
-        .dropDuplicates(["id", "shape"])
-        .select(F.explode("buckets").alias("bucket"), "id", "length", "fingerprint")
-        .withColumn("shard", F.pmod("bucket", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _agreements(shard, percent), _MEMBER)
-        .unionByName(members.filter("hot").drop("hot"))
-    )
+    step = width // _BANDS_PER_ANCHOR
+    passes = (one_pass(_ANCHORS[at : at + step]) for at in range(0, len(_ANCHORS), step))
+    return _merge_families(reduce(DataFrame.unionByName, passes))
 
 
 def _merge_families(members: DataFrame) -> DataFrame:
@@ -227,83 +259,112 @@ def _merge_families(members: DataFrame) -> DataFrame:
 
 
 def _deal(
-    percent: int, bands: range, shards: int, hot: np.ndarray, batches: Iterator[pa.RecordBatch]
+    percent: int, routes: _Routes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Pack each batch's entries into one row per shard. Hot buckets are spread over all shards.
+    """Pack each batch's entries into one row per shard.
 
-    Only the upper half of a bucket travels, and lengths saturate. Either can only add meetings.
+    An entry whose buckets may lie in different shards travels once for each of them. Only half of
+    a bucket travels, and lengths saturate. Either can only add meetings.
     """
+    slots, shards = np.arange(_BANDS_PER_ANCHOR), routes.shards
     for batch in batches:
-        entries = band_entries(batch, percent, bands)
-        shard = np.where(np.isin(entries["bucket"], hot), entries["id"], entries["bucket"]) % shards
+        signatures = _Signatures.of(batch, percent)
+        keys = signatures.anchor_keys(routes.anchors).ravel()
+        whole = signatures.buckets(_bands_of(routes.anchors)).reshape(-1, len(slots))
+        buckets = _shortened(whole)
+        is_hot = np.isin(buckets, routes.hot)
+        is_split = routes.spans[keys] > 1
+        is_split[np.flatnonzero(is_hot) // len(slots)] = True
+        joint, split = np.flatnonzero(~is_split), np.flatnonzero(is_split)
+        apart = np.where(
+            is_hot[split],
+            signatures.ids[split // len(routes.anchors), None].view(np.uint64) % shards,
+            routes.firsts[keys[split, None]] + whole[split] % routes.spans[keys[split, None]],
+        )
+        shard = np.concatenate([routes.firsts[keys[joint]], apart.ravel()]).astype(np.int64)
         order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-        bounds = bounds_of(_run_sizes(shard[order]))
-        entries["bucket"] >>= 32
-        entries["length"] = entries["length"].clip(max=np.iinfo(_ENTRY["length"]).max)
-        columns = {
-            name: _packed(entries[name].astype(kind, copy=False)[order], bounds)
-            for name, kind in _ENTRY.items()
+        rows = np.concatenate([joint, np.repeat(split, len(slots))])[order]
+        alone = (buckets[split, None] * (slots[:, None] == slots)).reshape(-1, len(slots))
+        owners, anchors = np.divmod(rows, len(routes.anchors))
+        entries = {
+            "buckets": np.concatenate([buckets.take(joint, axis=0), alone]).take(order, axis=0),
+            "anchor": routes.anchors.astype(np.uint8)[anchors],
+            "id": signatures.ids[owners],
+            "length": signatures.lengths.clip(max=0xFFFF).astype(np.uint16)[owners],
+            "fingerprint": signatures.fingerprints().take(owners, axis=0),
         }
+        bounds = bounds_of(_run_sizes(shard[order]))
+        columns = {name: _packed(values, bounds) for name, values in entries.items()}
         yield pa.record_batch({"shard": shard[order[bounds[:-1]]], **columns})
 
 
 def _meetings(shard: pa.Table, percent: int, hot: np.ndarray) -> pa.Table:
-    """Split each bucket into its connected groups of close probes. Crowded ones stay whole."""
-    entries = [np.frombuffer(b"".join(shard[name].to_pylist()), _ENTRY[name]) for name in _ENTRY]
-    entries[0] = entries[0].astype(np.int64) << 32
-    is_hot = np.isin(entries[0], hot >> 32 << 32)
-    keyed = np.sort(entries[0] | np.arange(len(is_hot)))
-    order = keyed & 0xFFFF_FFFF
-    order = order[(_crowds(keyed >> 32) > 1) | is_hot[order]]
-    order = order[np.lexsort((entries[1][order], entries[0][order]))]
-    order = order[run_starts(entries[0][order]) | run_starts(entries[1][order])]
-    whole = (_crowds(entries[0][order]) > _SCREENED_BUCKET_ROWS) | is_hot[order]
-    bucket, ids, probe, length = (column[order[~whole]] for column in entries)
-
-    def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return np.bitwise_count(probe[a] ^ probe[b]) <= PROBE_DISTANCE
-
-    met = _named(_close_groups(bucket, length, percent, are_close), bucket, ids)
-    kept = order[whole]
-    crowded = pa.table({"bucket": entries[0][kept], "id": entries[1][kept], "hot": is_hot[kept]})
-    return pa.concat_tables([met.append_column("hot", pa.repeat(False, len(met))), crowded])
-
-
-def _fingerprints(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per signature, with four bits of each of its minima."""
-    for batch in batches:
-        owners, shapes = _shapes_of(batch["length"].to_numpy(), percent)
-        low = np.frombuffer(text_bytes(batch["signatures"])[0], np.uint8) & 15
-        packed = _packed(low[::2] << 4 | low[1::2], np.arange(len(owners) + 1) * (_MINIMA // 2))
-        ids, lengths = batch["id"].take(owners), batch["length"].take(owners)
-        yield pa.record_batch(
-            {"id": ids, "shape": shapes, "length": lengths, "fingerprint": packed}
-        )
-
-
-def _agreements(shard: pa.Table, percent: int) -> pa.Table:
-    """Split each bucket into its connected groups of lines whose signatures agree enough."""
-    shard = shard.sort_by("bucket")
-    bucket, ids, length = (shard[name].to_numpy() for name in ("bucket", "id", "length"))
-    packed = text_bytes(shard["fingerprint"].combine_chunks())[0]
-    words = np.frombuffer(packed, np.uint64).reshape(len(shard), -1)
-
-    def are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        bits = words[a] ^ words[b]
-        bits |= bits >> 1
-        differing = np.bitwise_count((bits | bits >> 2) & 0x1111_1111_1111_1111).sum(axis=1)
+    """Split each bucket into its connected groups of lines that meet. Hot ones stay whole."""
+    entries = {
+        name: np.frombuffer(b"".join(value.as_buffer() for value in shard[name]), kind)
+        for name, kind in _ENTRY.items()
+    }
+    distinct, found = _without_repeats(entries), []
+    for slot in range(_BANDS_PER_ANCHOR):
+        bucket = entries["buckets"][:, slot][distinct]
+        is_hot = np.isin(bucket, hot)
+        found.append((bucket[is_hot].astype(np.int64), entries["id"][distinct[is_hot]]))
+        found.append(_meet(entries, slot, distinct[(bucket > 0) & ~is_hot], percent))
+    names, ids = map(np.concatenate, zip(*found))
+    order = np.lexsort((ids, names))
+    order = order[run_starts(names[order]) | run_starts(ids[order])]
+    return pa.table({"bucket": names[order], "id": ids[order]})
+
+
+def _without_repeats(entries: _Entries) -> np.ndarray:
+    """The rows of the entries, less those that are there because several tasks signed a line."""
+    columns = entries["id"].view(np.uint64), *entries["buckets"].view(np.uint64).T
+    bits = len(entries["id"]).bit_length()
+    keyed = scramble(reduce(np.bitwise_xor, columns)) >> bits << bits
+    keyed = np.sort(keyed.view(np.int64) | np.arange(len(keyed)))
+    later = np.flatnonzero(~run_starts(keyed >> bits))
+    a, b = keyed[later - 1] % 2**bits, keyed[later] % 2**bits
+    repeats = b[np.all([column[a] == column[b] for column in columns], axis=0)]
+    return np.delete(np.arange(len(keyed)), repeats)
+
+
+def _meet(
+    entries: _Entries, slot: int, rows: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The group and id of those rows that meet another in one of their anchor's bands.
+
+    Bucket, length and row are sorted as one number, with as many bits of the bucket as fit.
+    """
+    bits = len(entries["id"]).bit_length()
+    keyed = entries["buckets"][:, slot][rows].astype(np.int64) << 16 | entries["length"][rows]
+    keyed = np.sort(keyed << bits | rows)
+    later = np.flatnonzero(~run_starts(keyed >> bits + 16))
+    shorter, longer = (keyed[at] >> bits & 0xFFFF for at in (later - 1, later))
+    later = later[shorter * 100 >= longer * percent]
+    in_company = np.zeros(len(keyed), bool)
+    in_company[later - 1] = in_company[later] = True
+    keyed = keyed[in_company]
+    bucket, length, rows = keyed >> bits + 16, keyed >> bits & 0xFFFF, keyed & 2**bits - 1
+    words = entries["fingerprint"].take(rows, axis=0)
+    probe = _probes(words, entries["anchor"][rows] - _BAND_STEPS[slot])
+    crowded = _crowds(bucket) > _SCREENED_BUCKET_ROWS
+
+    def probes_are_close(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (np.bitwise_count(probe[a] ^ probe[b]) <= PROBE_DISTANCE) | crowded[a]
+
+    near, groups = _close_groups(bucket, length, percent, probes_are_close)
+
+    def agree(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        unlike = words.take(near[a], axis=0) ^ words.take(near[b], axis=0)
+        unlike |= unlike >> 1
+        differing = np.bitwise_count((unlike | unlike >> 2) & 0x11 * _EACH_BYTE).sum(axis=1)
         return differing <= _MINIMA - _LEAST_AGREEING
 
-    return _named(_close_groups(bucket, length, percent, are_close), bucket, ids)
-
-
-def _named(groups: np.ndarray, bucket: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """Groups of several lines as buckets. The same lines get the same name in every band."""
-    order = np.argsort(groups)
-    ids, sizes = ids[order], _run_sizes(groups[order])
-    names = np.repeat(run_sums(scramble(ids.view(np.uint64)), bounds_of(sizes)), sizes)
-    names = _in_shape(names, bucket[order].view(np.uint64) >> _SHAPE_SHIFT)
-    return pa.table({"bucket": names, "id": ids}).filter(np.repeat(sizes > 1, sizes))
+    met, groups = _close_groups(groups, length[near], percent, agree)
+    ids, sizes = entries["id"][rows[near[met]]], _run_sizes(groups)
+    # The same lines get the same name in every band.
+    names = run_sums(scramble(ids.view(np.uint64)), bounds_of(sizes))
+    return np.repeat(names.view(np.int64), sizes), ids
 
 
 def _close_groups(
@@ -311,30 +372,44 @@ def _close_groups(
     length: np.ndarray,
     percent: int,
     are_close: Callable[[np.ndarray, np.ndarray], np.ndarray],
-) -> np.ndarray:
-    """For entries in order of bucket, the first one that each reaches through close entries.
+) -> tuple[np.ndarray, np.ndarray]:
+    """The entries that are close to another, group by group, and the first one of their group.
 
+    Entries come in order of bucket and length, so each only looks as far as its length allows.
     Neighbours are tried first. Only those left outside a bucket's largest group then try all.
     """
-    every, sizes, length = np.arange(len(bucket)), _run_sizes(bucket), length.astype(np.int64)
-    last = np.repeat(np.cumsum(sizes) - 1, sizes)
-
-    def sweep(root: np.ndarray, order: np.ndarray, rows: np.ndarray, reach: int) -> np.ndarray:
-        for step in range(1, reach + 1):
-            rows = rows[rows + step <= last[rows]]
-            if not len(rows):
-                break
-            a, b = order[rows], order[rows + step]
-            ours, theirs = length[a], length[b]
-            fit = np.minimum(ours, theirs) * 100 >= np.maximum(ours, theirs) * percent
-            fit &= root[a] != root[b]
-            ends = np.stack([a[fit], b[fit]])
-            root = join_trees(root, ends[:, are_close(*ends)])
+    every, sizes = np.arange(len(bucket)), _run_sizes(bucket)
+    run = np.repeat(np.arange(len(sizes)) << 32, sizes)
+    reach = np.searchsorted(run + length, run + length * 100 // percent, side="right")
+    beyond = np.minimum(every + 1 + _NEIGHBOURS, reach)
+
+    def sweep(root: np.ndarray, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        for a, b in pairs:
+            close = are_close(a, b)
+            root = join_trees(root, np.stack([a[close], b[close]]))
         return root
 
-    root = sweep(every.copy(), every, every, _NEIGHBOURS)
-    order = np.lexsort((root, np.bincount(root)[root], last))
-    return sweep(root, order, np.flatnonzero(root[order] != root[order[last]]), len(bucket))
+    root = sweep(every.copy(), _pairs(every, every + 1, beyond))
+    weight = np.bincount(root)[root] << 32 | root
+    outside = weight < np.repeat(np.maximum.reduceat(weight, bounds_of(sizes)[:-1]), sizes)
+    root = sweep(root, _pairs(every, beyond, np.where(outside, reach, beyond)))
+    passed = bounds_of(outside)
+    stops = passed[np.where(outside, beyond, reach)]
+    root = sweep(root, _pairs(every[outside], passed[beyond], stops))
+    keyed = np.sort((root << 32 | every)[np.bincount(root)[root] > 1])
+    return keyed & 0xFFFF_FFFF, keyed >> 32
+
+
+def _pairs(
+    others: np.ndarray, starts: np.ndarray, stops: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each position i with all of ``others[starts[i]:stops[i]]``, a bounded number at a time."""
+    rows = np.flatnonzero(stops > starts)
+    batch = bounds_of(stops[rows] - starts[rows])[:-1] // _PAIRS_AT_ONCE
+    for some in np.split(rows, np.flatnonzero(run_starts(batch)))[1:]:
+        counts = stops[some] - starts[some]
+        places = np.repeat(starts[some], counts) + positions_in(counts)
+        yield np.repeat(some, counts), others[places]
 
 
 def _crowds(values: np.ndarray) -> np.ndarray:
@@ -347,6 +422,7 @@ def _run_sizes(values: np.ndarray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of each run as one value."""
-    buffers = pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)
+    """The bytes of each run of rows as one value."""
+    offsets = (bounds * values[:1].nbytes).astype(np.int32)
+    buffers = pa.py_buffer(offsets), pa.py_buffer(values.ravel())
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])

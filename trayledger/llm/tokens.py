@@ -60,6 +60,9 @@ def token_count(tokenizer: Tokenizer) -> Column:
             counts = [counter.count(texts[part]) for part in slices(texts, _SLICE_BYTES)]
             pa.default_memory_pool().release_unused()
             yield pa.array(np.concatenate(counts))
+        # The worker goes on to other jobs, and would keep the room that the vocabulary took.
+        del counter
+        pa.system_memory_pool().release_unused()
 
     return count_tokens(F.make_valid_utf8(text_or_empty()))
 

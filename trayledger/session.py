@@ -18,6 +18,7 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def get_session(settings: dict[str, str] | None = None) -> SparkSession:
@@ -43,6 +44,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """From now on, hand rows to Python 2 MB at a time, unless the session sets its own bound.
+
+    By default a batch of long texts may take 64 MB, and an executor holds several copies of it
+    outside its heap. The bound is left in place, since a DataFrame reads it only when it runs.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session until the block ends."""
