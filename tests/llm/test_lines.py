@@ -22,7 +22,7 @@ from tests.llm.corpus import (
 )
 from trayledger.llm import bands
 from trayledger.llm.bands import BANDS, PROBE_DISTANCE, band_entries
-from trayledger.llm.edits import Line, within_edits
+from trayledger.llm.edits import Line, _unmatched, within_edits
 from trayledger.llm.lines import (
     _HeldLines,
     drop_repeated_lines,
@@ -303,6 +303,26 @@ def test_held_lines_get_the_edit_test_only_if_they_can_be_alike(monkeypatch):
     assert len(tested) < len(pairs) / 5
 
 
+def test_unmatched_characters_are_those_outside_a_longest_common_subsequence():
+    random = Random(13)
+    for _ in range(200):
+        a, b = ("".join(random.choices("abc ", k=random.randrange(40))) for _ in range(2))
+        common = [0] * (len(a) + 1)
+        for char in b:
+            before = common.copy()
+            for at, ours in enumerate(a):
+                common[at + 1] = max(common[at], before[at + 1], before[at] + (ours == char))
+        columns = (sum(1 << at for at, ours in enumerate(a) if ours == char) for char in b)
+        assert _unmatched(columns, 2 ** len(a) - 1) == len(a) - common[-1]
+
+
+def test_a_line_gets_the_same_sketch_alone_and_among_others():
+    lines = [prose(size, size)[:size] for size in range(1, 900, 7)]
+    lines += ["", " , ", "  Öl  &  Co. ", " ", "a" * 300, "buy now " * 40, "!"]
+    alone = [sketch_lines(90, pa.array([line]))[0].as_py() for line in lines]
+    assert sketch_lines(90, pa.array(lines)).to_pylist() == alone
+
+
 def test_normalised_lines():
     assert normalize_lines(pa.array(["  Äb-c’s 19,5 "])).to_pylist() == ["äb c s 00 0"]
 

@@ -23,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,10 +80,13 @@ _SHAPES = (_Shape(39, 3, 2, 5), _Shape(159, 4, 4, 4), _Shape(639, 4, 8, 4), _Sha
 
 def sign_lines(lines: pa.Array, percent: int) -> pa.Array:
     """For each normalised line, its signatures in all shapes that it may share with a like line."""
-    owners, shapes = _shapes_of(pc.utf8_length(lines).to_numpy(), percent)
+    lengths = pc.utf8_length(lines).to_numpy()
+    owners, shapes = _shapes_of(lengths, percent)
     signatures = np.zeros((len(owners), _MINIMA), np.uint8)
-    for shape in np.unique(shapes):
-        signatures[shapes == shape] = _minima(lines.take(owners[shapes == shape]), _SHAPES[shape])
+    kinds = (2 * np.log2(lengths[owners])).astype(np.int64) * len(_SHAPES) + shapes
+    for kind in np.unique(kinds):
+        rows = np.flatnonzero(kinds == kind)
+        signatures[rows] = _minima(lines.take(owners[rows]), _SHAPES[kind % len(_SHAPES)])
     return _packed(signatures.ravel(), np.searchsorted(owners, range(len(lines) + 1)) * _MINIMA)
 
 
@@ -97,22 +101,30 @@ def _shapes_of(lengths: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _minima(lines: pa.Array, shape: _Shape) -> np.ndarray:
-    """Repeats in a zone are numbered, so that a monotonous line has as many n-grams as another."""
+    """Repeats in a zone are numbered, so that a monotonous line has as many n-grams as another.
+
+    Each zone is padded to the longest and sorted alone, so the lines should be of similar length.
+    """
     margin = pa.scalar(" " * (shape.gram_chars - 1), lines.type)
     grams = code_points(pc.binary_join_element_wise(margin, margin, lines)).ngrams(shape.gram_chars)
-    sizes = np.diff(np.arange(shape.zones + 1)[:, None] * grams.sizes // shape.zones, axis=0)
-    cells = np.arange(sizes.size, dtype=np.uint64).reshape(sizes.shape) << 32
-    keyed = np.sort(np.repeat(cells.T.ravel(), sizes.T.ravel()) | grams.values >> 32)
-    repeats = np.flatnonzero(~run_starts(keyed))
-    numbers = positions_in(_run_sizes(keyed[repeats])).view(np.uint64)
-    keyed[repeats] = scramble(keyed[repeats] << 32 | numbers)
-    zones = np.split(keyed.astype(np.uint32), np.cumsum(sizes.sum(axis=1))[:-1])
-    starts = np.cumsum(sizes, axis=1) - sizes
-    minima = [
-        np.minimum.reduceat(zones[n % shape.zones] * multiplier, starts[n % shape.zones])
-        for n, multiplier in enumerate(_MULTIPLIERS)
-    ]
-    return (np.stack(minima) * _MULTIPLIERS[0] >> 16).astype(np.uint8).T
+    cuts = grams.sizes[:, None] * np.arange(shape.zones + 1) // shape.zones
+    starts, sizes = (grams.bounds[:-1, None] + cuts[:, :-1]).T.ravel(), np.diff(cuts).T.ravel()
+    width = sizes.max()
+    values = np.concatenate([(grams.values >> 32).astype(np.uint32), np.zeros(width, np.uint32)])
+    zones = sliding_window_view(values, width)[starts]
+    padding = np.arange(width) >= sizes[:, None]
+    np.copyto(zones, np.iinfo(np.uint32).max, where=padding)
+    zones.sort()
+    flat = zones.ravel()
+    repeats = np.flatnonzero(~(run_starts(flat) | padding.ravel()))
+    repeats = repeats[repeats % width > 0]
+    numbers = positions_in(_run_sizes(repeats - np.arange(len(repeats)))).view(np.uint64)
+    flat[repeats] = scramble(flat[repeats].astype(np.uint64) << 32 | numbers)
+    np.copyto(zones, zones[:, :1].copy(), where=padding)
+    columns = np.ascontiguousarray(zones.T)
+    multipliers = np.repeat(_MULTIPLIERS.reshape(-1, shape.zones), len(lines), axis=1)
+    minima = np.stack([(columns * multiplier).min(axis=0) for multiplier in multipliers])
+    return (minima.reshape(_MINIMA, -1) * _MULTIPLIERS[0] >> 16).astype(np.uint8).T
 
 
 class _Signatures(NamedTuple):

@@ -4,7 +4,7 @@ Spark's ``levenshtein`` takes time quadratic in the length even for near copies.
 accepted in about linear time, and the distance itself is only worked out for doubtful pairs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count
 from typing import NamedTuple
 
@@ -126,6 +126,8 @@ def _distance_within(a: str, b: str, budget: int) -> bool:
         for char in set(columns)
     }
     every_row = (1 << len(rows)) - 1
+    if _unmatched(map(places.get, columns), every_row) > budget:
+        return False
     rises, falls = every_row, 0
 
     def on_diagonal(column: int) -> int:
@@ -137,8 +139,20 @@ def _distance_within(a: str, b: str, budget: int) -> bool:
             return False
         equal = places[char]
         unchanged = (((equal & rises) + rises) ^ rises) | equal | falls
-        rises_across = (falls | ~(unchanged | rises)) << 1 | 1
+        rises_across = (falls | (unchanged | rises) ^ every_row) << 1 | 1
         falls_across = (rises & unchanged) << 1
-        rises = (falls_across | ~(unchanged | rises_across)) & every_row
+        rises = (falls_across | (unchanged | rises_across) ^ every_row) & every_row
         falls = rises_across & unchanged & every_row
     return on_diagonal(len(columns)) <= budget
+
+
+def _unmatched(columns: Iterable[int], every_row: int) -> int:
+    """The rows outside a longest common subsequence, given the rows that equal each column.
+
+    Each of them takes an edit, and counting them takes a quarter of the steps of the distance.
+    """
+    left = every_row
+    for equal in columns:
+        matched = left & equal
+        left = (left + matched) | (left ^ matched)
+    return (left & every_row).bit_count()

@@ -25,7 +25,7 @@ from trayledger.llm.documents import (
 )
 from trayledger.llm.edits import Line, PairCounts
 from trayledger.llm.linking import Comparison, TaskSizes, link_items
-from trayledger.llm.words import DIGITS_ALIKE, Words, slices
+from trayledger.llm.words import DIGITS_ALIKE, Words, run_starts, slices, text_bytes
 from trayledger.operators.joins import broadcast_if_small, screen_by_key
 from trayledger.session import session_settings
 from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
@@ -34,6 +34,7 @@ _SKETCH = "digest bigint, length int, signatures binary"
 # Safe for queries whose result is stored, since nothing reads their shuffles again.
 _SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _REMEMBERED_LINES = 500_000
+_SLICE_BYTES = 1 << 20
 _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]"
 
 
@@ -146,7 +147,7 @@ def _sketch_batches(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator
         origins, lines = batch.columns
         if len(signed) > _REMEMBERED_LINES:
             signed.clear()
-        for part in slices(lines):
+        for part in slices(lines, _SLICE_BYTES):
             sketches = pa.RecordBatch.from_struct_array(sketch_lines(percent, lines[part], signed))
             yield sketches.add_column(0, "origin", origins[part])
 
@@ -160,8 +161,12 @@ def _folded(lines: pa.Array) -> pa.Array:
 
 def normalize_lines(lines: pa.Array) -> pa.Array:
     """Each line's normalised words, joined by spaces."""
-    raw = _folded(lines).cast(pa.binary()).to_pylist()
-    return pa.array([b" ".join(line.translate(DIGITS_ALIKE).split()) for line in raw], pa.string())
+    joined, bounds = text_bytes(_folded(lines))
+    data = np.frombuffer(joined.translate(DIGITS_ALIKE), np.uint8)
+    is_extra = ~run_starts(data) & (data == ord(" "))
+    bounds = bounds - np.searchsorted(np.flatnonzero(is_extra), bounds)
+    buffers = pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data[~is_extra])
+    return pc.ascii_trim(pa.StringArray.from_buffers(len(lines), *buffers), " ")
 
 
 def sketch_lines(percent: int, lines: pa.Array, signed: set[int] | None = None) -> pa.Array:
