@@ -16,29 +16,31 @@ on its anchor, so one entry per anchor brings a line to its buckets in four band
 all that the tests need, so lines that share a bucket by chance are let go in that very task.
 """
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trayledger.llm.components import components, join_trees
 from trayledger.llm.words import (
+    as_lists,
     bounds_of,
-    code_points,
     positions_in,
+    rolled,
     run_starts,
     run_sums,
     scramble,
     text_bytes,
 )
 from trayledger.operators.joins import join_lookup
-from trayledger.session import shuffle_partitions
+from trayledger.session import session_settings, shuffle_partitions
 from trayledger.storage.scratch import materialize
 
 BANDS = 128
@@ -51,6 +53,9 @@ _SHARD_ENTRIES = 500_000
 _SCREENED_BUCKET_ROWS = 2_048
 _NEIGHBOURS = 4
 _PAIRS_AT_ONCE = 32_768
+_CHARS_AT_ONCE = 1 << 17
+_DEALT_BYTES = 8 << 20
+_LINES_PER_DEALING_TASK = 250_000
 _SAMPLED_LINES = 10_000
 _LEAST_HOT_IN_SAMPLE = 30
 _MULTIPLIERS = scramble(np.arange(_MINIMA, dtype=np.uint64)).astype(np.uint32) | 1
@@ -60,7 +65,7 @@ _BAND_STEPS = np.array([0, 1, 6, 19, 44])
 _BANDS_PER_ANCHOR = 4
 _ANCHORS = np.arange(0, _MINIMA, _BANDS_PER_ANCHOR)
 _EACH_BYTE = 0x0101_0101_0101_0101
-_MEMBER = "bucket bigint, id bigint"
+_MEMBERS = "bucket bigint, ids array<bigint>"
 _ENTRY = {"buckets": "4u4", "anchor": "u1", "id": "i8", "length": "u2", "fingerprint": "8u8"}
 _Entries = dict[str, np.ndarray]
 
@@ -83,10 +88,18 @@ def sign_lines(lines: pa.Array, percent: int) -> pa.Array:
     lengths = pc.utf8_length(lines).to_numpy()
     owners, shapes = _shapes_of(lengths, percent)
     signatures = np.zeros((len(owners), _MINIMA), np.uint8)
-    kinds = (2 * np.log2(lengths[owners])).astype(np.int64) * len(_SHAPES) + shapes
-    for kind in np.unique(kinds):
-        rows = np.flatnonzero(kinds == kind)
-        signatures[rows] = _minima(lines.take(owners[rows]), _SHAPES[kind % len(_SHAPES)])
+    margin = max(shape.gram_chars for shape in _SHAPES) - 1
+    before, after = (pa.scalar(text, lines.type) for text in (" " * margin, ""))
+    joined, _ = text_bytes(pc.binary_join_element_wise(before, after, lines))
+    # The spaces at the end let every line be read as far as the longest.
+    text = joined.decode() + " " * (lengths.max(initial=0) + margin)
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    starts, sizes = bounds_of(lengths + margin)[owners] + margin, lengths[owners].astype(np.int64)
+    order = np.lexsort((sizes, shapes))
+    kinds = np.log2(sizes[order]).astype(np.int64) * len(_SHAPES) + shapes[order]
+    is_cut = run_starts(kinds) | run_starts(np.cumsum(sizes[order]) // _CHARS_AT_ONCE)
+    for rows in np.split(order, np.flatnonzero(is_cut))[1:]:
+        signatures[rows] = _minima(points, starts[rows], sizes[rows], _SHAPES[shapes[rows[0]]])
     return _packed(signatures.ravel(), np.searchsorted(owners, range(len(lines) + 1)) * _MINIMA)
 
 
@@ -100,31 +113,48 @@ def _shapes_of(lengths: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarra
     return owners, first[owners] + positions_in(counts)
 
 
-def _minima(lines: pa.Array, shape: _Shape) -> np.ndarray:
+def _windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """One row of so many consecutive values from each start."""
+    shape = len(values) - width + 1, width
+    return np.ndarray(shape, values.dtype, values, strides=values.strides * 2)[starts]
+
+
+def _gram_hashes(points: np.ndarray, chars: int) -> np.ndarray:
+    """A 32-bit hash of the n-gram that starts at each character."""
+    hashes = scramble(rolled(points.astype(np.uint64), chars), chars)
+    hashes >>= 32
+    return hashes.astype(np.uint32)
+
+
+def _minima(
+    points: np.ndarray, starts: np.ndarray, lengths: np.ndarray, shape: _Shape
+) -> np.ndarray:
     """Repeats in a zone are numbered, so that a monotonous line has as many n-grams as another.
 
     Each zone is padded to the longest and sorted alone, so the lines should be of similar length.
     """
-    margin = pa.scalar(" " * (shape.gram_chars - 1), lines.type)
-    grams = code_points(pc.binary_join_element_wise(margin, margin, lines)).ngrams(shape.gram_chars)
-    cuts = grams.sizes[:, None] * np.arange(shape.zones + 1) // shape.zones
-    starts, sizes = (grams.bounds[:-1, None] + cuts[:, :-1]).T.ravel(), np.diff(cuts).T.ravel()
-    width = sizes.max()
-    values = np.concatenate([(grams.values >> 32).astype(np.uint32), np.zeros(width, np.uint32)])
-    zones = sliding_window_view(values, width)[starts]
-    padding = np.arange(width) >= sizes[:, None]
-    np.copyto(zones, np.iinfo(np.uint32).max, where=padding)
+    margin = shape.gram_chars - 1
+    lines = _windows(points, starts - margin, lengths.max() + 2 * margin)
+    cuts = np.arange(shape.zones + 1)[:, None] * (lengths + margin) // shape.zones
+    firsts = (cuts[:-1] + np.arange(0, lines.size, lines.shape[1])).ravel()
+    sizes = (cuts[1:] - cuts[:-1]).ravel()
+    filled, width = sizes.min(), sizes.max()
+    zones = _windows(_gram_hashes(lines.ravel(), shape.gram_chars), firsts, width)
+    padding = np.arange(filled, width) >= sizes[:, None]
+    np.copyto(zones[:, filled:], 0xFFFF_FFFF, where=padding)
     zones.sort()
     flat = zones.ravel()
-    repeats = np.flatnonzero(~(run_starts(flat) | padding.ravel()))
-    repeats = repeats[repeats % width > 0]
+    repeats = np.flatnonzero(flat[1:] == flat[:-1]) + 1
+    zone, place = np.divmod(repeats, width)
+    repeats = repeats[(place > 0) & (place < sizes[zone])]
     numbers = positions_in(_run_sizes(repeats - np.arange(len(repeats)))).view(np.uint64)
     flat[repeats] = scramble(flat[repeats].astype(np.uint64) << 32 | numbers)
-    np.copyto(zones, zones[:, :1].copy(), where=padding)
-    columns = np.ascontiguousarray(zones.T)
-    multipliers = np.repeat(_MULTIPLIERS.reshape(-1, shape.zones), len(lines), axis=1)
-    minima = np.stack([(columns * multiplier).min(axis=0) for multiplier in multipliers])
-    return (minima.reshape(_MINIMA, -1) * _MULTIPLIERS[0] >> 16).astype(np.uint8).T
+    np.copyto(zones[:, filled:], zones[:, :1].copy(), where=padding)
+    minima = np.empty((_MINIMA, len(lines)), np.uint32)
+    for zone, grams in enumerate(zones.reshape(shape.zones, len(lines), width)):
+        hashed = _MULTIPLIERS[zone :: shape.zones, None] * grams.T.ravel()
+        hashed.reshape(-1, width, len(lines)).min(axis=1, out=minima[zone :: shape.zones])
+    return (minima * _MULTIPLIERS[0] >> 16).astype(np.uint8).T
 
 
 class _Signatures(NamedTuple):
@@ -137,9 +167,9 @@ class _Signatures(NamedTuple):
 
     @classmethod
     def of(cls, sketches: pa.RecordBatch, percent: int) -> "_Signatures":
-        ids, lengths = sketches["id"].to_numpy(), sketches["length"].to_numpy()
+        ids, lengths = _numbers(sketches["id"]), _numbers(sketches["length"])
         owners, shapes = _shapes_of(lengths, percent)
-        minima = np.frombuffer(text_bytes(sketches["signatures"])[0], np.uint8)
+        minima = _unpacked(sketches["signatures"])
         return cls(ids[owners], lengths[owners], shapes, minima.reshape(-1, _MINIMA))
 
     def buckets(self, bands: np.ndarray) -> np.ndarray:
@@ -218,42 +248,78 @@ def _shortened(buckets: np.ndarray) -> np.ndarray:
 def shared_buckets(sketches: DataFrame, count: int, percent: int) -> DataFrame:
     """The ``id``, ``buckets`` and ``centrality`` of each line that meets another.
 
-    Takes ``count`` stored rows of ``id``, ``length`` and ``signatures``, which may repeat. Nearly
-    every entry meets no other, so entries travel packed, in small shards and a few bands at a time.
+    Takes the stored ``id``, ``length`` and ``signatures`` of ``count`` distinct lines.
+    They are read many times, which is cheaper if a row holds several lines: arrays of their ids
+    and lengths, and their signatures joined. Nearly every entry meets no other, so entries travel
+    packed, in small shards and a few bands at a time.
     """
+    spark = sketches.sparkSession
     width = min(max(_SMALL_PASS_ENTRIES // max(count, 1), _LEAST_BANDS_PER_PASS), BANDS)
+    step = width // _BANDS_PER_ANCHOR
     fraction = _SAMPLED_LINES / max(count, _SAMPLED_LINES)
-    sample = sketches.sample(fraction, seed=0).toArrow()
-    sample = pa.record_batch([column.combine_chunks() for column in sample.columns], sample.schema)
-    sample = sample.take(np.unique(sample["id"].to_numpy(), return_index=True)[1])
+    cores = spark.sparkContext.defaultParallelism
+    sketches = sketches.coalesce(cores * (count // (cores * _LINES_PER_DEALING_TASK) + 1))
     packed = ", ".join(["shard bigint", *(f"{name} binary" for name in _ENTRY)])
 
-    def one_pass(anchors: np.ndarray) -> DataFrame:
-        routes = _routes(sample, fraction, percent, anchors)
+    def one_pass(routes: _Routes) -> DataFrame:
         return materialize(
             sketches.mapInArrow(partial(_deal, percent, routes), packed)
-            .repartition(min(4 * routes.shards, shuffle_partitions(sketches.sparkSession)), "shard")
+            .repartition(min(4 * routes.shards, shuffle_partitions(spark)), "shard")
             .groupBy("shard")
-            .applyInArrow(lambda shard: _meetings(shard, percent, routes.hot), _MEMBER)
+            .applyInArrow(lambda shard: _listed(_meetings(shard, percent, routes.hot)), _MEMBERS)
         )
 
-    step = width // _BANDS_PER_ANCHOR
-    passes = (one_pass(_ANCHORS[at : at + step]) for at in range(0, len(_ANCHORS), step))
+    batch_sizes = {
+        "spark.sql.parquet.columnarReaderBatchSize": "64",
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(_DEALT_BYTES // step),
+    }
+    with session_settings(spark, batch_sizes):
+        rows = sketches.sample(fraction, seed=0).toArrow()
+        sample = pa.record_batch([column.combine_chunks() for column in rows.columns], rows.schema)
+        passes = [
+            one_pass(_routes(sample, fraction, percent, _ANCHORS[at : at + step]))
+            for at in range(0, len(_ANCHORS), step)
+        ]
     return _merge_families(reduce(DataFrame.unionByName, passes))
 
 
-def _merge_families(members: DataFrame) -> DataFrame:
+def one_line_per_row(sketches: pa.RecordBatch, percent: int) -> pa.RecordBatch:
+    """The ``id``, ``length`` and ``signatures`` of each line, from rows that may hold several."""
+    ids, lengths = _numbers(sketches["id"]), _numbers(sketches["length"])
+    counts = np.bincount(_shapes_of(lengths, percent)[0], minlength=len(ids))
+    signatures = _packed(_unpacked(sketches["signatures"]), bounds_of(counts * _MINIMA))
+    return pa.record_batch({"id": ids, "length": lengths, "signatures": signatures})
+
+
+def _listed(members: pa.Table) -> pa.Table:
+    """One row for each run of a bucket's members, so that a group found again is cheap to drop."""
+    buckets = members["bucket"].to_numpy()
+    bounds = bounds_of(_run_sizes(buckets))
+    ids = as_lists(members["id"].to_numpy(), bounds)
+    return pa.table({"bucket": buckets[bounds[:-1]], "ids": ids})
+
+
+def _merge_families(groups: DataFrame) -> DataFrame:
     """List each line's buckets, with one for a whole family where that makes no more pairs.
 
     Near copies meet in most bands, each time in slightly other company. Left in those buckets, two
     of them that are not alike would be compared again in every one.
     """
-    members = materialize(members.distinct())
+    groups = materialize(groups.distinct())
     size = F.count("*").alias("count")
-    buckets = materialize(members.groupBy("bucket").agg(size, F.min("id").alias("leader")))
+    # A hot bucket comes in several rows, each with other lines.
+    buckets = materialize(
+        groups.groupBy("bucket")
+        .agg(F.sum(F.size("ids")), F.min(F.array_min("ids")))
+        .toDF("bucket", "count", "leader")
+    )
+    members = materialize(
+        join_lookup(groups, buckets, ["bucket"], key_counts=buckets).select(
+            "bucket", "count", "leader", F.explode("ids").alias("id")
+        )
+    )
     lines = materialize(
-        join_lookup(members, buckets, ["bucket"], key_counts=buckets)
-        .groupBy("id")
+        members.groupBy("id")
         .agg(F.collect_set("bucket"), F.collect_set("leader"), F.sum("count"))
         .toDF("id", "buckets", "leaders", "centrality")
     )
@@ -270,6 +336,16 @@ def _merge_families(members: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _freeze_imports() -> None:
+    """Once per process, spare the garbage collector all that is loaded by now.
+
+    A Python worker collects after every task, which takes as long as the work of a short one.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def _deal(
     percent: int, routes: _Routes, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -278,6 +354,8 @@ def _deal(
     An entry whose buckets may lie in different shards travels once for each of them. Only half of
     a bucket travels, and lengths saturate. Either can only add meetings.
     """
+    if TaskContext.get():
+        _freeze_imports()
     slots, shards = np.arange(_BANDS_PER_ANCHOR), routes.shards
     for batch in batches:
         signatures = _Signatures.of(batch, percent)
@@ -313,31 +391,29 @@ def _deal(
 def _meetings(shard: pa.Table, percent: int, hot: np.ndarray) -> pa.Table:
     """Split each bucket into its connected groups of lines that meet. Hot ones stay whole."""
     entries = {
-        name: np.frombuffer(b"".join(value.as_buffer() for value in shard[name]), kind)
+        name: np.frombuffer(b"".join(map(_unpacked, shard[name].chunks)), kind)
         for name, kind in _ENTRY.items()
     }
-    distinct, found = _without_repeats(entries), []
-    for slot in range(_BANDS_PER_ANCHOR):
-        bucket = entries["buckets"][:, slot][distinct]
+    found = []
+    for slot, bucket in enumerate(np.ascontiguousarray(entries["buckets"].T)):
         is_hot = np.isin(bucket, hot)
-        found.append((bucket[is_hot].astype(np.int64), entries["id"][distinct[is_hot]]))
-        found.append(_meet(entries, slot, distinct[(bucket > 0) & ~is_hot], percent))
+        found.append((bucket[is_hot].astype(np.int64), entries["id"][is_hot]))
+        rows = _in_company(bucket, np.flatnonzero((bucket > 0) & ~is_hot))
+        found.append(_meet(entries, slot, rows, percent))
     names, ids = map(np.concatenate, zip(*found))
     order = np.lexsort((ids, names))
     order = order[run_starts(names[order]) | run_starts(ids[order])]
     return pa.table({"bucket": names[order], "id": ids[order]})
 
 
-def _without_repeats(entries: _Entries) -> np.ndarray:
-    """The rows of the entries, less those that are there because several tasks signed a line."""
-    columns = entries["id"].view(np.uint64), *entries["buckets"].view(np.uint64).T
-    bits = len(entries["id"]).bit_length()
-    keyed = scramble(reduce(np.bitwise_xor, columns)) >> bits << bits
-    keyed = np.sort(keyed.view(np.int64) | np.arange(len(keyed)))
-    later = np.flatnonzero(~run_starts(keyed >> bits))
-    a, b = keyed[later - 1] % 2**bits, keyed[later] % 2**bits
-    repeats = b[np.all([column[a] == column[b] for column in columns], axis=0)]
-    return np.delete(np.arange(len(keyed)), repeats)
+def _in_company(bucket: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """At least those of the rows that share their bucket with another, found without sorting."""
+    size = 4 << len(rows).bit_length()
+    cells = (bucket.take(rows) & size - 1).astype(np.intp)
+    last, is_shared = np.empty(size, np.int32), np.zeros(size, bool)
+    last[cells] = rows = rows.astype(np.int32)
+    is_shared[cells.take(np.flatnonzero(last.take(cells) != rows))] = True
+    return rows.take(np.flatnonzero(is_shared.take(cells))).astype(np.int64)
 
 
 def _meet(
@@ -438,3 +514,18 @@ def _packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = (bounds * values[:1].nbytes).astype(np.int32)
     buffers = pa.py_buffer(offsets), pa.py_buffer(values.ravel())
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *buffers])
+
+
+def _unpacked(values: pa.Array) -> np.ndarray:
+    """The bytes of all the binary values, which are not copied."""
+    if not len(values):
+        return np.zeros(0, np.uint8)
+    _, offsets, data = values.buffers()
+    kind = np.int64 if pa.types.is_large_binary(values.type) else np.int32
+    bounds = np.frombuffer(offsets, kind, values.offset + len(values) + 1)
+    return np.frombuffer(data or b"", np.uint8)[bounds[values.offset] : bounds[-1]]
+
+
+def _numbers(column: pa.Array) -> np.ndarray:
+    """All the numbers of a column that has one, or an array of them, in each row."""
+    return (column.flatten() if pa.types.is_nested(column.type) else column).to_numpy()

@@ -2,6 +2,7 @@
 
 Spark's ``levenshtein`` takes time quadratic in the length even for near copies. Here those are
 accepted in about linear time, and the distance itself is only worked out for doubtful pairs.
+Pairs of ordinary length are cheaper still if many are tested together, by `are_alike`.
 """
 
 from collections.abc import Iterable, Sequence
@@ -9,10 +10,17 @@ from itertools import count
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from trayledger.llm.words import bounds_of, run_starts
 
 _PIECE_CHARS = 5
 _COLUMNS_BETWEEN_CHECKS = 64
 _PAIR_CLASSES = 1_024
+_LEAST_PAIRS_TOGETHER = 6
+_LONGEST_LINE_TOGETHER = 4_000
+_CHARS_TOGETHER = 1 << 19
+_STRETCH_CHARS = 64
 
 
 class Line(NamedTuple):
@@ -27,6 +35,128 @@ class Line(NamedTuple):
         return _may_be_within(a, b, budget) and within_edits(a, b, budget)
 
 
+class Verdict:
+    """True if a pair of lines is alike. The test is run when a verdict is first looked at."""
+
+    __slots__ = ("_tests", "alike", "pair")
+
+    def __init__(self, tests: "EditTests", pair: tuple[Line, Line]) -> None:
+        self._tests, self.pair = tests, pair
+        self.alike: bool | None = None
+
+    def __bool__(self) -> bool:
+        if self.alike is None:
+            self._tests.settle()
+        return self.alike
+
+
+class EditTests:
+    """Edit tests that are put off until one of them is needed, so that they can run together."""
+
+    def __init__(self, percent: int) -> None:
+        self._percent = percent
+        self._waiting: list[Verdict] = []
+
+    def ask(self, a: Line, b: Line) -> Verdict:
+        """Add a pair to those that wait."""
+        self._waiting.append(verdict := Verdict(self, (a, b)))
+        return verdict
+
+    def settle(self) -> None:
+        """Test all the pairs that wait."""
+        waiting, self._waiting = self._waiting, []
+        found = are_alike([verdict.pair for verdict in waiting], self._percent)
+        for verdict, alike in zip(waiting, found):
+            verdict.alike = alike
+
+
+def are_alike(pairs: Sequence[tuple[Line, Line]], percent: int) -> list[bool]:
+    """What `Line.is_like` says of each pair. Those of similar length are tested together."""
+    lengths = np.array([(len(a.text), len(b.text)) for a, b in pairs], np.int64).reshape(-1, 2)
+    shorter, longer = np.sort(lengths).T
+    budgets = longer * (100 - percent) // 100
+    alike, is_open = np.zeros(len(pairs), bool), longer - shorter <= budgets
+    rows = np.flatnonzero(is_open & (longer <= _LONGEST_LINE_TOGETHER))
+    rows = rows[np.argsort(longer[rows])]
+    cuts = np.flatnonzero(run_starts(np.cumsum(longer[rows]) // _CHARS_TOGETHER))
+    for some in np.split(rows, cuts):
+        if len(some) >= _LEAST_PAIRS_TOGETHER:
+            texts = (sorted((pairs[at][0].text, pairs[at][1].text), key=len) for at in some)
+            alike[some], is_open[some] = _follow_diagonals(*zip(*texts), budgets[some])
+    for at in np.flatnonzero(is_open):
+        alike[at] = Line.is_like(*pairs[at], percent)
+    return alike.tolist()
+
+
+def _follow_diagonals(
+    shorter: Sequence[str], longer: Sequence[str], budgets: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs are within their budgets, and which few are left undecided.
+
+    The algorithm of Ukkonen (1985): with each further edit, how far along the shorter text can
+    every diagonal be followed? Distances never fall along a diagonal, so it does no harm to
+    follow one beyond the end of a text.
+    """
+    tail = budgets.max() + _STRETCH_CHARS + 1
+    ours, our_bounds = _joined_points(shorter, "\n", np.full(tail, -1, np.int32))
+    theirs, their_bounds = _joined_points(longer, "\t", np.full(tail, -2, np.int32))
+    stretches = [sliding_window_view(points, _STRETCH_CHARS) for points in (ours, theirs)]
+    ends, shifts = our_bounds[1:] - 1, their_bounds - our_bounds
+    corners = np.diff(shifts)
+
+    def slide(here: np.ndarray, there: np.ndarray) -> None:
+        moving = np.flatnonzero(ours.take(here) == theirs.take(there))
+        i, j = here[moving], there[moving]
+        # Most matches are by chance and end at once, so whole stretches are only tried later.
+        for _ in range(4):
+            i, j = i + 1, j + 1
+            here[moving] = i
+            go_on = np.flatnonzero(ours.take(i) == theirs.take(j))
+            moving, i, j = moving[go_on], i[go_on], j[go_on]
+        while len(moving):
+            differs = stretches[0][i] != stretches[1][j]
+            differs[:, -1] = True
+            steps = differs.argmax(axis=1)
+            i, j = i + steps, j + steps
+            here[moving] = i
+            go_on = steps == _STRETCH_CHARS - 1
+            moving, i, j = moving[go_on], i[go_on], j[go_on]
+
+    within, left = np.zeros(len(budgets), bool), np.arange(len(budgets))
+    reach, lowest, edits = our_bounds[:-1, None].copy(), 0, 0
+    while len(left) >= _LEAST_PAIRS_TOGETHER:
+        # A diagonal is of no use once the edits that remain cannot lead from it to the corner.
+        corner, spare = corners[left], budgets[left] - edits
+        first = max((corner - spare).min(), lowest)
+        reach = np.ascontiguousarray(reach[:, first - lowest : (corner + spare).max() - lowest + 1])
+        there = reach + shifts[left, None]
+        there += np.arange(first, first + reach.shape[1])
+        slide(reach.ravel(), there.ravel())
+        at_corner = reach[np.arange(len(left)), np.minimum(corner, edits) - first]
+        within[left] = arrived = (corner <= edits) & (at_corner >= ends[left])
+        if not (stays := ~arrived & (spare > 0)).all():
+            left, reach = left[stays], reach[stays]
+        reach, lowest, edits = _after_one_edit(reach), first - 1, edits + 1
+    return within, np.isin(np.arange(len(budgets)), left)
+
+
+def _joined_points(
+    texts: Sequence[str], ending: str, tail: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of all texts, each with one more as its ending, and their bounds."""
+    points = np.frombuffer(ending.join([*texts, ""]).encode("utf-32-le"), np.int32)
+    return np.concatenate([points, tail]), bounds_of(np.array([len(text) + 1 for text in texts]))
+
+
+def _after_one_edit(reach: np.ndarray) -> np.ndarray:
+    """Each diagonal's best start by an insertion, a substitution or a deletion."""
+    wider, further = np.zeros((len(reach), reach.shape[1] + 2), reach.dtype), reach + 1
+    wider[:, 2:] = reach
+    np.maximum(wider[:, 1:-1], further, out=wider[:, 1:-1])
+    np.maximum(wider[:, :-2], further, out=wider[:, :-2])
+    return wider
+
+
 class PairCounts:
     """How often some lines hold each pair of neighbouring characters.
 

@@ -7,6 +7,8 @@ describes, and they pass the edit test `Line.is_like`.
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from hashlib import blake2b
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,18 +25,26 @@ from trayledger.llm.documents import (
     text_or_empty,
     with_fields,
 )
-from trayledger.llm.edits import Line, PairCounts
+from trayledger.llm.edits import EditTests, Line, PairCounts, Verdict
 from trayledger.llm.linking import Comparison, TaskSizes, link_items
-from trayledger.llm.words import DIGITS_ALIKE, Words, run_starts, slices, text_bytes
+from trayledger.llm.repeats import part_repeats
+from trayledger.llm.words import DIGITS_ALIKE, positions_in, run_starts, slices, text_bytes
 from trayledger.operators.joins import broadcast_if_small, screen_by_key
 from trayledger.session import session_settings
-from trayledger.storage.scratch import materialize, materialize_measured, short_lived_tables
-
-_SKETCH = "digest bigint, length int, signatures binary"
-# Safe for queries whose result is stored, since nothing reads their shuffles again.
-_SHORT_LIVED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+from trayledger.storage.scratch import materialize, short_lived_tables
+
+_OCCURRENCE = ["origin", "id", "length", "signatures"]
+_SETTINGS = {
+    # Safe for queries whose result is stored, since nothing reads their shuffles again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "3m",
+    # The working tables are mostly hashes, which neither a dictionary nor a codec makes smaller.
+    "parquet.enable.dictionary": "false",
+    "spark.sql.parquet.compression.codec": "uncompressed",
+}
 _REMEMBERED_LINES = 500_000
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 4 << 20
+_LETTER = r"\p{L}"
 _OTHER_SEPARATORS = r"[^\pL\pM\pN\x00-\x7F]"
 
 
@@ -52,27 +62,28 @@ def remove_repeated_lines(
     Repeated rows are one document and all get the same text. Other columns pass through, unless
     named ``removed_lines``. An empty table gives no rows.
     """
-    kept = _kept_lines(docs, percent, sizes)
-    return with_fields(join_by_row_key(docs, kept, "left"), _cleaned(kept["line_nos"]), docs)
+    removed = _removed_lines(docs, percent, sizes)
+    gone = removed["line_nos"]
+    cleaned = F.struct(
+        _text_without(gone).alias("text"), F.coalesce(gone, F.array()).alias("removed_lines")
+    )
+    return with_fields(join_by_row_key(docs, removed, "left"), cleaned, docs)
 
 
 def drop_repeated_lines(
     docs: DataFrame, percent: int = 90, sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
     """Like `remove_repeated_lines`, but adds no column, and drops rows that lose all letters."""
-    kept = _kept_lines(docs, percent, sizes)
+    removed = _removed_lines(docs, percent, sizes)
+    gone = removed["line_nos"]
     return (
-        join_by_row_key(docs, kept, "left")
-        .filter(kept["line_nos"].isNotNull() | ~_has_letter(text_or_empty()))
-        .withColumn("text", _cleaned(kept["line_nos"]).text)
-        .drop(*kept)
+        join_by_row_key(docs, removed, "left")
+        .filter(gone.isNull() | F.exists(_lines_without(gone), lambda line: line.rlike(_LETTER)))
+        .withColumn("text", _text_without(gone))
+        .drop(*removed)
     )
 
 
-def _has_letter(text: Column) -> Column:
-    return text.rlike(r"\p{L}")
-
-
 def _lines() -> Column:
     return F.split(text_or_empty(), "\n")
 
@@ -82,74 +93,69 @@ def _with_lines(function: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(_lines()), function)[0]
 
 
-def _cleaned(kept: Column) -> Column:
-    """The ``text`` and its ``removed_lines``, if just these of its lines with a letter stay."""
+def _lines_without(gone: Column) -> Column:
+    """The text's lines, except those at some positions."""
 
-    def clean(lines: Column) -> Column:
+    def staying(lines: Column) -> Column:
         positions = F.sequence(F.lit(0), F.size(lines) - 1)
-        others = F.array_except(positions, F.coalesce(kept, F.array()))
-        removed = F.filter(others, lambda at: _has_letter(lines[at]))
+        return F.transform(F.array_except(positions, gone), lambda at: lines[at])
 
-        def rejoin(gone: Column) -> Column:
-            staying = F.transform(F.array_except(positions, gone), lambda at: lines[at])
-            text = F.when(F.size(gone) > 0, F.array_join(staying, "\n")).otherwise(F.col("text"))
-            return F.struct(text.alias("text"), gone.alias("removed_lines"))
+    return _with_lines(staying)
 
-        return F.transform(F.array(removed), rejoin)[0]
 
-    return _with_lines(clean)
+def _text_without(gone: Column) -> Column:
+    return F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(_lines_without(gone), "\n"))
 
 
-def _kept_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
-    """For each ``row_key``, the ``line_nos`` at which a group of lines occurs first."""
+def _removed_lines(docs: DataFrame, percent: int, sizes: TaskSizes) -> DataFrame:
+    """For each ``row_key`` that has any, the ``line_nos`` at which a group of lines recurs."""
     if not 0 < percent <= 100:
         raise ValueError(f"percent must be from 1 to 100, not {percent}")
     docs = docs.select("doc_id", "text")
-    comparison = Comparison(partial(_fetch_lines, docs), partial(_HeldLines, percent))
-    occurrences = (
-        docs.select(row_key().alias("row_key"), _lines().alias("lines"))
-        .select("row_key", F.posexplode_outer("lines").alias("line_no", "line"))
-        .filter(_has_letter(F.col("line")))
-        .select(F.struct("row_key", "line_no").alias("origin"), F.make_valid_utf8("line"))
-    )
-    with short_lived_tables() as keep, session_settings(docs.sparkSession, _SHORT_LIVED_SHUFFLES):
-        distinct_lines, items = _find_candidates(occurrences, percent)
-        followers = link_items(items, comparison, sizes)
+    hold = partial(_HeldLines, percent, tests=EditTests(percent))
+    comparison = Comparison(partial(_fetch_lines, docs), hold)
+    with short_lived_tables() as keep, session_settings(docs.sparkSession, _SETTINGS):
+        repeats, items = _find_candidates(docs, percent)
+        followers = broadcast_if_small(link_items(items, comparison, sizes).select("id"))
         return keep(
-            distinct_lines.join(broadcast_if_small(followers.select("id")), "id", "left_anti")
+            repeats.union(items.join(followers, "id", "left_semi").select("origin"))
             .groupBy("origin.row_key")
-            .agg(F.collect_list("origin.line_no").alias("line_nos"))
+            .agg(F.sort_array(F.array_distinct(F.collect_list("origin.line_no"))).alias("line_nos"))
         )
 
 
-def _find_candidates(occurrences: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """The ``id`` and first ``origin`` of each distinct line, and the lines that share a bucket.
+def _find_candidates(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The ``origin`` of each exact repeat, and the distinct lines that share a bucket.
 
-    Signatures take nearly as much room as the texts, so they are stored where they are made,
-    without a shuffle, and removed as soon as the buckets are known.
+    Signatures take nearly as much room as the texts, so they are removed as soon as the buckets
+    are known.
     """
-    schema = f"origin {occurrences.schema['origin'].dataType.simpleString()}, {_SKETCH}"
-    sketched = occurrences.mapInArrow(partial(_sketch_batches, percent), schema)
-    is_signed = F.col("length") > 0
+    texts = docs.select(row_key(), F.make_valid_utf8(text_or_empty())).toDF("row_key", "text")
     with short_lived_tables() as keep:
-        sketches, count = materialize_measured(
-            sketched.withColumnRenamed("digest", "id"), F.count_if(is_signed)
-        )
-        buckets = shared_buckets(sketches.filter(is_signed).drop("origin"), count, percent)
-        distinct_lines = keep(sketches.groupBy("id").agg(F.min("origin").alias("origin")))
-        items = distinct_lines.join(buckets, "id").withColumn("probe", F.lit(0).cast("bigint"))
-        return distinct_lines, keep(items)
+        firsts, count, repeats = part_repeats(texts, partial(_occurrences, percent), percent)
+        buckets = materialize(shared_buckets(firsts.drop("origin"), count, percent))
+        origins = firsts.select(F.inline_outer(F.arrays_zip("id", "origin")))
+        possible, _ = screen_by_key(origins, buckets, "id")
+        items = possible.join(buckets, "id").withColumn("probe", F.lit(0).cast("bigint"))
+        return keep(repeats), keep(items)
 
 
-def _sketch_batches(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The ``origin`` and sketch of each line with a letter, in batches of row keys and texts."""
     signed: set[int] = set()
     for batch in filter(len, batches):
-        origins, lines = batch.columns
+        split = pc.split_pattern(batch["text"], "\n")
+        origins = struct_of(
+            row_key=batch["row_key"].take(split.value_parent_indices()),
+            line_no=positions_in(split.value_lengths().to_numpy()).astype(np.int32),
+        )
+        has_letter = pc.match_substring_regex(split.flatten(), _LETTER)
+        origins, lines = origins.filter(has_letter), split.flatten().filter(has_letter)
         if len(signed) > _REMEMBERED_LINES:
             signed.clear()
-        for part in slices(lines, _SLICE_BYTES):
-            sketches = pa.RecordBatch.from_struct_array(sketch_lines(percent, lines[part], signed))
-            yield sketches.add_column(0, "origin", origins[part])
+        for part in slices(lines, _SLICE_BYTES) if len(lines) else ():
+            sketches = sketch_lines(percent, lines[part], signed).flatten()
+            yield pa.record_batch([origins[part], *sketches], _OCCURRENCE)
 
 
 def _folded(lines: pa.Array) -> pa.Array:
@@ -175,7 +181,9 @@ def sketch_lines(percent: int, lines: pa.Array, signed: set[int] | None = None)
     ``signed`` collects the digests. A line that is there already gets length 0 and no signature.
     """
     normalised = normalize_lines(lines)
-    digests = Words(normalised, DIGITS_ALIKE).hashes().digests().view(np.int64)
+    joined, bounds = text_bytes(normalised)
+    hashes = (blake2b(joined[a:b], digest_size=8).digest() for a, b in pairwise(bounds.tolist()))
+    digests = np.frombuffer(b"".join(hashes), "<i8")
     if signed is not None:
         repeats = []
         for digest in digests.tolist():
@@ -206,14 +214,20 @@ def _fetch_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 class _HeldLines:
-    """Compares a line with held lines: first with all at once by a bound, then pair by pair."""
+    """Compares a line with held lines: first with all at once by a bound, then pair by pair.
+
+    The pairs of all held lines that share their ``tests`` are worked out together.
+    """
 
-    def __init__(self, percent: int, contents: Sequence[pa.Scalar]) -> None:
+    def __init__(
+        self, percent: int, contents: Sequence[pa.Scalar], tests: EditTests | None = None
+    ) -> None:
         self._percent = percent
+        self._tests = tests or EditTests(percent)
         self._lines = [Line(content.as_py()) for content in contents]
         self._counts = PairCounts(self._lines) if len(self._lines) > 1 else None
 
-    def similar_to(self, content: pa.Scalar) -> Callable[[int], bool]:
+    def similar_to(self, content: pa.Scalar) -> Callable[[int], bool | Verdict]:
         line = Line(content.as_py())
         possible = self._counts.may_be_like(line, self._percent) if self._counts else [True]
-        return lambda at: possible[at] and line.is_like(self._lines[at], self._percent)
+        return lambda at: possible[at] and self._tests.ask(line, self._lines[at])

@@ -14,8 +14,8 @@ No bucket is capped, so the groups are those that comparing every pair of every
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import batched, count, groupby
-from operator import attrgetter
+from functools import cached_property
+from itertools import batched, count, islice
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -32,6 +32,7 @@ from trayledger.storage.scratch import materialize, materialize_measured
 
 HOT_BUCKET_ROWS = 1_000
 _SCREENED_BUCKET_ROWS = 512
+_WAITING_PAIRS = 65_536
 _LOWEST_RANK = -(2**63)
 _HIGHEST_RANK = 2**63 - 1
 
@@ -39,8 +40,11 @@ _HIGHEST_RANK = 2**63 - 1
 class Held(Protocol):
     """The contents of a few items, prepared for comparison with many others."""
 
-    def similar_to(self, content: pa.Scalar) -> Callable[[int], bool]:
-        """A test of whether the held item at a position is similar to this content."""
+    def similar_to(self, content: pa.Scalar) -> Callable[[int], object]:
+        """A test of whether the held item at a position is similar to this content.
+
+        Many answers are asked for before their truth is looked at, so the work may be put off.
+        """
 
 
 @dataclass(frozen=True)
@@ -220,9 +224,7 @@ def _compare(seats: DataFrame, contents: DataFrame, comparison: Comparison) -> D
     hold, probe_distance = comparison.hold, comparison.probe_distance
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groupby(_read_seats(batches), attrgetter("tile"))
-        links = (link for _, tile in tiles for link in _tile_links(tile, hold, probe_distance))
-        for some in batched(links, 10_000):
+        for some in batched(_links(batches, hold, probe_distance), 10_000):
             yield pa.record_batch(list(np.array(some).T), names=["a", "b"])
 
     return (
@@ -234,38 +236,82 @@ def _compare(seats: DataFrame, contents: DataFrame, comparison: Comparison) -> D
     )
 
 
-def _read_seats(batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
-    for batch in batches:
-        *numbers, contents = batch.columns
-        yield from map(_Seat, *(column.to_pylist() for column in numbers), contents)
+class _Tile:
+    """The held seats of a tile, and the ranks that its links have joined so far."""
 
+    def __init__(self, number: int, hold: Callable[[Sequence[pa.Scalar]], Held]) -> None:
+        self.number = number
+        self.held: list[_Seat] = []
+        self._hold = hold
+        self._merged_into: dict[int, int] = {}
 
-def _tile_links(
-    tile: Iterator[_Seat], hold: Callable[[Sequence[pa.Scalar]], Held], probe_distance: int
-) -> Iterator[tuple[int, int]]:
-    """A spanning forest of the links in one tile, whose held seats come first."""
-    merged_into: dict[int, int] = {}
+    @cached_property
+    def _prepared(self) -> Held:
+        return self._hold([seat.content for seat in self.held])
 
-    def group_of(rank: int) -> int:
+    def _group_of(self, rank: int) -> int:
+        merged_into = self._merged_into
         while (parent := merged_into.get(rank)) is not None:
             merged_into[rank] = merged_into.get(parent, parent)
             rank = parent
         return rank
 
-    held: list[_Seat] = []
-    for streamed, seats in groupby(tile, attrgetter("streamed")):
-        if not streamed:
-            held = list(seats)
-        elif held:
-            prepared = hold([seat.content for seat in held])
-            for seat in seats:
-                similar = prepared.similar_to(seat.content)
-                for position, other in enumerate(held):
-                    if (
-                        other.rank < seat.rank
-                        and ((other.probe ^ seat.probe) % 2**64).bit_count() <= probe_distance
-                        and group_of(other.rank) != group_of(seat.rank)
-                        and similar(position)
-                    ):
-                        merged_into[group_of(seat.rank)] = group_of(other.rank)
-                        yield other.id, seat.id
+    def questions(self, seat: _Seat, probe_distance: int) -> "_Questions":
+        """Ask about each held seat that is still in another group when its turn comes."""
+        similar = self._prepared.similar_to(seat.content)
+        for position, other in enumerate(self.held):
+            if (
+                other.rank < seat.rank
+                and ((other.probe ^ seat.probe) % 2**64).bit_count() <= probe_distance
+                and self._group_of(other.rank) != self._group_of(seat.rank)
+                and (answer := similar(position)) is not False
+            ):
+                yield self, other, seat, answer
+
+    def join(self, held: _Seat, streamed: _Seat) -> bool:
+        """Put two seats in one group, and tell whether they were apart."""
+        ours, theirs = self._group_of(held.rank), self._group_of(streamed.rank)
+        if ours != theirs:
+            self._merged_into[theirs] = ours
+        return ours != theirs
+
+
+_Questions = Iterator[tuple[_Tile, _Seat, _Seat, object]]
+
+
+def _links(
+    batches: Iterator[pa.RecordBatch],
+    hold: Callable[[Sequence[pa.Scalar]], Held],
+    probe_distance: int,
+) -> Iterator[tuple[int, int]]:
+    """A spanning forest of the links in each tile, whose held seats come first."""
+    tile = None
+    for batch in batches:
+        *numbers, contents = batch.columns
+        waiting, pairs = [], 0
+        for seat in map(_Seat, *(column.to_numpy(False).tolist() for column in numbers), contents):
+            if tile is None or tile.number != seat.tile:
+                tile = _Tile(seat.tile, hold)
+            if not seat.streamed:
+                tile.held.append(seat)
+            elif tile.held:
+                waiting.append(tile.questions(seat, probe_distance))
+                pairs += len(tile.held)
+            if pairs >= _WAITING_PAIRS:
+                yield from _settle(waiting)
+                waiting, pairs = [], 0
+        yield from _settle(waiting)
+
+
+def _settle(waiting: list[_Questions]) -> Iterator[tuple[int, int]]:
+    """Let all seats ask in growing waves, since a first link mostly makes the others needless."""
+    width = 1
+    while waiting:
+        wave, waiting = [(rest, list(islice(rest, width))) for rest in waiting], []
+        for rest, asked in wave:
+            for tile, held, streamed, answer in asked:
+                if answer and tile.join(held, streamed):
+                    yield held.id, streamed.id
+            if len(asked) == width:
+                waiting.append(rest)
+        width *= 16

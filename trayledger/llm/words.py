@@ -54,16 +54,13 @@ class Hashes(NamedTuple):
 
     def ngrams(self, n: int) -> "Hashes":
         """One hash for every ``n`` consecutive ones. A shorter run has none."""
-        count = max(len(self.values) - n + 1, 0)
-        rolled = self.values[:count].copy()
-        for step in range(1, n):
-            rolled *= _ODD
-            rolled += self.values[step : step + count]
+        windows = rolled(self.values, n)
+        count = len(windows)
         inside = np.ones(count, bool)
         straddling = (self.bounds[:, None] - np.arange(1, n)).ravel()
         inside[straddling[(straddling >= 0) & (straddling < count)]] = False
         sizes = np.maximum(self.sizes - n + 1, 0)
-        return Hashes(scramble(rolled[inside], n), bounds_of(sizes))
+        return Hashes(scramble(windows[inside], n), bounds_of(sizes))
 
     def counted(self, bits: int) -> tuple["Hashes", np.ndarray]:
         """Each text's distinct hashes, cut to at most 40 bits and sorted, and their counts."""
@@ -78,6 +75,16 @@ class Hashes(NamedTuple):
         return run_sums(scramble(self.values ^ (places * _ODD), seed), self.bounds)
 
 
+def rolled(values: np.ndarray, n: int) -> np.ndarray:
+    """One number for every ``n`` consecutive 64-bit values, in which their order counts."""
+    count = max(len(values) - n + 1, 0)
+    windows = values[:count].copy()
+    for step in range(1, n):
+        windows *= _ODD
+        windows += values[step : step + count]
+    return windows
+
+
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Mix the bits of 64-bit values, one to one, with the finalizer of SplitMix64."""
     mixed = values + np.uint64(int(_ODD) * (seed + 1) % 2**64)
